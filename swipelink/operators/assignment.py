@@ -31,6 +31,7 @@ DAY_ROWS = 200_000
 COMPONENT_ROWS = 3_000_000
 # Parts under a tenth of this size are packed together into parcels of about this size.
 PARCEL_ROWS = 10_000
+PARCELS_PER_TASK = 8
 # Steps of best-first matching across the cluster before the remainder is split into components again.
 STEPS_BETWEEN_SPLITS = 4
 
@@ -104,7 +105,7 @@ def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[Dat
     size = F.col("count")
     total, largest = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     cores = sizes.sparkSession.sparkContext.defaultParallelism
-    parcels = max(total // PARCEL_ROWS, 8 * cores)
+    parcels = max(total // PARCEL_ROWS, PARCELS_PER_TASK * cores)
     parcel = F.when(size < PARCEL_ROWS // 10, F.pmod(F.xxhash64("part"), F.lit(parcels))).otherwise(F.xxhash64("part"))
     small = sizes.where(size <= limit).select("part", parcel.alias("parcel"))
 
@@ -118,9 +119,7 @@ def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[Dat
         return pa.Table.from_struct_array(pa.array(list(solve(options, ids)), pair))
 
     edges, members = (
-        lookup_join(side, small.withColumn("parcel", F.col("parcel")), ["part"])
-        .repartition(parcels // 8, "parcel")
-        .groupBy("parcel")
+        lookup_join(side, small, ["part"]).repartition(parcels // PARCELS_PER_TASK, "parcel").groupBy("parcel")
         for side in rivals
     )
     chosen = edges.cogroup(members).applyInArrow(solve_parcel, "entry_id long, visit_id long, score double")

@@ -22,9 +22,9 @@ def relink_days(
     days: Collection[date],
     config: LinkConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Link ``days`` again from all their rows, and replace them in both outputs. Repeating it changes nothing."""
+    """Link ``days`` of any year again from all their rows, and replace them in both outputs. Safe to repeat."""
     if days:
-        daily, audit = link_records(raw_entries, raw_visits, config, days)
+        daily, audit = link_records(raw_entries, raw_visits, config.for_year(None), days)
         # The audit goes first: after a failure, the old daily table still shows which days need the update.
         outputs.update_audit(audit, days)
         outputs.write_daily(daily, days)

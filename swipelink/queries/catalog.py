@@ -1,12 +1,9 @@
-"""Finding the ready-made queries by name, and their SQL."""
+"""Finding the ready-made queries by name."""
 
 from __future__ import annotations
 
 import inspect
-import re
 from collections.abc import Callable
-from graphlib import TopologicalSorter
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +11,6 @@ from swipelink.queries import inputs, jobs, learned, matches, reports, sites, st
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SQL_FOLDER = files("swipelink.queries") / "sql"
-
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
@@ -25,24 +20,3 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def has_sql(name: str) -> bool:
-    return (_SQL_FOLDER / f"{name}.sql").is_file()
-
-
-def sql_steps(name: str) -> dict[str, str]:
-    """The statement of ``name``, after those that it builds on. One file reads another as a table of that name."""
-    texts, uses, pending = {}, {}, [name]
-    while pending:
-        step = pending.pop()
-        texts[step] = (_SQL_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
-        uses[step] = [table for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", texts[step]) if has_sql(table)]
-        pending += [table for table in uses[step] if table not in texts]
-    return {step: texts[step] for step in TopologicalSorter(uses).static_order()}
-
-
-def sql_for(name: str) -> str:
-    """One self-contained DuckDB statement over the standard tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in sql_steps(name).items())
-    return f"WITH {steps}\nSELECT * FROM {name}"

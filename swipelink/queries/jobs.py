@@ -9,11 +9,13 @@ from swipelink.config import DEFAULT_CONFIG
 from swipelink.functions import times
 from swipelink.operators import enrich
 from swipelink.operators.filters import among_days
+from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import prepare_entries, prepare_visits
 from swipelink.plans import incremental, linkage
 from swipelink.plans.corrections import EntryLog
 from swipelink.plans.resumable import ResumableRun
 from swipelink.plans.strategies import match_changes
+from swipelink.plans.validation import shared_years
 from swipelink.queries.tables import (
     CORRECTIONS,
     DESK,
@@ -21,6 +23,7 @@ from swipelink.queries.tables import (
     PASS,
     READER,
     SHEET,
+    prepared_logs,
     raw_logs,
     standard_matches,
     table,
@@ -86,6 +89,14 @@ def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.read_daily().select("entry_day", "entry_id", "matched_lounge", "card_no")
 
 
+def write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one audit for each year that both logs have, without the daily table, and return them all."""
+    outputs = Outputs(spark, new_folder(spark, "write_audit"))
+    matches = best_match_join(*prepared_logs(spark, data_dir, DEFAULT_CONFIG.for_year(None)))
+    outputs.write_audit(materialize(enrich.match_audit(matches)), shared_years(*raw_logs(spark, data_dir)))
+    return outputs.read_audit()
+
+
 def write_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the year's audit alone, and return it."""
     outputs = Outputs(spark, new_folder(spark, "write_match_audit"))
