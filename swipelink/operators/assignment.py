@@ -13,7 +13,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_RULE, MatchRule
@@ -107,7 +107,10 @@ def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[Dat
     cores = sizes.sparkSession.sparkContext.defaultParallelism
     parcels = max(total // PARCEL_ROWS, PARCELS_PER_TASK * cores)
     parcel = F.when(size < PARCEL_ROWS // 10, F.pmod(F.xxhash64("part"), F.lit(parcels))).otherwise(F.xxhash64("part"))
-    small = sizes.where(size <= limit).select("part", parcel.alias("parcel"))
+
+    def in_parcels(rows: DataFrame) -> GroupedData:
+        small = lookup_join(rows, sizes.where(size <= limit), ["part"]).withColumn("parcel", parcel)
+        return small.drop("part", "count").repartition(parcels // PARCELS_PER_TASK, "parcel").groupBy("parcel")
 
     def solve_parcel(edges: pa.Table, members: pa.Table) -> pa.Table:
         options, ids = defaultdict(dict), defaultdict(deque)
@@ -118,10 +121,7 @@ def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[Dat
         pair = pa.struct([("entry_id", pa.int64()), ("visit_id", pa.int64()), ("score", pa.float64())])
         return pa.Table.from_struct_array(pa.array(list(solve(options, ids)), pair))
 
-    edges, members = (
-        lookup_join(side, small, ["part"]).repartition(parcels // PARCELS_PER_TASK, "parcel").groupBy("parcel")
-        for side in rivals
-    )
+    edges, members = map(in_parcels, rivals)
     chosen = edges.cogroup(members).applyInArrow(solve_parcel, "entry_id long, visit_id long, score double")
     if largest <= limit:
         return chosen, None

@@ -14,7 +14,7 @@ from swipelink.operators.joins import Blocks, lookup_join
 from swipelink.operators.ranking import top_per_group
 from swipelink.operators.similar_pairs import TILE_SCALE, Similar, similar_pairs
 from swipelink.operators.time_band import BAND_COLUMNS, IN_BAND, band_blocks, first_in_band
-from swipelink.workspace import materialize
+from swipelink.workspace import materialize, materialize_all
 
 # Entries that agree in these columns have the same candidates and scores; visits likewise.
 ARRIVAL = ("entry_datetime", "entry_key")
@@ -83,8 +83,9 @@ class NameSearch:
         self._blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE)
         self.folded = self._blocks.crowded
         self.key = [*ARRIVAL, *by] if self.folded else ["entry_id", *by]
-        self.entries = materialize(entries.select(self.key).distinct()) if self.folded else entries
-        self.visits = materialize(fold_visits(visits)) if self.folded else visits
+        if self.folded:
+            entries, visits = materialize_all(entries.select(self.key).distinct(), fold_visits(visits))
+        self.entries, self.visits = entries, visits
 
     def pairs(self, best: int | None = None) -> DataFrame:
         """As :func:`scored_pairs`."""

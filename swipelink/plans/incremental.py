@@ -24,10 +24,12 @@ def relink_days(
 ) -> None:
     """Link ``days`` of any year again from all their rows, and replace them in both outputs. Safe to repeat."""
     if days:
-        daily, audit = link_records(raw_entries, raw_visits, config.for_year(None), days)
+        linked = link_records(raw_entries, raw_visits, config.for_year(None), days)
         # The audit goes first: after a failure, the old daily table still shows which days need the update.
-        outputs.update_audit(audit, days)
-        outputs.write_daily(daily, days)
+        outputs.update_audit(linked.audit, days)
+        outputs.write_daily(linked.daily, linked.rows_per_day)
+        outputs.clear_days(linked.daily, set(days) - set(linked.rows_per_day))
+        linked.report("relink")
 
 
 def relink_late_rows(

@@ -11,24 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
-from swipelink.functions.times import midnight
 from swipelink.operators.columns import require
 from swipelink.operators.derive import read_time
 from swipelink.operators.enrich import enrich_entries, match_audit
-from swipelink.operators.filters import among_days, near_days
+from swipelink.operators.filters import among_days, has_values, near_days, near_year
+from swipelink.operators.joins import lookup_join
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import ENTRY_DATE, VISIT_TIME, prepare_entries, prepare_visits
 from swipelink.operators.sites import apply_lookup, site_crosswalk
 from swipelink.plans.validation import shared_years
 from swipelink.sources.outputs import Outputs
-from swipelink.sources.parquet import scan_parquet
-from swipelink.workspace import materialize
+from swipelink.sources.parquet import across_cores, scan_parquet
+from swipelink.workspace import materialize, materialize_all
 
 log = logging.getLogger(__name__)
 
 
 class Linked(NamedTuple):
-    """The two results of a linkage.
+    """The result of a linkage.
 
     Attributes:
         daily: Every eligible entry with its input columns, its parsed times, its site match and ``card_no``.
@@ -37,6 +37,14 @@ class Linked(NamedTuple):
 
     daily: DataFrame
     audit: DataFrame
+    rows_per_day: dict[date, int]
+    matches_per_day: dict[date, int]
+
+    def report(self, job_name: str) -> None:
+        """Log one line per day, and the total."""
+        for day, rows in sorted(self.rows_per_day.items()):
+            log.info("%s: %s has %d rows and %d matches", job_name, day, rows, self.matches_per_day[day])
+        log.info("%s: %d matches on %d days", job_name, sum(self.matches_per_day.values()), len(self.rows_per_day))
 
 
 def link_records(
@@ -45,42 +53,58 @@ def link_records(
     config: LinkConfig = DEFAULT_CONFIG,
     days: Collection[date] | None = None,
 ) -> Linked:
-    """Link two raw logs, or only ``days`` of them. The matching runs once and both results read it."""
-    date_column = require(raw_entries, ENTRY_DATE)
+    """Link two raw logs, or only ``days`` of them.
+
+    The few columns that decide a match are parsed once and linked once. An entry's other columns, however wide,
+    are only read when the daily table is, and join their link by id.
+    """
     if days:
-        raw_entries = near_days(raw_entries, date_column, min(days), max(days))
+        raw_entries = near_days(raw_entries, require(raw_entries, ENTRY_DATE), min(days), max(days))
         raw_visits = near_days(raw_visits, require(raw_visits, VISIT_TIME), min(days), max(days))
-    # The input row travels as one value, so its column names cannot collide with the working ones.
-    row = F.struct("*").withField(date_column, read_time(raw_entries, date_column, config.time_zone, use_offset=False))
-    entries = prepare_entries(raw_entries.withColumn("_row", row), config, carry=["_row"])
-    visits = prepare_visits(raw_visits, config)
+    entries = prepare_entries(across_cores(raw_entries, "entry_id"), config)
+    visits = prepare_visits(across_cores(raw_visits, "visit_id"), config)
     if days is not None:
         config.rule.band.require_same_day("a run on chosen days")
-        entries = entries.where(among_days("entry_day", days))
-        visits = visits.where(among_days("visit_day", days))
+        entries, visits = entries.where(among_days("entry_day", days)), visits.where(among_days("visit_day", days))
+    entries, visits = materialize_all(entries, visits)
+
+    links = materialize(link_entries(entries, visits, config).drop("entry_key", "visit_key"))
+    counts = links.groupBy("entry_day").agg(F.count("*"), F.count("score")).collect()
+    return Linked(
+        daily=_daily_rows(raw_entries, links, config),
+        audit=match_audit(links.dropna(subset="score")),
+        rows_per_day={day: rows for day, rows, _ in counts},
+        matches_per_day={day: matches for day, _, matches in counts},
+    )
 
+
+def link_entries(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every prepared entry with its ``matched_lounge``, and with the visit and ``score`` of its match or nulls."""
     crosswalk = site_crosswalk(entries, visits, config.site_threshold).drop("site_score")
-    askers = entries.select("entry_id", "entry_datetime", "entry_name", "entry_key")
-    matches = best_match_join(askers, visits.drop("visit_day", "visit_site"), config.rule)
-    linked = materialize(enrich_entries(apply_lookup(entries, crosswalk), matches).drop("entry_key", "visit_key"))
-    return Linked(_daily_rows(linked), match_audit(linked.where(F.col("score").isNotNull())))
-
-
-def _daily_rows(linked: DataFrame) -> DataFrame:
-    day = F.col("entry_day")
-    added = {
-        "entry_date_str": day.cast("string"),
-        "entry_datets": midnight(day),
-        "entry_date_only": day,
-        "lounge_clean": F.col("entry_site"),
-        "matched_lounge": F.col("matched_lounge"),
-        "entry_datetime": F.col("entry_datetime"),
-        "card_no": F.col("card_no"),
-        "entry_day": day,
-    }
-    kept = [name for name in linked.schema["_row"].dataType.names if name.lower() not in added]
-    columns = {name: F.col("_row")[name] for name in kept} | added
-    return linked.select(*(column.alias(name) for name, column in columns.items()))
+    matches = best_match_join(entries.drop("entry_day", "entry_site"), visits.drop("visit_day"), config.rule)
+    return enrich_entries(apply_lookup(entries, crosswalk), matches)
+
+
+def _daily_rows(raw_entries: DataFrame, links: DataFrame, config: LinkConfig) -> DataFrame:
+    # Resent copies have one link each, and must not multiply.
+    added = links.select("entry_id", "entry_day", "entry_site", "matched_lounge", "entry_datetime", "card_no").distinct()
+    added = added.selectExpr(
+        "entry_id",
+        "string(entry_day) AS entry_date_str",
+        "cast(entry_day AS timestamp_ntz) AS entry_datets",
+        "entry_day AS entry_date_only",
+        "entry_site AS lounge_clean",
+        "matched_lounge",
+        "entry_datetime",
+        "card_no",
+        "entry_day",
+    )
+    date_column = require(raw_entries, ENTRY_DATE)
+    rows = near_year(raw_entries, date_column, config.year).drop(*added.columns[1:])
+    if (is_eligible := has_values(rows, config.eligibility)) is not None:
+        rows = rows.where(is_eligible)
+    daily = lookup_join(rows, added, ["entry_id"])
+    return daily.withColumn(date_column, read_time(daily, date_column, config.time_zone, use_offset=False))
 
 
 def publish(
@@ -90,23 +114,25 @@ def publish(
     config: LinkConfig = DEFAULT_CONFIG,
     job_name: str = "link_records",
 ) -> Outputs:
-    """Check the logs, link them, and write the daily table and the audit.
+    """Link two raw logs and write the daily table and the audit.
 
-    A rerun replaces the days that it writes and the audits of its years. With ``config.year`` None, every year
-    that both logs have is linked, in one pass.
+    Nothing is written if a needed column is missing or the logs share no year. A rerun replaces the days that it
+    writes and the audits of its years. With ``config.year`` None, all shared years are linked in one pass.
     """
-    years = shared_years(raw_entries, raw_visits, config)
-    if config.year is not None:
-        if config.year not in years:
-            log.warning("%s: the logs share %s but not %d, so nothing will match", job_name, years, config.year)
-        years = [config.year]
-    daily, audit = link_records(raw_entries, raw_visits, config)
-    daily = daily.where(F.year("entry_day").isin(years))
+    linked = link_records(raw_entries, raw_visits, config)
+    daily, years = linked.daily, [config.year]
+    if config.year is None:
+        years = shared_years(raw_entries, raw_visits, config)
+        daily = daily.where(F.year("entry_day").isin(years))
+        linked = linked._replace(rows_per_day={day: n for day, n in linked.rows_per_day.items() if day.year in years})
+    elif not any(linked.matches_per_day.values()):  # a single match proves a shared year without another scan
+        shared = shared_years(raw_entries, raw_visits, config)
+        log.warning("%s: nothing matched in %d; the logs share the years %s", job_name, config.year, shared)
 
     outputs = Outputs(raw_entries.sparkSession, output_folder)
-    outputs.write_daily(daily)
-    outputs.write_audit(audit, years)
-    log_summary(job_name, daily, audit)
+    outputs.write_daily(daily, linked.rows_per_day)
+    outputs.write_audit(linked.audit, years)
+    linked.report(job_name)
     return outputs
 
 
@@ -139,11 +165,3 @@ def run_summary(daily: DataFrame, audit: DataFrame) -> DataFrame:
     total = F.sum("matches").over(Window.partitionBy(F.year("entry_day"))).alias("total_matches")
     days = rows.join(matches, "entry_day", "left").fillna(0, "matches")
     return days.select("entry_day", "rows_written", "matches", "rows_with_card", "rows_with_site", total)
-
-
-def log_summary(job_name: str, daily: DataFrame, audit: DataFrame) -> None:
-    """Log one line per day and the total."""
-    days = sorted(run_summary(daily, audit).select("entry_day", "rows_written", "matches").collect())
-    for day in days:
-        log.info("%s: %s has %d rows and %d matches", job_name, *day)
-    log.info("%s: %d matches on %d days", job_name, sum(day.matches for day in days), len(days))

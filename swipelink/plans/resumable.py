@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.operators.coverage import distinct_days
 from swipelink.operators.prepare import prepare_entries
-from swipelink.plans.linkage import link_records, log_summary
+from swipelink.plans.linkage import link_records
 from swipelink.plans.validation import shared_years
 from swipelink.sources.outputs import Outputs
 from swipelink.sources.parquet import exists, partition_values, read_or_empty
@@ -52,11 +52,12 @@ class ResumableRun:
     def link_days(self, days: list[date]) -> None:
         """Write one instalment."""
         attempt = F.lit(uuid.uuid4().hex).alias("attempt")
-        daily, audit = link_records(self.raw_entries, self.raw_visits, self.config, days)
-        self.outputs.write_daily(daily)
-        audit.select("*", attempt).write.parquet(self._matches_path, mode="append")
-        distinct_days(daily).select("*", attempt).write.parquet(self._days_path, mode="append")
-        log_summary(self.job_name, daily, audit)
+        linked = link_records(self.raw_entries, self.raw_visits, self.config, days)
+        self.outputs.write_daily(linked.daily, linked.rows_per_day)
+        linked.audit.select("*", attempt).write.parquet(self._matches_path, mode="append")
+        each_day = F.explode(F.lit(days).cast("array<date>")).alias("entry_day")
+        self.spark.range(1, numPartitions=1).select(each_day, attempt).write.parquet(self._days_path, mode="append")
+        linked.report(self.job_name)
 
     def finish(self, days_per_instalment: int = DAYS_PER_INSTALMENT) -> Outputs:
         """Link the pending days and write the audit. Once that has succeeded, another start writes nothing."""

@@ -20,11 +20,13 @@ from swipelink.queries.tables import (
     parsed_logs,
     prepared_logs,
     standard_matches,
+    stored_logs,
     table,
+    to_parse,
 )
 from swipelink.reports.review import best_scores
 from swipelink.reports.sites import site_clock_offsets
-from swipelink.workspace import materialize
+from swipelink.workspace import materialize_all
 
 MATCH = ("entry_id", "visit_id", "score", "card_no")
 
@@ -98,7 +100,7 @@ def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audits of the two half-years, matched separately and put together."""
-    entries, visits = map(materialize, prepared_logs(spark, data_dir))
+    entries, visits = stored_logs(spark, data_dir)
     halves = (
         matching.best_match_join(entries.where(F.month("entry_day").between(*months)), visits.where(F.month("visit_day").between(*months)))
         for months in ((1, 6), (7, 12))
@@ -108,14 +110,14 @@ def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_within_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches restricted to the site that the day's crosswalk names."""
-    matches = strategies.match_within_site(*prepared_logs(spark, data_dir))
+    matches = strategies.match_within_site(*stored_logs(spark, data_dir))
     return matches.select("entry_id", "matched_lounge", "visit_id", "score", "card_no")
 
 
 def match_across_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with a band that runs on past midnight and New Year."""
-    entries = prepare_entries(table(spark, data_dir, DESK)).drop("entry_site")
-    nearby = filters.near_year(table(spark, data_dir, PASS), "time", DEFAULT_CONFIG.year)
+    entries = prepare_entries(to_parse(spark, data_dir, DESK)).drop("entry_site")
+    nearby = filters.near_year(to_parse(spark, data_dir, PASS), "time", DEFAULT_CONFIG.year)
     visits = prepare_visits(nearby, DEFAULT_CONFIG.for_year(None)).drop("visit_site", "visit_name")
     return strategies.match_across_midnight(entries, visits).select(*MATCH, "other_day")
 
@@ -134,21 +136,21 @@ def match_unicode_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_in_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard matches, and those of two later passes with wider bands and closer names."""
-    return strategies.match_in_passes(*map(materialize, lean_logs(spark, data_dir)))
+    return strategies.match_in_passes(*materialize_all(*lean_logs(spark, data_dir)))
 
 
 def match_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches against all three visit logs at once."""
-    entries = prepare_entries(table(spark, data_dir, DESK)).drop("entry_site")
+    entries = prepare_entries(to_parse(spark, data_dir, DESK)).drop("entry_site")
     feeds = {
-        feed: prepare_visits(table(spark, data_dir, name)).drop("visit_site", "visit_name") for feed, name in FEEDS.items()
+        feed: prepare_visits(to_parse(spark, data_dir, name)).drop("visit_site", "visit_name") for feed, name in FEEDS.items()
     }
     return strategies.match_all_feeds(entries, feeds).select("entry_id", "feed", "visit_id", "score", "card_no")
 
 
 def match_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches after correcting each site's clock by its measured monthly offset."""
-    entries, visits = map(materialize, prepared_logs(spark, data_dir))
+    entries, visits = stored_logs(spark, data_dir)
     matches = strategies.match_clock_corrected(entries, visits, site_clock_offsets(entries, visits))
     return matches.select("entry_id", "visit_id", "shift_micros", "score", "card_no")
 
@@ -161,7 +163,7 @@ def match_rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matchable entry with its match, if any, found more cheaply on busy days at the cost of a few weak ones."""
-    entries, visits = lean_logs(spark, data_dir)
+    entries, visits = materialize_all(*lean_logs(spark, data_dir))
     matches = word_matching.approx_best_match(entries, visits)
     return enrich.enrich_entries(filter_matchable(entries), matches).select(*MATCH)
 

@@ -6,8 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelink.operators.matching import best_match_join
-from swipelink.operators.prepare import parse_visits, prepare_entries
-from swipelink.queries.tables import DESK, PASS, lean_logs, parsed_logs, prepared_logs, standard_matches, table
+from swipelink.operators.prepare import parse_entries, parse_visits, prepare_entries
+from swipelink.plans import travellers
+from swipelink.queries.tables import (
+    DESK,
+    FEEDS,
+    KIOSK,
+    PASS,
+    lean_logs,
+    parsed_logs,
+    prepared_logs,
+    standard_matches,
+    stored_logs,
+    to_parse,
+)
 from swipelink.reports import cards, names, quality, review
 
 
@@ -24,7 +36,7 @@ def unmatched_entry_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclaimed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swipes that no entry was matched to, and why."""
-    visits = review.unclaimed_visits(*prepared_logs(spark, data_dir))
+    visits = review.unclaimed_visits(*stored_logs(spark, data_dir))
     return visits.selectExpr("visit_id", "visit_datetime", "visit_site AS site_key", "card_no", "best_score", "reason")
 
 
@@ -56,7 +68,7 @@ def threshold_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rate and mean score by site and month, with subtotals."""
-    return quality.match_rate_rollup(*prepared_logs(spark, data_dir))
+    return quality.match_rate_rollup(*stored_logs(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +89,24 @@ def card_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The swipes made under a name unlike the card's usual one."""
-    return cards.shared_card_visits(parse_visits(table(spark, data_dir, PASS)))
+    return cards.shared_card_visits(parse_visits(to_parse(spark, data_dir, PASS)))
 
 
 def card_holder_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card numbers that probably belong to one person, grouped under the first of them."""
-    return cards.card_holder_clusters(parse_visits(table(spark, data_dir, PASS)))
+    return cards.card_holder_clusters(parse_visits(to_parse(spark, data_dir, PASS)))
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who were entered twice at one desk, exactly or under another spelling."""
-    return names.duplicate_entries(prepare_entries(table(spark, data_dir, DESK)))
+    return names.duplicate_entries(prepare_entries(to_parse(spark, data_dir, DESK)))
+
+
+def resolve_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable traveller id for every row of the five logs, and the evidence that it rests on."""
+    entry_logs = {name: parse_entries(to_parse(spark, data_dir, name)) for name in (DESK, KIOSK)}
+    visit_logs = {name: parse_visits(to_parse(spark, data_dir, name)) for name in FEEDS.values()}
+    return travellers.resolve_travellers(entry_logs, visit_logs)
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +116,7 @@ def approx_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different names each site sees per month and per year."""
-    return names.distinct_travellers(prepare_entries(table(spark, data_dir, DESK)))
+    return names.distinct_travellers(prepare_entries(to_parse(spark, data_dir, DESK)))
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelink.config import DEFAULT_CONFIG
 from swipelink.operators import sites
 from swipelink.operators.matching import best_match_join
-from swipelink.queries.tables import parsed_logs, prepared_logs, standard_matches
+from swipelink.queries.tables import parsed_logs, prepared_logs, standard_matches, stored_logs
 from swipelink.reports import sites as reports
 
 
@@ -49,7 +49,7 @@ def site_map_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of days on which a site let people in but the programme's log has nothing from it."""
-    entries, visits = prepared_logs(spark, data_dir)
+    entries, visits = stored_logs(spark, data_dir)
     site_map = reports.site_map_from_matches(best_match_join(entries, visits))
     return reports.visit_feed_outages(entries, visits, site_map, DEFAULT_CONFIG.year)
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import parse_entries, parse_visits, prepare_entries, prepare_visits
-from swipelink.sources.parquet import scan_parquet
+from swipelink.sources.parquet import across_cores, scan_parquet
+from swipelink.workspace import materialize_all
 
 DESK, KIOSK = "lounge_entries", "kiosk_entries"
 PASS, READER, SHEET = "pass_visits", "reader_visits", "sheet_visits"
@@ -26,6 +27,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(data_dir, name))
 
 
+def to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A log, spread over the cores if its files would leave them idle."""
+    return across_cores(table(spark, data_dir, name), "entry_id" if name in (DESK, KIOSK) else "visit_id")
+
+
 def raw_logs(spark: SparkSession, data_dir: str) -> Logs:
     """The desk log and the programme's log as stored."""
     return table(spark, data_dir, DESK), table(spark, data_dir, PASS)
@@ -33,12 +39,19 @@ def raw_logs(spark: SparkSession, data_dir: str) -> Logs:
 
 def parsed_logs(spark: SparkSession, data_dir: str) -> Logs:
     """All rows of both logs in the standard layout."""
-    return parse_entries(table(spark, data_dir, DESK)), parse_visits(table(spark, data_dir, PASS))
+    return parse_entries(to_parse(spark, data_dir, DESK)), parse_visits(to_parse(spark, data_dir, PASS))
 
 
 def prepared_logs(spark: SparkSession, data_dir: str, config: LinkConfig = DEFAULT_CONFIG) -> Logs:
     """The year's eligible entries and its visits."""
-    return prepare_entries(table(spark, data_dir, DESK), config), prepare_visits(table(spark, data_dir, PASS), config)
+    entries, visits = to_parse(spark, data_dir, DESK), to_parse(spark, data_dir, PASS)
+    return prepare_entries(entries, config), prepare_visits(visits, config)
+
+
+def stored_logs(spark: SparkSession, data_dir: str) -> Logs:
+    """:func:`prepared_logs`, parsed once, for a query that goes through them several times."""
+    entries, visits = materialize_all(*prepared_logs(spark, data_dir))
+    return entries, visits
 
 
 def lean_logs(spark: SparkSession, data_dir: str) -> Logs:

@@ -14,8 +14,9 @@ from swipelink.operators.enrich import enrich_entries
 from swipelink.operators.filters import filter_matchable, filter_score
 from swipelink.operators.matching import ARRIVAL, SWIPE, NameSearch, best_candidate, best_match_join
 from swipelink.operators.ranking import sample_per_group
-from swipelink.operators.sites import apply_lookup, at_matched_lounge, site_crosswalk
+from swipelink.operators.sites import at_matched_lounge
 from swipelink.operators.time_band import count_in_band, time_apart
+from swipelink.plans.linkage import link_entries
 from swipelink.reports.review import best_scores
 from swipelink.workspace import materialize
 
@@ -66,10 +67,7 @@ def threshold_band_sweep(
 
 def match_rate_rollup(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
     """Match rate and mean score by site and month, with subtotals for each and a grand total."""
-    matches = best_match_join(
-        entries.select("entry_id", "entry_name", *ARRIVAL), visits.select("visit_id", "visit_site", *SWIPE), config.rule
-    )
-    linked = enrich_entries(apply_lookup(entries, site_crosswalk(entries, visits, config.site_threshold)), matches)
+    linked = link_entries(entries, visits, config)
     rows = linked.select(F.col("entry_site").alias("site_key"), entry_month(), "score", at_matched_lounge().alias("same"))
     totals = rows.cube("site_key", "entry_month").agg(
         F.count("*").alias("entries"),

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 
 from swipelink.operators.enrich import union_matches
 from swipelink.operators.filters import among_days
-from swipelink.sources.parquet import exists, read_or_empty, replace_partitions, spread_by
+from swipelink.sources.parquet import (
+    empty_partitions,
+    exists,
+    partition_values,
+    read_or_empty,
+    replace_partitions,
+    spread_by,
+)
 from swipelink.workspace import materialize
 
 
@@ -27,12 +34,16 @@ class Outputs:
         self.daily_path, self.audit_path = f"{folder}/daily", f"{folder}/audit"
         self._daily_schema: StructType | None = None
 
-    def write_daily(self, daily: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace the days that ``daily`` has. Those of ``days`` that it lacks lose their stored rows."""
-        stored = [day for day in days if exists(self.spark, f"{self.daily_path}/entry_day={day}")]
-        replace_partitions(spread_by(daily, "entry_day", "entry_id"), self.daily_path, "entry_day", stored)
+    def write_daily(self, daily: DataFrame, rows_per_day: Mapping[date, int] | None = None) -> None:
+        """Replace the days that ``daily`` has. Passing its ``rows_per_day`` saves counting them."""
+        replace_partitions(spread_by(daily, "entry_day", "entry_id", rows_per_day), self.daily_path, "entry_day")
         self._daily_schema = daily.schema
 
+    def clear_days(self, like: DataFrame, days: Collection[date]) -> None:
+        """Leave no rows under those of ``days`` that were ever written."""
+        stored = [day for day in days if exists(self.spark, f"{self.daily_path}/entry_day={day}")]
+        empty_partitions(like, self.daily_path, "entry_day", stored)
+
     def read_daily(self) -> DataFrame:
         """The daily table. After a write the columns are known, so a table without any day can be read too."""
         reader = self.spark.read.schema(self._daily_schema) if self._daily_schema else self.spark.read
@@ -41,7 +52,8 @@ class Outputs:
     def write_audit(self, audit: DataFrame, years: Collection[int]) -> None:
         """Replace the audits of ``years``. A year without matches gets an empty one, never its old one."""
         dated = audit.withColumn("audit_year", F.year("entry_datetime"))
-        replace_partitions(dated, self.audit_path, "audit_year", years)
+        replace_partitions(dated, self.audit_path, "audit_year")
+        empty_partitions(dated, self.audit_path, "audit_year", set(years) - set(partition_values(dated, "audit_year")))
 
     def update_audit(self, audit: DataFrame, days: Collection[date]) -> None:
         """Replace the audit rows of ``days`` by ``audit``, and keep the other rows of their years."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelink.operators.columns import first_present
+from swipelink.operators.columns import first_present, require
 from swipelink.operators.joins import broadcast_if_small
 
-# A made-up row id is the file's number followed by this many bits for the row's position in the file.
+ROWS_PER_FILE = 2_000_000
+# An added row id is the file's number followed by this many bits for the row's position in the file.
 _POSITION_BITS = 36
 
 
@@ -36,6 +39,18 @@ def scan_parquet(spark: SparkSession, path: str, row_id: str | None = None) -> D
     return placed.withColumn(row_id, F.shiftleft(number, _POSITION_BITS) + F.col(row_id)).drop("_file", "_file_number")
 
 
+def across_cores(log: DataFrame, row_id: str) -> DataFrame:
+    """Deal a mid-sized log out to all cores before it is parsed.
+
+    A few files of some megabytes each are often single row groups, which one task would parse alone. A tiny log is
+    not worth the shuffle, and a large one has enough splits of its own.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if len(log.inputFiles()) < log.rdd.getNumPartitions() <= cores:
+        return log.repartition(cores, require(log, [row_id]))
+    return log
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
@@ -51,24 +66,39 @@ def partition_values(frame: DataFrame, column: str) -> list:
     return sorted(value for (value,) in frame.select(column).distinct().collect())
 
 
-def spread_by(frame: DataFrame, partition: str, *within: str) -> DataFrame:
-    """Arrange rows for a partitioned write: about one file per folder, but a large folder split among tasks."""
-    spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartitionByRange(tasks, partition, *within)
+def partition_sizes(frame: DataFrame, column: str) -> dict:
+    """The number of rows for each value of a partition column."""
+    return dict(frame.groupBy(column).count().collect())
 
 
-def replace_partitions(frame: DataFrame, path: str, partition: str, also_clear: Collection = ()) -> None:
+def spread_by(frame: DataFrame, partition: str, row_id: str, sizes: Mapping | None = None) -> DataFrame:
+    """Arrange rows for a partitioned write: one file per folder, but a large folder split among several tasks.
+
+    Args:
+        sizes: The result of :func:`partition_sizes`, if the caller has it.
+    """
+    sizes = partition_sizes(frame, partition) if sizes is None else sizes
+    large = [(value, math.ceil(rows / ROWS_PER_FILE)) for value, rows in sizes.items() if rows > ROWS_PER_FILE]
+    keys = [F.col(partition)]
+    if large:
+        files = F.create_map(*map(F.lit, chain.from_iterable(large)))[F.col(partition)]
+        keys.append(F.pmod(F.xxhash64(row_id), files))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, sum(sizes.values()) // ROWS_PER_FILE), *keys)
+
+
+def replace_partitions(frame: DataFrame, path: str, partition: str) -> None:
     """Replace the folders for which ``frame`` has rows, and leave all others alone.
 
     Spark writes to a staging folder and swaps at the end, so a failed task leaves the table as it was.
-
-    Args:
-        also_clear: Partition values to be left with an empty file of the same columns if they have no rows.
     """
     frame.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-    for value in set(also_clear) - set(partition_values(frame, partition) if also_clear else ()):
-        frame.drop(partition).where("false").write.parquet(f"{path}/{partition}={value}", mode="overwrite")
+
+
+def empty_partitions(like: DataFrame, path: str, partition: str, values: Iterable) -> None:
+    """Replace each of these folders by a file that has the columns of ``like`` and no rows."""
+    for value in values:
+        like.drop(partition).where("false").write.parquet(f"{path}/{partition}={value}", mode="overwrite")
 
 
 def merged_partitions(changes: DataFrame, path: str, key: Sequence[str], partition: str) -> DataFrame:

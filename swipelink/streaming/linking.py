@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.functions import times
 from swipelink.operators.columns import require
-from swipelink.operators.enrich import enrich_entries
 from swipelink.operators.filters import among_days, filter_matchable, filter_score, near_days
 from swipelink.operators.matching import ARRIVAL, SWIPE, NameSearch, best_match_join, first_swipes
 from swipelink.operators.prepare import VISIT_TIME, prepare_entries, prepare_visits
 from swipelink.operators.ranking import top_per_group
-from swipelink.operators.sites import apply_lookup, site_crosswalk
+from swipelink.plans.linkage import link_entries
 from swipelink.sources.parquet import partition_values, read_or_empty
 from swipelink.streaming.tables import BatchLog, CurrentTable, each_batch
 from swipelink.workspace import materialize
@@ -47,9 +46,7 @@ class EntryLinker:
             return
         nearby = near_days(self.raw_visits, require(self.raw_visits, VISIT_TIME), days[0], days[-1])
         visits = materialize(prepare_visits(nearby, self.config).where(among_days("visit_day", days)))
-        located = apply_lookup(entries, site_crosswalk(entries, visits, self.config.site_threshold))
-        linked = enrich_entries(located, best_match_join(entries, visits, self.config.rule))
-        self._table.add(linked.select(self._schema.names), batch_id)
+        self._table.add(link_entries(entries, visits, self.config).select(self._schema.names), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read(self._schema).drop("batch_id")

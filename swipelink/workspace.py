@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,3 +38,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and store it in the shared folder, so later steps neither repeat nor lose it."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for independent tables, whose jobs run side by side."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(frames)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(frame.checkpoint)) for frame in frames]
+    return [job.result() for job in jobs]
