@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 
@@ -14,6 +15,8 @@ ship_with_tasks(__name__)
 # Without an entry in the table it costs its length, which makes the similarity equal to the plain ratio.
 Costs = Mapping[str, float]
 
+# More dropped characters in a row are a missing word or a cut-off name, which says nothing about spelling.
+_LONGEST_DROP = 2
 _CHUNK_CELLS = 1 << 21
 
 
@@ -68,4 +71,5 @@ def _trace(a: str, b: str, table: np.ndarray, costs: Costs) -> tuple[float, list
         else:
             edit, j = y, j - 1
         edits.append(edit)
-    return similarity, [*edits, *a[:i], *b[:j]]
+    runs = (list(run) for _, run in groupby([*edits, *a[:i], *b[:j]], key=len))
+    return similarity, [edit for run in runs for edit in run if len(edit) == 2 or len(run) <= _LONGEST_DROP]

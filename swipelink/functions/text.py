@@ -17,8 +17,9 @@ _OUTER_SPACE = rf"\A[{_SPACE}]++|[{_SPACE}](?<![{_SPACE}]{{2}})[{_SPACE}]*+\z"
 _TIDY_SITE = r"(?s)\A[!-~].*[!-~]\z"
 _TIDY_NAME = r"\A[A-Z/]++(?: [A-Z/]++)*+\z"
 
-# Words that are no part of a person's name.
+# Words that are no part of a person's name, and what the desks type when they have no name.
 TITLES = ["DR", "MISS", "MR", "MRS", "MS", "MX", "PROF"]
+FILLERS = ["CARDHOLDER", "GUEST", "NO NAME", "UNKNOWN", "WALK IN"]
 
 
 def site_key(site: Column) -> Column:
@@ -66,14 +67,15 @@ def sorted_words(text: Column) -> Column:
     return F.array_join(F.sort_array(words(text)), " ")
 
 
-def name_words(name: Column) -> Column:
-    """The distinct words of a name in any script, without titles. A hyphen parts words, as it does in some logs."""
-    return F.array_except(words(unicode_person_key(F.translate(name, "-", " "))), F.lit(TITLES))
+def plain_name(name: Column) -> Column:
+    """The distinct words of the Unicode key without titles; '' for a filler. A hyphen parts words, as in some logs."""
+    own_words = F.array_except(words(unicode_person_key(F.translate(name, "-", " "))), F.lit(TITLES))
+    return F.regexp_replace(F.array_join(own_words, " "), rf"\A(?:{'|'.join(FILLERS)})\z", "")
 
 
 def letter_pairs(text: Column) -> Column:
     """Every two neighbouring characters of the text, with a space imagined at either end."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(r"(?s)(?=(..))."), 1)
+    return F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit("(?s)(?=(..))."), 1)
 
 
 def is_blank(text: Column) -> Column:

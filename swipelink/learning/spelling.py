@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from swipelink.functions.alignment import Costs, align
 from swipelink.functions.similarity import on_batches
-from swipelink.functions.text import name_words
+from swipelink.functions.text import plain_name
 from swipelink.learning.labels import is_held_out
 from swipelink.workspace import materialize
 
@@ -57,8 +57,7 @@ def score_spelling(pairs: DataFrame, costs: Costs) -> DataFrame:
 
 
 def _with_spellings(pairs: DataFrame) -> DataFrame:
-    sides = ("entry", "visit")
-    return pairs.withColumns({f"{side}_spelling": F.array_join(name_words(F.col(f"{side}_name")), " ") for side in sides})
+    return pairs.withColumns({f"{side}_spelling": plain_name(F.col(f"{side}_name")) for side in ("entry", "visit")})
 
 
 def _priced(edits: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ MAX_TASKS = 200_000
 # Blocks are crowded beyond this many pairs per row, plus an allowance under which no further shuffle pays.
 CROWDED_PAIRS_PER_ROW = 100
 CROWDED_ALLOWANCE = 20_000_000
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 
 class Blocks:
@@ -52,7 +52,7 @@ class Blocks:
         self.columns = list(dict.fromkeys(left.columns + right.columns))
         self.left, self.right, self.tile = left, right, list(keys)
         if hot_blocks:
-            grids = broadcast_if_small(materialize(sizes.where(is_hot).drop("lefts", "rights")), hot_blocks)
+            grids = broadcast_if_small(sizes.where(is_hot).drop("lefts", "rights"))
             self.left = _tiled(left, grids, keys, own="_left", other="_right")
             self.right = _tiled(right, grids, keys, own="_right", other="_left")
             self.tile += ["_left_part", "_right_part"]
@@ -84,16 +84,19 @@ def _tiled(rows: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, oth
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, among which one key may be very common, to a table that has few rows per key.
+    """Join rows, among which one key may be very common, to a table that grows with them but has few rows per key.
 
     Adaptive execution splits a skewed partition only when both sides come straight from a shuffle, and a
     lookup that was just aggregated by ``keys`` needs none. Adding the keys' hash to the join gives it one.
+    Nothing is broadcast, since Catalyst's size estimates know nothing of exploded rows or of pairs.
     """
     key_hash = F.xxhash64(*keys)
     hashed_rows, hashed_lookup = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
+    return hashed_rows.join(hashed_lookup.hint("merge"), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of ``rows`` narrow rows for broadcast, unless that is too many; it is then shuffled."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Store and measure a table that is usually small. A join then broadcasts it if it is, and else shuffles it."""
+    stored = materialize(lookup)
+    (size,) = stored.selectExpr("zeroifnull(sum(octet_length(string(struct(*)))))").first()
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelink.operators.joins import lookup_join
+from swipelink.operators.joins import broadcast_if_small, lookup_join
 
 
 def top_per_group(
@@ -66,7 +66,7 @@ def sample_per_group(frame: DataFrame, keys: Sequence[str], row_id: str, size: i
     the order of the input does not matter. Only rows whose hash is low enough to have a chance are ranked;
     the margin is ten standard deviations, which falls short less than once in 10**21 groups.
     """
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    sizes = broadcast_if_small(frame.groupBy(*keys).agg(F.count("*").alias("group_rows")))
     ticket = F.xxhash64(row_id, F.lit(seed)) / 2.0**64 + 0.5
-    hopeful = lookup_join(frame, sizes, keys).where(ticket * F.col("group_rows") <= size + 10 * math.sqrt(size) + 100)
+    hopeful = frame.join(sizes, list(keys)).where(ticket * F.col("group_rows") <= size + 10 * math.sqrt(size) + 100)
     return top_per_group(hopeful, keys, [ticket, row_id], size, place="draw_number")

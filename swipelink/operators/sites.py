@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG
-from swipelink.operators.joins import lookup_join
+from swipelink.operators.joins import broadcast_if_small
 from swipelink.operators.ranking import top_per_group
 from swipelink.operators.text_join import similar_texts
 from swipelink.workspace import materialize
@@ -43,7 +43,7 @@ def site_crosswalk(entries: DataFrame, visits: DataFrame, threshold: float = DEF
 
 def apply_lookup(entries: DataFrame, crosswalk: DataFrame, default: str = "") -> DataFrame:
     """Add the crosswalk's columns to the entries, with ``default`` as ``matched_lounge`` where it has none."""
-    found = lookup_join(entries, crosswalk, ["entry_day", "entry_site"], "left")
+    found = entries.join(broadcast_if_small(crosswalk), ["entry_day", "entry_site"], "left")
     return found.withColumn("matched_lounge", F.coalesce("matched_lounge", F.lit(default)))
 
 

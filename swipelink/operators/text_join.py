@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelink.functions.minhash import minhash_buckets
 from swipelink.functions.text import letter_pairs, sorted_words
 from swipelink.operators.joins import Blocks, lookup_join
 from swipelink.operators.similar_pairs import TILE_SCALE, Similar, similar_pairs
@@ -15,10 +16,6 @@ from swipelink.workspace import materialize
 TOKEN_SORT_ONLY = (0.0, 1.0, 0.0)
 # Below this ratio, two texts need not have a single letter pair in common.
 LOWEST_FILTERED_RATIO = 200 / 3
-# Texts with a ratio of 90 share at least 54% of their letter pairs, and mostly over 70%. These bands bring
-# such texts together with a chance of 83% and 99.6%, and two unrelated names about once in a thousand.
-MINHASH_BANDS = 20
-MINHASH_ROWS = 4
 
 
 def similar_texts(
@@ -69,23 +66,19 @@ def _rare_letter_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def probably_similar_texts(left: DataFrame, right: DataFrame, threshold: float = 90.0) -> DataFrame:
-    """Most pairs of two one-column tables of distinct texts whose token-sort ``score`` reaches a high threshold.
+    """Most pairs of unequal texts, from two one-column tables, whose token-sort ``score`` reaches a high threshold.
 
     Person names are too short and too many for any letter pair to be rare, so they are blocked by MinHash bands
-    instead (Broder, 1997). Every returned score is exact, and the same input gives the same pairs.
+    instead. Every returned score is exact, and the same input gives the same pairs.
     """
     (a,), (b,) = left.columns, right.columns
-    blocks = Blocks(_minhash_buckets(left, a), _minhash_buckets(right, b), ["_bucket"], TILE_SCALE)
-    return similar_pairs(blocks, Similar(a, b, TOKEN_SORT_ONLY, threshold)).drop("_bucket").distinct()
-
-
-def _minhash_buckets(texts: DataFrame, column: str) -> DataFrame:
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    pairs = texts.repartition(cores, column).select(column, F.explode(letter_pairs(sorted_words(F.col(column)))))
-    hashed = pairs.select(column, F.xxhash64("col").alias("pair"))
-    bands = (
-        ", ".join(f"min(xxhash64({band * MINHASH_ROWS + row}, pair))" for row in range(MINHASH_ROWS))
-        for band in range(MINHASH_BANDS)
-    )
-    signed = hashed.groupBy(column).agg(F.array(*(F.expr(f"xxhash64({band})") for band in bands)).alias("buckets"))
-    return materialize(signed).select(column, F.explode("buckets").alias("_bucket"))
+    texts = left.selectExpr(f"{a} AS text", "1 AS sides").union(right.selectExpr(b, "2"))
+    texts = texts.groupBy("text").agg(F.bit_or("sides").alias("sides"))
+    texts = materialize(texts.withColumn("_bucket", minhash_buckets(sorted_words(F.col("text")))))
+    rows = texts.withColumn("_bucket", F.explode("_bucket"))
+    # Most buckets hold one text or one side only, and are dropped before any name is looked at.
+    promising = F.expr("bit_or(sides) = 3 AND min(xxhash64(text)) < max(xxhash64(text))").alias("promising")
+    rows = materialize(lookup_join(rows, rows.groupBy("_bucket").agg(promising).where("promising"), ["_bucket"]))
+    left, right = (rows.where(f"sides & {bit} > 0").selectExpr(f"text AS {name}", "_bucket") for bit, name in ((1, a), (2, b)))
+    pairs = similar_pairs(Blocks(left, right, ["_bucket"], TILE_SCALE), Similar(a, b, TOKEN_SORT_ONLY, threshold))
+    return pairs.where(F.col(a) != F.col(b)).drop("_bucket").distinct()

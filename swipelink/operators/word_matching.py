@@ -15,30 +15,26 @@ from swipelink.operators.time_band import time_band_join
 from swipelink.sources.parquet import partition_values
 from swipelink.workspace import materialize
 
-# A day is busy if one of its hours has more visits than this.
-BUSY_HOUR_VISITS = 100
-AFFIX_LETTERS = 3
+# A day is busy if one of its hours has more visits than this. On a quieter day the exact search is the cheaper.
+BUSY_HOUR_VISITS = 400
+BLOCKING_LETTERS = 3
 
 
 def approx_best_match(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
-    """Like ``best_match_join``, but on busy days only among visits with a word that starts or ends like the entry's.
+    """Like ``best_match_join``, but on busy days only among visits with a word that starts like one of the entry's.
 
     Every match is acceptable under the rule and has its exact score. A few weak ones are missed or not the best.
     """
     hours = visits.groupBy("visit_day", slot_of(F.col("visit_datetime"), 3600)).count()
     busy_days = partition_values(hours.where(F.col("count") > BUSY_HOUR_VISITS), "visit_day")
 
-    def with_affixes(rows: DataFrame, side: str) -> DataFrame:
-        blocks = F.when(among_days(f"{side}_day", busy_days), _affixes(F.col(f"{side}_key"))).otherwise(F.lit([""]))
-        return rows.withColumn("_affix", F.explode(blocks))
+    def with_blocks(rows: DataFrame, side: str) -> DataFrame:
+        starts = F.regexp_extract_all(f"{side}_key", F.lit(rf"(?<!\S)\S{{1,{BLOCKING_LETTERS}}}"), 0)
+        blocks = F.when(among_days(f"{side}_day", busy_days), F.array_distinct(starts)).otherwise(F.lit([""]))
+        return rows.withColumn("_start", F.explode(blocks))
 
-    found = best_match_join(with_affixes(entries, "entry"), with_affixes(visits, "visit"), rule, by=["_affix"])
-    return best_candidate(found.drop("_affix"))
-
-
-def _affixes(key: Column) -> Column:
-    starts, ends = rf"(?<!\S)\S{{1,{AFFIX_LETTERS}}}", rf"\S{{{AFFIX_LETTERS}}}(?!\S)"
-    return F.array_union(*(F.regexp_extract_all(key, F.lit(pattern), 0) for pattern in (starts, ends)))
+    found = best_match_join(with_blocks(entries, "entry"), with_blocks(visits, "visit"), rule, by=["_start"])
+    return best_candidate(found.drop("_start"))
 
 
 def match_rare_tokens(

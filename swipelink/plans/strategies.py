@@ -12,7 +12,7 @@ from swipelink.config import CONFIDENT_SCORE, DEFAULT_CONFIG, DEFAULT_RULE, Band
 from swipelink.functions import times
 from swipelink.functions.text import is_usable_card, unicode_person_key
 from swipelink.operators.filters import filter_matchable, filter_score
-from swipelink.operators.joins import lookup_join
+from swipelink.operators.joins import broadcast_if_small, lookup_join
 from swipelink.operators.matching import NameSearch, best_match_join
 from swipelink.operators.prepare import stack_feeds, with_visit_day
 from swipelink.operators.ranking import top_per_group
@@ -101,7 +101,7 @@ def match_clock_corrected(
         "site_key AS visit_site", "visit_month", "median_gap_micros AS shift_micros"
     )
     dated = visits.withColumn("visit_month", times.month_text(F.col("visit_day")))
-    shifted = lookup_join(dated, shifts, ["visit_site", "visit_month"], "left").drop("visit_month")
+    shifted = dated.join(broadcast_if_small(shifts), ["visit_site", "visit_month"], "left").drop("visit_month")
     shifted = shifted.withColumn("shift_micros", F.zeroifnull("shift_micros"))
     corrected = shifted.withColumn("visit_datetime", F.col("visit_datetime") - times.micros(F.col("shift_micros")))
     return best_match_join(entries, materialize(with_visit_day(corrected)), rule)

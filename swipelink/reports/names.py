@@ -43,12 +43,8 @@ def duplicate_entries(entries: DataFrame, rule: MatchRule = DUPLICATE_RULE) -> D
 
 def similar_names(entries: DataFrame, visits: DataFrame, threshold: float = CONFIDENT_SCORE) -> DataFrame:
     """Nearly all pairs of different but near-identical person keys across two parsed logs, whatever the time."""
-    entry_keys, visit_keys = (
-        computed_once(frame.select(key), key).where(F.col(key) != "").distinct()
-        for frame, key in ((entries, "entry_key"), (visits, "visit_key"))
-    )
-    pairs = probably_similar_texts(entry_keys, visit_keys, threshold)
-    return pairs.where("entry_key != visit_key").withColumnRenamed("score", "token_sort")
+    pairs = probably_similar_texts(entries.select("entry_key"), visits.select("visit_key"), threshold)
+    return pairs.withColumnRenamed("score", "token_sort")
 
 
 def distinct_travellers(entries: DataFrame, relative_error: float = 0.02) -> DataFrame:

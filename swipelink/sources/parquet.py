@@ -34,7 +34,7 @@ def scan_parquet(spark: SparkSession, path: str, row_id: str | None = None) -> D
     same_spelling = F.regexp_replace("_file", ":/+", ":/")
     placed = frame.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(row_id))
     placed = placed.withColumn("_file", same_spelling)
-    placed = placed.join(broadcast_if_small(numbers.withColumn("_file", same_spelling), len(files)), "_file", "left")
+    placed = placed.join(broadcast_if_small(numbers.withColumn("_file", same_spelling)), "_file", "left")
     number = F.coalesce("_file_number", F.raise_error(F.concat(F.lit("unlisted file "), "_file")))
     return placed.withColumn(row_id, F.shiftleft(number, _POSITION_BITS) + F.col(row_id)).drop("_file", "_file_number")
 
