@@ -21,5 +21,9 @@ def learn_name_aliases(labelled: DataFrame) -> DataFrame:
     swaps = odd.where("size(only_a) = 1 AND size(only_b) = 1").groupBy(
         F.array_min(swap).alias("word_a"), F.array_max(swap).alias("word_b")
     )
-    counts = swaps.agg(F.count_if("same_person").alias("same_pairs"), F.count_if(~F.col("same_person")).alias("other_pairs"))
-    return counts.where("same_pairs > 0").withColumn("confidence", F.expr("(same_pairs + 1) / (same_pairs + other_pairs + 2)"))
+    counts = swaps.agg(
+        F.count_if("same_person").alias("same_pairs"), F.count_if(~F.col("same_person")).alias("other_pairs")
+    )
+    return counts.where("same_pairs > 0").withColumn(
+        "confidence", F.expr("(same_pairs + 1) / (same_pairs + other_pairs + 2)")
+    )

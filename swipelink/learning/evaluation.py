@@ -64,9 +64,11 @@ def tune_weights_threshold(labelled: DataFrame) -> DataFrame:
 
 
 def _accepts(scored: DataFrame, settings: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
-    """Per row of ``settings`` and ``threshold``: each kind's ``<kind>_pairs``, and its ``<kind>_accepts`` among them."""
+    """Per row of ``settings`` and ``threshold``: all ``<kind>_pairs``, and the ``<kind>_accepts`` among them."""
     keys = settings.columns
-    binned = scored.select(*keys, F.floor("score").alias("bin"), *(test.alias(f"is_{kind}") for kind, test in kinds.items()))
+    binned = scored.select(
+        *keys, F.floor("score").alias("bin"), *(test.alias(f"is_{kind}") for kind, test in kinds.items())
+    )
     # The bare settings count as no pair, and keep every row of the result when there are no pairs at all.
     histogram = binned.unionByName(settings, allowMissingColumns=True).groupBy(*keys, "bin")
     histogram = histogram.agg(*(F.count_if(f"is_{kind}").alias(f"{kind}_pairs") for kind in kinds))

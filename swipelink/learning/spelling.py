@@ -37,7 +37,9 @@ def learn_edits(labelled: DataFrame, iterations: int = 3) -> DataFrame:
 
     # The first guess needs no common script: letters at about the same relative position may correspond.
     guesses = pairs.selectExpr("a", "b", "explode(sequence(1, length(a))) AS at")
-    guesses = guesses.selectExpr("substr(a, at, 1) AS x", "substr(b, int((at - 0.5) * length(b) / length(a)) + 1, 1) AS y")
+    guesses = guesses.selectExpr(
+        "substr(a, at, 1) AS x", "substr(b, int((at - 0.5) * length(b) / length(a)) + 1, 1) AS y"
+    )
     edits = _priced(guesses.selectExpr("concat(least(x, y), greatest(x, y)) AS edit"))
     for _ in range(iterations):
         aligned = pairs.select(_alignment(F.col("a"), F.col("b"), as_costs(edits)).alias("alignment"))

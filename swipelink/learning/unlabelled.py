@@ -24,11 +24,15 @@ def agreement_patterns(entries: DataFrame, visits: DataFrame, config: LinkConfig
     """The number of candidate ``pairs`` for each combination of ``FLAGS``: sixteen rows at most."""
 
     def folded(rows: DataFrame, side: str, site: str) -> DataFrame:
-        ends = (F.substring_index(f"{side}_key", " ", at).alias(f"{side}_{end}") for end, at in (("first", 1), ("last", -1)))
+        ends = (
+            F.substring_index(f"{side}_key", " ", at).alias(f"{side}_{end}") for end, at in (("first", 1), ("last", -1))
+        )
         return materialize(rows.groupBy(f"{side}_datetime", site, *ends).agg(F.count("*").alias(f"{side}_copies")))
 
     located = apply_lookup(filter_matchable(entries), site_crosswalk(entries, visits, config.site_threshold))
-    pairs = time_band_join(folded(located, "entry", "matched_lounge"), folded(visits, "visit", "visit_site"), config.rule.band)
+    pairs = time_band_join(
+        folded(located, "entry", "matched_lounge"), folded(visits, "visit", "visit_site"), config.rule.band
+    )
     flags = (
         F.expr("entry_first != '' AND entry_first = visit_first"),
         F.expr("entry_last != '' AND entry_last = visit_last"),

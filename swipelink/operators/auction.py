@@ -21,7 +21,7 @@ def auction(pairs: DataFrame, tolerance: float | None = None) -> DataFrame:
     entries, and each may settle for itself at no gain. It is held again with ever smaller bid increments, from the
     prices of the time before, until the increments of all bidders together are within the tolerance.
     """
-    pairs = materialize(pairs.withColumns({"entry": F.concat(F.lit("e"), "entry_id"), "visit": F.concat(F.lit("v"), "visit_id")}))
+    pairs = materialize(pairs.selectExpr("*", "concat('e', entry_id) AS entry", "concat('v', visit_id) AS visit"))
     mirrored = "stack(4, entry, visit, score, visit, entry, score, entry, entry, 0d, visit, visit, 0d)"
     offers = materialize(pairs.selectExpr(f"{mirrored} AS (bidder, lot, gain)").distinct())
     bidders = materialize(offers.select("bidder").distinct())

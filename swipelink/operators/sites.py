@@ -18,11 +18,15 @@ def site_vocabulary(entries: DataFrame, visits: DataFrame) -> DataFrame:
     """Each side's site keys per ``log_day``, with their ``row_count`` and the ``first_id`` that used them."""
     rows = entries.selectExpr("'entries' AS side", "entry_day AS log_day", "entry_site AS site_key", "entry_id AS id")
     rows = rows.union(visits.selectExpr("'visits'", "visit_day", "visit_site", "visit_id"))
-    return rows.groupBy("side", "log_day", "site_key").agg(F.min("id").alias("first_id"), F.count("*").alias("row_count"))
+    return rows.groupBy("side", "log_day", "site_key").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("row_count")
+    )
 
 
 def fuzzy_lookup(
-    sites: DataFrame, labels: DataFrame, by: Sequence[str] = ("log_day",), threshold: float = DEFAULT_CONFIG.site_threshold
+    sites: DataFrame, labels: DataFrame, by: Sequence[str] = (
+        "log_day",
+    ), threshold: float = DEFAULT_CONFIG.site_threshold
 ) -> DataFrame:
     """For each ``site_key`` of one vocabulary, the most similar key of another, as ``matched_lounge`` and ``score``.
 
@@ -33,7 +37,9 @@ def fuzzy_lookup(
     return top_per_group(similar, [*by, "site_key"], [F.desc("score"), "first_id"]).drop("first_id")
 
 
-def site_crosswalk(entries: DataFrame, visits: DataFrame, threshold: float = DEFAULT_CONFIG.site_threshold) -> DataFrame:
+def site_crosswalk(
+    entries: DataFrame, visits: DataFrame, threshold: float = DEFAULT_CONFIG.site_threshold
+) -> DataFrame:
     """``matched_lounge`` and ``site_score`` for every ``entry_day`` and ``entry_site`` that that day's visits know."""
     vocabulary = materialize(site_vocabulary(entries, visits))
     sites, labels = (vocabulary.where(F.col("side") == side) for side in ("entries", "visits"))

@@ -79,6 +79,7 @@ def probably_similar_texts(left: DataFrame, right: DataFrame, threshold: float =
     # Most buckets hold one text or one side only, and are dropped before any name is looked at.
     promising = F.expr("bit_or(sides) = 3 AND min(xxhash64(text)) < max(xxhash64(text))").alias("promising")
     rows = materialize(lookup_join(rows, rows.groupBy("_bucket").agg(promising).where("promising"), ["_bucket"]))
-    left, right = (rows.where(f"sides & {bit} > 0").selectExpr(f"text AS {name}", "_bucket") for bit, name in ((1, a), (2, b)))
+    left = rows.where("sides & 1 > 0").selectExpr(f"text AS {a}", "_bucket")
+    right = rows.where("sides & 2 > 0").selectExpr(f"text AS {b}", "_bucket")
     pairs = similar_pairs(Blocks(left, right, ["_bucket"], TILE_SCALE), Similar(a, b, TOKEN_SORT_ONLY, threshold))
     return pairs.where(F.col(a) != F.col(b)).drop("_bucket").distinct()

@@ -85,7 +85,9 @@ def band_aggregate(
     return rows.where(F.col("entry_datetime").isNotNull()).drop("visit_datetime", "_value")
 
 
-def count_in_band(entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()) -> DataFrame:
+def count_in_band(
+    entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()
+) -> DataFrame:
     """For each distinct entry time (and ``by``), its number of ``entries`` and the ``candidates`` that each has."""
     arrivals = entries.groupBy(*by, "entry_datetime").agg(F.count("*").alias("entries"))
     swipes = visits.groupBy(*by, "visit_datetime").agg(F.count("*").alias("visits"))

@@ -49,7 +49,9 @@ def match_rare_tokens(
         raise ValueError("the threshold must be above 0")
     entries = materialize(filter_matchable(entries).select("entry_id", *ARRIVAL))
     visits = materialize(visits)
-    terms = materialize(_weighted_words(entries.select("entry_key").union(visits.select("visit_key")), visits, threshold))
+    terms = materialize(
+        _weighted_words(entries.select("entry_key").union(visits.select("visit_key")), visits, threshold)
+    )
 
     def with_terms(rows: DataFrame, side: str) -> DataFrame:
         named = terms.toDF(f"{side}_key", f"{side}_terms", f"{side}_weight", "telling")

@@ -87,8 +87,8 @@ def link_entries(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEF
 
 def _daily_rows(raw_entries: DataFrame, links: DataFrame, config: LinkConfig) -> DataFrame:
     # Resent copies have one link each, and must not multiply.
-    added = links.select("entry_id", "entry_day", "entry_site", "matched_lounge", "entry_datetime", "card_no").distinct()
-    added = added.selectExpr(
+    added = links.select("entry_id", "entry_day", "entry_site", "matched_lounge", "entry_datetime", "card_no")
+    added = added.distinct().selectExpr(
         "entry_id",
         "string(entry_day) AS entry_date_str",
         "cast(entry_day AS timestamp_ntz) AS entry_datets",

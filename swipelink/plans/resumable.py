@@ -42,7 +42,9 @@ class ResumableRun:
         self.spark = raw_entries.sparkSession
         self.outputs = Outputs(self.spark, output_folder)
         progress = f"{output_folder}/progress/{job_name}-{config.year or 'all'}"
-        self._days_path, self._matches_path, self._done_path = (f"{progress}/{part}" for part in ("days", "matches", "done"))
+        self._days_path = f"{progress}/days"
+        self._matches_path = f"{progress}/matches"
+        self._done_path = f"{progress}/done"
 
     def pending_days(self) -> list[date]:
         """The days that no start has finished, in order."""

@@ -138,10 +138,16 @@ def match_changes(entries: DataFrame, visits: DataFrame, is_late: Column, rule:
     both_ways = entries.withColumn("late", F.explode(F.lit([False, True])))
     found = best_match_join(both_ways, visits.withColumn("late", is_late), rule, by=["late"])
     ranked = F.struct((-F.col("score")).alias("rank"), "visit_id", "card_no", "late")
-    winners = found.groupBy("entry_id").agg(F.min(F.when(~F.col("late"), ranked)).alias("old"), F.min(ranked).alias("new"))
+    winners = found.groupBy("entry_id").agg(
+        F.min(F.when(~F.col("late"), ranked)).alias("old"), F.min(ranked).alias("new")
+    )
     return winners.where("new.late").select(
         "entry_id",
         F.when(F.isnull("old"), "gained").otherwise("moved").alias("change_kind"),
-        *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("old", "new") for name in ("visit_id", "card_no")),
+        *(
+            F.col(f"{side}.{name}").alias(f"{side}_{name}")
+            for side in ("old", "new")
+            for name in ("visit_id", "card_no")
+        ),
         (~F.col("old.card_no").eqNullSafe(F.col("new.card_no"))).alias("card_changed"),
     )

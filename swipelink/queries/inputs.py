@@ -63,7 +63,9 @@ def resolve_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's site text and its key."""
-    return derive.normalize_sites(table(spark, data_dir, DESK), prepare.ENTRY_SITE).select("entry_id", "lounge", "site_key")
+    return derive.normalize_sites(table(spark, data_dir, DESK), prepare.ENTRY_SITE).select(
+        "entry_id", "lounge", "site_key"
+    )
 
 
 def normalize_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +161,8 @@ def processing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the five logs, the columns that a run would use and its rows with and without a usable date."""
-    entry_logs, visit_logs = ({name: table(spark, data_dir, name) for name in names} for names in ((DESK, KIOSK), (PASS, READER, SHEET)))
+    entry_logs = {name: table(spark, data_dir, name) for name in (DESK, KIOSK)}
+    visit_logs = {name: table(spark, data_dir, name) for name in (PASS, READER, SHEET)}
     return validation.validate_inputs(entry_logs, visit_logs, DEFAULT_CONFIG)
 
 

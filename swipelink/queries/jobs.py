@@ -41,7 +41,9 @@ SECOND_HALF_YEAR = "2025-07-01"
 LINK = ("entry_date_only", "entry_datetime", "lounge_clean", "matched_lounge", "card_no")
 
 
-def _run(spark: SparkSession, data_dir: str, job_name: str, entries: str, visits: str, year: int | None = YEAR) -> Outputs:
+def _run(
+    spark: SparkSession, data_dir: str, job_name: str, entries: str, visits: str, year: int | None = YEAR
+) -> Outputs:
     paths = table_path(data_dir, entries), table_path(data_dir, visits)
     return linkage.run_linkage(spark, job_name, *paths, new_folder(spark, job_name), year)
 
@@ -151,7 +153,9 @@ def merge_entry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     entry_log = EntryLog(spark, new_folder(spark, "entry_log"))
     entry_log.store(table(spark, data_dir, DESK))
     entry_log.merge(table(spark, data_dir, CORRECTIONS))
-    return entry_log.read().select("entry_id", "entry_date", "entry_time", "name", "lounge", "card", "type", "flight", "origin")
+    return entry_log.read().select(
+        "entry_id", "entry_date", "entry_time", "name", "lounge", "card", "type", "flight", "origin"
+    )
 
 
 def relink_corrected_entries(spark: SparkSession, data_dir: str) -> DataFrame:

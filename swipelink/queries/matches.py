@@ -102,7 +102,9 @@ def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audits of the two half-years, matched separately and put together."""
     entries, visits = stored_logs(spark, data_dir)
     halves = (
-        matching.best_match_join(entries.where(F.month("entry_day").between(*months)), visits.where(F.month("visit_day").between(*months)))
+        matching.best_match_join(
+            entries.where(F.month("entry_day").between(*months)), visits.where(F.month("visit_day").between(*months))
+        )
         for months in ((1, 6), (7, 12))
     )
     return enrich.union_matches(*map(enrich.match_audit, halves))
@@ -143,7 +145,9 @@ def match_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches against all three visit logs at once."""
     entries = prepare_entries(to_parse(spark, data_dir, DESK)).drop("entry_site")
     feeds = {
-        feed: prepare_visits(to_parse(spark, data_dir, name)).drop("visit_site", "visit_name") for feed, name in FEEDS.items()
+        feed: prepare_visits(
+            to_parse(spark, data_dir, name)
+        ).drop("visit_site", "visit_name") for feed, name in FEEDS.items()
     }
     return strategies.match_all_feeds(entries, feeds).select("entry_id", "feed", "visit_id", "score", "card_no")
 

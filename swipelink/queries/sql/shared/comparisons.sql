@@ -22,7 +22,8 @@ directions AS (
     UNION ALL SELECT a, b, b, a FROM split WHERE length(b) <= length(a)
 ),
 starts AS (
-    SELECT *, unnest(if(contains(long, short), [instr(long, short)], range(2 - length(short), length(long) + 1))) AS start
+    SELECT
+        *, unnest(if(contains(long, short), [instr(long, short)], range(2 - length(short), length(long) + 1))) AS start
     FROM directions
 )
 SELECT a, b, kind, coalesce(array_to_string(x, ' '), '') AS x, coalesce(array_to_string(y, ' '), '') AS y

@@ -1,5 +1,6 @@
 WITH settings AS (
-    SELECT band_minutes, unnest([55, 62, 70, 80, 90, 100]) AS threshold FROM (SELECT unnest([5, 15, 30]) AS band_minutes)
+    SELECT band_minutes, unnest([55, 62, 70, 80, 90, 100]) AS threshold
+    FROM (SELECT unnest([5, 15, 30]) AS band_minutes)
 ),
 chosen AS (
     SELECT DISTINCT ON (band_minutes, threshold, entry_id) *

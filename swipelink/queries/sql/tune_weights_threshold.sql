@@ -13,10 +13,12 @@ trials AS (
 curves AS (
     SELECT
         set_tenths, sort_tenths, partial_tenths, threshold,
-        coalesce(2 * sum(accepted * truth) FILTER (NOT held_out) / nullif(sum(accepted + truth) FILTER (NOT held_out), 0), 0)
-            AS train_f1,
-        coalesce(2 * sum(accepted * truth) FILTER (held_out) / nullif(sum(accepted + truth) FILTER (held_out), 0), 0)
-            AS test_f1
+        coalesce(
+            2 * sum(accepted * truth) FILTER (NOT held_out) / nullif(sum(accepted + truth) FILTER (NOT held_out), 0), 0
+        ) AS train_f1,
+        coalesce(
+            2 * sum(accepted * truth) FILTER (held_out) / nullif(sum(accepted + truth) FILTER (held_out), 0), 0
+        ) AS test_f1
     FROM trials
     GROUP BY ALL
 )

@@ -38,7 +38,9 @@ def duplicate_entries(entries: DataFrame, rule: MatchRule = DUPLICATE_RULE) -> D
     firsts = like_groups.groupBy("group").agg(
         F.min("like_group").alias("duplicate_of"), F.min_by("score", "like_group").alias("score")
     )
-    return lookup_join(repeats, firsts, ["group"]).selectExpr("entry_id", "duplicate_of", "score", "rank - 1 AS originals")
+    return lookup_join(repeats, firsts, ["group"]).selectExpr(
+        "entry_id", "duplicate_of", "score", "rank - 1 AS originals"
+    )
 
 
 def similar_names(entries: DataFrame, visits: DataFrame, threshold: float = CONFIDENT_SCORE) -> DataFrame:
@@ -69,4 +71,6 @@ def frequent_names(rows: DataFrame, column: str, share: float = 0.001) -> DataFr
     counts = computed_once(keys, "person_key").join(F.broadcast(proposed), "person_key").groupBy("person_key")
     counts = counts.agg(F.count("*").alias("estimated_rows"), F.lit(rows.count()).cast("long").alias("side_rows"))
     # Keeping keys a little under the share rules out losing one that is exactly on it.
-    return counts.where((F.col("person_key") != "") & (F.col("estimated_rows") >= F.col("side_rows") * share * 0.999999))
+    return counts.where(
+        (F.col("person_key") != "") & (F.col("estimated_rows") >= F.col("side_rows") * share * 0.999999)
+    )

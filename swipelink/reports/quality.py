@@ -68,7 +68,9 @@ def threshold_band_sweep(
 def match_rate_rollup(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
     """Match rate and mean score by site and month, with subtotals for each and a grand total."""
     linked = link_entries(entries, visits, config)
-    rows = linked.select(F.col("entry_site").alias("site_key"), entry_month(), "score", at_matched_lounge().alias("same"))
+    rows = linked.select(
+        F.col("entry_site").alias("site_key"), entry_month(), "score", at_matched_lounge().alias("same")
+    )
     totals = rows.cube("site_key", "entry_month").agg(
         F.count("*").alias("entries"),
         F.count("score").alias("matches"),

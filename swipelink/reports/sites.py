@@ -21,7 +21,9 @@ CLOCK_BAND = Band(minutes=90)
 
 def site_map_from_matches(matches: DataFrame) -> DataFrame:
     """The programme's label for each desk site, by the votes of confident matches. This also solves codes."""
-    votes = matches.where((F.col("score") >= CONFIDENT_SCORE) & (F.col("entry_site") != "") & (F.col("visit_site") != ""))
+    votes = matches.where(
+        (F.col("score") >= CONFIDENT_SCORE) & (F.col("entry_site") != "") & (F.col("visit_site") != "")
+    )
     votes = votes.selectExpr("entry_site AS site_key", "visit_site AS visit_site_key")
     return most_common(votes, ["site_key"], "visit_site_key").withColumn("vote_share", F.expr("votes / total_votes"))
 

@@ -30,7 +30,9 @@ class SiteTraffic:
             F.count_if(F.col("eligible") & (F.col("entry_key") == "")).alias("nameless_entries"),
         )
         key, self.folder = ["site_key", "window_start"], folder
-        self._table = CurrentTable(raw_entries.sparkSession, f"{folder}/counts", self._counts.schema, key, "window_start")
+        self._table = CurrentTable(
+            raw_entries.sparkSession, f"{folder}/counts", self._counts.schema, key, "window_start"
+        )
 
     def writer(self) -> DataStreamWriter:
         return each_batch(self._counts, self.take_batch, self.folder).outputMode("update")
@@ -62,7 +64,9 @@ class CardSessions:
         )
         self.folder, self.gap_seconds = folder, gap_minutes * 60
         key = ["card_no", "first_swipe"]
-        self._table = CurrentTable(raw_visits.sparkSession, f"{folder}/sessions", self._swipes.schema, key, "first_swipe")
+        self._table = CurrentTable(
+            raw_visits.sparkSession, f"{folder}/sessions", self._swipes.schema, key, "first_swipe"
+        )
 
     def writer(self) -> DataStreamWriter:
         return each_batch(self._swipes, self.take_batch, self.folder)
@@ -77,7 +81,9 @@ class CardSessions:
         gap = times.seconds(self.gap_seconds)
         # Swipes in one slot as long as the gap are one stay. So the calendar bounds even the busiest card's rows.
         new = materialize(_combined(swipes.withColumn("stay", times.slot_of(F.col("first_swipe"), self.gap_seconds))))
-        reach = new.groupBy("card_no").agg((F.min("first_swipe") - gap).alias("since"), (F.max("last_swipe") + gap).alias("until"))
+        reach = new.groupBy("card_no").agg(
+            (F.min("first_swipe") - gap).alias("since"), (F.max("last_swipe") + gap).alias("until")
+        )
         near = self.read().join(reach, "card_no").where("last_swipe >= since AND first_swipe <= until")
 
         in_turn = Window.partitionBy("card_no").orderBy("first_swipe", "first_visit_id")

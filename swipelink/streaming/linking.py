@@ -94,7 +94,9 @@ class MatchKeeper(_TwoLogJob):
         self, raw_entries: DataFrame, raw_visits: DataFrame, folder: str, config: LinkConfig = DEFAULT_CONFIG
     ) -> None:
         entries = filter_matchable(prepare_entries(raw_entries, config)).select("entry_id", "entry_name", *ARRIVAL)
-        super().__init__(entries, prepare_visits(raw_visits, config).select("visit_id", "card_no", *SWIPE), folder, config)
+        super().__init__(
+            entries, prepare_visits(raw_visits, config).select("visit_id", "card_no", *SWIPE), folder, config
+        )
         schema = self._schema_of("entry_id", "entry_datetime", "visit_id", "card_no").add("score", "double")
         self._table = CurrentTable(self.spark, f"{folder}/matches", schema, ["entry_id"], "entry_datetime")
 
@@ -135,7 +137,9 @@ class OverdueWatch(_TwoLogJob):
         self._alert_schema = self._schema_of("entry_id", "site_key", "deadline")
 
     def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, by: list[str], batch_id: int) -> None:
-        search = NameSearch(entries, visits, self.rule, by, lambda rows: first_swipes(rows, by=by, tie_break=["loaded_at"]))
+        search = NameSearch(
+            entries, visits, self.rule, by, lambda rows: first_swipes(rows, by=by, tie_break=["loaded_at"])
+        )
         acceptable = filter_score(search.pairs(), self.rule.threshold)
         earliest = search.unfold(top_per_group(acceptable, search.key, ["loaded_at"]))
         self._served.add(earliest.where("loaded_at <= deadline").select("entry_id"), batch_id)
@@ -147,7 +151,9 @@ class OverdueWatch(_TwoLogJob):
         """
         entries = self._seen.read(self._alert_schema).drop("batch_id")
         due = entries.where(F.col("deadline") <= times.timestamp(loaded_through.isoformat()))
-        settled = self._served.read(self._schema_of("entry_id")).select("entry_id").union(self.read().select("entry_id"))
+        settled = self._served.read(self._schema_of("entry_id")).select("entry_id").union(
+            self.read().select("entry_id")
+        )
         due.join(settled, "entry_id", "left_anti").distinct().write.parquet(f"{self.folder}/alerts", mode="append")
 
     def read(self) -> DataFrame:

@@ -44,7 +44,9 @@ class CurrentTable:
         time_column: The date or time that gives a row its month. It must never change for a key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], time_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], time_column: str
+    ) -> None:
         self.spark, self.path, self.schema, self.key, self.time_column = spark, path, schema, key, time_column
         self._stored_schema = StructType(list(schema)).add("month", "string")
 

@@ -16,7 +16,9 @@ ENTRY = {
     "card": "Priority Pass",
     "type": "Main Passenger",
 }
-VISIT = {"time": "2025-03-10 10:00:00", "name": "SMITH/ANNA", "airport_code": "LOUNGE NORTH", "priority_pass_number": "P1"}
+VISIT = {
+    "time": "2025-03-10 10:00:00", "name": "SMITH/ANNA", "airport_code": "LOUNGE NORTH", "priority_pass_number": "P1"
+}
 
 
 def entry_log(spark: SparkSession, *changes: dict) -> DataFrame:

@@ -20,7 +20,9 @@ NAMES = [
     *["王伟", "Анна Смит"] * 3,
     "Anna Smith, Boris Smith, Chloe Smith, David Smith, Elena Smith, Farid Smith and guests",
 ]
-SITES = ["North Lounge", "LOUNGE NORTH", " north lounge\t", "Nort Lounge", "north  lounge", "Café Süd", "GDN", " ", None]
+SITES = [
+    "North Lounge", "LOUNGE NORTH", " north lounge\t", "Nort Lounge", "north  lounge", "Café Süd", "GDN", " ", None
+]
 CARDS = ["9001", "9001", "9001", "9002", "9003", "9004", "0000", "", None]
 # Both New Years, a midnight, the hour that daylight saving skips in New York, and the one that it repeats.
 MOMENTS = [datetime(2025, 1, 1), datetime(2026, 1, 1), datetime(2025, 7, 1), datetime(2025, 3, 9, 2, 30)]

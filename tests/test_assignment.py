@@ -21,7 +21,9 @@ def assert_one_to_one(chosen: list[tuple], acceptable) -> None:
 
 
 @given(
-    st.dictionaries(st.tuples(st.sampled_from("abcd"), st.sampled_from("wxyz")), st.sampled_from([62.0, 70.1, 93.3, 100.0])),
+    st.dictionaries(
+        st.tuples(st.sampled_from("abcd"), st.sampled_from("wxyz")), st.sampled_from([62.0, 70.1, 93.3, 100.0])
+    ),
     st.lists(st.sampled_from("abcdwxyz"), max_size=6).flatmap(lambda copies: st.permutations([*"abcdwxyz", *copies])),
 )
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
@@ -33,7 +35,9 @@ def test_pairing_folded_rows_equals_pairing_them_one_by_one(edges, node_of_row):
     def members() -> dict:
         return {node: deque(row for row, its in enumerate(node_of_row) if its == node) for node in node_of_row}
 
-    pairs = [(entry, visit, score) for (a, b), score in edges.items() for entry in members()[a] for visit in members()[b]]
+    pairs = [
+        (entry, visit, score) for (a, b), score in edges.items() for entry in members()[a] for visit in members()[b]
+    ]
     assert set(pairing.best_first(options, members())) == brute_force.best_first(pairs)
     chosen = list(pairing.best_total(options, members()))
     assert_one_to_one(chosen, pairs)
@@ -49,7 +53,11 @@ def test_each_day_has_its_greatest_total(query, sql):
     assert sorted(result["entry_id"].to_pylist()) == sorted({pair[0] for pair in acceptable})
     assert_one_to_one([pair for pair in rows(result, *PAIR) if pair[1] is not None], acceptable)
     for day, total in rows(result, "entry_day", "day_total"):
-        scores = {entry: score or 0 for entry, its_day, score in rows(result, "entry_id", "entry_day", "score") if its_day == day}
+        scores = {
+            entry: score or 0
+            for entry, its_day, score in rows(result, "entry_id", "entry_day", "score")
+            if its_day == day
+        }
         pairs = [pair for pair in acceptable if pair[0] in scores]
         assert total == pytest.approx(sum(scores.values()))
         assert not brute_force.can_improve(pairs, set(rows(result, *PAIR)))

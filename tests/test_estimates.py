@@ -23,7 +23,9 @@ def test_approximate_matches_miss_little_on_busy_days(spark, larger_data_dir, qu
     monkeypatch.setattr(word_matching, "BUSY_HOUR_VISITS", 0)
     found = matches.approx_best_match(spark, larger_data_dir).toArrow()
     assert {row for row in rows(found) if row[1]} <= set(rows(query("filter_score", larger_data_dir)))
-    scores, exact = mapping(found, "entry_id", "score"), mapping(query("best_match_join", larger_data_dir), "entry_id", "score")
+    scores, exact = mapping(found, "entry_id", "score"), mapping(
+        query("best_match_join", larger_data_dir), "entry_id", "score"
+    )
     for lowest, allowed in ((62, 0.10), (80, 0.02)):
         missed = [scores[entry] != score for entry, score in exact.items() if score >= lowest]
         assert sum(missed) <= allowed * len(missed)
@@ -43,19 +45,25 @@ def test_distinct_travellers(query, sql):
         for group in [(site, f"{day:%Y-%m}"), (site, "ALL"), ("ALL", "ALL")] if key else []:
             names[group].append(key)
     found = {row[:2]: row[2:] for row in rows(query("approx_distinct_travellers"))}
-    assert found == {group: (len(keys), pytest.approx(len(set(keys)), rel=0.05, abs=2)) for group, keys in names.items()}
+    assert found == {
+        group: (len(keys), pytest.approx(len(set(keys)), rel=0.05, abs=2)) for group, keys in names.items()
+    }
 
 
 def test_frequent_names(query, sql):
     expected = Counter()
     for side in ("entries", "visits"):
         counts = Counter(sql(f"all_{side}")["person_key"].to_pylist())
-        expected.update((side, key, n, counts.total()) for key, n in counts.items() if key and n * 1000 >= counts.total())
+        expected.update(
+            (side, key, n, counts.total()) for key, n in counts.items() if key and n * 1000 >= counts.total()
+        )
     assert rows(query("approx_frequent_names")) == expected
 
 
 def test_a_name_right_on_the_share_survives_a_long_tail(spark):
-    keys = spark.range(100_000).selectExpr("CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id < 150 THEN 'EDGE' ELSE string(id) END AS key")
+    keys = spark.range(100_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id < 150 THEN 'EDGE' ELSE string(id) END AS key"
+    )
     assert mapping(frequent_names(keys, "key"), "person_key", "estimated_rows") == {"HOT": 33_334, "EDGE": 100}
 
 
@@ -64,7 +72,9 @@ def test_score_quantiles(query, sql):
     for entry, day, score in rows(sql("candidates"), "entry_id", "entry_day", "score"):
         best[f"{day:%Y-%m}"][entry] = max(score, best[f"{day:%Y-%m}"].get(entry, 0))
     found = rows(query("approx_score_quantiles"))
-    assert {row[:3] for row in found} == {(month, point, len(best[month])) for month in best for point in (5, 25, 50, 75, 95)}
+    assert {row[:3] for row in found} == {
+        (month, point, len(best[month])) for month in best for point in (5, 25, 50, 75, 95)
+    }
     for month, point, count, score in found:
         places = [place for place, each in enumerate(sorted(best[month].values()), 1) if each == score]
         assert min(abs(place - count * point / 100) for place in places) <= 0.01 * count + 1

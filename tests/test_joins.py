@@ -34,7 +34,9 @@ def test_a_hot_key_of_a_lookup_is_split(spark, capsys):
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "1k")
     session.conf.set("spark.sql.shuffle.partitions", "64")
-    facts = session.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS x")
+    facts = session.range(30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS x"
+    )
     assert "skew=true" in final_plan(lookup_join(facts, facts.groupBy("key").count(), ["key"]), capsys)
 
 
@@ -49,7 +51,9 @@ def test_band_operators_equal_a_comparison_of_all_with_all(band, spark):
     chance = random.Random(3)
 
     def moments() -> dict:
-        steps = (timedelta(minutes=chance.randint(-70, 70), microseconds=chance.choice([0, 0, 1, -1])) for _ in range(40))
+        steps = (
+            timedelta(minutes=chance.randint(-70, 70), microseconds=chance.choice([0, 0, 1, -1])) for _ in range(40)
+        )
         return dict(enumerate(dict.fromkeys(datetime(1970, 1, 1) + step for step in steps)))
 
     entry_times, visit_times = moments() | {99: datetime(1971, 1, 1)}, moments()

@@ -9,8 +9,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from swipelink import LinkConfig, MissingColumnError, NoCommonYearError, Outputs, prepare_entries, prepare_visits, publish
+from swipelink import LinkConfig, MissingColumnError, NoCommonYearError, Outputs, publish
 from swipelink.cli import main
+from swipelink.operators.prepare import prepare_entries, prepare_visits
 from swipelink.plans.validation import quarantine
 from swipelink.sources import parquet
 from tests.helpers import ENTRY, entry_log, files_under, mapping, rows, visit_log
@@ -42,7 +43,9 @@ def test_a_failed_write_fails_the_job(spark, tmp_path):
 def test_a_rerun_replaces_its_days_and_its_audit_only(spark, tmp_path):
     days = ["2024-03-10", "2025-03-10", "2025-03-11"]
     entries = entry_log(spark, *({"entry_date": day} for day in [*days, "2023-03-10"]))
-    publish(entries, visit_log(spark, *({"time": f"{day} 10:00"} for day in days)), str(tmp_path), LinkConfig(year=None))
+    publish(
+        entries, visit_log(spark, *({"time": f"{day} 10:00"} for day in days)), str(tmp_path), LinkConfig(year=None)
+    )
     kept = [tmp_path / "daily/entry_day=2025-03-10", tmp_path / "audit/audit_year=2024"]
     before = list(map(files_under, kept))
 

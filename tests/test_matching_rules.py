@@ -27,7 +27,9 @@ CASES = {
     "the band's end counts": Case([{}], [{"time": "{day} 10:15"}], ["P1"], [100.0]),
     "just off the band": Case([{}], [{"time": "{day} 09:44:59.999999"}, {"time": "{day} 10:15:00.000001"}], [None], []),
     "sites do not restrict": Case([{}], [{"airport_code": "GDN"}], ["P1"], [100.0], lounge=""),
-    "the band stops at midnight": Case([{"entry_time": "23:55"}], [{"time": "{next_day} 00:02"}], [None], [], lounge=""),
+    "the band stops at midnight": Case(
+        [{"entry_time": "23:55"}], [{"time": "{next_day} 00:02"}], [None], [], lounge=""
+    ),
     "the score beats the time": Case([{}], [{"name": "Anna Smyth"}, {"time": "{day} 10:14"}], ["P2"], [100.0]),
     "a tie goes to the lowest id": Case([{}], [{"time": "{day} 10:14"}, {"name": "Anna Smith"}], ["P1"], [100.0]),
     "a visit is never used up": Case([{}, {"name": "Boris Smith"}], [{}], ["P1", "P1"], [65.5, 100.0]),
@@ -36,11 +38,15 @@ CASES = {
     "repeated entries do not multiply": Case([{}, {}], [{}], ["P1", "P1"], [100.0, 100.0]),
     "a winner needs no card": Case([{}], [{"priority_pass_number": None}, {"name": "Anna Smyth"}], [None], [100.0]),
     "unmatchable entries stay": Case([{"name": None}, {"name": ""}, {"entry_time": "junk"}], [{}], [None] * 3, []),
-    "ineligible entries go": Case([{"entry_date": "n/a"}, {"entry_date": "2024-03-10"}, {"type": "Guest"}], [{}], [], []),
+    "ineligible entries go": Case(
+        [{"entry_date": "n/a"}, {"entry_date": "2024-03-10"}, {"type": "Guest"}], [{}], [], []
+    ),
     "a day without visits stays": Case([{}], [], [None], [], lounge=""),
     "names without Latin letters never match": Case([{"name": "王伟"}], [{"name": "王伟"}], [None], []),
     "a site on its threshold": Case(
-        [{"lounge": "abcdefghijklmnopqrst"}], [{"airport_code": "ABCDEFGHIJKLMNOPQXYZ"}], ["P1"], [100.0], "abcdefghijklmnopqxyz"
+        [{"lounge": "abcdefghijklmnopqrst"}], [
+            {"airport_code": "ABCDEFGHIJKLMNOPQXYZ"}
+        ], ["P1"], [100.0], "abcdefghijklmnopqxyz"
     ),
     "the site seen first wins a tie": Case([{}], [{}, {"airport_code": "North Lounge"}], ["P1"], [100.0]),
 }
@@ -84,7 +90,9 @@ def test_senseless_settings_are_refused():
 
 def test_unicode_matches_equal_a_search_by_hand(query, sql):
     best, scores = {}, {}
-    for entry, visit, *names, card in rows(sql("candidates"), "entry_id", "visit_id", "entry_name", "visit_name", "card_no"):
+    for entry, visit, *names, card in rows(
+        sql("candidates"), "entry_id", "visit_id", "entry_name", "visit_name", "card_no"
+    ):
         keys = tuple(brute_force.person_key(name, any_script=True) for name in names)
         if keys not in scores:
             scores[keys] = brute_force.name_score(*keys)

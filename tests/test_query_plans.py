@@ -28,7 +28,9 @@ def test_the_match_is_two_shuffles_and_one_python_step(plan):
 def test_the_band_join_is_an_equi_join_on_filtered_and_pruned_scans(plan):
     text = plan("time_band_join")
     assert "SortMergeJoin" in text and not re.search("Cartesian|NestedLoop|Python|Broadcast", text)
-    for pushed in ("EqualTo(card,Priority Pass)", "GreaterThanOrEqual(entry_date,2024-12", "LessThanOrEqual(time,2026-01"):
+    for pushed in (
+        "EqualTo(card,Priority Pass)", "GreaterThanOrEqual(entry_date,2024-12", "LessThanOrEqual(time,2026-01"
+    ):
         assert pushed in text
     assert "ReadSchema: struct<visit_id:bigint,time:string>" in text and "remarks" not in text
 

@@ -16,7 +16,9 @@ def values() -> list[tuple]:
 
 def test_running_totals_cross_stretches_and_include_ties(spark, values):
     frame = spark.createDataFrame(values, "key string, at long, weight long")
-    expected = [(*row, sum(other[2] for other in values if other[0] == row[0] and other[1] <= row[1])) for row in values]
+    expected = [
+        (*row, sum(other[2] for other in values if other[0] == row[0] and other[1] <= row[1])) for row in values
+    ]
     assert rows(running_total(frame, ["key"], "at", "weight", "total")) == Counter(expected)
 
 
@@ -36,7 +38,9 @@ def test_the_most_common_value_is_the_lowest_on_ties(spark):
 def test_samples_are_exact_in_size_even_in_spread_and_blind_to_row_order(spark):
     frame = spark.range(20_005).selectExpr("id", "id < 20000 AS large")
     sample = rows(sample_per_group(frame, ["large"], "id", 400), "large", "draw_number", "group_rows", "id")
-    assert {row[:3] for row in sample} == {(True, n + 1, 20_000) for n in range(400)} | {(False, n + 1, 5) for n in range(5)}
+    assert {row[:3] for row in sample} == {(True, n + 1, 20_000) for n in range(400)} | {
+        (False, n + 1, 5) for n in range(5)
+    }
     quarters = Counter(row[3] // 5000 for row in sample if row[0])
     assert all(70 < quarters[quarter] < 130 for quarter in range(4))
     assert set(rows(sample_per_group(frame.repartition(3), ["large"], "id", 400), "id")) == {row[3:] for row in sample}

@@ -55,7 +55,9 @@ def test_ingest_goes_on_where_it_stopped(spark, tmp_path):
         drain(*job.writers())
     assert rows(job.read(), "visit_id") == {(1,): 1, (3,): 1, (4,): 1}
     assert rows(job.read_quarantine()) == rows(feed.log.where("visit_id = 2"))
-    assert {path.name for path in tmp_path.glob("visits/visit_day=*")} == {"visit_day=2025-03-10", "visit_day=1970-01-01"}
+    assert {path.name for path in tmp_path.glob("visits/visit_day=*")} == {
+        "visit_day=2025-03-10", "visit_day=1970-01-01"
+    }
 
 
 def test_a_copy_is_dropped_after_a_restart(spark, tmp_path):
@@ -130,7 +132,9 @@ def test_alerts_wait_for_their_deadline_and_are_stored_once(spark, tmp_path, cro
     log = entry_log(spark, {}, {"name": "Boris Okafor"}, {"entry_date": "2025-03-20"})
     loaded = F.expr("cast(if(visit_id = 2, '2025-03-11 10:00:00', '2025-03-11 10:00:01') AS timestamp_ntz)")
     entries = Feed(log, tmp_path / "entries")
-    visits = Feed(visit_log(spark, {}, {}, {"name": "Boris Okafor"}).withColumn("loaded_at", loaded), tmp_path / "visits")
+    visits = Feed(
+        visit_log(spark, {}, {}, {"name": "Boris Okafor"}).withColumn("loaded_at", loaded), tmp_path / "visits"
+    )
     entries.deliver(1, 2, 3)
     drain(OverdueWatch(entries.stream, visits.stream, str(tmp_path)).writer())
     visits.deliver(1, 2, 3)

@@ -43,7 +43,9 @@ def test_person_key_examples(spark):
 
 def test_keys_follow_their_definitions(spark, noise):
     assert applied(spark, text.person_key, noise) == {each: brute_force.person_key(each) for each in noise}
-    assert applied(spark, text.unicode_person_key, noise) == {each: brute_force.person_key(each, True) for each in noise}
+    assert applied(spark, text.unicode_person_key, noise) == {
+        each: brute_force.person_key(each, True) for each in noise
+    }
     assert applied(spark, text.site_key, noise) == {each: (each or "").strip().lower() for each in noise}
 
 

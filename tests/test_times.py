@@ -34,7 +34,9 @@ def test_clock_texts(spark):
         "12:10 am": (0, 10),
         "12:10:01.5 Pm": (12, 10, 1, 500_000),
     }
-    bad = dict.fromkeys([None, "", "24:00", "9:5", "9:05:60", "9:05.5", "0:10 AM", "13:00 PM", "9:05PM", "\t9:05", "9:05\n"])
+    bad = dict.fromkeys(
+        [None, "", "24:00", "9:5", "9:05:60", "9:05.5", "0:10 AM", "13:00 PM", "9:05PM", "\t9:05", "9:05\n"]
+    )
     good = {text: datetime(2025, 3, 9, *parts) for text, parts in clocks.items()}
     check(spark, lambda clock: times.at_clock(F.expr("DATE '2025-03-09'"), clock), good | bad)
 

@@ -42,7 +42,9 @@ def test_spellings_and_cards_are_joined_and_namesakes_kept_apart(resolved):
     expected = [{1, 2, 3, 4, 11, 12, 13}, {5, 16}, {6, 7}, {8, 14}, {15}, {17}, {18}]
     assert groups(resolved, "row_id", "traveller_id") == set(map(frozenset, expected))
     evidence = mapping(resolved, "row_id", "evidence")
-    assert [evidence[row] for row in (3, 11, 12, 5, 15, 18)] == ["card", "swipe", "name", "name_only", "name_and_day", "none"]
+    assert [evidence[row] for row in (3, 11, 12, 5, 15, 18)] == [
+        "card", "swipe", "name", "name_only", "name_and_day", "none"
+    ]
 
 
 def test_ids_survive_the_discovery_of_an_older_card(spark, resolved):

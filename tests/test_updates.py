@@ -63,7 +63,9 @@ def test_an_entry_that_moves_leaves_its_old_day_empty(spark, logs, tmp_path):
     assert relink_corrections(stored, move, logs[1], outputs) == DAYS[1:]
 
     daily = Outputs(spark, str(tmp_path)).read_daily()
-    assert mapping(daily, "entry_id", "entry_day", "card_no") == {1: (DAYS[0], "P1"), 2: (DAYS[2], "P3"), 3: (DAYS[2], "P3")}
+    assert mapping(daily, "entry_id", "entry_day", "card_no") == {
+        1: (DAYS[0], "P1"), 2: (DAYS[2], "P3"), 3: (DAYS[2], "P3")
+    }
     assert rows(outputs.read_audit(), "card_no") == {("P1",): 1, ("P3",): 2}
     assert untouched and untouched.items() <= files_under(tmp_path).items()
 
