@@ -32,7 +32,7 @@ def learn_edits(labelled: DataFrame, iterations: int = 3) -> DataFrame:
     """Each learned ``edit`` with its ``occurrences``, ``share`` and ``cost``, from the confirmed training pairs."""
     confirmed = _with_spellings(labelled.where(F.col("same_person") & ~is_held_out()))
     cores = labelled.sparkSession.sparkContext.defaultParallelism
-    pairs = confirmed.selectExpr("entry_spelling AS a", "visit_spelling AS b").repartition(cores, "a", "b").distinct()
+    pairs = confirmed.selectExpr("entry_spelling AS a", "visit_spelling AS b").distinct().repartition(cores)
     pairs = materialize(pairs).where("a != '' AND b != ''")
 
     # The first guess needs no common script: letters at about the same relative position may correspond.

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from swipelink.config import DEFAULT_RULE, Band
 from swipelink.functions import times
 from swipelink.operators.joins import Blocks
+from swipelink.operators.ranking import running_total
+from swipelink.workspace import materialize
 
 # The visit column, and the two entry columns of :func:`band_blocks` that it must lie between.
 IN_BAND = ("visit_datetime", "_earliest", "_latest")
 BAND_COLUMNS = ("_slot", "_earliest", "_latest")
+DAY = 24 * 3600
 
 
 def gap_micros() -> Column:
@@ -50,59 +53,56 @@ def band_blocks(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[
     An entry goes to the three or fewer slots that its band touches and a visit only to its own, so no pair
     meets twice. Rush-hour slots are cut into tiles.
     """
-    time, reach, width = F.col("entry_datetime"), times.seconds(band.seconds), band.seconds * scale
-    earliest, latest = time - reach, time + reach
-    if band.same_day:
-        midnight = times.midnight(time)
-        earliest, latest = F.greatest(earliest, midnight), F.least(latest, midnight + times.micros(86_399_999_999))
+    (earliest, latest), width = _band_ends(band), band.seconds * scale
     slots = F.sequence(times.slot_of(F.col("_earliest"), width), times.slot_of(F.col("_latest"), width))
     left = entries.withColumns({"_earliest": earliest, "_latest": latest}).withColumn("_slot", F.explode(slots))
     right = visits.withColumn("_slot", times.slot_of(F.col("visit_datetime"), width))
     return Blocks(left, right, ["_slot", *by], scale)
 
 
-def band_aggregate(
-    entries: DataFrame,
-    visits: DataFrame,
-    value: Column,
-    aggregate: Callable[[str], Column],
-    band: Band = DEFAULT_RULE.band,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Aggregate ``value`` over the visits in each entry's band, without forming any pair.
+def _band_ends(band: Band) -> tuple[Column, Column]:
+    time, reach = F.col("entry_datetime"), times.seconds(band.seconds)
+    if not band.same_day:
+        return time - reach, time + reach
+    midnight = times.midnight(time)
+    return F.greatest(time - reach, midnight), F.least(time + reach, midnight + times.micros(DAY * 1_000_000 - 1))
 
-    With slots exactly as wide as a whole band, every band is the end of one slot and the start of the next
-    (van Herk, 1992). Two running aggregates give those parts, which are added to the entries as
-    ``early_part`` and ``late_part``, null where empty. A slot is sorted in one task, so fold both sides to
-    one row per time and ``by`` first.
-    """
-    rows = entries.unionByName(visits.select(*by, "visit_datetime", value.alias("_value")), allowMissingColumns=True)
-    day = [F.coalesce("entry_datetime", "visit_datetime").cast("date")] if band.same_day else []
-    for part, reach, direction in (("early_part", -band.seconds, F.desc), ("late_part", band.seconds, F.asc)):
-        edge = F.coalesce("visit_datetime", F.col("entry_datetime") + times.seconds(reach))
-        slot = Window.partitionBy(times.slot_of(edge, 2 * band.seconds), *day, *by).orderBy(direction(edge))
-        rows = rows.withColumn(part, aggregate("_value").over(slot))
-    return rows.where(F.col("entry_datetime").isNotNull()).drop("visit_datetime", "_value")
 
+def count_in_band(entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band) -> DataFrame:
+    """For each distinct entry time, its number of ``entries`` and the ``candidates`` that each of them has.
 
-def count_in_band(
-    entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()
-) -> DataFrame:
-    """For each distinct entry time (and ``by``), its number of ``entries`` and the ``candidates`` that each has."""
-    arrivals = entries.groupBy(*by, "entry_datetime").agg(F.count("*").alias("entries"))
-    swipes = visits.groupBy(*by, "visit_datetime").agg(F.count("*").alias("visits"))
-    parts = band_aggregate(arrivals, swipes, F.col("visits"), F.sum, band, by)
-    candidates = F.zeroifnull("early_part") + F.zeroifnull("late_part")
-    return parts.select(*arrivals.columns, candidates.alias("candidates"))
+    No pair is formed: a band holds the visits up to its end less those before its start.
+    """
+    origin, (earliest, latest) = times.timestamp("1970-01-01"), _band_ends(band)
+    before, through = times.micros_between(origin, earliest) - 1, times.micros_between(origin, latest)
+    arrivals = entries.groupBy("entry_datetime").agg(F.count("*").alias("entries"))
+    ends = arrivals.withColumn("day", F.explode(F.sequence(times.slot_of(earliest, DAY), times.slot_of(latest, DAY))))
+    ends = ends.select("*", F.stack(F.lit(2), F.lit(-1), before, F.lit(1), through).alias("sign", "at"))
+    time = F.col("visit_datetime")
+    swipes = visits.groupBy(times.slot_of(time, DAY).alias("day"), times.micros_between(origin, time).alias("at"))
+    moments = materialize(ends.unionByName(swipes.count(), allowMissingColumns=True))
+    totals = running_total(moments, ["day"], "at", F.zeroifnull("count"), into="so_far").dropna(subset="sign")
+    return totals.groupBy(arrivals.columns).agg(F.expr("sum(sign * so_far)").alias("candidates"))
 
 
 def first_in_band(
     entries: DataFrame, visits: DataFrame, order: Sequence[str], band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add to each entry the visit in its band that is lowest in the ``order`` columns; nulls if there is none."""
-    others = [name for name in visits.columns if name not in (*order, *by)]
-    parts = band_aggregate(entries, visits, F.struct(*order, *others), F.min, band, by)
-    return parts.withColumn("_first", F.least("early_part", "late_part")).select(*entries.columns, "_first.*")
+    """Add to each entry the visit in its band that is lowest in the ``order`` columns; nulls if there is none.
+
+    No pair is formed. With slots exactly as wide as a whole band, every band is the end of one slot and the start of
+    the next (van Herk, 1992), and two running minima give those parts. A slot of one ``by`` is sorted in one task, so
+    both sides must come one row per time and ``by``.
+    """
+    visit = F.struct(*order, *(name for name in visits.columns if name not in (*order, *by)))
+    rows = entries.unionByName(visits.select(*by, "visit_datetime", visit.alias("_visit")), allowMissingColumns=True)
+    day = [F.coalesce("entry_datetime", "visit_datetime").cast("date")] if band.same_day else []
+    for part, reach, direction in (("_early", -band.seconds, F.desc), ("_late", band.seconds, F.asc)):
+        edge = F.coalesce("visit_datetime", F.col("entry_datetime") + times.seconds(reach))
+        slot = Window.partitionBy(times.slot_of(edge, 2 * band.seconds), *day, *by).orderBy(direction(edge))
+        rows = rows.withColumn(part, F.min("_visit").over(slot))
+    firsts = rows.dropna(subset="entry_datetime").withColumn("_first", F.least("_early", "_late"))
+    return firsts.select(*entries.columns, "_first.*")
 
 
 def nearest_in_band(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from swipelink.operators.columns import first_present, require
 from swipelink.operators.joins import broadcast_if_small
 
 ROWS_PER_FILE = 2_000_000
+_FEW_SPLITS = 32
 # An added row id is the file's number followed by this many bits for the row's position in the file.
 _POSITION_BITS = 36
 
@@ -46,7 +47,7 @@ def across_cores(log: DataFrame, row_id: str) -> DataFrame:
     not worth the shuffle, and a large one has enough splits of its own.
     """
     cores = log.sparkSession.sparkContext.defaultParallelism
-    if len(log.inputFiles()) < log.rdd.getNumPartitions() <= cores:
+    if len(log.inputFiles()) < log.rdd.getNumPartitions() <= min(cores, _FEW_SPLITS):
         return log.repartition(cores, require(log, [row_id]))
     return log
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from abc import ABC, abstractmethod
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from swipelink.sources.parquet import partition_values, read_or_empty
 from swipelink.streaming.tables import BatchLog, CurrentTable, each_batch
 from swipelink.workspace import materialize
 
+# On an entry, whether it is new. On a visit, whether this copy of it is for the new entries.
+_MEETING = "for_new_entry"
+
 
 class EntryLinker:
     """Links a stream of entries against a complete, stored visit log. A batch reads only its own days of that log."""
@@ -52,7 +57,7 @@ class EntryLinker:
         return self._table.read(self._schema).drop("batch_id")
 
 
-class _TwoLogJob:
+class _TwoLogJob(ABC):
     """The memory of a job over two streams, in which a partner may come any time before or after a row.
 
     A stream-to-stream join without a watermark would hold both logs in the state store and form every pair. Here
@@ -73,15 +78,17 @@ class _TwoLogJob:
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         self._seen.add(rows.sortWithinPartitions("day"), batch_id)
         seen, is_new = self._seen.read(self._rows.schema), F.col("batch_id") == batch_id
-        nearby = seen.where(among_days("day", partition_values(seen.where(is_new), "day")))
+        days = partition_values(seen.where(is_new), "day")
+        nearby = seen.where(among_days("day", days))
         # New entries meet all visits and old entries only the new ones, so each pair is looked at in one batch.
         meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
-        entries = nearby.dropna(subset="entry_id").select(*self._entry_columns, is_new.alias("new_entry"))
-        visits = nearby.dropna(subset="visit_id").select(*self._visit_columns, meets.alias("new_entry"))
-        self._take_new_pairs(entries, visits, ["new_entry"], batch_id)
+        entries = nearby.dropna(subset="entry_id").select(*self._entry_columns, is_new.alias(_MEETING))
+        visits = nearby.dropna(subset="visit_id").select(*self._visit_columns, meets.alias(_MEETING))
+        self._take_new_pairs(entries, visits, days, batch_id)
 
-    def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, by: list[str], batch_id: int) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, days: list[date], batch_id: int) -> None:
+        """Take in the pairs of these rows that agree in ``_MEETING``; no earlier batch has seen them."""
 
     def _schema_of(self, *columns: str) -> StructType:
         return StructType([self._rows.schema[name] for name in columns])
@@ -100,10 +107,10 @@ class MatchKeeper(_TwoLogJob):
         schema = self._schema_of("entry_id", "entry_datetime", "visit_id", "card_no").add("score", "double")
         self._table = CurrentTable(self.spark, f"{folder}/matches", schema, ["entry_id"], "entry_datetime")
 
-    def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, by: list[str], batch_id: int) -> None:
+    def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, days: list[date], batch_id: int) -> None:
         def improvements() -> DataFrame:
-            found = best_match_join(entries, visits, self.rule, by).select(self._table.schema.names)
-            held = self.read().selectExpr("entry_id", "score AS held_score", "visit_id AS held_visit")
+            found = best_match_join(entries, visits, self.rule, [_MEETING]).select(self._table.schema.names)
+            held = self._table.read(days).selectExpr("entry_id", "score AS held_score", "visit_id AS held_visit")
             better = "held_score IS NULL OR score > held_score OR (score = held_score AND visit_id < held_visit)"
             return materialize(found.join(held, "entry_id", "left").where(better))
 
@@ -136,10 +143,9 @@ class OverdueWatch(_TwoLogJob):
         self._served = BatchLog(self.spark, f"{folder}/served")
         self._alert_schema = self._schema_of("entry_id", "site_key", "deadline")
 
-    def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, by: list[str], batch_id: int) -> None:
-        search = NameSearch(
-            entries, visits, self.rule, by, lambda rows: first_swipes(rows, by=by, tie_break=["loaded_at"])
-        )
+    def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, days: list[date], batch_id: int) -> None:
+        first_loaded = partial(first_swipes, by=[_MEETING], tie_break=["loaded_at"])
+        search = NameSearch(entries, visits, self.rule, [_MEETING], first_loaded)
         acceptable = filter_score(search.pairs(), self.rule.threshold)
         earliest = search.unfold(top_per_group(acceptable, search.key, ["loaded_at"]))
         self._served.add(earliest.where("loaded_at <= deadline").select("entry_id"), batch_id)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,12 @@ class CurrentTable:
         self.spark, self.path, self.schema, self.key, self.time_column = spark, path, schema, key, time_column
         self._stored_schema = StructType(list(schema)).add("month", "string")
 
-    def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self._stored_schema).drop("month")
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The whole table, or only the months of ``days``."""
+        stored = read_or_empty(self.spark, self.path, self._stored_schema)
+        if days is not None:
+            stored = stored.where(F.col("month").isin({day.isoformat()[:7] for day in days}))
+        return stored.drop("month")
 
     def upsert(self, make_changes: Callable[[], DataFrame], batch_id: int) -> None:
         """Insert or replace the rows that ``make_changes`` gives, which may read this table.

@@ -4,9 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from swipelink import best_match_join
 from swipelink.queries.catalog import all_queries
+from swipelink.reports.names import duplicate_entries
+from swipelink.reports.quality import candidate_load_profile
 from swipelink.workspace import materialize, new_folder, shared_folder
+from tests.helpers import rows
 
 
 @pytest.fixture
@@ -35,8 +40,26 @@ def test_the_band_join_is_an_equi_join_on_filtered_and_pruned_scans(plan):
     assert "ReadSchema: struct<visit_id:bigint,time:string>" in text and "remarks" not in text
 
 
-def test_counting_candidates_forms_no_pairs(plan):
-    assert "Join" not in plan("candidate_load_profile")
+def crush(spark, side: str, name: str, micros_apart: int):
+    """200,000 people within one minute, who would make forty billion pairs."""
+    time = f"TIMESTAMP_NTZ '2025-07-19 18:00:00' + id * {micros_apart} * INTERVAL '0.000001' SECOND"
+    values = {"id": "id", "datetime": time, "name": f"'{name}'", "key": f"'{name}'", "site": "''"}
+    return spark.range(200_000).selectExpr(*(f"{value} AS {side}_{column}" for column, value in values.items()))
+
+
+def test_counting_candidates_forms_no_pairs(spark):
+    profile = candidate_load_profile(crush(spark, "entry", "A", 300), crush(spark, "visit", "B", 300))
+    assert rows(profile, "entries", "pairs") == {(200_000, 200_000**2): 1}
+
+
+def test_a_hot_name_and_a_heap_of_copies_form_no_pairs(spark):
+    copies = crush(spark, "entry", "WALK INN", 0).withColumn("entry_id", F.expr("-1 - entry_id"))
+    matches = best_match_join(
+        crush(spark, "entry", "WALK IN", 300).union(copies), crush(spark, "visit", "WALK IN", 300)
+    )
+    assert rows(matches.groupBy("visit_id").count()) == {(0, 400_000): 1}
+    totals = duplicate_entries(copies).agg(F.count("*"), F.sum("originals"))
+    assert rows(totals) == {(199_999, 199_999 * 100_000): 1}
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
