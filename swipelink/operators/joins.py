@@ -14,7 +14,7 @@ from swipelink.workspace import materialize
 TILE_ROWS = 512
 # A tile that is narrow on one side may be this many times longer on the other.
 TILE_STRETCH = 32
-TILES_PER_TASK = 64
+TILES_PER_TASK = 16
 ROWS_PER_TASK = 1_000_000
 MAX_TASKS = 200_000
 # Blocks are crowded beyond this many pairs per row, plus an allowance under which no further shuffle pays.
@@ -31,8 +31,7 @@ class Blocks:
     so every pair meets in exactly one tile, no tile is large, and the tiles spread over the cluster.
 
     Attributes:
-        left, right: The tables, with the rows of oversized blocks copied to their tiles.
-        tile: The columns that identify a tile.
+        tile: The columns of :meth:`sides` that identify a tile.
         columns: The columns of a pair.
         tasks: A task count that follows the pairs. Sizing by bytes, as Spark does, badly underrates the work.
         crowded: Whether looking at every pair would cost far more than reading the rows.
@@ -50,18 +49,24 @@ class Blocks:
         self.tasks = min(math.ceil(needed / cores) * cores, MAX_TASKS)
         self.crowded = pairs > CROWDED_PAIRS_PER_ROW * rows + CROWDED_ALLOWANCE
         self.columns = list(dict.fromkeys(left.columns + right.columns))
-        self.left, self.right, self.tile = left, right, list(keys)
-        if hot_blocks:
-            grids = broadcast_if_small(sizes.where(is_hot).drop("lefts", "rights"))
-            self.left = _tiled(left, grids, keys, own="_left", other="_right")
-            self.right = _tiled(right, grids, keys, own="_right", other="_left")
-            self.tile += ["_left_part", "_right_part"]
-
-    def join(self, condition: Column | None = None) -> DataFrame:
+        self.tile = [*keys, "_left_part", "_right_part"] if hot_blocks else list(keys)
+        self._left, self._right, self._keys = left, right, keys
+        self._grids = sizes.where(is_hot).drop("lefts", "rights") if hot_blocks else None
+
+    def sides(self) -> tuple[DataFrame, DataFrame]:
+        """The two tables, with the rows of oversized blocks copied to their tiles."""
+        if self._grids is None:
+            return self._left, self._right
+        grids = broadcast_if_small(self._grids)
+        return (
+            _tiled(self._left, grids, self._keys, own="_left", other="_right"),
+            _tiled(self._right, grids, self._keys, own="_right", other="_left"),
+        )
+
+    def join(self, condition: Column) -> DataFrame:
         """The pairs that meet ``condition``. It is tested inside the join, so other pairs never become rows."""
-        left, right = (side.repartition(self.tasks, *self.tile) for side in (self.left, self.right))
-        joined = left.hint("merge").join(right, self.tile)
-        return (joined if condition is None else joined.where(condition)).select(self.columns)
+        left, right = (side.repartition(self.tasks, *self.tile) for side in self.sides())
+        return left.hint("merge").join(right, self.tile).where(condition).select(self.columns)
 
 
 def _block_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str], side: int) -> DataFrame:

@@ -60,7 +60,7 @@ class NameSearch:
     """The two sides of a search, with repeated rows folded if the band is crowded.
 
     A group of n equal entries and m equal visits would make n times m pairs. Folding leaves one, at the
-    price of three more shuffles, which is why a quiet band goes without. Use it as::
+    price of four more shuffles, which is why a quiet band goes without. Use it as::
 
         search.unfold(some_reduction(search.pairs(), search.key))
 
@@ -84,7 +84,8 @@ class NameSearch:
         self.folded = self._blocks.crowded
         self.key = [*ARRIVAL, *by] if self.folded else ["entry_id", *by]
         if self.folded:
-            entries, visits = materialize_all(entries.select(self.key).distinct(), fold_visits(visits))
+            self._all_entries, visits = materialize_all(entries.distinct(), fold_visits(visits))
+            entries = materialize(self._all_entries.select(self.key).distinct())
         self.entries, self.visits = entries, visits
 
     def pairs(self, best: int | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ class NameSearch:
 
     def unfold(self, result: DataFrame) -> DataFrame:
         """Turn rows per :attr:`key` into rows per entry."""
-        return lookup_join(self._all_entries.distinct(), result, self.key) if self.folded else result
+        return lookup_join(self._all_entries, result, self.key) if self.folded else result
 
 
 def closest_names(

@@ -52,9 +52,10 @@ class Similar:
 def similar_pairs(blocks: Blocks, condition: Similar) -> DataFrame:
     """The pairs of each block that meet the condition, with their exact ``score``."""
     tile, columns = blocks.tile, blocks.columns
-    left_columns = set(blocks.left.columns)
-    rows = blocks.left.selectExpr("*", "true AS _is_left").unionByName(
-        blocks.right.selectExpr("*", "false AS _is_left"), allowMissingColumns=True
+    lefts, rights = blocks.sides()
+    left_columns = set(lefts.columns)
+    rows = lefts.selectExpr("*", "true AS _is_left").unionByName(
+        rights.selectExpr("*", "false AS _is_left"), allowMissingColumns=True
     )
 
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

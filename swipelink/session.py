@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One task per folder is far too many for listing a table by day.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # One run generates more than the default hundred classes, so every instalment or batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
