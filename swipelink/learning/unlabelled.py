@@ -2,45 +2,80 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelink.config import DEFAULT_CONFIG, LinkConfig
+from swipelink.config import DEFAULT_CONFIG, Band, LinkConfig
 from swipelink.functions.times import seconds
 from swipelink.operators.filters import filter_matchable
-from swipelink.operators.sites import apply_lookup, at_matched_lounge, site_crosswalk
-from swipelink.operators.time_band import time_apart, time_band_join
-from swipelink.workspace import materialize
+from swipelink.operators.joins import Blocks
+from swipelink.operators.sites import with_matched_lounge
+from swipelink.operators.time_band import band_blocks, count_in_band, pairs_in_band, time_apart
+from swipelink.workspace import materialize, materialize_all
 
 FLAGS = ["same_first", "same_last", "close_time", "same_site"]
-CLOSE_SECONDS = 5 * 60
+_BITS = {flag: 1 << place for place, flag in enumerate(FLAGS)}
+_FIELDS = ("first", "last", "site")
+CLOSE_MINUTES = 5
 # The starting guesses: the share of matches, and the chance of each flag among matches and among non-matches.
 START = (0.1, 0.9, 0.1)
 CLAMP = (0.000001, 0.999999)
 
 
 def agreement_patterns(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The number of candidate ``pairs`` for each combination of ``FLAGS``: sixteen rows at most."""
+    """The number of candidate ``pairs`` for each combination of ``FLAGS`` that occurs: sixteen rows at most."""
 
-    def folded(rows: DataFrame, side: str, site: str) -> DataFrame:
-        ends = (
-            F.substring_index(f"{side}_key", " ", at).alias(f"{side}_{end}") for end, at in (("first", 1), ("last", -1))
+    def fields(rows: DataFrame, side: str, site: str) -> DataFrame:
+        return rows.selectExpr(
+            f"{side}_id",
+            f"{side}_datetime",
+            f"nullif(substring_index({side}_key, ' ', 1), '') AS {side}_first",
+            f"nullif(substring_index({side}_key, ' ', -1), '') AS {side}_last",
+            f"nullif({site}, '') AS {side}_site",
         )
-        return materialize(rows.groupBy(f"{side}_datetime", site, *ends).agg(F.count("*").alias(f"{side}_copies")))
 
-    located = apply_lookup(filter_matchable(entries), site_crosswalk(entries, visits, config.site_threshold))
-    pairs = time_band_join(
-        folded(located, "entry", "matched_lounge"), folded(visits, "visit", "visit_site"), config.rule.band
-    )
-    flags = (
-        F.expr("entry_first != '' AND entry_first = visit_first"),
-        F.expr("entry_last != '' AND entry_last = visit_last"),
-        time_apart() <= seconds(CLOSE_SECONDS),
-        at_matched_lounge(),
+    band = config.rule.band
+    close = replace(band, minutes=min(band.minutes, CLOSE_MINUTES))
+    located = with_matched_lounge(filter_matchable(entries), visits, config.site_threshold)
+    entries, visits = materialize_all(fields(located, "entry", "matched_lounge"), fields(visits, "visit", "visit_site"))
+    blocks = band_blocks(entries, visits, band)
+    counts = _count_without_pairs(entries, visits, band, close) if blocks.crowded else _count_pairs(blocks, close)
+    flags = (F.expr(f"pattern & {bit} > 0").alias(flag) for flag, bit in _BITS.items())
+    return counts.where("pairs > 0").select(*flags, "pairs")
+
+
+def _count_pairs(blocks: Blocks, close: Band) -> DataFrame:
+    holds = {f"same_{field}": F.col(f"entry_{field}") == F.col(f"visit_{field}") for field in _FIELDS}
+    holds["close_time"] = time_apart() <= seconds(close.seconds)
+    pattern = sum(F.when(holds[flag], bit).otherwise(0) for flag, bit in _BITS.items())
+    return pairs_in_band(blocks).groupBy(pattern.alias("pattern")).agg(F.count("*").alias("pairs"))
+
+
+def _count_without_pairs(entries: DataFrame, visits: DataFrame, band: Band, close: Band) -> DataFrame:
+    """Count the pairs that have *at least* each set of flags, and get the exact patterns by inclusion and exclusion.
+
+    This handles some fifty rows for each one of the input, however many pairs there are.
+    """
+
+    def with_demands(rows: DataFrame, side: str) -> DataFrame:
+        # For each field a row comes once with its value, if it has one, and once with '' for "no matter".
+        choices = (F.expr(f"explode(array_compact(array({side}_{field}, ''))) AS {field}") for field in _FIELDS)
+        return rows.select(f"{side}_datetime", *choices)
+
+    def at_least(its_band: Band, time_bit: int) -> DataFrame:
+        counts = count_in_band(with_demands(entries, "entry"), with_demands(visits, "visit"), its_band, by=_FIELDS)
+        demanded = sum(F.when(F.col(field) != "", _BITS[f"same_{field}"]).otherwise(0) for field in _FIELDS) + time_bit
+        return counts.groupBy(demanded.alias("demanded")).agg(F.expr("sum(entries * candidates)").alias("pairs"))
+
+    totals = at_least(band, 0).union(at_least(close, _BITS["close_time"]))
+    within = totals.withColumn("pattern", F.expr("explode(sequence(0, demanded))")).where(
+        "pattern & demanded = pattern"
     )
-    patterns = pairs.groupBy(*(flag.alias(name) for flag, name in zip(flags, FLAGS)))
-    return patterns.agg(F.expr("sum(entry_copies * visit_copies)").alias("pairs"))
+    signed = F.expr("if(bit_count(demanded - pattern) % 2 = 0, pairs, -pairs)")
+    return within.groupBy("pattern").agg(F.sum(signed).alias("pairs"))
 
 
 def fit_mixture(patterns: DataFrame, iterations: int = 20) -> DataFrame:

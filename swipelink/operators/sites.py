@@ -30,17 +30,19 @@ def fuzzy_lookup(
 ) -> DataFrame:
     """For each ``site_key`` of one vocabulary, the most similar key of another, as ``matched_lounge`` and ``score``.
 
-    The label seen first wins a tie. A site whose best token-sort score is below the threshold has no row.
+    The label seen first wins a tie. Both are null if the best token-sort score is below the threshold.
     """
+    sites = sites.select(*by, "site_key")
     labels = labels.select(*by, F.col("site_key").alias("matched_lounge"), "first_id")
-    similar = similar_texts(sites.select(*by, "site_key"), labels, "site_key", "matched_lounge", threshold, by, best=1)
-    return top_per_group(similar, [*by, "site_key"], [F.desc("score"), "first_id"]).drop("first_id")
+    similar = similar_texts(sites, labels, "site_key", "matched_lounge", threshold, by, best=1)
+    or_nothing = similar.unionByName(sites, allowMissingColumns=True)
+    return top_per_group(or_nothing, sites.columns, [F.desc_nulls_last("score"), "first_id"]).drop("first_id")
 
 
 def site_crosswalk(
     entries: DataFrame, visits: DataFrame, threshold: float = DEFAULT_CONFIG.site_threshold
 ) -> DataFrame:
-    """``matched_lounge`` and ``site_score`` for every ``entry_day`` and ``entry_site`` that that day's visits know."""
+    """``matched_lounge`` and ``site_score`` for every ``entry_day`` and ``entry_site``; null if unknown."""
     vocabulary = materialize(site_vocabulary(entries, visits))
     sites, labels = (vocabulary.where(F.col("side") == side) for side in ("entries", "visits"))
     found = fuzzy_lookup(sites, labels, threshold=threshold)
@@ -53,6 +55,13 @@ def apply_lookup(entries: DataFrame, crosswalk: DataFrame, default: str = "") ->
     return found.withColumn("matched_lounge", F.coalesce("matched_lounge", F.lit(default)))
 
 
+def with_matched_lounge(
+    entries: DataFrame, visits: DataFrame, threshold: float = DEFAULT_CONFIG.site_threshold
+) -> DataFrame:
+    """Add ``matched_lounge``: the label that the entry's site has in that day's visits, or ''."""
+    return apply_lookup(entries, site_crosswalk(entries, visits, threshold).drop("site_score").dropna())
+
+
 def at_matched_lounge() -> Column:
     """The test that a pair's visit was at the site that the crosswalk names for its entry."""
     return (F.col("visit_site") != "") & (F.col("visit_site") == F.col("matched_lounge"))

@@ -43,8 +43,13 @@ def time_band_join(
     entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()
 ) -> DataFrame:
     """Pair each entry with every visit in its band."""
+    return pairs_in_band(band_blocks(entries, visits, band, by))
+
+
+def pairs_in_band(blocks: Blocks) -> DataFrame:
+    """Join the result of :func:`band_blocks`."""
     time, earliest, latest = map(F.col, IN_BAND)
-    return band_blocks(entries, visits, band, by).join(time.between(earliest, latest)).drop(*BAND_COLUMNS)
+    return blocks.join(time.between(earliest, latest)).drop(*BAND_COLUMNS)
 
 
 def band_blocks(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[str] = (), scale: int = 1) -> Blocks:
@@ -68,20 +73,29 @@ def _band_ends(band: Band) -> tuple[Column, Column]:
     return F.greatest(time - reach, midnight), F.least(time + reach, midnight + times.micros(DAY * 1_000_000 - 1))
 
 
-def count_in_band(entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band) -> DataFrame:
-    """For each distinct entry time, its number of ``entries`` and the ``candidates`` that each of them has.
+def count_in_band(
+    entries: DataFrame, visits: DataFrame, band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()
+) -> DataFrame:
+    """For each distinct entry time and ``by``, its number of ``entries`` and the ``candidates`` that each one has.
 
-    No pair is formed: a band holds the visits up to its end less those before its start.
+    No pair is formed: of each day that it touches, a band holds the visits up to its end less those before its start.
     """
-    origin, (earliest, latest) = times.timestamp("1970-01-01"), _band_ends(band)
-    before, through = times.micros_between(origin, earliest) - 1, times.micros_between(origin, latest)
-    arrivals = entries.groupBy("entry_datetime").agg(F.count("*").alias("entries"))
-    ends = arrivals.withColumn("day", F.explode(F.sequence(times.slot_of(earliest, DAY), times.slot_of(latest, DAY))))
-    ends = ends.select("*", F.stack(F.lit(2), F.lit(-1), before, F.lit(1), through).alias("sign", "at"))
-    time = F.col("visit_datetime")
-    swipes = visits.groupBy(times.slot_of(time, DAY).alias("day"), times.micros_between(origin, time).alias("at"))
-    moments = materialize(ends.unionByName(swipes.count(), allowMissingColumns=True))
-    totals = running_total(moments, ["day"], "at", F.zeroifnull("count"), into="so_far").dropna(subset="sign")
+
+    def position(time: Column) -> Column:
+        return times.micros_between(times.timestamp("1970-01-01"), time)
+
+    def day(time: Column) -> Column:
+        return times.slot_of(time, DAY)
+
+    earliest, latest = _band_ends(band)
+    both_ends = F.stack(F.lit(2), F.lit(-1), position(earliest) - 1, F.lit(1), position(latest)).alias("sign", "at")
+    arrivals = entries.groupBy(*by, "entry_datetime").agg(F.count("*").alias("entries"))
+    ends = arrivals.withColumn("day", F.explode(F.sequence(day(earliest), day(latest)))).select("*", both_ends)
+    swiped = F.col("visit_datetime")
+    swipes = visits.groupBy(*by, day(swiped).alias("day"), position(swiped).alias("at")).count()
+
+    moments = materialize(ends.unionByName(swipes, allowMissingColumns=True))
+    totals = running_total(moments, [*by, "day"], "at", F.zeroifnull("count"), into="so_far").dropna(subset="sign")
     return totals.groupBy(arrivals.columns).agg(F.expr("sum(sign * so_far)").alias("candidates"))
 
 

@@ -18,11 +18,11 @@ from swipelink.operators.filters import among_days, has_values, near_days, near_
 from swipelink.operators.joins import lookup_join
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import ENTRY_DATE, VISIT_TIME, prepare_entries, prepare_visits
-from swipelink.operators.sites import apply_lookup, site_crosswalk
+from swipelink.operators.sites import with_matched_lounge
 from swipelink.plans.validation import shared_years
 from swipelink.sources.outputs import Outputs
 from swipelink.sources.parquet import across_cores, scan_parquet
-from swipelink.workspace import materialize, materialize_all
+from swipelink.workspace import materialize, materialize_all, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -80,9 +80,12 @@ def link_records(
 
 def link_entries(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every prepared entry with its ``matched_lounge``, and with the visit and ``score`` of its match or nulls."""
-    crosswalk = site_crosswalk(entries, visits, config.site_threshold).drop("site_score")
-    matches = best_match_join(entries.drop("entry_day", "entry_site"), visits.drop("visit_day"), config.rule)
-    return enrich_entries(apply_lookup(entries, crosswalk), matches)
+    located, matches = side_by_side(
+        entries.sparkSession,
+        lambda: with_matched_lounge(entries, visits, config.site_threshold),
+        lambda: materialize(best_match_join(entries.drop("entry_day", "entry_site"), visits, config.rule)),
+    )
+    return enrich_entries(located, matches)
 
 
 def _daily_rows(raw_entries: DataFrame, links: DataFrame, config: LinkConfig) -> DataFrame:

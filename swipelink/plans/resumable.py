@@ -66,9 +66,10 @@ class ResumableRun:
         if exists(self.spark, self._done_path):
             return self.outputs
         pending = self.pending_days()
-        # A year without any entry still gets one, empty, instalment, which gives the audit its columns.
-        for start in range(0, len(pending) or int(not exists(self.spark, self._days_path)), days_per_instalment):
+        for start in range(0, len(pending), days_per_instalment):
             self.link_days(pending[start : start + days_per_instalment])
+        if not exists(self.spark, self._days_path):
+            self.link_days([])  # there is no entry at all, but the audit still needs its columns
 
         # An attempt that stopped before recording a day has left matches for it that must not count.
         recorded = self._finished().withColumn("entry_day", F.col("entry_day").cast("string"))

@@ -16,7 +16,7 @@ from swipelink.operators.joins import broadcast_if_small, lookup_join
 from swipelink.operators.matching import NameSearch, best_match_join
 from swipelink.operators.prepare import stack_feeds, with_visit_day
 from swipelink.operators.ranking import top_per_group
-from swipelink.operators.sites import apply_lookup, site_crosswalk
+from swipelink.operators.sites import with_matched_lounge
 from swipelink.operators.time_band import gap_micros, time_apart
 from swipelink.workspace import materialize
 
@@ -27,8 +27,8 @@ WHOLE_DAY = Band(minutes=12 * 60)
 
 def match_within_site(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
     """Match only at the site that the day's crosswalk names, so that a namesake at another lounge cannot win."""
-    located = apply_lookup(entries, site_crosswalk(entries, visits, config.site_threshold))
-    located = materialize(located.where(F.col("matched_lounge") != "").drop("entry_site", "site_score"))
+    located = with_matched_lounge(entries, visits, config.site_threshold)
+    located = materialize(located.where(F.col("matched_lounge") != "").drop("entry_site"))
     labelled = visits.withColumnRenamed("visit_site", "matched_lounge")
     return best_match_join(located, labelled, config.rule, by=["matched_lounge"])
 

@@ -94,13 +94,13 @@ def _first_fault(parsed: DataFrame, checks: Mapping[str, tuple[Column, tuple[str
 
 
 def quarantine(raw_entries: DataFrame, raw_visits: DataFrame, folder: str, time_zone: str = "UTC") -> DataFrame:
-    """Write both logs' faulty rows to ``entries`` and ``visits`` in the folder, and list what was written."""
+    """Write both logs' faulty rows to ``entries`` and ``visits`` in a new folder, and list what was written."""
     listed = []
     for side, row_id, faulty in (
         ("entries", "entry_id", faulty_entries(raw_entries, time_zone)),
         ("visits", "visit_id", faulty_visits(raw_visits, time_zone)),
     ):
-        faulty.write.parquet(f"{folder}/{side}", mode="overwrite")
+        faulty.write.parquet(f"{folder}/{side}")
         written = faulty.sparkSession.read.schema(faulty.schema).parquet(f"{folder}/{side}")
         listed.append(written.select(F.lit(side).alias("side"), F.col(row_id).alias("row_id"), "reason", "raw_value"))
     return reduce(DataFrame.union, listed)

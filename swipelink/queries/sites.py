@@ -16,27 +16,23 @@ def site_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_vocabulary(*prepared_logs(spark, data_dir))
 
 
-def fuzzy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desk sites that have a similar label among their day's visits, with that label and its score."""
-    crosswalk = sites.site_crosswalk(*prepared_logs(spark, data_dir))
+def site_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's desk sites with the most similar label among that day's visits, '' if none is close enough."""
+    crosswalk = sites.site_crosswalk(*prepared_logs(spark, data_dir)).fillna("", "matched_lounge")
     return crosswalk.selectExpr("entry_day", "entry_site AS site_key", "matched_lounge", "site_score AS score")
 
 
+def fuzzy_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the desk sites that do have a similar label among their day's visits, with that label and its score."""
+    return site_crosswalk(spark, data_dir).dropna(subset="score")
+
+
 def apply_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible entry with its site key and that day's label for it, '' if there is none."""
-    entries, visits = prepared_logs(spark, data_dir)
-    located = sites.apply_lookup(entries, sites.site_crosswalk(entries, visits))
+    located = sites.with_matched_lounge(*prepared_logs(spark, data_dir))
     return located.selectExpr("entry_id", "entry_day", "entry_site AS site_key", "matched_lounge")
 
 
-def site_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's desk sites with the most similar label among that day's visits, '' if none is close enough."""
-    entries, visits = prepared_logs(spark, data_dir)
-    days_and_sites = entries.select("entry_day", "entry_site").distinct()
-    located = sites.apply_lookup(days_and_sites, sites.site_crosswalk(entries, visits))
-    return located.selectExpr("entry_day", "entry_site AS site_key", "matched_lounge", "site_score AS score")
-
-
 def site_crosswalk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily crosswalk as periods, which show when a site's label changed or stopped being recognised."""
     return reports.crosswalk_history(site_crosswalk(spark, data_dir))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     since the executors could not see such a folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="swipelink-")
-    if not context.getCheckpointDir():
+    if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -41,9 +45,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """:func:`materialize` for independent tables, whose jobs run side by side."""
-    spark = frames[0].sparkSession
-    shared_folder(spark)
-    with ThreadPoolExecutor(len(frames)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(frame.checkpoint)) for frame in frames]
-    return [job.result() for job in jobs]
+    """:func:`materialize` for independent tables, side by side."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at once, so that the small jobs of one do not leave the cluster idle."""
+    shared_folder(spark)  # settled first, so that the steps cannot each choose their own
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -8,7 +8,7 @@ from swipelink.workspace import materialize
 from tests.helpers import entry_log, groups, mapping, rows, visit_log
 from tests.odd_rows import FIRST_ID
 
-# Month, name and card. Anna replaces her card and once lends it; two people are called Ines Rossi.
+# Made-up month, name and card. Anna replaces her card and once lends it; two people are called Ines Rossi.
 SWIPES = {
     1: (2, "SMITH/ANNA", "A2"),
     2: (3, "Dr Anna Smith", "A2"),
