@@ -2,7 +2,7 @@
 
 Only entries that are joined by a chain of acceptable pairs can affect each other, so the problem falls apart: into
 days, and a busy day into connected components. Each part is measured. One that is small is solved in a task, and
-one that is not is solved by repeated joins across the cluster, which is slow but just as exact.
+one that is not is solved by repeated joins across the cluster, which is slow but loses nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -19,11 +18,16 @@ from pyspark.sql import functions as F
 from swipelink.config import DEFAULT_RULE, MatchRule
 from swipelink.functions import pairing
 from swipelink.operators.auction import auction
-from swipelink.operators.components import label_components
-from swipelink.operators.filters import filter_matchable, filter_score
 from swipelink.operators.joins import lookup_join
-from swipelink.operators.matching import ARRIVAL, SWIPE, scored_pairs
-from swipelink.operators.ranking import top_per_group
+from swipelink.operators.rivals import (
+    PAIR,
+    Rivals,
+    by_component,
+    member_pairs,
+    rivals_by_day,
+    take_mutual_firsts,
+    take_unavoidable,
+)
 from swipelink.workspace import materialize
 
 # Sizes count edges and members together. A larger day is split; a larger component does not go to one task.
@@ -36,21 +40,9 @@ PARCELS_PER_TASK = 8
 STEPS_BETWEEN_SPLITS = 4
 
 
-class Rivals(NamedTuple):
-    """Acceptable pairs, with equal rows folded into one node so that copies do not multiply the edges.
-
-    Attributes:
-        edges: ``part``, entry node ``a``, visit node ``b`` and ``score``.
-        members: ``part``, ``node`` and the ``id`` of one of its rows.
-    """
-
-    edges: DataFrame
-    members: DataFrame
-
-
 def match_one_to_one(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Keep the best pairs first: by score, then lowest entry id, then lowest visit id."""
-    chosen = _assign(_rivals(entries, visits, rule), pairing.best_first, _best_first_across_cluster)
+    chosen = _assign(rivals_by_day(entries, visits, rule), pairing.best_first, _best_first_across_cluster)
     return chosen.join(visits.select("visit_id", "card_no"), "visit_id").select(*chosen.columns, "card_no")
 
 
@@ -59,7 +51,7 @@ def optimal_assignment(entries: DataFrame, visits: DataFrame, rule: MatchRule =
 
     Every entry with an acceptable pair has a row; ``visit_id`` and ``score`` are null if it is left out.
     """
-    rivals = _rivals(entries, visits, rule)
+    rivals = rivals_by_day(entries, visits, rule)
     chosen = _assign(rivals, pairing.best_total, _best_total_across_cluster)
     hopefuls = lookup_join(rivals.members, rivals.edges.select(F.col("a").alias("node")).distinct(), ["node"])
     rows = materialize(hopefuls.selectExpr("id AS entry_id", "part AS entry_day").join(chosen, "entry_id", "left"))
@@ -68,37 +60,14 @@ def optimal_assignment(entries: DataFrame, visits: DataFrame, rule: MatchRule =
     return rows.join(totals, "entry_day").select(*rows.columns, "day_total")
 
 
-def _rivals(entries: DataFrame, visits: DataFrame, rule: MatchRule) -> Rivals:
-    rule.band.require_same_day("one-to-one matching")
-    alike = ["side", "time", "key"]
-    rows = filter_matchable(entries).select("entry_id", F.lit("e"), *ARRIVAL)
-    rows = materialize(rows.union(visits.select("visit_id", F.lit("v"), *SWIPE)).toDF("id", *alike))
-    nodes = materialize(rows.groupBy(alike).agg(F.concat("side", F.min("id").cast("string")).alias("node")))
-    arrivals = nodes.where("side = 'e'").drop("side").toDF(*ARRIVAL, "a")
-    swipes = nodes.where("side = 'v'").drop("side").toDF(*SWIPE, "b")
-    pairs = filter_score(scored_pairs(arrivals, swipes, rule), rule.threshold)
-    edges = materialize(pairs.selectExpr("date(entry_datetime) AS part", "a", "b", "score"))
-    return Rivals(edges, materialize(lookup_join(rows, nodes, alike).selectExpr("date(time) AS part", "node", "id")))
-
-
 def _assign(rivals: Rivals, solve: Callable, solve_large: Callable[[Rivals], DataFrame]) -> DataFrame:
     quiet_days, busy = _solve_small_parts(rivals, solve, DAY_ROWS)
     if busy is None:
         return quiet_days
-    components, large = _solve_small_parts(_by_component(busy), solve, COMPONENT_ROWS)
+    components, large = _solve_small_parts(by_component(busy), solve, COMPONENT_ROWS)
     return quiet_days.union(components if large is None else components.union(solve_large(large)))
 
 
-def _by_component(rivals: Rivals) -> Rivals:
-    edges, members = rivals.edges.drop("part"), rivals.members.drop("part")
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    parts = materialize(label_components(nodes, "node", edges))
-    return Rivals(
-        materialize(lookup_join(edges, parts.toDF("a", "part"), ["a"])),
-        materialize(lookup_join(members, parts.toDF("node", "part"), ["node"])),
-    )
-
-
 def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[DataFrame, Rivals | None]:
     """The chosen pairs of the parts with at most ``limit`` rows, and the other parts if there are any."""
     sizes = materialize(rivals.edges.select("part").union(rivals.members.select("part")).groupBy("part").count())
@@ -130,26 +99,20 @@ def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[Dat
 
 
 def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
-    """A pair that comes first for both of its ends is certainly kept. Take those until the rest falls apart."""
+    """Take the pairs that are certain until the rest falls apart into components that fit a task."""
     chosen = []
-    order = [F.desc("score"), "entry_id", "visit_id"]
     while rivals is not None:
-        edges, members = rivals
         for _ in range(STEPS_BETWEEN_SPLITS):
-            pairs = materialize(_member_pairs(edges, members.groupBy("node").agg(F.min("id").alias("id"))))
-            kept = materialize(top_per_group(pairs, ["a"], order).intersect(top_per_group(pairs, ["b"], order)))
-            used = kept.select("a", "entry_id").union(kept.select("b", "visit_id")).toDF("node", "id")
-            edges, members = pairs.select(edges.columns), materialize(members.join(used, ["node", "id"], "left_anti"))
-            chosen.append(kept.select("entry_id", "visit_id", "score"))
-        solved, rivals = _solve_small_parts(_by_component(Rivals(edges, members)), pairing.best_first, COMPONENT_ROWS)
+            certain, rivals = take_mutual_firsts(rivals)
+            chosen.append(certain)
+        solved, rivals = _solve_small_parts(by_component(rivals), pairing.best_first, COMPONENT_ROWS)
         chosen = [materialize(reduce(DataFrame.union, [*chosen, solved]).hint("rebalance"))]
     return chosen[0]
 
 
 def _best_total_across_cluster(rivals: Rivals) -> DataFrame:
-    return auction(_member_pairs(rivals.edges, rivals.members).select("entry_id", "visit_id", "score"))
-
-
-def _member_pairs(edges: DataFrame, members: DataFrame) -> DataFrame:
-    members = members.select("node", "id")
-    return lookup_join(lookup_join(edges, members.toDF("a", "entry_id"), ["a"]), members.toDF("b", "visit_id"), ["b"])
+    """Pair off heaps of copies first. What is too large for a task even then goes to auction."""
+    certain, rest = take_unavoidable(rivals)
+    solved, large = _solve_small_parts(by_component(rest), pairing.best_total, COMPONENT_ROWS)
+    chosen = certain.union(solved)
+    return chosen if large is None else chosen.union(auction(member_pairs(*large).select(*PAIR)))

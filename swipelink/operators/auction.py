@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipelink.operators.joins import lookup_join
 from swipelink.operators.ranking import top_per_group
-from swipelink.workspace import materialize
+from swipelink.workspace import materialize, restart_from
 
 FIRST_INCREMENT = 10.0
 INCREMENT_DIVISOR = 10.0
@@ -31,7 +31,7 @@ def auction(pairs: DataFrame, tolerance: float | None = None) -> DataFrame:
     while True:
         lots, waiting = lots.withColumn("owner", F.lit(None).cast("string")), bidders
         while not waiting.isEmpty():
-            lots = materialize(_take_bids(offers.join(waiting, "bidder"), lots, increment))
+            lots = restart_from(_take_bids(offers.join(waiting, "bidder"), lots, increment))
             waiting = bidders.join(lots.selectExpr("owner AS bidder"), "bidder", "left_anti")
         if increment <= finest:
             won = lots.selectExpr("owner AS entry", "lot AS visit")

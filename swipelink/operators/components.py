@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelink.operators.joins import lookup_join
-from swipelink.workspace import materialize
+from swipelink.workspace import materialize, restart_from
 
 # Once contraction has left no more links than this, one task finishes them.
 FINISHING_LINKS = 200_000
@@ -43,7 +43,10 @@ def _contract(links: DataFrame, step: int) -> DataFrame:
     remaining = rest.count()
     if not remaining:
         return leaders
-    above = _finish(rest) if remaining <= FINISHING_LINKS else materialize(_contract(rest, step + 1))
+    if remaining <= FINISHING_LINKS:
+        above = _finish(rest)
+    else:
+        above = materialize(_contract(restart_from(rest), step + 1))
     joined = lookup_join(leaders, above.toDF("leader", "top"), ["leader"], "left")
     return joined.select("node", F.coalesce("top", "leader").alias("leader"))
 

@@ -13,7 +13,7 @@ from swipelink.operators.joins import lookup_join
 from swipelink.operators.matching import ARRIVAL, best_candidate, best_match_join, first_swipes
 from swipelink.operators.time_band import time_band_join
 from swipelink.sources.parquet import partition_values
-from swipelink.workspace import materialize
+from swipelink.workspace import materialize, materialize_all
 
 # A day is busy if one of its hours has more visits than this. On a quieter day the exact search is the cheaper.
 BUSY_HOUR_VISITS = 400
@@ -47,18 +47,17 @@ def match_rare_tokens(
     """
     if threshold <= 0:
         raise ValueError("the threshold must be above 0")
-    entries = materialize(filter_matchable(entries).select("entry_id", *ARRIVAL))
-    visits = materialize(visits)
-    terms = materialize(
-        _weighted_words(entries.select("entry_key").union(visits.select("visit_key")), visits, threshold)
-    )
+    entries, visits = materialize_all(filter_matchable(entries).select("entry_id", *ARRIVAL), visits)
+    keys = entries.select("entry_key").union(visits.select("visit_key"))
+    terms = materialize(_weighted_words(keys, visits, threshold))
 
     def with_terms(rows: DataFrame, side: str) -> DataFrame:
         named = terms.toDF(f"{side}_key", f"{side}_terms", f"{side}_weight", "telling")
-        return materialize(lookup_join(rows, named, [f"{side}_key"])).withColumn("telling", F.explode("telling"))
+        return lookup_join(rows, named, [f"{side}_key"]).withColumn("telling", F.explode("telling"))
 
     arrivals, swipes = entries.select(*ARRIVAL).distinct(), first_swipes(visits)
-    pairs = time_band_join(with_terms(arrivals, "entry"), with_terms(swipes, "visit"), band, by=["telling"])
+    arrivals, swipes = materialize_all(with_terms(arrivals, "entry"), with_terms(swipes, "visit"))
+    pairs = time_band_join(arrivals, swipes, band, by=["telling"])
     in_both = F.filter("entry_terms", lambda term: F.array_contains("visit_terms.word", term["word"]))
     pairs = pairs.withColumn("shared", F.aggregate(in_both, F.lit(0.0), lambda total, term: total + term["weight"]))
     pairs = pairs.withColumn("similarity", F.round(F.expr("shared / (entry_weight + visit_weight - shared)"), 6))

@@ -101,9 +101,8 @@ class MatchKeeper(_TwoLogJob):
         self, raw_entries: DataFrame, raw_visits: DataFrame, folder: str, config: LinkConfig = DEFAULT_CONFIG
     ) -> None:
         entries = filter_matchable(prepare_entries(raw_entries, config)).select("entry_id", "entry_name", *ARRIVAL)
-        super().__init__(
-            entries, prepare_visits(raw_visits, config).select("visit_id", "card_no", *SWIPE), folder, config
-        )
+        visits = prepare_visits(raw_visits, config).select("visit_id", "card_no", *SWIPE)
+        super().__init__(entries, visits, folder, config)
         schema = self._schema_of("entry_id", "entry_datetime", "visit_id", "card_no").add("score", "double")
         self._table = CurrentTable(self.spark, f"{folder}/matches", schema, ["entry_id"], "entry_datetime")
 
@@ -157,9 +156,8 @@ class OverdueWatch(_TwoLogJob):
         """
         entries = self._seen.read(self._alert_schema).drop("batch_id")
         due = entries.where(F.col("deadline") <= times.timestamp(loaded_through.isoformat()))
-        settled = self._served.read(self._schema_of("entry_id")).select("entry_id").union(
-            self.read().select("entry_id")
-        )
+        served = self._served.read(self._schema_of("entry_id"))
+        settled = served.select("entry_id").union(self.read().select("entry_id"))
         due.join(settled, "entry_id", "left_anti").distinct().write.parquet(f"{self.folder}/alerts", mode="append")
 
     def read(self) -> DataFrame:

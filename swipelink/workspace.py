@@ -44,6 +44,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def restart_from(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table; for what one iteration of a loop hands to the next.
+
+    A checkpoint keeps Catalyst's size estimate, and every join multiplies its inputs' estimates. After a dozen
+    iterations the number has millions of digits and planning stalls. A written table has its true size.
+    """
+    path = new_folder(frame.sparkSession, "iteration")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` for independent tables, side by side."""
     return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

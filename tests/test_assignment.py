@@ -1,4 +1,6 @@
+import random
 from collections import defaultdict, deque
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -6,7 +8,7 @@ from hypothesis import strategies as st
 
 from swipelink import prepare_entries, prepare_visits
 from swipelink.functions import pairing
-from swipelink.operators import assignment, auction
+from swipelink.operators import assignment, auction, rivals
 from swipelink.operators.matching import scored_pairs
 from swipelink.queries import matches
 from tests import brute_force
@@ -69,6 +71,38 @@ def test_splitting_busy_days_into_components_changes_nothing(spark, data_dir, qu
     assert rows(matches.match_one_to_one(spark, data_dir)) == expected
 
 
+def test_taking_certain_pairs_first_leads_to_the_same_results(spark):
+    chance = random.Random(4)
+    edges = {
+        (part, f"e{part}-{chance.randrange(3)}", f"v{part}-{chance.randrange(3)}"): chance.choice([70.0, 100.0])
+        for part in range(150)
+        for _ in range(4)
+    }
+    nodes = sorted({(part, node) for part, *ends in edges for node in ends})
+    members = [node for node in nodes for _ in range(chance.choice([1, 1, 2, 9]))]
+    chance.shuffle(members)
+    graph = rivals.Rivals(
+        spark.createDataFrame([(*edge, edges[edge]) for edge in edges], "part long, a string, b string, score double"),
+        spark.createDataFrame([(*member, n) for n, member in enumerate(members)], "part long, node string, id long"),
+    )
+    pairs = list(rows(rivals.member_pairs(*graph), *PAIR))
+
+    certain, rest = rivals.take_mutual_firsts(graph)
+    then = brute_force.best_first(rows(rivals.member_pairs(*rest), *PAIR))
+    assert len(rows(certain)) > len(then) > 0
+    assert set(rows(certain)) | then == brute_force.best_first(pairs)
+
+    certain, rest = rivals.take_unavoidable(graph)
+    options = defaultdict(dict)
+    for entry, visit, score in rows(rivals.member_pairs(*rest), *PAIR):
+        options[str(entry)][str(visit)] = score
+    then = list(pairing.best_total(options, {str(row): deque([row]) for row in range(len(members))}))
+    chosen = [*rows(certain).elements(), *then]
+    assert len(chosen) > len(then) > 0
+    assert_one_to_one(chosen, pairs)
+    assert not brute_force.can_improve(pairs, set(chosen))
+
+
 @pytest.fixture
 def too_large_for_a_task(spark, monkeypatch):
     """A family in which taking the best pair first leaves one entry without a visit."""
@@ -87,8 +121,10 @@ def test_best_pairs_first_across_the_cluster(too_large_for_a_task):
 
 def test_greatest_total_across_the_cluster(too_large_for_a_task, monkeypatch):
     monkeypatch.setattr(auction, "TOLERANCE", 6.0)  # the second-best total is more than 50 lower
+    monkeypatch.setattr(assignment, "auction", Mock(wraps=auction.auction))
     entries, visits, pairs = too_large_for_a_task
     chosen = list(rows(assignment.optimal_assignment(entries, visits), *PAIR))
     assert_one_to_one(chosen, pairs)
     assert sum(pair[2] for pair in chosen) == pytest.approx(brute_force.best_total(pairs))
     assert len(chosen) > len(brute_force.best_first(pairs))
+    assignment.auction.assert_called_once()

@@ -94,3 +94,9 @@ def test_components_follow_long_chains_and_hubs(finishing_links, spark, monkeypa
     links = [(node, node + 1) for node in range(59)] + [(node, 70) for node in range(60, 90)] + [(90, 91), (91, 90)]
     labelled = components.label_components(spark.range(93), "id", spark.createDataFrame(links, "a long, b long"))
     assert groups(labelled, "id", "component") == set(map(frozenset, [range(60), range(60, 90), [90, 91], [92]]))
+
+
+def test_a_chain_that_takes_many_steps_does_not_stall(spark, monkeypatch):
+    monkeypatch.setattr(components, "FINISHING_LINKS", 0)
+    chain = spark.range(99_999).selectExpr("id AS a", "id + 1 AS b")
+    assert components.label_components(spark.range(100_000), "id", chain).select("component").distinct().count() == 1

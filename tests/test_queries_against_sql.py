@@ -1,5 +1,7 @@
 """Every query that can be stated exactly gives the same columns, types and rows as its SQL in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -36,9 +38,17 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     assert rows(comparable(actual)) == rows(comparable(expected))
 
 
+@pytest.fixture(scope="module")
+def results(request, query) -> dict[str, Future]:
+    """The selected queries, run a few at a time because small inputs leave most cores idle."""
+    selected = (item for item in request.session.items if item.function is test_query_equals_its_sql)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(query, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
-def test_query_equals_its_sql(name, query, sql):
-    assert_same(query(name), sql(name))
+def test_query_equals_its_sql(name, results, sql):
+    assert_same(results[name].result(), sql(name))
 
 
 @pytest.mark.parametrize("name", CROWDING_MATTERS)
