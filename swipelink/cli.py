@@ -31,8 +31,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
     try:
-        options.run(spark or build_session(options.job_name), options)
+        options.run(spark or build_session(options.job_name, settings=settings), options)
     except (MissingColumnError, NoCommonYearError) as error:
         log.error("%s", error)
         return 1
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--time-zone", default=DEFAULT_CONFIG.time_zone, help="the desk's clock")
 
     parser = argparse.ArgumentParser(prog="swipelink", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     link = commands.add_parser("link", parents=[logs], help="write the daily table and the audit")
     link.add_argument("--output", required=True)

@@ -7,6 +7,7 @@ Progress is kept per job name: to link new inputs into the same folder, use a ne
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import date
 
@@ -21,6 +22,8 @@ from swipelink.plans.validation import shared_years
 from swipelink.sources.outputs import Outputs
 from swipelink.sources.parquet import exists, partition_values, read_or_empty
 
+log = logging.getLogger(__name__)
+
 # A stop costs at most one instalment, and each instalment scans the parts of the logs near its days.
 DAYS_PER_INSTALMENT = 183
 
@@ -76,6 +79,7 @@ class ResumableRun:
         matches = self.spark.read.parquet(self._matches_path)
         audit = matches.join(recorded, ["entry_day", "attempt"], "left_semi").select(matches.columns).drop("attempt")
         self.outputs.write_audit(audit, self.years)
+        log.info("%s: finished, with %d matches in all", self.job_name, audit.count())
         recorded.agg(F.count("*").alias("days")).write.parquet(self._done_path)
         return self.outputs
 

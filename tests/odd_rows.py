@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 NAMES = [
     *["Anna Smith"] * 6,
     *["SMITH/ANNA", "Smith, Anna", "SMITH/ANNA DR", "Smith//Anna", "Anna Anna Smith", "A. Smith", "Anna Smyth"],
-    *["Boris Smith", "Ines Rossi", "Ines Arcia", "Elena Al-Amin", "Elena Ossi"],
+    *["Boris Smith", "Ines Rossi", "Ines Arcia", "Elena Al-Amin", "Elena Ossi", "So\N{LATIN SMALL LIGATURE FI}a Weiß"],
     *["José Ruiz", "Jose\N{COMBINING ACUTE ACCENT} Ruiz", "\tAnna\N{NO-BREAK SPACE}Smith\r\n", "-", " ", "", None],
     *["王伟", "Анна Смит"] * 3,
     "Anna Smith, Boris Smith, Chloe Smith, David Smith, Elena Smith, Farid Smith and guests",
