@@ -37,6 +37,7 @@ class Band:
         return self.minutes * 60
 
     def require_same_day(self, job: str) -> None:
+        """Refuse a band that crosses midnight on behalf of the named job."""
         if not self.same_day:
             raise ValueError(f"{job} works day by day, so the band must stop at midnight")
 

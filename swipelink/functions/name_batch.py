@@ -58,6 +58,7 @@ class Names:
         return token_set, token_sort, self.as_written.partial_ratios(left, right)
 
     def scores(self, left: np.ndarray, right: np.ndarray, weights: Sequence[float]) -> np.ndarray:
+        """The weighted blend of the three. Token-sort alone, as used for sites, skips the other two."""
         if not (weights[0] or weights[2]):
             return self.in_word_order.ratios(left, right) * weights[1]
         return blend(weights, *self.similarities(left, right))

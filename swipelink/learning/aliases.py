@@ -18,12 +18,10 @@ def learn_name_aliases(labelled: DataFrame) -> DataFrame:
         "same_person", F.array_except("a", "b").alias("only_a"), F.array_except("b", "a").alias("only_b")
     )
     swap = F.concat("only_a", "only_b")
-    swaps = odd.where("size(only_a) = 1 AND size(only_b) = 1").groupBy(
-        F.array_min(swap).alias("word_a"), F.array_max(swap).alias("word_b")
-    )
-    counts = swaps.agg(
-        F.count_if("same_person").alias("same_pairs"), F.count_if(~F.col("same_person")).alias("other_pairs")
-    )
-    return counts.where("same_pairs > 0").withColumn(
-        "confidence", F.expr("(same_pairs + 1) / (same_pairs + other_pairs + 2)")
+    return (
+        odd.where("size(only_a) = 1 AND size(only_b) = 1")
+        .groupBy(F.array_min(swap).alias("word_a"), F.array_max(swap).alias("word_b"))
+        .agg(F.count_if("same_person").alias("same_pairs"), F.count_if(~F.col("same_person")).alias("other_pairs"))
+        .where("same_pairs > 0")
+        .withColumn("confidence", F.expr("(same_pairs + 1) / (same_pairs + other_pairs + 2)"))
     )

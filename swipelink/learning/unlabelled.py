@@ -71,9 +71,8 @@ def _count_without_pairs(entries: DataFrame, visits: DataFrame, band: Band, clos
         return counts.groupBy(demanded.alias("demanded")).agg(F.expr("sum(entries * candidates)").alias("pairs"))
 
     totals = at_least(band, 0).union(at_least(close, _BITS["close_time"]))
-    within = totals.withColumn("pattern", F.expr("explode(sequence(0, demanded))")).where(
-        "pattern & demanded = pattern"
-    )
+    lower_patterns = F.expr("explode(sequence(0, demanded))")
+    within = totals.withColumn("pattern", lower_patterns).where("pattern & demanded = pattern")
     signed = F.expr("if(bit_count(demanded - pattern) % 2 = 0, pairs, -pairs)")
     return within.groupBy("pattern").agg(F.sum(signed).alias("pairs"))
 

@@ -61,6 +61,7 @@ def resolve_event_time(frame: DataFrame, candidates: Sequence[str], time_zone: s
 
 
 def holds_epoch_millis(frame: DataFrame, column: str) -> bool:
+    """Whether the column's name and type mark it as milliseconds since 1970."""
     return column.lower() == EPOCH_COLUMN and isinstance(frame.schema[column].dataType, IntegralType)
 
 

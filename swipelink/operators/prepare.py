@@ -43,7 +43,7 @@ def parse_entries(raw: DataFrame, time_zone: str = "UTC", carry: Sequence[str] =
     frame = derive.combine_date_time(frame, "entry_date", first_present(raw, ENTRY_TIME), time_zone)
     frame = derive.normalize_sites(frame, ENTRY_SITE, into="entry_site")
     frame = derive.normalize_people(frame, into="entry_key")
-    name = optional(raw, NAME).alias("entry_name")
+    name = optional(raw, NAME).cast("string").alias("entry_name")
     return frame.select("entry_id", "entry_day", "entry_datetime", name, "entry_key", "entry_site", *carry)
 
 
@@ -56,7 +56,7 @@ def parse_visits(raw: DataFrame, time_zone: str = "UTC", carry: Sequence[str] =
         "visit_id",
         F.col("visit_datetime").cast("date").alias("visit_day"),
         "visit_datetime",
-        F.col("name").alias("visit_name"),
+        F.col("name").cast("string").alias("visit_name"),
         "visit_key",
         "visit_site",
         optional(raw, VISIT_CARD).alias("card_no"),

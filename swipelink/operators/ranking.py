@@ -46,7 +46,7 @@ def running_total(
     totals = cut.groupBy(*stretch_keys).agg(F.sum(value).alias("_total"))
     before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_stretch")) - F.col("_total")
     within = F.sum(value).over(Window.partitionBy(*stretch_keys).orderBy(order))
-    started = cut.join(totals.select(*stretch_keys, before.alias("_before")), stretch_keys)
+    started = cut.join(totals.select(*stretch_keys, before.alias("_before")).hint("merge"), stretch_keys)
     return started.select(*frame.columns, (F.col("_before") + within).alias(into))
 
 

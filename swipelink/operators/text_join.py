@@ -72,6 +72,7 @@ def probably_similar_texts(left: DataFrame, right: DataFrame, threshold: float =
     instead. Every returned score is exact, and the same input gives the same pairs.
     """
     (a,), (b,) = left.columns, right.columns
+    # ``sides`` has bit 1 for a text of the left table and bit 2 for one of the right.
     texts = left.selectExpr(f"{a} AS text", "1 AS sides").union(right.selectExpr(b, "2"))
     texts = texts.groupBy("text").agg(F.bit_or("sides").alias("sides"))
     texts = materialize(texts.withColumn("_bucket", minhash_buckets(sorted_words(F.col("text")))))

@@ -33,6 +33,7 @@ class Linked(NamedTuple):
     Attributes:
         daily: Every eligible entry with its input columns, its parsed times, its site match and ``card_no``.
         audit: One row per matched entry.
+        rows_per_day, matches_per_day: The sizes of the two, by day.
     """
 
     daily: DataFrame

@@ -101,13 +101,13 @@ def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audits of the two half-years, matched separately and put together."""
     entries, visits = stored_logs(spark, data_dir)
-    halves = (
-        matching.best_match_join(
-            entries.where(F.month("entry_day").between(*months)), visits.where(F.month("visit_day").between(*months))
-        )
-        for months in ((1, 6), (7, 12))
-    )
-    return enrich.union_matches(*map(enrich.match_audit, halves))
+
+    def audit_of(first_month: int, last_month: int) -> DataFrame:
+        its_entries = entries.where(F.month("entry_day").between(first_month, last_month))
+        its_visits = visits.where(F.month("visit_day").between(first_month, last_month))
+        return enrich.match_audit(matching.best_match_join(its_entries, its_visits))
+
+    return enrich.union_matches(audit_of(1, 6), audit_of(7, 12))
 
 
 def match_within_site(spark: SparkSession, data_dir: str) -> DataFrame:

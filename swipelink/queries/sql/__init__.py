@@ -14,6 +14,7 @@ _USE = re.compile(r"@(\w+)\b(?:\(([\w, ]+)\)|(?!\())")
 
 
 def has_sql(name: str) -> bool:
+    """Whether the query of this name is stated here."""
     return (files(__name__) / f"{name}.sql").is_file()
 
 

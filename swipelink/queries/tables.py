@@ -24,6 +24,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as stored."""
     return scan_parquet(spark, table_path(data_dir, name))
 
 

@@ -70,7 +70,4 @@ def frequent_names(rows: DataFrame, column: str, share: float = 0.001) -> DataFr
     proposed = summary.select(F.explode("keys").alias("person_key"))
     counts = computed_once(keys, "person_key").join(F.broadcast(proposed), "person_key").groupBy("person_key")
     counts = counts.agg(F.count("*").alias("estimated_rows"), F.lit(rows.count()).cast("long").alias("side_rows"))
-    # Keeping keys a little under the share rules out losing one that is exactly on it.
-    return counts.where(
-        (F.col("person_key") != "") & (F.col("estimated_rows") >= F.col("side_rows") * share * 0.999999)
-    )
+    return counts.where((F.col("person_key") != "") & (F.col("estimated_rows") / F.col("side_rows") >= share))

@@ -25,6 +25,7 @@ ALL = "ALL"
 
 
 def entry_month() -> Column:
+    """A prepared entry's month as ``yyyy-MM``."""
     return times.month_text(F.col("entry_day")).alias("entry_month")
 
 

@@ -14,6 +14,7 @@ from swipelink.operators.columns import first_present, require
 from swipelink.operators.joins import broadcast_if_small
 
 ROWS_PER_FILE = 2_000_000
+# A log with more splits than this is never dealt out again.
 _FEW_SPLITS = 32
 # An added row id is the file's number followed by this many bits for the row's position in the file.
 _POSITION_BITS = 36
@@ -53,6 +54,7 @@ def across_cores(log: DataFrame, row_id: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder is there, on whichever file system the path names."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.functions import times
 from swipelink.functions.text import is_usable_card
 from swipelink.operators.filters import eligibility_test, filter_year
 from swipelink.operators.prepare import parse_entries, prepare_visits
-from swipelink.streaming.tables import CurrentTable, each_batch
+from swipelink.streaming.tables import BatchJob, CurrentTable
 from swipelink.workspace import materialize
 
 
-class SiteTraffic:
+class SiteTraffic(BatchJob):
     """Keeps the count of entries per site and time window, and how many of them could be linked."""
 
     def __init__(
@@ -24,29 +23,25 @@ class SiteTraffic:
         flagged = raw_entries.withColumn("eligible", eligibility_test(raw_entries, config.eligibility))
         entries = filter_year(parse_entries(flagged, config.time_zone, carry=["eligible"]), "entry_datetime", None)
         start = times.slot_start(F.col("entry_datetime"), window_minutes * 60)
-        self._counts = entries.groupBy(F.col("entry_site").alias("site_key"), start.alias("window_start")).agg(
+        counts = entries.groupBy(F.col("entry_site").alias("site_key"), start.alias("window_start")).agg(
             F.count("*").alias("entries"),
             F.count_if("eligible").alias("pass_entries"),
             F.count_if(F.col("eligible") & (F.col("entry_key") == "")).alias("nameless_entries"),
         )
-        key, self.folder = ["site_key", "window_start"], folder
-        self._table = CurrentTable(
-            raw_entries.sparkSession, f"{folder}/counts", self._counts.schema, key, "window_start"
-        )
-
-    def writer(self) -> DataStreamWriter:
-        return each_batch(self._counts, self.take_batch, self.folder).outputMode("update")
+        super().__init__(counts, folder, output_mode="update")
+        key = ["site_key", "window_start"]
+        self._table = CurrentTable(self.spark, f"{folder}/counts", counts.schema, key, "window_start")
 
-    def take_batch(self, changed_counts: DataFrame, batch_id: int) -> None:
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state store only moves on if the batch is read, so that happens even when it is already staged.
-        counts = materialize(changed_counts)
-        self._table.upsert(lambda: counts, batch_id)
+        changed_counts = materialize(batch)
+        self._table.upsert(lambda: changed_counts, batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class CardSessions:
+class CardSessions(BatchJob):
     """Keeps each card's stays: runs of swipes with at most ``gap_minutes`` between one and the next.
 
     Spark's session windows need a watermark to give results, and would then drop the late swipe that joins two old
@@ -55,24 +50,20 @@ class CardSessions:
 
     def __init__(self, raw_visits: DataFrame, folder: str, gap_minutes: int = 15, time_zone: str = "UTC") -> None:
         visits = prepare_visits(raw_visits, LinkConfig(year=None, time_zone=time_zone))
-        self._swipes = visits.where(is_usable_card(F.col("card_no"))).selectExpr(
+        swipes = visits.where(is_usable_card(F.col("card_no"))).selectExpr(
             "card_no",
             "visit_datetime AS first_swipe",
             "visit_datetime AS last_swipe",
             "1L AS swipes",
             "visit_id AS first_visit_id",
         )
-        self.folder, self.gap_seconds = folder, gap_minutes * 60
+        super().__init__(swipes, folder)
+        self.gap_seconds = gap_minutes * 60
         key = ["card_no", "first_swipe"]
-        self._table = CurrentTable(
-            raw_visits.sparkSession, f"{folder}/sessions", self._swipes.schema, key, "first_swipe"
-        )
-
-    def writer(self) -> DataStreamWriter:
-        return each_batch(self._swipes, self.take_batch, self.folder)
+        self._table = CurrentTable(self.spark, f"{folder}/sessions", swipes.schema, key, "first_swipe")
 
-    def take_batch(self, swipes: DataFrame, batch_id: int) -> None:
-        self._table.upsert(lambda: self._changes(swipes), batch_id)
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(lambda: self._changes(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().where("swipes > 0")

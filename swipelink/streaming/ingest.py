@@ -37,9 +37,11 @@ class VisitIngest:
         )
 
     def read(self) -> DataFrame:
+        """The visits stored so far."""
         return read_or_empty(self.spark, f"{self.folder}/visits", self._visits.schema).select(self._visits.columns)
 
     def read_quarantine(self) -> DataFrame:
+        """The raw rows set aside so far."""
         return read_or_empty(self.spark, f"{self.folder}/quarantine", self._unreadable.schema)
 
 
@@ -55,7 +57,9 @@ class ResendFilter:
         self._visits = resolve_event_time(raw_visits.dropDuplicates(["visit_id"]), VISIT_TIME, time_zone)
 
     def writer(self) -> DataStreamWriter:
+        """The stream writer, to start with any trigger."""
         return to_files(self._visits, self.path)
 
     def read(self) -> DataFrame:
+        """The swipes stored so far."""
         return read_or_empty(self.spark, self.path, self._visits.schema)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
@@ -20,32 +19,29 @@ from swipelink.operators.prepare import VISIT_TIME, prepare_entries, prepare_vis
 from swipelink.operators.ranking import top_per_group
 from swipelink.plans.linkage import link_entries
 from swipelink.sources.parquet import partition_values, read_or_empty
-from swipelink.streaming.tables import BatchLog, CurrentTable, each_batch
+from swipelink.streaming.tables import BatchJob, BatchLog, CurrentTable
 from swipelink.workspace import materialize
 
 # On an entry, whether it is new. On a visit, whether this copy of it is for the new entries.
 _MEETING = "for_new_entry"
 
 
-class EntryLinker:
+class EntryLinker(BatchJob):
     """Links a stream of entries against a complete, stored visit log. A batch reads only its own days of that log."""
 
     def __init__(
         self, raw_entries: DataFrame, raw_visits: DataFrame, folder: str, config: LinkConfig = DEFAULT_CONFIG
     ) -> None:
         config.rule.band.require_same_day("a streaming job")
-        self.raw_visits, self.folder, self.config = raw_visits, folder, config
-        self._entries = prepare_entries(raw_entries, config)
-        self._table = BatchLog(raw_entries.sparkSession, f"{folder}/linked")
+        super().__init__(prepare_entries(raw_entries, config), folder)
+        self.raw_visits, self.config = raw_visits, config
+        self._table = BatchLog(self.spark, f"{folder}/linked")
         visit = prepare_visits(raw_visits, config).schema
-        self._schema = self._entries.select("entry_id", "entry_day", "entry_datetime").schema
+        self._schema = self.stream.select("entry_id", "entry_day", "entry_datetime").schema
         self._schema.add("matched_lounge", "string").add(visit["visit_id"]).add("score", "double").add(visit["card_no"])
 
-    def writer(self) -> DataStreamWriter:
-        return each_batch(self._entries, self.take_batch, self.folder)
-
-    def take_batch(self, entries: DataFrame, batch_id: int) -> None:
-        entries = materialize(entries)
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        entries = materialize(batch)
         days = partition_values(entries, "entry_day")
         if not days:
             return
@@ -57,7 +53,7 @@ class EntryLinker:
         return self._table.read(self._schema).drop("batch_id")
 
 
-class _TwoLogJob(ABC):
+class _TwoLogJob(BatchJob):
     """The memory of a job over two streams, in which a partner may come any time before or after a row.
 
     A stream-to-stream join without a watermark would hold both logs in the state store and form every pair. Here
@@ -66,18 +62,14 @@ class _TwoLogJob(ABC):
 
     def __init__(self, entries: DataFrame, visits: DataFrame, folder: str, config: LinkConfig) -> None:
         config.rule.band.require_same_day("a streaming job")
-        self.spark, self.folder, self.rule = entries.sparkSession, folder, config.rule
-        self._entry_columns, self._visit_columns = entries.columns, visits.columns
         rows = entries.unionByName(visits, allowMissingColumns=True)
-        self._rows = rows.withColumn("day", F.coalesce("entry_datetime", "visit_datetime").cast("date"))
+        super().__init__(rows.withColumn("day", F.coalesce("entry_datetime", "visit_datetime").cast("date")), folder)
+        self.rule, self._entry_columns, self._visit_columns = config.rule, entries.columns, visits.columns
         self._seen = BatchLog(self.spark, f"{folder}/seen")
 
-    def writer(self) -> DataStreamWriter:
-        return each_batch(self._rows, self.take_batch, self.folder)
-
-    def take_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._seen.add(rows.sortWithinPartitions("day"), batch_id)
-        seen, is_new = self._seen.read(self._rows.schema), F.col("batch_id") == batch_id
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._seen.add(batch.sortWithinPartitions("day"), batch_id)
+        seen, is_new = self._seen.read(self.stream.schema), F.col("batch_id") == batch_id
         days = partition_values(seen.where(is_new), "day")
         nearby = seen.where(among_days("day", days))
         # New entries meet all visits and old entries only the new ones, so each pair is looked at in one batch.
@@ -91,7 +83,7 @@ class _TwoLogJob(ABC):
         """Take in the pairs of these rows that agree in ``_MEETING``; no earlier batch has seen them."""
 
     def _schema_of(self, *columns: str) -> StructType:
-        return StructType([self._rows.schema[name] for name in columns])
+        return StructType([self.stream.schema[name] for name in columns])
 
 
 class MatchKeeper(_TwoLogJob):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -14,9 +15,24 @@ from swipelink.functions.times import month_text
 from swipelink.sources.parquet import exists, merged_partitions, read_or_empty, replace_partitions
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> DataStreamWriter:
-    """A writer that passes every batch and its number to ``handle``, and keeps its progress in ``folder``."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+class BatchJob(ABC):
+    """A job that stores what it makes of each micro-batch of ``stream``, and keeps all it knows in ``folder``."""
+
+    def __init__(self, stream: DataFrame, folder: str, output_mode: str = "append") -> None:
+        self.spark, self.stream, self.folder, self._output_mode = stream.sparkSession, stream, folder, output_mode
+
+    def writer(self) -> DataStreamWriter:
+        """The stream writer, to start with any trigger."""
+        writer = self.stream.writeStream.foreachBatch(self.take_batch).outputMode(self._output_mode)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+
+    @abstractmethod
+    def take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the effect of one batch. Taking the same batch again must change nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as stored so far."""
 
 
 def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -31,6 +47,7 @@ class BatchLog:
         self.spark, self.path = spark, path
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
         rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
 
     def read(self, schema: StructType) -> DataFrame:
