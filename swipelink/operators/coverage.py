@@ -42,9 +42,10 @@ def distinct_days(entries: DataFrame) -> DataFrame:
     return entries.select("entry_day").distinct()
 
 
-def list_days(entries: DataFrame, limit: int = 2000) -> DataFrame:
-    """The earliest ``limit`` such days, in order, for a glance at what a run will cover."""
-    return distinct_days(entries).orderBy("entry_day").limit(limit)
+def list_days(entries: DataFrame, limit: int | None = None) -> DataFrame:
+    """Those days in order: all of them, or the earliest ``limit``."""
+    days = distinct_days(entries).orderBy("entry_day")
+    return days if limit is None else days.limit(limit)
 
 
 def processing_days(entries: DataFrame, visits: DataFrame) -> DataFrame:

@@ -1 +1 @@
-SELECT entry_day FROM @distinct_days ORDER BY entry_day LIMIT 2000
+SELECT entry_day FROM @distinct_days ORDER BY entry_day

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# An environment variable that names the folder for sessions on one machine whose settings name none.
+LOCAL_FOLDER_VARIABLE = "SWIPELINK_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A session on one machine gets a temporary folder if it names none. On a cluster that is an error,
-    since the executors could not see such a folder.
+    On a cluster it is an error to name none. A session on one machine then uses the folder in
+    :data:`LOCAL_FOLDER_VARIABLE`, or else one in its warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="swipelink-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/swipelink"
     if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -60,7 +65,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the small jobs of one do not leave the cluster idle."""
     shared_folder(spark)  # settled first, so that the steps cannot each choose their own
     with ThreadPoolExecutor(len(steps)) as pool:

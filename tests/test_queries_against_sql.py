@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from swipelink.operators.coverage import list_days
 from swipelink.queries.catalog import all_queries
 from swipelink.queries.sql import has_sql
 from tests.helpers import rows
@@ -54,3 +55,10 @@ def test_query_equals_its_sql(name, results, sql):
 @pytest.mark.parametrize("name", CROWDING_MATTERS)
 def test_folding_and_tiling_change_nothing(name, spark, data_dir, sql, crowded):
     assert_same(all_queries()[name](spark, data_dir).toArrow(), sql(name))
+
+
+def test_the_days_are_listed_in_order_and_in_full(spark, query, sql):
+    assert query("list_days").to_pylist() == sql("list_days").to_pylist()
+    ten_years = spark.range(3653).selectExpr("DATE '2025-12-31' - int(id) AS entry_day")
+    days = list_days(ten_years).toArrow()["entry_day"].to_pylist()
+    assert len(days) == 3653 and days == sorted(days)
