@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -20,17 +20,34 @@ _LONGEST_DROP = 2
 _CHUNK_CELLS = 1 << 21
 
 
-def align(left: Sequence[str], right: Sequence[str], costs: Costs) -> list[tuple[float, list[str]]]:
-    """For each pair, its similarity from 0 to 100 and its edits, with kept characters as exchanges for themselves."""
-    results: list = [None] * len(left)
+def similarities(left: Sequence[str], right: Sequence[str], costs: Costs) -> np.ndarray:
+    """For each pair, from 0 to 100, how much cheaper its edits are than dropping both texts; 0 if one is empty."""
+    heights, widths = (np.fromiter(map(len, side), int) for side in (left, right))
+    shares = np.ones(len(left))
+    for chunk, tables in _tables(left, right, costs):
+        each, i, j = np.arange(len(chunk)), heights[chunk], widths[chunk]
+        dropping_all = tables[each, i, 0] + tables[each, 0, j]
+        shares[chunk] = np.divide(tables[each, i, j], dropping_all, out=np.ones(len(chunk)), where=i * j > 0)
+    return np.clip(100 * (1 - shares), 0, 100)
+
+
+def edits_between(left: Sequence[str], right: Sequence[str], costs: Costs) -> list[list[str]]:
+    """For each pair its edits, with kept characters as exchanges for themselves."""
+    traced = {
+        at: _trace(left[at], right[at], table, costs)
+        for chunk, tables in _tables(left, right, costs)
+        for at, table in zip(chunk, tables)
+    }
+    return [traced[at] for at in range(len(left))]
+
+
+def _tables(left: Sequence[str], right: Sequence[str], costs: Costs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of pairs of about equal lengths, with their :func:`_distances`."""
     heights, widths = (1 << np.frexp(list(map(len, side)))[1] for side in (left, right))
     for height, width in set(zip(heights.tolist(), widths.tolist())):
         alike = np.flatnonzero((heights == height) & (widths == width))
         for chunk in np.array_split(alike, min(len(alike), 1 + len(alike) * height * width // _CHUNK_CELLS)):
-            tables = _distances([left[at] for at in chunk], [right[at] for at in chunk], costs)
-            for at, table in zip(chunk, tables):
-                results[at] = _trace(left[at], right[at], table, costs)
-    return results
+            yield chunk, _distances([left[at] for at in chunk], [right[at] for at in chunk], costs)
 
 
 def _distances(left: list[str], right: list[str], costs: Costs) -> np.ndarray:
@@ -55,10 +72,8 @@ def _distances(left: list[str], right: list[str], costs: Costs) -> np.ndarray:
     return tables
 
 
-def _trace(a: str, b: str, table: np.ndarray, costs: Costs) -> tuple[float, list[str]]:
+def _trace(a: str, b: str, table: np.ndarray, costs: Costs) -> list[str]:
     i, j, cost = len(a), len(b), table.item
-    dropping_all = cost(i, 0) + cost(0, j)
-    similarity = min(max(100 * (1 - cost(i, j) / dropping_all), 0.0), 100.0) if a and b else 0.0
     edits = []
     while i and j:
         x, y = a[i - 1], b[j - 1]
@@ -72,4 +87,4 @@ def _trace(a: str, b: str, table: np.ndarray, costs: Costs) -> tuple[float, list
             edit, j = y, j - 1
         edits.append(edit)
     runs = (list(run) for _, run in groupby([*edits, *a[:i], *b[:j]], key=len))
-    return similarity, [edit for run in runs for edit in run if len(edit) == 2 or len(run) <= _LONGEST_DROP]
+    return [edit for run in runs for edit in run if len(edit) == 2 or len(run) <= _LONGEST_DROP]

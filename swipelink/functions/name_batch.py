@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from swipelink.functions.subsequence import Texts
@@ -34,6 +35,12 @@ def numbered(a: pa.Array, b: pa.Array) -> tuple[list[str], np.ndarray, np.ndarra
     return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), positions[: len(a)], positions[len(a) :]
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of positions, and for each given pair its place among them."""
+    places, pairs = pd.factorize(left << 32 | right)
+    return pairs >> 32, pairs & 0xFFFFFFFF, places
+
+
 class Names:
     """Distinct names, each split into words once. Pairs are given as two arrays of positions among them."""
 
@@ -51,16 +58,18 @@ class Names:
         return ~((disjoint | (left == right)) & self.plain[left] & self.plain[right])
 
     def similarities(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The token-set, token-sort and partial ratios."""
+        """The token-set, token-sort and partial ratios, worked out once for each distinct pair."""
+        left, right, places = distinct_pairs(left, right)
         token_sort = self.in_word_order.ratios(left, right)
         token_set, differs = token_sort.copy(), self.token_set_differs(left, right)
         token_set[differs] = _token_set_ratios(self.word_sets[left[differs]], self.word_sets[right[differs]])
-        return token_set, token_sort, self.as_written.partial_ratios(left, right)
+        return token_set[places], token_sort[places], self.as_written.partial_ratios(left, right)[places]
 
     def scores(self, left: np.ndarray, right: np.ndarray, weights: Sequence[float]) -> np.ndarray:
         """The weighted blend of the three. Token-sort alone, as used for sites, skips the other two."""
         if not (weights[0] or weights[2]):
-            return self.in_word_order.ratios(left, right) * weights[1]
+            left, right, places = distinct_pairs(left, right)
+            return self.in_word_order.ratios(left, right)[places] * weights[1]
         return blend(weights, *self.similarities(left, right))
 
 
@@ -131,9 +140,10 @@ class Screen:
         kept = np.flatnonzero(blend(weights, np.where(sharing, part, whole), whole, part) + _SLACK >= floor)
 
         left, right, part = left[kept], right[kept], part[kept]
-        sharing = sharing[kept] & (self.word_masks[1][left] & self.word_masks[1][right] != 0)
-        sharing[sharing] = self.names.token_set_differs(left[sharing], right[sharing])
-        seen, unseen = self._in_order(left, right)
+        a, b, places = distinct_pairs(left, right)
+        sharing = np.all([mask[a] & mask[b] for mask in self.word_masks], axis=0)
+        sharing[sharing] = self.names.token_set_differs(a[sharing], b[sharing])
+        sharing, seen, unseen = (each[places] for each in (sharing, *self._in_order(a, b)))
         scale = 200 / (self.lengths[left] + self.lengths[right] + _SLACK)
         whole = np.minimum(whole[kept], (seen + unseen + _SLACK) * scale)
         ceilings = blend(weights, np.where(sharing, part, whole), whole, part) + _SLACK

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
-from swipelink.functions.alignment import Costs, align
+from swipelink.functions.alignment import Costs, edits_between, similarities
+from swipelink.functions.name_batch import distinct_pairs, numbered
 from swipelink.functions.similarity import on_batches
 from swipelink.functions.text import plain_name
 from swipelink.learning.labels import is_held_out
@@ -42,8 +44,8 @@ def learn_edits(labelled: DataFrame, iterations: int = 3) -> DataFrame:
     )
     edits = _priced(guesses.selectExpr("concat(least(x, y), greatest(x, y)) AS edit"))
     for _ in range(iterations):
-        aligned = pairs.select(_alignment(F.col("a"), F.col("b"), as_costs(edits)).alias("alignment"))
-        edits = _priced(aligned.select(F.explode("alignment.edits").alias("edit")))
+        aligned = pairs.select(_alignment("a", "b", as_costs(edits), traced=True).alias("edits"))
+        edits = _priced(aligned.select(F.explode("edits").alias("edit")))
     return edits
 
 
@@ -54,8 +56,7 @@ def as_costs(edits: DataFrame) -> Costs:
 
 def score_spelling(pairs: DataFrame, costs: Costs) -> DataFrame:
     """Add the two names' spellings, in any script, and their ``learned_score`` from 0 to 100."""
-    alignment = _alignment(F.col("entry_spelling"), F.col("visit_spelling"), costs)
-    return _with_spellings(pairs).withColumn("learned_score", alignment["similarity"])
+    return _with_spellings(pairs).withColumn("learned_score", _alignment("entry_spelling", "visit_spelling", costs))
 
 
 def _with_spellings(pairs: DataFrame) -> DataFrame:
@@ -72,14 +73,21 @@ def _priced(edits: DataFrame) -> DataFrame:
     return learned.withColumn("cost", F.length("edit") * F.ln("share") / math.log(LEAST_SHARE))
 
 
-def _alignment(a: Column, b: Column, costs: Costs) -> Column:
-    """The better alignment of ``b`` with ``a`` as written and with its first word last, as in 'Last, First'."""
+def _alignment(a: str, b: str, costs: Costs, traced: bool = False) -> Column:
+    """The better alignment of ``b`` with ``a`` as written and with its first word last, as in 'Last, First'.
 
-    def best_alignments(first: pa.Array, second: pa.Array) -> pa.Array:
-        left, right = first.to_pylist(), second.to_pylist()
-        turned = [" ".join(reversed(name.split(" ", 1))) for name in left]
-        best = map(max, align(left, right, costs), align(turned, right, costs))
-        return pa.array(list(best), pa.struct([("similarity", pa.float64()), ("edits", pa.list_(pa.string()))]))
+    Gives its similarity or, if ``traced``, its edits. Each distinct pair of a batch is aligned once.
+    """
 
-    result = StructType().add("similarity", DoubleType()).add("edits", ArrayType(StringType()))
-    return on_batches(best_alignments, result, a, b)
+    def best_alignments(first: pa.Array, second: pa.Array) -> pa.Array:
+        texts, *pairs = numbered(first, second)
+        *sides, places = distinct_pairs(*pairs)
+        left, right = ([texts[at] for at in side] for side in sides)
+        orders = left, [" ".join(reversed(name.split(" ", 1))) for name in left]
+        scores = np.array([similarities(order, right, costs) for order in orders])
+        if not traced:
+            return pa.array(scores.max(axis=0)[places])
+        better = [orders[choice][at] for at, choice in enumerate(scores.argmax(axis=0))]
+        return pa.array(edits_between(better, right, costs), pa.list_(pa.string())).take(places)
+
+    return on_batches(best_alignments, ArrayType(StringType()) if traced else DoubleType(), F.col(a), F.col(b))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swipelink.functions import similarity
-from swipelink.functions.alignment import align
+from swipelink.functions.alignment import edits_between, similarities
 from swipelink.functions.name_batch import Names, Screen
 from swipelink.functions.subsequence import Texts
 from swipelink.operators.scoring import score_composite
@@ -64,12 +64,13 @@ def test_the_end_of_a_very_long_text_counts():
 def test_alignment_without_learned_costs_is_the_plain_ratio(texts):
     left, right = zip(*product(texts, repeat=2))
     expected = [brute_force.ratio(a, b) if a and b else 0 for a, b in zip(left, right)]
-    assert [score for score, _ in align(left, right, {})] == pytest.approx(expected)
+    assert similarities(left, right, {}) == pytest.approx(expected)
 
 
 def test_alignment_takes_cheap_edits_and_does_not_count_a_missing_word():
-    (cheap, edits), (_, without_word) = align(["KARL", "AL XYZ"], ["CARLE", "AL"], {"CK": 0.2, "E": 0.5})
-    assert cheap == pytest.approx(100 * (1 - 0.7 / 8.5))
+    pairs_and_costs = ["KARL", "AL XYZ"], ["CARLE", "AL"], {"CK": 0.2, "E": 0.5}
+    edits, without_word = edits_between(*pairs_and_costs)
+    assert similarities(*pairs_and_costs)[0] == pytest.approx(100 * (1 - 0.7 / 8.5))
     assert sorted(edits) == ["AA", "CK", "E", "LL", "RR"]
     assert sorted(without_word) == ["AA", "LL"]
 
