@@ -26,7 +26,7 @@ BROADCAST_BYTES = 32 << 20
 class Blocks:
     """Two tables whose rows are to meet many to many, in blocks of equal ``keys``.
 
-    Creating it runs one job, which reads only the key columns, to count every block's rows. An oversized block
+    Creating it makes one pass over the key columns, to count and store every block's rows. An oversized block
     is then cut into a grid of tiles. Each row picks one line of the grid by its hash and is copied along it,
     so every pair meets in exactly one tile, no tile is large, and the tiles spread over the cluster.
 
@@ -39,7 +39,7 @@ class Blocks:
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str], tile_scale: int = 1) -> None:
         side = TILE_ROWS * tile_scale
-        sizes = _block_sizes(left, right, keys, side)
+        sizes = materialize(_block_sizes(left, right, keys, side))
         is_hot = F.expr("_left_parts > 1 OR _right_parts > 1")
         totals = [F.expr(f"coalesce(sum({each}), 0)") for each in ("lefts + rights", "double(lefts) * rights")]
         rows, pairs, hot_blocks = sizes.agg(*totals, F.count_if(is_hot)).first()

@@ -29,6 +29,19 @@ def test_a_hot_block_is_cut_into_tiles_that_spread_over_the_tasks(spark, monkeyp
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
+def test_block_sizes_are_counted_once(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    rows_read, hot = spark.sparkContext.accumulator(0), spark.range(100).selectExpr("id % 2 AS key")
+    blocks = Blocks(hot.mapInArrow(counted, hot.schema), hot, ["key"])
+    blocks.sides()
+    assert len(blocks.tile) > 1 and rows_read.value == 100
+
+
 def test_a_hot_key_of_a_lookup_is_split(spark, capsys):
     session = spark.newSession()
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
