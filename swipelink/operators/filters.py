@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import calendar
 import logging
-from collections.abc import Collection, Mapping
+import operator
+from collections.abc import Callable, Collection, Mapping
 from datetime import MAXYEAR, MINYEAR, date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from swipelink.operators.derive import holds_epoch_millis
 
 log = logging.getLogger(__name__)
 
+_MARGIN_DAYS = 2
+
 
 def computed_once(frame: DataFrame, column: str) -> DataFrame:
     """The same rows, with ``column`` fenced off from later filters.
@@ -34,29 +38,43 @@ def filter_year(frame: DataFrame, column: str, year: int | None) -> DataFrame:
     return frame.where(F.col(column).isNotNull() if year is None else F.year(column) == year)
 
 
-def near_days(frame: DataFrame, column: str, first: date, last: date) -> DataFrame:
-    """A loose date filter on a *stored* time column, which Parquet can use to skip row groups.
+def near_days(frame: DataFrame, column: str, days: Collection[date]) -> DataFrame:
+    """A loose filter for some days on a *stored* time column, which Parquet can use to skip row groups.
 
-    It keeps two days on either side, for offsets and zones, and text that starts with a space.
+    It keeps two days on either side of each, for offsets and zones, and text that starts with a space.
     """
-    if first.year == MINYEAR or last.year == MAXYEAR:
+    stretches: list[list[date]] = []
+    for day in sorted(days):
+        if stretches and (day - stretches[-1][1]).days <= 2 * _MARGIN_DAYS + 1:
+            stretches[-1][1] = day
+        else:
+            stretches.append([day, day])
+    return _near_stretches(frame, column, stretches)
+
+
+def near_year(frame: DataFrame, column: str, year: int | None) -> DataFrame:
+    """:func:`near_days` for a whole year; no filter for None."""
+    return frame if year is None else _near_stretches(frame, column, [[date(year, 1, 1), date(year, 12, 31)]])
+
+
+def _near_stretches(frame: DataFrame, column: str, stretches: list[list[date]]) -> DataFrame:
+    if stretches[0][0].year == MINYEAR or stretches[-1][1].year == MAXYEAR:
         return frame
     value, kind = F.col(column), frame.schema[column].dataType
-    ends = (first - timedelta(days=2), last + timedelta(days=3))
+    widened = [(first - timedelta(_MARGIN_DAYS), last + timedelta(_MARGIN_DAYS + 1)) for first, last in stretches]
+
+    def within(as_stored: Callable[[date], object]) -> Column:
+        return reduce(operator.or_, (value.between(*map(as_stored, ends)) for ends in widened))
+
     if holds_epoch_millis(frame, column):
-        return frame.where(value.between(*(calendar.timegm(end.timetuple()) * 1000 for end in ends)))
+        return frame.where(within(lambda day: calendar.timegm(day.timetuple()) * 1000))
     if isinstance(kind, StringType):
-        return frame.where(value.between(*(end.isoformat() for end in ends)) | value.startswith(" "))
+        return frame.where(within(date.isoformat) | value.startswith(" "))
     if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
-        return frame.where(value.between(*(F.lit(end.isoformat()).cast(kind) for end in ends)))
+        return frame.where(within(lambda day: F.lit(day.isoformat()).cast(kind)))
     return frame
 
 
-def near_year(frame: DataFrame, column: str, year: int | None) -> DataFrame:
-    """:func:`near_days` for a whole year; no filter for None."""
-    return frame if year is None else near_days(frame, column, date(year, 1, 1), date(year, 12, 31))
-
-
 def among_days(column: str, days: Collection[date]) -> Column:
     """The test that a date column holds one of ``days``."""
     literals = ", ".join(f"DATE '{day}'" for day in days)

@@ -27,7 +27,7 @@ def relink_days(
         linked = link_records(raw_entries, raw_visits, config.for_year(None), days)
         # The audit goes first: after a failure, the old daily table still shows which days need the update.
         outputs.update_audit(linked.audit, days)
-        outputs.write_daily(linked.daily, linked.rows_per_day)
+        outputs.write_daily(linked.daily, arranged=True)
         outputs.clear_days(linked.daily, set(days) - set(linked.rows_per_day))
         linked.report("relink")
 

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.operators.columns import require
-from swipelink.operators.derive import read_time
+from swipelink.operators.derive import derive_entry_day, read_time
 from swipelink.operators.enrich import enrich_entries, match_audit
-from swipelink.operators.filters import among_days, has_values, near_days, near_year
-from swipelink.operators.joins import lookup_join
+from swipelink.operators.filters import among_days, filter_year, has_values, near_days, near_year
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import ENTRY_DATE, VISIT_TIME, prepare_entries, prepare_visits
 from swipelink.operators.sites import with_matched_lounge
 from swipelink.plans.validation import shared_years
 from swipelink.sources.outputs import Outputs
-from swipelink.sources.parquet import across_cores, scan_parquet
+from swipelink.sources.parquet import across_cores, file_number, scan_parquet, writing_tasks
 from swipelink.workspace import materialize, materialize_all, side_by_side
 
 log = logging.getLogger(__name__)
@@ -32,6 +31,7 @@ class Linked(NamedTuple):
 
     Attributes:
         daily: Every eligible entry with its input columns, its parsed times, its site match and ``card_no``.
+            The rows are arranged by day, ready to be written.
         audit: One row per matched entry.
         rows_per_day, matches_per_day: The sizes of the two, by day.
     """
@@ -57,11 +57,11 @@ def link_records(
     """Link two raw logs, or only ``days`` of them.
 
     The few columns that decide a match are parsed once and linked once. An entry's other columns, however wide,
-    are only read when the daily table is, and join their link by id.
+    are only read when the daily table is, and are shuffled once.
     """
     if days:
-        raw_entries = near_days(raw_entries, require(raw_entries, ENTRY_DATE), min(days), max(days))
-        raw_visits = near_days(raw_visits, require(raw_visits, VISIT_TIME), min(days), max(days))
+        raw_entries = near_days(raw_entries, require(raw_entries, ENTRY_DATE), days)
+        raw_visits = near_days(raw_visits, require(raw_visits, VISIT_TIME), days)
     entries = prepare_entries(across_cores(raw_entries, "entry_id"), config)
     visits = prepare_visits(across_cores(raw_visits, "visit_id"), config)
     if days is not None:
@@ -69,45 +69,61 @@ def link_records(
         entries, visits = entries.where(among_days("entry_day", days)), visits.where(among_days("visit_day", days))
     entries, visits = materialize_all(entries, visits)
 
-    links = materialize(link_entries(entries, visits, config).drop("entry_key", "visit_key"))
-    counts = links.groupBy("entry_day").agg(F.count("*"), F.count("score")).collect()
+    located, matches = _sites_and_matches(entries, visits, config)
+    both = entries.selectExpr("entry_day", "false AS matched").union(matches.selectExpr("entry_day", "true"))
+    counts = both.groupBy("entry_day").agg(F.count_if(~F.col("matched")), F.count_if("matched")).collect()
+    rows_per_day = {day: rows for day, rows, _ in counts}
     return Linked(
-        daily=_daily_rows(raw_entries, links, config),
-        audit=match_audit(links.dropna(subset="score")),
-        rows_per_day={day: rows for day, rows, _ in counts},
-        matches_per_day={day: matches for day, _, matches in counts},
+        daily=_daily_rows(raw_entries, located, matches, rows_per_day, config),
+        audit=match_audit(matches),
+        rows_per_day=rows_per_day,
+        matches_per_day={day: matched for day, _, matched in counts},
     )
 
 
 def link_entries(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every prepared entry with its ``matched_lounge``, and with the visit and ``score`` of its match or nulls."""
-    located, matches = side_by_side(
+    return enrich_entries(*_sites_and_matches(entries, visits, config))
+
+
+def _sites_and_matches(entries: DataFrame, visits: DataFrame, config: LinkConfig) -> list[DataFrame]:
+    return side_by_side(
         entries.sparkSession,
         lambda: with_matched_lounge(entries, visits, config.site_threshold),
-        lambda: materialize(best_match_join(entries.drop("entry_day", "entry_site"), visits, config.rule)),
-    )
-    return enrich_entries(located, matches)
-
-
-def _daily_rows(raw_entries: DataFrame, links: DataFrame, config: LinkConfig) -> DataFrame:
-    # Resent copies have one link each, and must not multiply.
-    added = links.select("entry_id", "entry_day", "entry_site", "matched_lounge", "entry_datetime", "card_no")
-    added = added.distinct().selectExpr(
-        "entry_id",
-        "string(entry_day) AS entry_date_str",
-        "cast(entry_day AS timestamp_ntz) AS entry_datets",
-        "entry_day AS entry_date_only",
-        "entry_site AS lounge_clean",
-        "matched_lounge",
-        "entry_datetime",
-        "card_no",
-        "entry_day",
+        lambda: materialize(best_match_join(entries.drop("entry_site"), visits, config.rule)),
     )
+
+
+def _daily_rows(
+    raw_entries: DataFrame, located: DataFrame, matches: DataFrame, rows_per_day: dict[date, int], config: LinkConfig
+) -> DataFrame:
+    """Raw rows, sites and cards go straight to the task that writes their file, and only there meet by id."""
+    added = {
+        "entry_date_str": F.col("entry_day").cast("string"),
+        "entry_datets": F.col("entry_day").cast("timestamp_ntz"),
+        "entry_date_only": F.col("entry_day"),
+        "lounge_clean": F.col("link.entry_site"),
+        "matched_lounge": F.col("link.matched_lounge"),
+        "entry_datetime": F.col("link.entry_datetime"),
+        "card_no": F.col("card_no"),
+        "entry_day": F.col("entry_day"),
+    }
     date_column = require(raw_entries, ENTRY_DATE)
-    rows = near_year(raw_entries, date_column, config.year).drop(*added.columns[1:])
+    rows = near_year(raw_entries, date_column, config.year).drop(*added)
     if (is_eligible := has_values(rows, config.eligibility)) is not None:
         rows = rows.where(is_eligible)
-    daily = lookup_join(rows, added, ["entry_id"])
+    whole = rows.select("entry_id", date_column, F.struct("*").alias("row"))
+    dated = filter_year(derive_entry_day(whole, date_column, config.time_zone), "entry_day", config.year)
+    link = F.struct("entry_site", "matched_lounge", "entry_datetime").alias("link")
+    pieces = dated.select("entry_day", "entry_id", "row")
+    for more in (located.select("entry_day", "entry_id", link), matches.select("entry_day", "entry_id", "card_no")):
+        pieces = pieces.unionByName(more, allowMissingColumns=True)
+
+    numbered = pieces.withColumn("file", file_number("entry_day", "entry_id", rows_per_day))
+    arranged = numbered.repartition(writing_tasks(rows.sparkSession, rows_per_day), "entry_day", "file")
+    entry = Window.partitionBy("entry_day", "file", "entry_id")
+    met = arranged.withColumns({name: F.first(name, ignorenulls=True).over(entry) for name in ("link", "card_no")})
+    daily = met.dropna(subset=["row", "link"]).select("row.*", *(value.alias(name) for name, value in added.items()))
     return daily.withColumn(date_column, read_time(daily, date_column, config.time_zone, use_offset=False))
 
 
@@ -121,7 +137,8 @@ def publish(
     """Link two raw logs and write the daily table and the audit.
 
     Nothing is written if a needed column is missing or the logs share no year. A rerun replaces the days that it
-    writes and the audits of its years. With ``config.year`` None, all shared years are linked in one pass.
+    writes, in both outputs, so every card that stays can still be traced. With ``config.year`` None, all shared years
+    are linked in one pass.
     """
     linked = link_records(raw_entries, raw_visits, config)
     daily, years = linked.daily, [config.year]
@@ -134,8 +151,11 @@ def publish(
         log.warning("%s: nothing matched in %d; the logs share the years %s", job_name, config.year, shared)
 
     outputs = Outputs(raw_entries.sparkSession, output_folder)
-    outputs.write_daily(daily, linked.rows_per_day)
-    outputs.write_audit(linked.audit, years)
+    side_by_side(
+        outputs.spark,
+        lambda: outputs.write_daily(daily, arranged=True),
+        lambda: outputs.write_audit(linked.audit, years, linked.rows_per_day),
+    )
     linked.report(job_name)
     return outputs
 

@@ -58,7 +58,7 @@ class ResumableRun:
         """Write one instalment."""
         attempt = F.lit(uuid.uuid4().hex).alias("attempt")
         linked = link_records(self.raw_entries, self.raw_visits, self.config, days)
-        self.outputs.write_daily(linked.daily, linked.rows_per_day)
+        self.outputs.write_daily(linked.daily, arranged=True)
         linked.audit.select("*", attempt).write.parquet(self._matches_path, mode="append")
         each_day = F.explode(F.lit(days).cast("array<date>")).alias("entry_day")
         self.spark.range(1, numPartitions=1).select(each_day, attempt).write.parquet(self._days_path, mode="append")
@@ -78,7 +78,7 @@ class ResumableRun:
         recorded = self._finished().withColumn("entry_day", F.col("entry_day").cast("string"))
         matches = self.spark.read.parquet(self._matches_path)
         audit = matches.join(recorded, ["entry_day", "attempt"], "left_semi").select(matches.columns).drop("attempt")
-        self.outputs.write_audit(audit, self.years)
+        self.outputs.write_audit(audit, self.years, partition_values(self._finished(), "entry_day"))
         log.info("%s: finished, with %d matches in all", self.job_name, audit.count())
         recorded.agg(F.count("*").alias("days")).write.parquet(self._done_path)
         return self.outputs

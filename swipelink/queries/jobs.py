@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG
@@ -11,18 +11,21 @@ from swipelink.operators import enrich
 from swipelink.operators.filters import among_days
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import prepare_entries, prepare_visits
-from swipelink.plans import incremental, linkage
+from swipelink.plans import incremental, linkage, reconciliation
 from swipelink.plans.corrections import EntryLog
 from swipelink.plans.resumable import ResumableRun
 from swipelink.plans.strategies import match_changes
 from swipelink.plans.validation import shared_years
 from swipelink.queries.tables import (
+    AUTUMN_EXTRACT,
     CORRECTIONS,
     DESK,
     KIOSK,
     PASS,
     READER,
     SHEET,
+    WINTER_EXTRACT,
+    loaded_before,
     prepared_logs,
     raw_logs,
     standard_matches,
@@ -33,9 +36,7 @@ from swipelink.sources.outputs import Outputs
 from swipelink.workspace import materialize, new_folder
 
 YEAR = DEFAULT_CONFIG.year
-# When the earlier runs took their extracts, and the first day that the rerun covers.
-AUTUMN_EXTRACT = "2025-10-01"
-WINTER_EXTRACT = "2025-12-01"
+# The first day that the rerun covers.
 SECOND_HALF_YEAR = "2025-07-01"
 # What the linkage adds to an entry.
 LINK = ("entry_date_only", "entry_datetime", "lounge_clean", "matched_lounge", "card_no")
@@ -48,10 +49,6 @@ def _run(
     return linkage.run_linkage(spark, job_name, *paths, new_folder(spark, job_name), year)
 
 
-def _loaded_before(time: str) -> Column:
-    return F.col("loaded_at") < times.timestamp(time)
-
-
 def link_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the desk log and the programme's log; returns the daily table."""
     return _run(spark, data_dir, "link_records", DESK, PASS).read_daily().drop("entry_day")
@@ -87,7 +84,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily table alone, and show under which day's folder each entry is found."""
     outputs = Outputs(spark, new_folder(spark, "write_daily"))
-    outputs.write_daily(linkage.link_records(*raw_logs(spark, data_dir)).daily)
+    outputs.write_daily(linkage.link_records(*raw_logs(spark, data_dir)).daily, arranged=True)
     return outputs.read_daily().select("entry_day", "entry_id", "matched_lounge", "card_no")
 
 
@@ -116,7 +113,7 @@ def enrich_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_replaces_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run on the autumn extract, then again into the same folder on the complete second half-year."""
     entries, visits = raw_logs(spark, data_dir)
-    folder, in_extract = new_folder(spark, "rerun"), _loaded_before(AUTUMN_EXTRACT)
+    folder, in_extract = new_folder(spark, "rerun"), loaded_before(AUTUMN_EXTRACT)
     linkage.publish(entries.where(in_extract), visits.where(in_extract), folder)
     second_half = entries.where(times.parse_day(F.col("entry_date")) >= SECOND_HALF_YEAR)
     return linkage.publish(second_half, visits, folder).read_daily().select("entry_id", *LINK)
@@ -133,16 +130,25 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relink_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run on the winter extract, then bring in the rows loaded since; ``rewritten`` marks the days they touched."""
-    logs, in_extract = raw_logs(spark, data_dir), _loaded_before(WINTER_EXTRACT)
+    logs, in_extract = raw_logs(spark, data_dir), loaded_before(WINTER_EXTRACT)
     outputs = linkage.publish(*(rows.where(in_extract) for rows in logs), new_folder(spark, "relink_late_days"))
     days = incremental.relink_late_rows(*logs, *(rows.where(~in_extract) for rows in logs), outputs)
     return outputs.read_daily().select("entry_id", *LINK, among_days("entry_day", days).alias("rewritten"))
 
 
+def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days out of step after a rerun that wrote its audit but left the winter extract's daily table."""
+    logs, outputs = raw_logs(spark, data_dir), Outputs(spark, new_folder(spark, "reconcile_outputs"))
+    earlier = linkage.link_records(*(rows.where(loaded_before(WINTER_EXTRACT)) for rows in logs))
+    outputs.write_daily(earlier.daily, arranged=True)
+    outputs.write_audit(materialize(enrich.match_audit(standard_matches(spark, data_dir))), [YEAR])
+    return reconciliation.reconcile_outputs(prepare_entries(logs[0]), outputs.read_daily(), outputs.read_audit(YEAR))
+
+
 def late_row_match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the autumn extract whose match has changed through visits loaded since."""
     raw_entries, raw_visits = raw_logs(spark, data_dir)
-    in_extract = _loaded_before(AUTUMN_EXTRACT)
+    in_extract = loaded_before(AUTUMN_EXTRACT)
     entries = prepare_entries(raw_entries.where(in_extract)).drop("entry_site")
     visits = prepare_visits(raw_visits, carry=["loaded_at"]).drop("visit_site", "visit_name")
     return match_changes(entries, visits, is_late=~in_extract)

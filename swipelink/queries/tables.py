@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
+from swipelink.functions import times
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import parse_entries, parse_visits, prepare_entries, prepare_visits
 from swipelink.sources.parquet import across_cores, scan_parquet
@@ -15,6 +17,8 @@ PASS, READER, SHEET = "pass_visits", "reader_visits", "sheet_visits"
 CORRECTIONS, REVIEWS = "entry_corrections", "pair_reviews"
 # The visit logs by feed name, most trusted first.
 FEEDS = {"pass": PASS, "reader": READER, "sheet": SHEET}
+# When earlier runs took their extracts.
+AUTUMN_EXTRACT, WINTER_EXTRACT = "2025-10-01", "2025-12-01"
 
 Logs = tuple[DataFrame, DataFrame]
 
@@ -33,6 +37,11 @@ def to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return across_cores(table(spark, data_dir, name), "entry_id" if name in (DESK, KIOSK) else "visit_id")
 
 
+def loaded_before(time: str) -> Column:
+    """The test that a raw row was in the extract taken at ``time``."""
+    return F.col("loaded_at") < times.timestamp(time)
+
+
 def raw_logs(spark: SparkSession, data_dir: str) -> Logs:
     """The desk log and the programme's log as stored."""
     return table(spark, data_dir, DESK), table(spark, data_dir, PASS)

@@ -1,29 +1,25 @@
 """The two tables that the linkage keeps in its output folder::
 
-    daily/entry_day=2025-03-10/   the entries of that day, matched or not
-    audit/audit_year=2025/        the matches of that year
+    daily/entry_day=2025-03-10/                   the entries of that day, matched or not
+    audit/audit_year=2025/audit_day=2025-03-10/   the matches of that day, within the audit of its year
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelink.operators.enrich import union_matches
-from swipelink.operators.filters import among_days
 from swipelink.sources.parquet import (
     empty_partitions,
-    exists,
-    partition_values,
-    read_or_empty,
+    partition_sizes,
     replace_partitions,
     spread_by,
+    stored_partitions,
 )
-from swipelink.workspace import materialize
 
 
 class Outputs:
@@ -34,36 +30,45 @@ class Outputs:
         self.daily_path, self.audit_path = f"{folder}/daily", f"{folder}/audit"
         self._daily_schema: StructType | None = None
 
-    def write_daily(self, daily: DataFrame, rows_per_day: Mapping[date, int] | None = None) -> None:
-        """Replace the days that ``daily`` has. Passing its ``rows_per_day`` saves counting them."""
-        replace_partitions(spread_by(daily, "entry_day", "entry_id", rows_per_day), self.daily_path, "entry_day")
+    def write_daily(self, daily: DataFrame, arranged: bool = False) -> None:
+        """Replace the days that ``daily`` has. If it is ``arranged`` by day already, it is not shuffled again."""
+        rows = daily if arranged else spread_by(daily, "entry_day", "entry_id")
+        replace_partitions(rows, self.daily_path, "entry_day")
         self._daily_schema = daily.schema
 
     def clear_days(self, like: DataFrame, days: Collection[date]) -> None:
         """Leave no rows under those of ``days`` that were ever written."""
-        stored = [day for day in days if exists(self.spark, f"{self.daily_path}/entry_day={day}")]
-        empty_partitions(like, self.daily_path, "entry_day", stored)
+        stored = stored_partitions(self.spark, self.daily_path, "entry_day")
+        empty_partitions(like, self.daily_path, "entry_day", stored & set(map(str, days)))
 
     def read_daily(self) -> DataFrame:
         """The daily table. After a write the columns are known, so a table without any day can be read too."""
         reader = self.spark.read.schema(self._daily_schema) if self._daily_schema else self.spark.read
         return reader.parquet(self.daily_path)
 
-    def write_audit(self, audit: DataFrame, years: Collection[int]) -> None:
-        """Replace the audits of ``years``. A year without matches gets an empty one, never its old one."""
-        dated = audit.withColumn("audit_year", F.year("entry_datetime"))
-        replace_partitions(dated, self.audit_path, "audit_year")
-        empty_partitions(dated, self.audit_path, "audit_year", set(years) - set(partition_values(dated, "audit_year")))
+    def write_audit(self, audit: DataFrame, years: Collection[int], days: Collection[date] | None = None) -> None:
+        """Replace the audits of ``years``, or only ``days`` of them; the files of other days are then not touched.
+
+        A day without matches loses its old rows, and a year without any has an empty audit with the same columns.
+        """
+        dated = audit.withColumns({"audit_year": F.year("entry_datetime"), "audit_day": F.col("entry_day")})
+        sizes = partition_sizes(dated, "audit_day")
+        spread = spread_by(dated, "audit_day", F.struct("entry_name", "entry_datetime"), sizes)
+        replace_partitions(spread, self.audit_path, "audit_year", "audit_day")
+        for year in years:
+            stored = stored_partitions(self.spark, self._year_path(year), "audit_day")
+            replaced = stored if days is None else stored & set(map(str, days))
+            emptied = replaced - set(sizes) if stored else [date(year, 1, 1)]
+            empty_partitions(audit, self._year_path(year), "audit_day", emptied)
 
     def update_audit(self, audit: DataFrame, days: Collection[date]) -> None:
-        """Replace the audit rows of ``days`` by ``audit``, and keep the other rows of their years."""
-        years = sorted({day.year for day in days})
-        schema = StructType(list(audit.schema)).add("audit_year", "integer")
-        stored = read_or_empty(self.spark, self.audit_path, schema).where(F.col("audit_year").isin(years))
-        kept = stored.where(~among_days("date(entry_day)", days)).drop("audit_year")
-        self.write_audit(materialize(union_matches(kept, audit)), years)
+        """Replace the audit rows of ``days`` by ``audit``."""
+        self.write_audit(audit, {day.year for day in days}, days)
 
     def read_audit(self, year: int | None = None) -> DataFrame:
         """The audit of one year, or of all."""
-        path = self.audit_path if year is None else f"{self.audit_path}/audit_year={year}"
-        return self.spark.read.parquet(path).drop("audit_year")
+        path = self.audit_path if year is None else self._year_path(year)
+        return self.spark.read.parquet(path).drop("audit_year", "audit_day")
+
+    def _year_path(self, year: int) -> str:
+        return f"{self.audit_path}/audit_year={year}"

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def stored_partitions(spark: SparkSession, path: str, partition: str) -> set[str]:
+    """The values that the folders directly under ``path`` are named for. No folder is opened."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in store.listStatus(location)] if store.exists(location) else []
+    return {name.removeprefix(f"{partition}=") for name in names if name.startswith(f"{partition}=")}
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that may not have been written yet."""
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
@@ -74,28 +82,35 @@ def partition_sizes(frame: DataFrame, column: str) -> dict:
     return dict(frame.groupBy(column).count().collect())
 
 
-def spread_by(frame: DataFrame, partition: str, row_id: str, sizes: Mapping | None = None) -> DataFrame:
+def spread_by(frame: DataFrame, partition: str, row_id: Column | str, sizes: Mapping | None = None) -> DataFrame:
     """Arrange rows for a partitioned write: one file per folder, but a large folder split among several tasks.
 
     Args:
         sizes: The result of :func:`partition_sizes`, if the caller has it.
     """
     sizes = partition_sizes(frame, partition) if sizes is None else sizes
+    return frame.repartition(writing_tasks(frame.sparkSession, sizes), partition, file_number(partition, row_id, sizes))
+
+
+def file_number(partition: str, row_id: Column | str, sizes: Mapping) -> Column:
+    """Which of its folder's files a row goes to, given the :func:`partition_sizes`."""
     large = [(value, math.ceil(rows / ROWS_PER_FILE)) for value, rows in sizes.items() if rows > ROWS_PER_FILE]
-    keys = [F.col(partition)]
-    if large:
-        files = F.create_map(*map(F.lit, chain.from_iterable(large)))[F.col(partition)]
-        keys.append(F.pmod(F.xxhash64(row_id), files))
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, sum(sizes.values()) // ROWS_PER_FILE), *keys)
+    if not large:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(row_id), F.create_map(*map(F.lit, chain.from_iterable(large)))[F.col(partition)])
+
+
+def writing_tasks(spark: SparkSession, sizes: Mapping) -> int:
+    """How many tasks write a table with these :func:`partition_sizes`."""
+    return max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // ROWS_PER_FILE)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition: str) -> None:
+def replace_partitions(frame: DataFrame, path: str, *partitions: str) -> None:
     """Replace the folders for which ``frame`` has rows, and leave all others alone.
 
     Spark writes to a staging folder and swaps at the end, so a failed task leaves the table as it was.
     """
-    frame.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    frame.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def empty_partitions(like: DataFrame, path: str, partition: str, values: Iterable) -> None:

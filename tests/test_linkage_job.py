@@ -54,9 +54,17 @@ def test_a_rerun_replaces_its_days_and_its_audit_only(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     assert mapping(outputs.read_daily(), "entry_id", "card_no") == {1: "P1", 2: "P1", 3: None}
     assert all(before) and list(map(files_under, kept)) == before
+    assert rows(outputs.read_audit(), "entry_day", "card_no") == {(days[0], "P1"): 1, (days[1], "P1"): 1}
+    assert dict(outputs.read_daily().dtypes)["entry_date"] == "timestamp_ntz"
+
+    publish(entries, visit_log(spark, {"name": "Boris Okafor"}), str(tmp_path))
     assert outputs.read_audit(2025).isEmpty()
     assert outputs.read_audit(2025).dtypes == outputs.read_audit(2024).dtypes
-    assert dict(outputs.read_daily().dtypes)["entry_date"] == "timestamp_ntz"
+
+
+def test_a_first_run_without_matches_leaves_an_empty_audit(spark, tmp_path):
+    audit = publish(entry_log(spark, {}), visit_log(spark, {"name": "Boris Okafor"}), str(tmp_path)).read_audit(2025)
+    assert audit.isEmpty() and "match_score" in audit.columns
 
 
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path, monkeypatch):

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from swipelink import best_match_join
+from swipelink import best_match_join, link_records
 from swipelink.queries.catalog import all_queries
+from swipelink.queries.tables import raw_logs
 from swipelink.reports.names import duplicate_entries
 from swipelink.reports.quality import candidate_load_profile
-from swipelink.workspace import materialize, new_folder, shared_folder
+from swipelink.workspace import LOCAL_FOLDER_VARIABLE, materialize, new_folder, shared_folder
 from tests.helpers import rows
 
 
@@ -40,6 +41,11 @@ def test_the_band_join_is_an_equi_join_on_filtered_and_pruned_scans(plan):
     assert "ReadSchema: struct<visit_id:bigint,time:string>" in text and "remarks" not in text
 
 
+def test_wide_rows_are_shuffled_once_and_by_day(spark, data_dir, capsys):
+    link_records(*raw_logs(spark, data_dir)).daily.explain()
+    assert re.findall(r"\bExchange (\w+\(\w+)", capsys.readouterr().out) == ["hashpartitioning(entry_day"]
+
+
 def crush(spark, side: str, name: str, micros_apart: int):
     """200,000 people within one minute, who would make forty billion pairs."""
     time = f"TIMESTAMP_NTZ '2025-07-19 18:00:00' + id * {micros_apart} * INTERVAL '0.000001' SECOND"
@@ -69,7 +75,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert new_folder(spark, "trial").startswith(folder) and new_folder(spark, "trial") != new_folder(spark, "trial")
 
 
-def test_a_cluster_gets_no_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_one_machine_falls_back_on_its_warehouse(monkeypatch):
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/tables"})
+    assert shared_folder(session) == "file:/tables/swipelink"
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -45,7 +45,8 @@ def test_a_stopped_run_is_finished_without_redoing_finished_days(spark, logs, tm
 def test_late_rows_rewrite_only_their_days_and_may_be_applied_twice(spark, logs, tmp_path):
     entries, visits = logs
     publish(entries.where("entry_id != 3"), visits.where("visit_id != 2"), str(tmp_path))
-    untouched = files_under(tmp_path / f"daily/entry_day={DAYS[0]}")
+    untouched = {path: written for path, written in files_under(tmp_path).items() if f"_day={DAYS[0]}" in path}
+    assert len(untouched) == 2  # one file of the daily table and one of the audit
     for _ in range(2):
         outputs = Outputs(spark, str(tmp_path))
         assert relink_late_rows(*logs, entries.where("entry_id = 3"), visits.where("visit_id = 2"), outputs) == DAYS[1:]
