@@ -1,91 +1,116 @@
 """One-to-one pairing within a group of rivals that Spark has found small enough for a task.
 
-Equal rows come as one node with several members. ``options`` gives each entry node the score of every visit
-node it may take, and ``members`` each node's ids, lowest first.
+Visits are sorted by name and time, so those of one name in an entry's band are a run of consecutive positions. The
+solvers see only runs, in flat arrays: n entries and n visits of one name are n runs, not n squared pairs.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
+from itertools import count, groupby
+from typing import NamedTuple
+
+import numpy as np
 
 from swipelink.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Options = dict[str, dict[str, float]]
-Members = dict[str, deque]
-Pairs = Iterator[tuple[int, int, float]]
-
-# The visit node that stands for staying unmatched: it scores 0 and is never full.
-_NOBODY = ""
-
-
-def best_first(options: Options, members: Members) -> Pairs:
-    """Go through the pairs by score, entry id and visit id, and keep each whose two ends are still free."""
-    queue = [(-max(choices.values()), members[node][0], node) for node, choices in options.items()]
-    heapify(queue)
-    while queue:
-        hoped_for, _, node = heappop(queue)
-        free = [(-score, members[visit][0], visit) for visit, score in options[node].items() if members[visit]]
-        if not free:
-            continue
-        rank, _, visit = min(free)
-        if rank == hoped_for:
-            yield members[node].popleft(), members[visit].popleft(), -rank
-        if members[node]:
-            heappush(queue, (rank, members[node][0], node))
-
-
-def best_total(options: Options, members: Members) -> Pairs:
-    """The pairs with the greatest sum of scores, by successive shortest augmenting paths."""
-    options = {node: {**choices, _NOBODY: 0.0} for node, choices in options.items()}
-    spare = {node: len(ids) for node, ids in members.items()} | {_NOBODY: math.inf}
-    prices, holders = defaultdict(float), defaultdict(Counter)
-    for start in sorted(options, key=lambda node: (-max(options[node].values()), node)):
-        while spare[start]:
-            moves = _cheapest_moves(start, options, spare, prices, holders)
-            end = moves[0][2]
-            count = min(spare[start], spare[end], *(holders[old][node] for node, old, _ in moves[:-1]))
-            spare[start] -= count
-            spare[end] -= count
-            for node, old, new in moves:
-                holders[new][node] += count
-                if old:
-                    holders[old] -= Counter({node: count})
-    holders.pop(_NOBODY, None)
-    for visit, counts in holders.items():
-        for node in counts.elements():
-            yield members[node].popleft(), members[visit].popleft(), options[node][visit]
-
-
-def _cheapest_moves(start: str, options: Options, spare: dict, prices: dict, holders: dict) -> list[tuple]:
-    """The displacements (node, old visit, new visit), last first, that seat ``start`` at the least loss of score."""
-    queue, costs, moves, settled = [], {_NOBODY: math.inf}, {}, set()
-    moved = set()
-
-    def try_moving(node: str, old: str | None, cost_so_far: float) -> None:
-        moved.add(node)
-        for visit, score in options[node].items():
-            cost = cost_so_far - score + prices[visit]
-            if cost < costs.get(visit, costs[_NOBODY]) and visit not in settled:
-                costs[visit], moves[visit] = cost, (node, old, visit)
-                heappush(queue, (cost, not spare[visit], visit))
-
-    try_moving(start, None, 0.0)
-    while True:
-        cost, is_full, visit = heappop(queue)
-        if not is_full:
-            break
-        if visit not in settled:
-            settled.add(visit)
-            for node in [node for node in holders[visit] if node not in moved]:
-                try_moving(node, visit, cost + options[node][visit] - prices[visit])
-    for contested in settled:
-        prices[contested] += cost - costs[contested]
-    path = [moves[visit]]
-    while path[-1][1]:
-        path.append(moves[path[-1][1]])
-    return path
+NOBODY = -1
+# A displacement that gains no more than this is rounding noise.
+_NOISE = 1e-10
+
+
+class Runs(NamedTuple):
+    """Entry ``entries[i]`` may take any visit from ``starts[i]`` to before ``stops[i]``, for ``scores[i]``.
+
+    Entries are numbered from 0 in the order of their ids, runs are sorted by entry, and no run is empty.
+    """
+
+    entries: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    scores: np.ndarray
+
+    def lowest(self, run: int, values: np.ndarray) -> int:
+        """The run's first visit with the lowest value."""
+        return self.starts[run] + values[self.starts[run] : self.stops[run]].argmin()
+
+
+def best_first(runs: Runs, visit_ids: np.ndarray) -> np.ndarray:
+    """The run that takes each visit, if pairs go by score, entry id and visit id, and need both ends free."""
+    free = np.argsort(np.argsort(visit_ids)).astype(float)
+    holders, seated = np.full(len(visit_ids), NOBODY), np.zeros(len(runs.entries), bool)
+    in_turn = np.argsort(-runs.scores, kind="stable")
+    for (_, entry), tied in groupby(in_turn, lambda run: (runs.scores[run], runs.entries[run])):
+        if not seated[entry]:
+            visit, run = min(((runs.lowest(run, free), run) for run in tied), key=lambda choice: free[choice[0]])
+            if free[visit] < np.inf:
+                holders[visit], seated[entry], free[visit] = run, True, np.inf
+    return holders
+
+
+def best_total(runs: Runs, visit_ids: np.ndarray) -> np.ndarray:
+    """The run that takes each visit in a choice with the greatest sum of scores, by shortest augmenting paths."""
+    seating = _Seating(runs, len(visit_ids))
+    # Any order gives the greatest sum. With high scores and early bands first, few entries ever displace another.
+    in_turn = runs.entries[np.lexsort((runs.stops, -runs.scores))]
+    for entry in in_turn[np.sort(np.unique(in_turn, return_index=True)[1])]:
+        seating.add(entry)
+    return seating.holders
+
+
+class _Seating:
+    """The best choice for the entries added so far, and the prices of the visits that prove it to be."""
+
+    def __init__(self, runs: Runs, visits: int) -> None:
+        self.holders = np.full(visits, NOBODY)
+        self._runs, self._first_runs = runs, np.append(0, np.cumsum(np.bincount(runs.entries)))
+        self._seats, self._prices = np.full(len(runs.entries), NOBODY), np.zeros(visits)
+        # What a search goes by: the price, a hair above 0 at least if the visit is held, and infinite once it is passed.
+        self._asking = np.zeros(visits)
+
+    def add(self, entry: int) -> None:
+        """Make the chain of displacements, from this entry on, that raises the sum most."""
+        cost, visit, passed = self._search(entry)
+        for contested, (its_cost, _) in passed.items():
+            self._prices[contested] += cost - its_cost
+            self._asking[contested] = max(self._prices[contested], np.finfo(float).tiny)
+        if visit != NOBODY and self.holders[visit] != NOBODY:
+            self._seats[self._runs.entries[self.holders[visit]]] = NOBODY
+        while visit != NOBODY:
+            self.holders[visit] = passed[visit][1]
+            mover = self._runs.entries[self.holders[visit]]
+            self._seats[mover], visit = visit, self._seats[mover]
+
+    def _search(self, newcomer: int) -> tuple[float, int, dict[int, tuple[float, int]]]:
+        """The cheapest chain's cost and last visit, and the cost and run by which each visit on the way was reached.
+
+        The last visit is free, or else its holder goes without. There is none if the newcomer does.
+        """
+        runs, queue, passed, latest_first = self._runs, [], {}, count(0, -1)
+        least, last = 0.0, NOBODY
+
+        def offer(run: int, so_far: float) -> None:
+            visit = runs.lowest(run, self._asking)
+            cost = so_far - runs.scores[run] + self._asking[visit]
+            if cost < least - _NOISE:
+                heappush(queue, (cost, self.holders[visit] != NOBODY, next(latest_first), visit, run, so_far))
+
+        def displace(entry: int, so_far: float) -> None:
+            for run in range(*self._first_runs[entry : entry + 2]):
+                offer(run, so_far)
+
+        displace(newcomer, 0.0)
+        while queue and queue[0][0] < least - _NOISE:
+            cost, is_held, _, visit, run, so_far = heappop(queue)
+            if not is_held:
+                return cost, visit, passed | {visit: (cost, run)}
+            if visit not in passed:
+                passed[visit], self._asking[visit] = (cost, run), np.inf
+                going_without = cost + runs.scores[self.holders[visit]] - self._prices[visit]
+                if going_without < least - _NOISE:
+                    least, last = going_without, visit
+                displace(runs.entries[self.holders[visit]], going_without)
+            offer(run, so_far)
+        return least, last, passed

@@ -7,18 +7,23 @@ one that is not is solved by repeated joins across the cluster, which is slow bu
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from swipelink.config import DEFAULT_RULE, MatchRule
-from swipelink.functions import pairing
+from swipelink.config import DEFAULT_RULE, Band, MatchRule
+from swipelink.functions import pairing, times
 from swipelink.operators.auction import auction
+from swipelink.operators.components import label_components
+from swipelink.operators.filters import filter_matchable, filter_score
 from swipelink.operators.joins import lookup_join
+from swipelink.operators.matching import ARRIVAL, SWIPE, like_names
 from swipelink.operators.rivals import (
     PAIR,
     Rivals,
@@ -28,9 +33,13 @@ from swipelink.operators.rivals import (
     take_mutual_firsts,
     take_unavoidable,
 )
-from swipelink.workspace import materialize
+from swipelink.operators.time_band import band_ends, first_in_band
+from swipelink.shipping import ship_with_tasks
+from swipelink.workspace import materialize, materialize_all
 
-# Sizes count edges and members together. A larger day is split; a larger component does not go to one task.
+ship_with_tasks(__name__)
+
+# Sizes count wishes and offers together. A larger day is split; a larger component does not go to one task.
 DAY_ROWS = 200_000
 COMPONENT_ROWS = 3_000_000
 # Parts under a tenth of this size are packed together into parcels of about this size.
@@ -40,37 +49,84 @@ PARCELS_PER_TASK = 8
 STEPS_BETWEEN_SPLITS = 4
 
 
+class Choices(NamedTuple):
+    """Acceptable pairs as stretches of time, so that a common name has as many rows as it has entries and visits.
+
+    Attributes:
+        wishes: In a ``part``, ``entry_id`` takes a ``visit_key`` from ``earliest`` to ``latest``, for ``score``.
+        offers: ``part``, ``visit_id``, ``visit_key`` and ``visit_datetime``.
+    """
+
+    wishes: DataFrame
+    offers: DataFrame
+
+
 def match_one_to_one(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Keep the best pairs first: by score, then lowest entry id, then lowest visit id."""
-    chosen = _assign(rivals_by_day(entries, visits, rule), pairing.best_first, _best_first_across_cluster)
+    chosen = _assign(_choices_by_day(entries, visits, rule), rule, pairing.best_first, _best_first_across_cluster)
     return chosen.join(visits.select("visit_id", "card_no"), "visit_id").select(*chosen.columns, "card_no")
 
 
 def optimal_assignment(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
-    """Choose the pairs with the greatest total score, which each row gives as ``day_total``.
+    """Choose pairs whose total score, which each row gives as ``day_total``, is the greatest to within a millionth.
 
-    Every entry with an acceptable pair has a row; ``visit_id`` and ``score`` are null if it is left out.
+    Every entry with an acceptable pair has a row; ``visit_id`` and ``score`` are null if it is left out. Which of
+    several equally good choices is made is not defined.
     """
-    rivals = rivals_by_day(entries, visits, rule)
-    chosen = _assign(rivals, pairing.best_total, _best_total_across_cluster)
-    hopefuls = lookup_join(rivals.members, rivals.edges.select(F.col("a").alias("node")).distinct(), ["node"])
-    rows = materialize(hopefuls.selectExpr("id AS entry_id", "part AS entry_day").join(chosen, "entry_id", "left"))
+    choices = _choices_by_day(entries, visits, rule)
+    chosen = _assign(choices, rule, pairing.best_total, _best_total_across_cluster)
+    hopefuls = choices.wishes.selectExpr("entry_id", "part AS entry_day").distinct()
+    rows = materialize(hopefuls.join(chosen, "entry_id", "left"))
     # The calendar bounds the broadcast totals.
     totals = F.broadcast(rows.groupBy("entry_day").agg(F.sum("score").alias("day_total")))
     return rows.join(totals, "entry_day").select(*rows.columns, "day_total")
 
 
-def _assign(rivals: Rivals, solve: Callable, solve_large: Callable[[Rivals], DataFrame]) -> DataFrame:
-    quiet_days, busy = _solve_small_parts(rivals, solve, DAY_ROWS)
+def _choices_by_day(entries: DataFrame, visits: DataFrame, rule: MatchRule) -> Choices:
+    rule.band.require_same_day("one-to-one matching")
+    arrivals, swipes = filter_matchable(entries).select("entry_id", *ARRIVAL), visits.select("visit_id", *SWIPE)
+    arrivals, swipes = materialize_all(arrivals, swipes)
+    names = filter_score(like_names(arrivals, swipes, rule), rule.threshold)
+    in_band = first_in_band(names, swipes, ["visit_id"], rule.band, ["visit_key"]).dropna().select(names.columns)
+    ends = dict(zip(("earliest", "latest"), band_ends(rule.band)))
+    wishes = materialize(in_band.withColumns({**ends, "part": F.col("entry_datetime").cast("date")}))
+    return Choices(wishes, swipes.withColumn("part", F.col("visit_datetime").cast("date")))
+
+
+def _assign(choices: Choices, rule: MatchRule, solve: Callable, solve_large: Callable[[Rivals], DataFrame]) -> DataFrame:
+    quiet_days, busy = _solve_small_parts(choices, solve, DAY_ROWS)
     if busy is None:
         return quiet_days
-    components, large = _solve_small_parts(by_component(busy), solve, COMPONENT_ROWS)
-    return quiet_days.union(components if large is None else components.union(solve_large(large)))
+    split = _split_days(Choices(*_within(choices, busy)), rule.band)
+    components, large = _solve_small_parts(split, solve, COMPONENT_ROWS)
+    if large is None:
+        return quiet_days.union(components)
+    wishes, offers = _within(split, large)
+    rivals = rivals_by_day(wishes.select("entry_id", *ARRIVAL).distinct(), offers, rule)
+    return quiet_days.union(components).union(solve_large(rivals))
+
+
+def _split_days(choices: Choices, band: Band) -> Choices:
+    """Take as parts the entries that are connected through the visits of one name in one slot as wide as a band."""
 
+    def slot(time: str) -> Column:
+        return F.xxhash64("part", "visit_key", times.slot_of(F.col(time), 2 * band.seconds))
 
-def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[DataFrame, Rivals | None]:
+    reached = F.explode(F.array(slot("earliest"), slot("latest")))
+    links = choices.wishes.select(F.xxhash64("entry_id").alias("a"), reached.alias("b"))
+    parts = materialize(label_components(links.select("b").distinct(), "b", links)).toDF("slot", "part")
+    wishes, offers = choices.wishes.withColumn("slot", slot("earliest")), choices.offers
+    sides = wishes, offers.withColumn("slot", slot("visit_datetime"))
+    return Choices(*materialize_all(*(lookup_join(side.drop("part"), parts, ["slot"]).drop("slot") for side in sides)))
+
+
+def _within(sides: tuple[DataFrame, DataFrame], parts: DataFrame) -> list[DataFrame]:
+    return materialize_all(*(lookup_join(side, parts, ["part"]) for side in sides))
+
+
+def _solve_small_parts(choices: Choices, solve: Callable, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The chosen pairs of the parts with at most ``limit`` rows, and the other parts if there are any."""
-    sizes = materialize(rivals.edges.select("part").union(rivals.members.select("part")).groupBy("part").count())
+    sizes = materialize(choices.wishes.select("part").union(choices.offers.select("part")).groupBy("part").count())
     size = F.col("count")
     total, largest = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     cores = sizes.sparkSession.sparkContext.defaultParallelism
@@ -79,23 +135,43 @@ def _solve_small_parts(rivals: Rivals, solve: Callable, limit: int) -> tuple[Dat
 
     def in_parcels(rows: DataFrame) -> GroupedData:
         small = lookup_join(rows, sizes.where(size <= limit), ["part"]).withColumn("parcel", parcel)
-        return small.drop("part", "count").repartition(parcels // PARCELS_PER_TASK, "parcel").groupBy("parcel")
+        needed = small.drop("part", "count", *ARRIVAL)
+        return needed.repartition(parcels // PARCELS_PER_TASK, "parcel").groupBy("parcel")
+
+    both = in_parcels(choices.wishes).cogroup(in_parcels(choices.offers))
+    pair = "entry_id long, visit_id long, score double"
+    chosen = both.applyInArrow(lambda wishes, offers: _solve_parcel(wishes, offers, solve), pair)
+    return chosen, sizes.where(size > limit).select("part") if largest > limit else None
+
+
+def _solve_parcel(wishes: pa.Table, offers: pa.Table, solve: Callable) -> pa.Table:
+    wishes = wishes.sort_by([("entry_id", "ascending"), ("visit_key", "ascending")])
+    offers = offers.sort_by([(name, "ascending") for name in ("visit_key", "visit_datetime", "visit_id")])
+    names, moments = offers["visit_key"].unique(), np.sort(offers["visit_datetime"].to_numpy())
+
+    def place(rows: pa.Table, time: str, side: str = "left") -> np.ndarray:
+        name = pc.index_in(rows["visit_key"], names).to_numpy().astype(np.int64)
+        return name * (len(moments) + 1) + np.searchsorted(moments, rows[time].to_numpy(), side)
+
+    ends = place(wishes, "earliest"), place(wishes, "latest", "right")
+    starts, stops = np.searchsorted(place(offers, "visit_datetime"), ends)
+    entry_ids, scores, visit_ids = (each.to_numpy() for each in (wishes["entry_id"], wishes["score"], offers["visit_id"]))
+    holders = solve(pairing.Runs(np.unique(entry_ids, return_inverse=True)[1], starts, stops, scores), visit_ids)
+    taken = holders != pairing.NOBODY
+    return pa.table([entry_ids[holders[taken]], visit_ids[taken], scores[holders[taken]]], PAIR)
 
-    def solve_parcel(edges: pa.Table, members: pa.Table) -> pa.Table:
-        options, ids = defaultdict(dict), defaultdict(deque)
-        for a, b, score in zip(*edges.sort_by("b").select(["a", "b", "score"]).to_pydict().values()):
-            options[a][b] = score
-        for node, row_id in zip(*members.sort_by("id").select(["node", "id"]).to_pydict().values()):
-            ids[node].append(row_id)
-        pair = pa.struct([("entry_id", pa.int64()), ("visit_id", pa.int64()), ("score", pa.float64())])
-        return pa.Table.from_struct_array(pa.array(list(solve(options, ids)), pair))
 
-    edges, members = map(in_parcels, rivals)
-    chosen = edges.cogroup(members).applyInArrow(solve_parcel, "entry_id long, visit_id long, score double")
-    if largest <= limit:
-        return chosen, None
-    large = sizes.where(size > limit).select("part")
-    return chosen, Rivals(*(materialize(lookup_join(side, large, ["part"])) for side in rivals))
+def _solve_small_components(rivals: Rivals, solve: Callable) -> tuple[DataFrame, Rivals | None]:
+    edges, members = rivals = by_component(rivals)
+    # The members of a node are alike, so the node serves as their name and time plays no part.
+    wishes = lookup_join(members.selectExpr("node AS a", "id AS entry_id"), edges, ["a"]).selectExpr(
+        "part", "entry_id", "b AS visit_key", "0 AS earliest", "0 AS latest", "score"
+    )
+    offers = members.where(F.col("node").startswith("v")).selectExpr(
+        "part", "id AS visit_id", "node AS visit_key", "0 AS visit_datetime"
+    )
+    solved, large = _solve_small_parts(Choices(wishes, offers), solve, COMPONENT_ROWS)
+    return solved, None if large is None else Rivals(*_within(rivals, large))
 
 
 def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
@@ -105,7 +181,7 @@ def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
         for _ in range(STEPS_BETWEEN_SPLITS):
             certain, rivals = take_mutual_firsts(rivals)
             chosen.append(certain)
-        solved, rivals = _solve_small_parts(by_component(rivals), pairing.best_first, COMPONENT_ROWS)
+        solved, rivals = _solve_small_components(rivals, pairing.best_first)
         chosen = [materialize(reduce(DataFrame.union, [*chosen, solved]).hint("rebalance"))]
     return chosen[0]
 
@@ -113,6 +189,6 @@ def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
 def _best_total_across_cluster(rivals: Rivals) -> DataFrame:
     """Pair off heaps of copies first. What is too large for a task even then goes to auction."""
     certain, rest = take_unavoidable(rivals)
-    solved, large = _solve_small_parts(by_component(rest), pairing.best_total, COMPONENT_ROWS)
+    solved, large = _solve_small_components(rest, pairing.best_total)
     chosen = certain.union(solved)
     return chosen if large is None else chosen.union(auction(member_pairs(*large).select(*PAIR)))

@@ -2,51 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelink.config import DEFAULT_RULE, MatchRule
+from swipelink.config import DEFAULT_RULE, Band, MatchRule
 from swipelink.functions.name_batch import blend
+from swipelink.functions.times import slot_of
 from swipelink.operators.filters import filter_matchable, filter_score
-from swipelink.operators.joins import Blocks, lookup_join
+from swipelink.operators.joins import Blocks, broadcast_if_small, lookup_join
 from swipelink.operators.ranking import top_per_group
 from swipelink.operators.similar_pairs import TILE_SCALE, Similar, similar_pairs
-from swipelink.operators.time_band import BAND_COLUMNS, IN_BAND, band_blocks, first_in_band
+from swipelink.operators.time_band import BAND_COLUMNS, IN_BAND, band_blocks, first_in_band, leaders_in_band
 from swipelink.workspace import materialize, materialize_all
 
 # Entries that agree in these columns have the same candidates and scores; visits likewise.
 ARRIVAL = ("entry_datetime", "entry_key")
 SWIPE = ("visit_datetime", "visit_key")
+# In a crowded band, a name with more visits than this in one span is looked up rather than paired.
+COMMON_NAME_VISITS = 100
 
 
 def scored_pairs(
-    entries: DataFrame,
-    visits: DataFrame,
-    rule: MatchRule = DEFAULT_RULE,
-    by: Sequence[str] = (),
-    best: int | None = None,
+    entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE, by: Sequence[str] = ()
 ) -> DataFrame:
     """The pairs in the rule's band whose ``score`` reaches its threshold.
 
     Args:
         by: Further columns, present on both sides, that must be equal.
-        best: If given, pairs that cannot be among their entry's ``best`` highest may be left out.
     """
-    return _similar_names(band_blocks(entries, visits, rule.band, by, TILE_SCALE), rule, best)
-
-
-def _similar_names(blocks: Blocks, rule: MatchRule, best: int | None) -> DataFrame:
-    condition = Similar("entry_key", "visit_key", tuple(rule.weights), rule.threshold, best, IN_BAND)
-    return similar_pairs(blocks, condition).drop(*BAND_COLUMNS)
+    return _similar_names(band_blocks(entries, visits, rule.band, by, TILE_SCALE), rule)
 
 
 def best_candidate(
     pairs: DataFrame, key: Sequence[str] = ("entry_id",), score: str = "score", tie_break: Sequence[str] = ("visit_id",)
 ) -> DataFrame:
-    """The highest-scoring pair of each ``key``. Ties go to the lowest ``tie_break``, never to the nearer time."""
-    return top_per_group(pairs, key, [F.desc(score), *tie_break])
+    """The highest-scoring pair of each ``key``. Ties go to the lowest ``tie_break``, and a score of 0 never wins."""
+    return top_per_group(pairs.where(F.col(score) > 0), key, [F.desc(score), *tie_break])
 
 
 def first_swipes(
@@ -56,47 +49,33 @@ def first_swipes(
     return top_per_group(visits, [*SWIPE, *by], tie_break, count)
 
 
-class NameSearch:
-    """The two sides of a search, with repeated rows folded if the band is crowded.
+def like_names(entries: DataFrame, visits: DataFrame, rule: MatchRule, by: Sequence[str] = ()) -> DataFrame:
+    """Each entry once for every distinct ``visit_key`` in or near its band whose ``score`` reaches the threshold.
 
-    A group of n equal entries and m equal visits would make n times m pairs. Folding leaves one, at the
-    price of four more shuffles, which is why a quiet band goes without. Use it as::
+    However often two names occur, this makes one row per entry. The lookups of ``time_band``, by ``visit_key``, then
+    find that name's first or nearest visit, or count its visits. Both tables are read more than once.
+    """
+    ends = span_ends(entries, "entry", rule.band, by), span_ends(visits, "visit", rule.band, by)
+    return with_partner_names(entries, scored_pairs(*materialize_all(*ends), rule, by), rule.band, by)
 
-        search.unfold(some_reduction(search.pairs(), search.key))
 
-    Args:
-        fold_visits: Reduces visits with the same time and name to those that the reduction needs.
+def span_ends(rows: DataFrame, side: str, band: Band, by: Sequence[str] = ()) -> DataFrame:
+    """The first and last time of each name in each span, a stretch of one day that is no longer than the band's reach.
 
-    Attributes:
-        key: The columns that identify an entry in :meth:`pairs`.
+    If any entry of one span has any visit of another in its band, then so it is with two of the spans' ends.
     """
+    time, key = f"{side}_datetime", f"{side}_key"
+    spans = rows.groupBy(*by, key, _span(time, band)).agg(F.array(F.min(time), F.max(time)).alias("ends"))
+    return spans.select(*by, key, F.explode(F.array_distinct("ends")).alias(time))
 
-    def __init__(
-        self,
-        entries: DataFrame,
-        visits: DataFrame,
-        rule: MatchRule,
-        by: Sequence[str] = (),
-        fold_visits: Callable[[DataFrame], DataFrame] = first_swipes,
-    ) -> None:
-        self.rule, self.by, self._all_entries = rule, by, entries
-        self._blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE)
-        self.folded = self._blocks.crowded
-        self.key = [*ARRIVAL, *by] if self.folded else ["entry_id", *by]
-        if self.folded:
-            self._all_entries, visits = materialize_all(entries.distinct(), fold_visits(visits))
-            entries = materialize(self._all_entries.select(self.key).distinct())
-        self.entries, self.visits = entries, visits
-
-    def pairs(self, best: int | None = None) -> DataFrame:
-        """As :func:`scored_pairs`."""
-        if self.folded:
-            return scored_pairs(self.entries, self.visits, self.rule, self.by, best)
-        return _similar_names(self._blocks, self.rule, best)
-
-    def unfold(self, result: DataFrame) -> DataFrame:
-        """Turn rows per :attr:`key` into rows per entry."""
-        return lookup_join(self._all_entries, result, self.key) if self.folded else result
+
+def with_partner_names(
+    entries: DataFrame, end_pairs: DataFrame, band: Band, by: Sequence[str] = (), score: str = "score"
+) -> DataFrame:
+    """Give every entry each ``visit_key``, with its score, that the :func:`span_ends` of its span were paired with."""
+    keys, span = [*by, "entry_key", "_span"], _span("entry_datetime", band)
+    names = end_pairs.withColumn("_span", span).select(*keys, "visit_key", score).distinct()
+    return lookup_join(entries.withColumn("_span", span), names, keys).drop("_span")
 
 
 def closest_names(
@@ -105,26 +84,35 @@ def closest_names(
     rule: MatchRule,
     by: Sequence[str] = (),
     tie_break: Sequence[str] = ("visit_id",),
+    places: int = 1,
 ) -> DataFrame:
-    """Each entry with the most similarly named visit in its band, if that reaches the rule's threshold.
+    """Each entry with the most similarly named visits in its band that reach the rule's threshold, by ``place``.
 
-    With a threshold of 0, every entry that has a candidate gets a row. In a crowded band, entries that find
-    their very name there are settled first, without forming pairs, and only the others search.
+    With a threshold of 0, every entry that has a candidate gets a row. In a crowded band, equal rows are folded and
+    common names are looked up, at the price of several more shuffles, which is why a quiet band goes without.
     """
-    search = NameSearch(entries, visits, rule, by, lambda rows: first_swipes(rows, by=by, tie_break=tie_break))
-    top_score = blend(rule.weights, 100.0, 100.0, 100.0)
-    # With both of these weights in play, nothing but an equal key reaches the top score.
-    only_equal_is_best = rule.weights.token_sort and rule.weights.partial and top_score >= rule.threshold
-    if not (search.folded and only_equal_is_best):
-        return search.unfold(best_candidate(search.pairs(best=1), search.key, tie_break=tie_break))
-
-    named_entries = search.entries.withColumn("_name", F.col("entry_key"))
-    named_visits = search.visits.where(F.col("visit_key") != "").withColumn("_name", F.col("visit_key"))
-    same = materialize(first_in_band(named_entries, named_visits, tie_break, rule.band, ["_name", *by]).drop("_name"))
-    settled = same.where(F.col("visit_key").isNotNull()).withColumn("score", F.lit(top_score))
-    waiting = same.where(F.col("visit_key").isNull()).select(search.key)
-    found = best_candidate(scored_pairs(waiting, search.visits, rule, by, best=1), search.key, tie_break=tie_break)
-    return search.unfold(settled.unionByName(found))
+
+    def ranked(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
+        return top_per_group(pairs, key, [F.desc("score"), *tie_break], places, place="place")
+
+    blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE)
+    if not blocks.crowded:
+        return ranked(_similar_names(blocks, rule, places, tie_break), ["entry_id", *by])
+
+    alike = [*ARRIVAL, *by]
+    entries, swipes = materialize_all(entries.distinct(), first_swipes(visits, places, by, tie_break))
+    arrivals, top_score = entries.select(alike).distinct(), blend(rule.weights, 100.0, 100.0, 100.0)
+    # With both of these weights in play, nothing but an equal key reaches the top score. An entry that finds its very
+    # name in its band then need not search.
+    if places == 1 and rule.weights.token_sort and rule.weights.partial and top_score >= rule.threshold:
+        asking, named = arrivals.withColumn("visit_key", F.col("entry_key")), swipes.where(F.col("visit_key") != "")
+        same = materialize(first_in_band(asking, named, tie_break, rule.band, ["visit_key", *by]))
+        settled = same.dropna(subset="visit_datetime").withColumn("score", F.lit(top_score))
+        waiting = same.where(F.isnull("visit_datetime")).select(alike)
+        pairs = settled.unionByName(_contenders(waiting, swipes, rule, by, tie_break, places))
+    else:
+        pairs = _contenders(materialize(arrivals), swipes, rule, by, tie_break, places)
+    return lookup_join(entries, ranked(pairs, alike), alike)
 
 
 def best_match_join(
@@ -145,4 +133,31 @@ def best_match_join(
             values of these is matched once for each.
         tie_break: Visit columns whose lowest values win among equal scores.
     """
-    return filter_score(closest_names(filter_matchable(entries), visits, rule, by, tie_break), rule.threshold)
+    closest = closest_names(filter_matchable(entries), visits, rule, by, tie_break)
+    return filter_score(closest, rule.threshold).drop("place")
+
+
+def _similar_names(
+    blocks: Blocks, rule: MatchRule, best: int | None = None, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    condition = Similar("entry_key", "visit_key", tuple(rule.weights), rule.threshold, best, tuple(tie_break), IN_BAND)
+    return similar_pairs(blocks, condition).drop(*BAND_COLUMNS)
+
+
+def _contenders(
+    arrivals: DataFrame, swipes: DataFrame, rule: MatchRule, by: Sequence[str], tie_break: Sequence[str], places: int
+) -> DataFrame:
+    """A few pairs per entry that include its best ``places``: from a search of rare names and a lookup of the rest."""
+    name = ["visit_key", *by]
+    spanned, keys = swipes.withColumn("_span", _span("visit_datetime", rule.band)), [*name, "_span"]
+    full_spans = broadcast_if_small(spanned.groupBy(keys).count().where(F.col("count") > COMMON_NAME_VISITS))
+    rare, common = (spanned.join(full_spans, keys, how).drop("_span") for how in ("left_anti", "left_semi"))
+    searched = _similar_names(band_blocks(arrivals, rare, rule.band, by, TILE_SCALE), rule, places, tie_break)
+    if full_spans.isEmpty():
+        return searched
+    asking = like_names(arrivals, common, rule, by)
+    return searched.unionByName(leaders_in_band(asking, common, tie_break, rule.band, name, places))
+
+
+def _span(time: str, band: Band) -> Column:
+    return F.struct(F.col(time).cast("date").alias("day"), slot_of(F.col(time), band.seconds).alias("slot"))

@@ -1,4 +1,4 @@
-"""The graph of acceptable pairs in one-to-one matching, and the joins that make it smaller."""
+"""The graph of acceptable pairs of a group too large for one task, and the joins that make it smaller."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swipelink.config import MatchRule
 from swipelink.operators.components import label_components
-from swipelink.operators.filters import filter_matchable, filter_score
+from swipelink.operators.filters import filter_score
 from swipelink.operators.joins import lookup_join
 from swipelink.operators.matching import ARRIVAL, SWIPE, scored_pairs
 from swipelink.operators.ranking import running_total, top_per_group
@@ -31,10 +31,10 @@ class Rivals(NamedTuple):
 
 
 def rivals_by_day(entries: DataFrame, visits: DataFrame, rule: MatchRule) -> Rivals:
-    """The graph of prepared entries and visits, with days as its parts."""
+    """The graph of matchable entries and of visits, with days as its parts."""
     rule.band.require_same_day("one-to-one matching")
     alike = ["side", "time", "key"]
-    rows = filter_matchable(entries).select("entry_id", F.lit("e"), *ARRIVAL)
+    rows = entries.select("entry_id", F.lit("e"), *ARRIVAL)
     rows = materialize(rows.union(visits.select("visit_id", F.lit("v"), *SWIPE)).toDF("id", *alike))
     nodes = materialize(rows.groupBy(alike).agg(F.concat("side", F.min("id").cast("string")).alias("node")))
     arrivals = nodes.where("side = 'e'").drop("side").toDF(*ARRIVAL, "a")

@@ -37,7 +37,8 @@ class Similar:
         a, b: The text columns of the left and of the right table.
         weights: The shares of token-set, token-sort and partial ratio in the score.
         floor: The lowest score that counts.
-        best: If given, a pair may be left out when its left row has this many strictly better ones.
+        best: If given, a tile returns no more than this many pairs for a left row: those that score highest.
+        tie_break: With ``best``, the right columns, never null, whose lowest values win among equal scores.
         between: If given, a right column and the two left columns that it must lie between.
     """
 
@@ -46,6 +47,7 @@ class Similar:
     weights: tuple[float, float, float]
     floor: float
     best: int | None = None
+    tie_break: tuple[str, ...] = ()
     between: tuple[str, str, str] | None = None
 
 
@@ -99,12 +101,19 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
         return
     texts, left_names, right_names = numbered(batch[condition.a].take(lefts), batch[condition.b].take(rights))
     screen = Screen(Names(texts))
+    if condition.best:
+        order = [(name, "ascending") for name in condition.tie_break]
+        standing = np.argsort(pc.sort_indices(batch.select(condition.tie_break).take(rights), order))
 
     before = np.cumsum(counts) - counts
     for chunk in np.split(np.arange(len(lefts)), np.flatnonzero(np.diff(before // _CHUNK_PAIRS)) + 1):
         left = np.repeat(chunk, counts[chunk])
         right = np.arange(len(left)) + np.repeat(first[chunk] - before[chunk] + before[chunk[0]], counts[chunk])
         kept, scores = _score_pairs(screen, left, left_names[left], right_names[right], condition)
+        if condition.best:
+            ranked = np.lexsort((standing[right[kept]], -scores, left[kept]))
+            ranked = ranked[np.arange(len(kept)) - np.searchsorted(left[kept], left[kept]) < condition.best]
+            kept, scores = kept[ranked], scores[ranked]
         yield lefts[left[kept]], rights[right[kept]], scores
 
 

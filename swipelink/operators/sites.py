@@ -24,9 +24,10 @@ def site_vocabulary(entries: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def fuzzy_lookup(
-    sites: DataFrame, labels: DataFrame, by: Sequence[str] = (
-        "log_day",
-    ), threshold: float = DEFAULT_CONFIG.site_threshold
+    sites: DataFrame,
+    labels: DataFrame,
+    by: Sequence[str] = ("log_day",),
+    threshold: float = DEFAULT_CONFIG.site_threshold,
 ) -> DataFrame:
     """For each ``site_key`` of one vocabulary, the most similar key of another, as ``matched_lounge`` and ``score``.
 
@@ -34,7 +35,7 @@ def fuzzy_lookup(
     """
     sites = sites.select(*by, "site_key")
     labels = labels.select(*by, F.col("site_key").alias("matched_lounge"), "first_id")
-    similar = similar_texts(sites, labels, "site_key", "matched_lounge", threshold, by, best=1)
+    similar = similar_texts(sites, labels, "site_key", "matched_lounge", threshold, by, best=1, tie_break=["first_id"])
     or_nothing = similar.unionByName(sites, allowMissingColumns=True)
     return top_per_group(or_nothing, sites.columns, [F.desc_nulls_last("score"), "first_id"]).drop("first_id")
 

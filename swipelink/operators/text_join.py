@@ -26,6 +26,7 @@ def similar_texts(
     threshold: float,
     by: Sequence[str] = (),
     best: int | None = None,
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """All pairs with equal ``by`` whose texts ``a`` and ``b`` have a token-sort ``score`` of at least the threshold.
 
@@ -35,8 +36,9 @@ def similar_texts(
 
     Args:
         best: If given, pairs that cannot be among their left row's ``best`` highest may be left out.
+        tie_break: With ``best``, the right columns whose lowest values win among equal scores.
     """
-    condition = Similar(a, b, TOKEN_SORT_ONLY, threshold, best)
+    condition = Similar(a, b, TOKEN_SORT_ONLY, threshold, best, tuple(tie_break))
     filterable = threshold >= LOWEST_FILTERED_RATIO
     if by:
         blocks = Blocks(left, right, by, TILE_SCALE)

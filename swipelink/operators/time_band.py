@@ -58,14 +58,15 @@ def band_blocks(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[
     An entry goes to the three or fewer slots that its band touches and a visit only to its own, so no pair
     meets twice. Rush-hour slots are cut into tiles.
     """
-    (earliest, latest), width = _band_ends(band), band.seconds * scale
+    (earliest, latest), width = band_ends(band), band.seconds * scale
     slots = F.sequence(times.slot_of(F.col("_earliest"), width), times.slot_of(F.col("_latest"), width))
     left = entries.withColumns({"_earliest": earliest, "_latest": latest}).withColumn("_slot", F.explode(slots))
     right = visits.withColumn("_slot", times.slot_of(F.col("visit_datetime"), width))
     return Blocks(left, right, ["_slot", *by], scale)
 
 
-def _band_ends(band: Band) -> tuple[Column, Column]:
+def band_ends(band: Band) -> tuple[Column, Column]:
+    """The earliest and the latest time in an entry's band."""
     time, reach = F.col("entry_datetime"), times.seconds(band.seconds)
     if not band.same_day:
         return time - reach, time + reach
@@ -87,7 +88,7 @@ def count_in_band(
     def day(time: Column) -> Column:
         return times.slot_of(time, DAY)
 
-    earliest, latest = _band_ends(band)
+    earliest, latest = band_ends(band)
     both_ends = F.stack(F.lit(2), F.lit(-1), position(earliest) - 1, F.lit(1), position(latest)).alias("sign", "at")
     arrivals = entries.groupBy(*by, "entry_datetime").agg(F.count("*").alias("entries"))
     ends = arrivals.withColumn("day", F.explode(F.sequence(day(earliest), day(latest)))).select("*", both_ends)
@@ -99,24 +100,90 @@ def count_in_band(
     return totals.groupBy(arrivals.columns).agg(F.expr("sum(sign * so_far)").alias("candidates"))
 
 
+def count_lower_in_band(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:
+    """For each ``entry_id`` that has any, the number of visits in its band whose ``visit_id`` is ``lower``.
+
+    No pair is formed. In each half of a band, as in :func:`first_in_band`, an entry reaches the first p visits of a
+    slot. The set bits of p cut those into aligned runs, as in a Fenwick tree, and within each run a running count by
+    id finds the lower ones. So n rows in one slot cost n log n. An entry that comes with several ``by`` gets the sum.
+    """
+    rows = entries.select(*by, "entry_id", "entry_datetime", F.lit(1))
+    rows = rows.union(visits.select(*by, "visit_id", "visit_datetime", F.lit(0))).toDF(*by, "id", "time", "asks")
+    edge, offers = F.col("time") + times.seconds(F.col("asks") * F.col("side") * band.seconds), 1 - F.col("asks")
+    day = [F.col("time").cast("date")] if band.same_day else []
+    rows = rows.withColumn("side", F.explode(F.lit([-1, 1]))).select(
+        "id",
+        "asks",
+        F.struct("side", times.slot_of(edge, 2 * band.seconds), *day, *by).alias("half"),
+        (F.col("side") * times.micros_between(times.timestamp("1970-01-01"), edge)).alias("at"),
+    )
+    half = Window.partitionBy("half")
+    visits_before = F.sum(offers).over(half.orderBy("at", "asks", "id").rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumns({"place": F.zeroifnull(visits_before), "size": F.sum(offers).over(half)}).where("size > 0")
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("size")) - 1)))
+    run = Window.partitionBy("half", "bit", F.expr("shiftright(place, bit + 1)")).orderBy("id", F.desc("asks"))
+    counted = bits.where("getbit(place, bit) = asks").withColumn("lower", F.sum(offers).over(run))
+    found = counted.where("asks = 1 AND lower > 0")
+    return found.groupBy(F.col("id").alias("entry_id")).agg(F.sum("lower").alias("lower"))
+
+
 def first_in_band(
     entries: DataFrame, visits: DataFrame, order: Sequence[str], band: Band = DEFAULT_RULE.band, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add to each entry the visit in its band that is lowest in the ``order`` columns; nulls if there is none.
 
     No pair is formed. With slots exactly as wide as a whole band, every band is the end of one slot and the start of
-    the next (van Herk, 1992), and two running minima give those parts. A slot of one ``by`` is sorted in one task, so
-    both sides must come one row per time and ``by``.
+    the next (van Herk, 1992), and two running minima give those halves. A slot of one ``by`` is sorted in one task.
     """
+    leaders = _leaders_of_halves(entries, visits, order, band, by, places=1)
+    return leaders.withColumn("_first", F.array_min("_leaders")).select(*entries.columns, "_first.*")
+
+
+def leaders_in_band(
+    entries: DataFrame,
+    visits: DataFrame,
+    order: Sequence[str],
+    band: Band,
+    by: Sequence[str] = (),
+    places: int = 1,
+    unlike: str | None = None,
+) -> DataFrame:
+    """Pair each entry with at most twice ``places`` visits of its band, among them the ``places`` lowest in ``order``.
+
+    Args:
+        unlike: For two places only: the second goes to the lowest visit that differs from the first in this column.
+    """
+    leaders = _leaders_of_halves(entries, visits, order, band, by, places, unlike)
+    return leaders.select(*entries.columns, F.inline(F.array_compact("_leaders")))
+
+
+def _leaders_of_halves(
+    entries: DataFrame,
+    visits: DataFrame,
+    order: Sequence[str],
+    band: Band,
+    by: Sequence[str],
+    places: int,
+    unlike: str | None = None,
+) -> DataFrame:
     visit = F.struct(*order, *(name for name in visits.columns if name not in (*order, *by)))
     rows = entries.unionByName(visits.select(*by, "visit_datetime", visit.alias("_visit")), allowMissingColumns=True)
     day = [F.coalesce("entry_datetime", "visit_datetime").cast("date")] if band.same_day else []
-    for part, reach, direction in (("_early", -band.seconds, F.desc), ("_late", band.seconds, F.asc)):
+    leaders = []
+    for reach, direction in ((-band.seconds, F.desc), (band.seconds, F.asc)):
         edge = F.coalesce("visit_datetime", F.col("entry_datetime") + times.seconds(reach))
-        slot = Window.partitionBy(times.slot_of(edge, 2 * band.seconds), *day, *by).orderBy(direction(edge))
-        rows = rows.withColumn(part, F.min("_visit").over(slot))
-    firsts = rows.dropna(subset="entry_datetime").withColumn("_first", F.least("_early", "_late"))
-    return firsts.select(*entries.columns, "_first.*")
+        half = F.struct(times.slot_of(edge, 2 * band.seconds), *day)
+        rows = rows.withColumns({"_edge": edge, "_half": half, "_contender": F.col("_visit")})
+        in_turn = Window.partitionBy("_half", *by).orderBy(direction("_edge"), F.asc_nulls_last("_visit"))
+        for _ in range(places):
+            leader = f"_leader{len(leaders)}"
+            leaders.append(leader)
+            rows = rows.withColumn(leader, F.min("_contender").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+            # Of each visit and the leader before it, the loser contends for the next place.
+            held, new = F.lag(leader).over(in_turn), F.col("_contender")
+            contest = held[unlike] != new[unlike] if unlike else held.isNotNull() & new.isNotNull()
+            rows = rows.withColumn("_contender", F.when(contest, F.greatest(held, new)))
+    return rows.dropna(subset="entry_datetime").select(*entries.columns, F.array(*leaders).alias("_leaders"))
 
 
 def nearest_in_band(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[str] = ()) -> DataFrame:

@@ -6,35 +6,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_RULE, Band, MatchRule
+from swipelink.functions.minhash import minhash_buckets
 from swipelink.functions.text import words
-from swipelink.functions.times import slot_of
-from swipelink.operators.filters import among_days, filter_matchable
+from swipelink.operators.filters import filter_matchable
 from swipelink.operators.joins import lookup_join
-from swipelink.operators.matching import ARRIVAL, best_candidate, best_match_join, first_swipes
-from swipelink.operators.time_band import time_band_join
-from swipelink.sources.parquet import partition_values
+from swipelink.operators.matching import ARRIVAL, best_candidate, best_match_join, span_ends, with_partner_names
+from swipelink.operators.time_band import leaders_in_band, time_band_join
 from swipelink.workspace import materialize, materialize_all
 
-# A day is busy if one of its hours has more visits than this. On a quieter day the exact search is the cheaper.
-BUSY_HOUR_VISITS = 400
-BLOCKING_LETTERS = 3
+# These bands bring names that share 60% of their letter pairs together three times in four, and strangers hardly ever.
+NAME_BANDS = 6
+HASHES_PER_NAME_BAND = 3
 
 
 def approx_best_match(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
-    """Like ``best_match_join``, but on busy days only among visits with a word that starts like one of the entry's.
+    """Like ``best_match_join``, but only among visits that share a whole word or a MinHash bucket with the entry.
 
-    Every match is acceptable under the rule and has its exact score. A few weak ones are missed or not the best.
+    The buckets are drawn from all letter pairs of the key, and catch names that are misspelt in every word or run
+    together. Whether two rows meet depends on their two names alone. Every match is acceptable under the rule and has
+    its exact score. A few weak ones are missed or not the best.
     """
-    hours = visits.groupBy("visit_day", slot_of(F.col("visit_datetime"), 3600)).count()
-    busy_days = partition_values(hours.where(F.col("count") > BUSY_HOUR_VISITS), "visit_day")
 
     def with_blocks(rows: DataFrame, side: str) -> DataFrame:
-        starts = F.regexp_extract_all(f"{side}_key", F.lit(rf"(?<!\S)\S{{1,{BLOCKING_LETTERS}}}"), 0)
-        blocks = F.when(among_days(f"{side}_day", busy_days), F.array_distinct(starts)).otherwise(F.lit([""]))
-        return rows.withColumn("_start", F.explode(blocks))
+        key = F.col(f"{side}_key")
+        buckets = minhash_buckets(key, NAME_BANDS, HASHES_PER_NAME_BAND)
+        blocks = F.array_union(F.transform(words(key), lambda word: F.xxhash64(word)), buckets)
+        return rows.where(key != "").withColumn("_block", blocks)
 
-    found = best_match_join(with_blocks(entries, "entry"), with_blocks(visits, "visit"), rule, by=["_start"])
-    return best_candidate(found.drop("_start"))
+    sides = materialize_all(with_blocks(entries, "entry"), with_blocks(visits, "visit"))
+    found = best_match_join(*(rows.withColumn("_block", F.explode("_block")) for rows in sides), rule, by=["_block"])
+    return best_candidate(found.drop("_block"))
 
 
 def match_rare_tokens(
@@ -44,6 +45,7 @@ def match_rare_tokens(
 
     A word's weight is ln((N + 2) / (d + 1)), where d of the N visits have it. Going through a name from its rarest
     word, a partner has to share a word before too little weight is left, so only those words serve as blocks.
+    Only distinct names are paired, and each similar name's first visit is then looked up.
     """
     if threshold <= 0:
         raise ValueError("the threshold must be above 0")
@@ -55,14 +57,14 @@ def match_rare_tokens(
         named = terms.toDF(f"{side}_key", f"{side}_terms", f"{side}_weight", "telling")
         return lookup_join(rows, named, [f"{side}_key"]).withColumn("telling", F.explode("telling"))
 
-    arrivals, swipes = entries.select(*ARRIVAL).distinct(), first_swipes(visits)
+    arrivals, swipes = span_ends(entries, "entry", band), span_ends(visits, "visit", band)
     arrivals, swipes = materialize_all(with_terms(arrivals, "entry"), with_terms(swipes, "visit"))
     pairs = time_band_join(arrivals, swipes, band, by=["telling"])
     in_both = F.filter("entry_terms", lambda term: F.array_contains("visit_terms.word", term["word"]))
     pairs = pairs.withColumn("shared", F.aggregate(in_both, F.lit(0.0), lambda total, term: total + term["weight"]))
     pairs = pairs.withColumn("similarity", F.round(F.expr("shared / (entry_weight + visit_weight - shared)"), 6))
-    best = best_candidate(pairs, ARRIVAL, score="similarity").where(F.col("similarity") >= threshold)
-    return lookup_join(entries, best.select(*ARRIVAL, *visits.columns, "similarity"), ARRIVAL)
+    names = with_partner_names(entries, pairs.where(F.col("similarity") >= threshold), band, score="similarity")
+    return best_candidate(leaders_in_band(names, visits, ["visit_id"], band, by=["visit_key"]), score="similarity")
 
 
 def _weighted_words(keys: DataFrame, visits: DataFrame, threshold: float) -> DataFrame:

@@ -13,12 +13,12 @@ from swipelink.functions import times
 from swipelink.functions.text import is_usable_card, unicode_person_key
 from swipelink.operators.filters import filter_matchable, filter_score
 from swipelink.operators.joins import broadcast_if_small, lookup_join
-from swipelink.operators.matching import NameSearch, best_match_join
+from swipelink.operators.matching import best_match_join, first_swipes, like_names
 from swipelink.operators.prepare import stack_feeds, with_visit_day
 from swipelink.operators.ranking import top_per_group
 from swipelink.operators.sites import with_matched_lounge
-from swipelink.operators.time_band import gap_micros, time_apart
-from swipelink.workspace import materialize
+from swipelink.operators.time_band import gap_micros, nearest_in_band, time_apart
+from swipelink.workspace import materialize, materialize_all
 
 WIDE_BAND = Band(minutes=90)
 # Half a day to either side of noon.
@@ -44,10 +44,11 @@ def match_across_midnight(entries: DataFrame, visits: DataFrame, rule: MatchRule
 
 def match_nearest_in_time(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Among the visits with an acceptable name, take the nearest in time, then the better name. Adds ``gap_micros``."""
-    search = NameSearch(filter_matchable(entries), visits, rule)
-    acceptable = filter_score(search.pairs(), rule.threshold)
-    nearest = top_per_group(acceptable, search.key, [time_apart(), F.desc("score"), "visit_id"])
-    return search.unfold(nearest).withColumn("gap_micros", gap_micros())
+    entries, swipes = materialize_all(filter_matchable(entries), first_swipes(visits))
+    names = filter_score(like_names(entries, swipes, rule), rule.threshold)
+    nearest_by_name = nearest_in_band(names, swipes, rule.band, by=["visit_key"])
+    nearest = top_per_group(nearest_by_name, ["entry_id"], [time_apart(), F.desc("score"), "visit_id"])
+    return nearest.withColumn("gap_micros", gap_micros())
 
 
 def match_unicode_names(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:

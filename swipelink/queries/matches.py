@@ -77,7 +77,8 @@ def filter_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's highest-scoring candidate, accepted or not. A score of 0 never wins."""
     entries, visits = prepared_logs(spark, data_dir)
-    return best_scores(filter_matchable(entries), visits).where("score > 0").select("entry_id", "visit_id", "score")
+    best = matching.best_candidate(best_scores(filter_matchable(entries), visits))
+    return best.select("entry_id", "visit_id", "score")
 
 
 def best_match_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +146,8 @@ def match_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches against all three visit logs at once."""
     entries = prepare_entries(to_parse(spark, data_dir, DESK)).drop("entry_site")
     feeds = {
-        feed: prepare_visits(
-            to_parse(spark, data_dir, name)
-        ).drop("visit_site", "visit_name") for feed, name in FEEDS.items()
+        feed: prepare_visits(to_parse(spark, data_dir, name)).drop("visit_site", "visit_name")
+        for feed, name in FEEDS.items()
     }
     return strategies.match_all_feeds(entries, feeds).select("entry_id", "feed", "visit_id", "score", "card_no")
 
@@ -166,7 +166,7 @@ def match_rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every matchable entry with its match, if any, found more cheaply on busy days at the cost of a few weak ones."""
+    """Every matchable entry with its match, if any, found without meeting strangers at the cost of a few weak ones."""
     entries, visits = materialize_all(*lean_logs(spark, data_dir))
     matches = word_matching.approx_best_match(entries, visits)
     return enrich.enrich_entries(filter_matchable(entries), matches).select(*MATCH)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from swipelink.config import CONFIDENT_SCORE, DEFAULT_RULE, MatchRule
 from swipelink.operators.filters import computed_once, filter_matchable
-from swipelink.operators.joins import lookup_join
-from swipelink.operators.matching import ARRIVAL, scored_pairs
+from swipelink.operators.matching import ARRIVAL, like_names
 from swipelink.operators.prepare import swap_sides
-from swipelink.operators.ranking import running_total
+from swipelink.operators.ranking import top_per_group
 from swipelink.operators.text_join import probably_similar_texts
+from swipelink.operators.time_band import count_lower_in_band, leaders_in_band
 from swipelink.reports.quality import ALL, entry_month
 from swipelink.workspace import materialize
 
@@ -21,26 +21,17 @@ DUPLICATE_RULE = DEFAULT_RULE.with_threshold(CONFIDENT_SCORE)
 def duplicate_entries(entries: DataFrame, rule: MatchRule = DUPLICATE_RULE) -> DataFrame:
     """The entries that repeat one with a lower id: same desk, within the band, and nearly the same name.
 
-    Gives the lowest such id as ``duplicate_of``, the ``score`` with it, and the number of ``originals``. Equal
-    entries form a group, named by its lowest id, and only groups are compared. An entry's originals are then
-    counted as its rank among the members of all like groups, so n copies never make n squared pairs.
+    Gives the lowest such id as ``duplicate_of``, the ``score`` with it, and the number of ``originals``. Only
+    distinct names are compared. Their entries are then looked up and counted, so n repeats never make n squared pairs.
     """
-    alike = ["site", *ARRIVAL]
     rows = materialize(filter_matchable(entries).select("entry_id", F.col("entry_site").alias("site"), *ARRIVAL))
-    groups = materialize(rows.where(F.col("entry_key") != "").groupBy(alike).agg(F.min("entry_id").alias("entry_id")))
-    like_groups = scored_pairs(groups, swap_sides(groups), rule, by=["site"])
-    like_groups = materialize(like_groups.selectExpr("entry_id AS group", "visit_id AS like_group", "score"))
-
-    members = lookup_join(rows, groups.withColumnRenamed("entry_id", "like_group"), alike).drop(*alike)
-    circle = materialize(lookup_join(members, like_groups.drop("score"), ["like_group"]))
-    ranked = running_total(circle, ["group"], "entry_id", F.lit(1), into="rank")
-    repeats = ranked.where("group = like_group AND rank > 1")
-    firsts = like_groups.groupBy("group").agg(
-        F.min("like_group").alias("duplicate_of"), F.min_by("score", "like_group").alias("score")
-    )
-    return lookup_join(repeats, firsts, ["group"]).selectExpr(
-        "entry_id", "duplicate_of", "score", "rank - 1 AS originals"
-    )
+    rows = rows.where(F.col("entry_key") != "")
+    others, same_name = swap_sides(rows), ["site", "visit_key"]
+    names = materialize(like_names(rows, others, rule, by=["site"]))
+    lowest = leaders_in_band(names, others, ["visit_id"], rule.band, same_name).where("visit_id < entry_id")
+    counts = count_lower_in_band(names, others, rule.band, same_name)
+    repeats = top_per_group(lowest, ["entry_id"], ["visit_id"]).join(counts.hint("merge"), "entry_id")
+    return repeats.selectExpr("entry_id", "visit_id AS duplicate_of", "score", "lower AS originals")
 
 
 def similar_names(entries: DataFrame, visits: DataFrame, threshold: float = CONFIDENT_SCORE) -> DataFrame:

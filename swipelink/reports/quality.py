@@ -12,13 +12,13 @@ from swipelink.config import DEFAULT_CONFIG, DEFAULT_RULE, Band, LinkConfig, Mat
 from swipelink.functions import times
 from swipelink.operators.enrich import enrich_entries
 from swipelink.operators.filters import filter_matchable, filter_score
-from swipelink.operators.matching import ARRIVAL, SWIPE, NameSearch, best_candidate, best_match_join
+from swipelink.operators.matching import ARRIVAL, SWIPE, best_candidate, best_match_join, like_names
 from swipelink.operators.ranking import sample_per_group
 from swipelink.operators.sites import at_matched_lounge
-from swipelink.operators.time_band import count_in_band, time_apart
+from swipelink.operators.time_band import count_in_band, leaders_in_band
 from swipelink.plans.linkage import link_entries
 from swipelink.reports.review import best_scores
-from swipelink.workspace import materialize
+from swipelink.workspace import materialize, materialize_all
 
 # Stands for all sites or all months in a subtotal. Site keys are lower case, so it cannot be one of them.
 ALL = "ALL"
@@ -50,15 +50,17 @@ def threshold_band_sweep(
 ) -> DataFrame:
     """The matches that each combination of band and threshold would give, from one search with the loosest."""
     loosest = rule.with_band(replace(rule.band, minutes=max(band_minutes))).with_threshold(min(thresholds))
-    each_band, each_threshold = F.explode(F.lit(list(band_minutes))), F.explode(F.lit(list(thresholds)))
-    search = NameSearch(filter_matchable(entries), visits, loosest)
-    pairs = filter_score(search.pairs(), loosest.threshold).withColumn("band_minutes", each_band)
-    pairs = pairs.where(time_apart() <= times.seconds(F.col("band_minutes") * 60))
-    winners = search.unfold(best_candidate(pairs, [*search.key, "band_minutes"]))
+    entries, visits = materialize_all(filter_matchable(entries).select("entry_id", *ARRIVAL), visits)
+    names = materialize(filter_score(like_names(entries, visits, loosest), loosest.threshold))
 
     # A row without a visit keeps the settings under which nothing matches.
-    padded = winners.unionByName(entries.sparkSession.range(1).select(each_band.alias("band_minutes")), True)
-    accepted = padded.withColumn("threshold", each_threshold).where("score >= threshold OR score IS NULL")
+    winners = entries.sparkSession.range(1).select(F.explode(F.lit(list(band_minutes))).alias("band_minutes"))
+    for minutes in band_minutes:
+        pairs = leaders_in_band(names, visits, ["visit_id"], replace(rule.band, minutes=minutes), by=["visit_key"])
+        best = best_candidate(pairs).withColumn("band_minutes", F.lit(minutes))
+        winners = winners.unionByName(best, allowMissingColumns=True)
+    settings = winners.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    accepted = settings.where("score >= threshold OR score IS NULL")
     return accepted.groupBy("band_minutes", "threshold").agg(
         F.count("visit_id").alias("matches"),
         F.count_distinct("visit_id").alias("visits_used"),

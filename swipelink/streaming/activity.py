@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
@@ -10,7 +10,8 @@ from swipelink.functions import times
 from swipelink.functions.text import is_usable_card
 from swipelink.operators.filters import eligibility_test, filter_year
 from swipelink.operators.prepare import parse_entries, prepare_visits
-from swipelink.streaming.tables import BatchJob, CurrentTable
+from swipelink.sources.parquet import partition_values
+from swipelink.streaming.tables import BatchJob, DayTable
 from swipelink.workspace import materialize
 
 
@@ -28,24 +29,24 @@ class SiteTraffic(BatchJob):
             F.count_if("eligible").alias("pass_entries"),
             F.count_if(F.col("eligible") & (F.col("entry_key") == "")).alias("nameless_entries"),
         )
-        super().__init__(counts, folder, output_mode="update")
-        key = ["site_key", "window_start"]
-        self._table = CurrentTable(self.spark, f"{folder}/counts", counts.schema, key, "window_start")
+        super().__init__(counts.withColumn("day", F.col("window_start").cast("date")), folder, output_mode="update")
+        self._table = DayTable(self.spark, f"{folder}/counts", self.stream.schema, ["site_key", "window_start"])
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store only moves on if the batch is read, so that happens even when it is already staged.
         changed_counts = materialize(batch)
-        self._table.upsert(lambda: changed_counts, batch_id)
+        self._table.open_days(partition_values(changed_counts, "day"), batch_id)
+        self._table.add(changed_counts, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("day")
 
 
 class CardSessions(BatchJob):
     """Keeps each card's stays: runs of swipes with at most ``gap_minutes`` between one and the next.
 
     Spark's session windows need a watermark to give results, and would then drop the late swipe that joins two old
-    sessions. So new swipes are merged with the stored sessions near them instead.
+    sessions. So new swipes are merged with the stored sessions near them instead. A session is stored under every day
+    that it touches, so that a batch finds it by reading only the days around its own swipes.
     """
 
     def __init__(self, raw_visits: DataFrame, folder: str, gap_minutes: int = 15, time_zone: str = "UTC") -> None:
@@ -59,23 +60,25 @@ class CardSessions(BatchJob):
         )
         super().__init__(swipes, folder)
         self.gap_seconds = gap_minutes * 60
-        key = ["card_no", "first_swipe"]
-        self._table = CurrentTable(self.spark, f"{folder}/sessions", swipes.schema, key, "first_swipe")
+        schema = swipes.withColumn("day", _days_spanned()).schema
+        self._table = DayTable(self.spark, f"{folder}/sessions", schema, ["card_no", "first_swipe"])
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(lambda: self._changes(batch), batch_id)
+        # Swipes in one slot as long as the gap are one stay. So the calendar bounds even the busiest card's rows.
+        new = materialize(_combined(batch.withColumn("stay", times.slot_of(F.col("first_swipe"), self.gap_seconds))))
+        days = partition_values(new.select(_days_spanned(self.gap_seconds).alias("day")), "day")
+        stored = self._table.open_days(days, batch_id).where("swipes > 0").drop("day").distinct()
+        self._table.add(self._changes(new, stored).withColumn("day", _days_spanned()), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().where("swipes > 0")
+        return self._table.read().where("swipes > 0 AND day = date(first_swipe)").drop("day")
 
-    def _changes(self, swipes: DataFrame) -> DataFrame:
+    def _changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         gap = times.seconds(self.gap_seconds)
-        # Swipes in one slot as long as the gap are one stay. So the calendar bounds even the busiest card's rows.
-        new = materialize(_combined(swipes.withColumn("stay", times.slot_of(F.col("first_swipe"), self.gap_seconds))))
         reach = new.groupBy("card_no").agg(
             (F.min("first_swipe") - gap).alias("since"), (F.max("last_swipe") + gap).alias("until")
         )
-        near = self.read().join(reach, "card_no").where("last_swipe >= since AND first_swipe <= until")
+        near = stored.join(reach, "card_no").where("last_swipe >= since AND first_swipe <= until")
 
         in_turn = Window.partitionBy("card_no").orderBy("first_swipe", "first_visit_id")
         ended = F.max("last_swipe").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
@@ -88,6 +91,13 @@ class CardSessions(BatchJob):
         return materialize(sessions.unionByName(absorbed.withColumn("swipes", F.lit(0))))
 
 
+def _days_spanned(margin_seconds: int = 0) -> Column:
+    margin, first, last = times.seconds(margin_seconds), F.col("first_swipe"), F.col("last_swipe")
+    ends = F.coalesce(times.in_calendar(first - margin), first), F.coalesce(times.in_calendar(last + margin), last)
+    numbers = F.sequence(*(F.unix_date(end.cast("date")) for end in ends))
+    return F.explode(F.transform(numbers, F.date_from_unix_date))
+
+
 def _combined(pieces: DataFrame) -> DataFrame:
     return (
         pieces.groupBy("card_no", "stay")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +13,12 @@ from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.functions import times
 from swipelink.operators.columns import require
 from swipelink.operators.filters import among_days, filter_matchable, filter_score, near_days
-from swipelink.operators.matching import ARRIVAL, SWIPE, NameSearch, best_match_join, first_swipes
+from swipelink.operators.matching import ARRIVAL, SWIPE, best_match_join, like_names
 from swipelink.operators.prepare import VISIT_TIME, prepare_entries, prepare_visits
-from swipelink.operators.ranking import top_per_group
+from swipelink.operators.time_band import leaders_in_band
 from swipelink.plans.linkage import link_entries
 from swipelink.sources.parquet import partition_values, read_or_empty
-from swipelink.streaming.tables import BatchJob, BatchLog, CurrentTable
+from swipelink.streaming.tables import BatchJob, DayTable
 from swipelink.workspace import materialize
 
 # On an entry, whether it is new. On a visit, whether this copy of it is for the new entries.
@@ -35,43 +34,46 @@ class EntryLinker(BatchJob):
         config.rule.band.require_same_day("a streaming job")
         super().__init__(prepare_entries(raw_entries, config), folder)
         self.raw_visits, self.config = raw_visits, config
-        self._table = BatchLog(self.spark, f"{folder}/linked")
         visit = prepare_visits(raw_visits, config).schema
-        self._schema = self.stream.select("entry_id", "entry_day", "entry_datetime").schema
-        self._schema.add("matched_lounge", "string").add(visit["visit_id"]).add("score", "double").add(visit["card_no"])
+        schema = self.stream.selectExpr("entry_id", "entry_day AS day", "entry_datetime").schema
+        schema.add("matched_lounge", "string").add(visit["visit_id"]).add("score", "double").add(visit["card_no"])
+        self._table = DayTable(self.spark, f"{folder}/linked", schema, ["entry_id"])
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries = materialize(batch)
         days = partition_values(entries, "entry_day")
         if not days:
             return
-        nearby = near_days(self.raw_visits, require(self.raw_visits, VISIT_TIME), days[0], days[-1])
+        nearby = near_days(self.raw_visits, require(self.raw_visits, VISIT_TIME), days)
         visits = materialize(prepare_visits(nearby, self.config).where(among_days("visit_day", days)))
-        self._table.add(link_entries(entries, visits, self.config).select(self._schema.names), batch_id)
+        linked = link_entries(entries, visits, self.config).withColumnRenamed("entry_day", "day")
+        self._table.open_days(days, batch_id)
+        self._table.add(materialize(linked.select(self._table.schema.names)), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read(self._schema).drop("batch_id")
+        return self._table.read().withColumnRenamed("day", "entry_day")
 
 
 class _TwoLogJob(BatchJob):
     """The memory of a job over two streams, in which a partner may come any time before or after a row.
 
     A stream-to-stream join without a watermark would hold both logs in the state store and form every pair. Here
-    the rows seen so far are a Parquet table sorted by day, and each batch searches only the days that it touches.
+    the rows seen so far are a Parquet table laid out by day, and each batch searches only the days that it touches.
     """
 
     def __init__(self, entries: DataFrame, visits: DataFrame, folder: str, config: LinkConfig) -> None:
         config.rule.band.require_same_day("a streaming job")
         rows = entries.unionByName(visits, allowMissingColumns=True)
         super().__init__(rows.withColumn("day", F.coalesce("entry_datetime", "visit_datetime").cast("date")), folder)
-        self.rule, self._entry_columns, self._visit_columns = config.rule, entries.columns, visits.columns
-        self._seen = BatchLog(self.spark, f"{folder}/seen")
+        self.rule, self._entry_columns, self._visit_columns = config.rule, [*entries.columns, "day"], visits.columns
+        self._seen = DayTable(self.spark, f"{folder}/seen", self.stream.schema, ["entry_id", "visit_id"])
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.add(batch.sortWithinPartitions("day"), batch_id)
-        seen, is_new = self._seen.read(self.stream.schema), F.col("batch_id") == batch_id
-        days = partition_values(seen.where(is_new), "day")
-        nearby = seen.where(among_days("day", days))
+        batch = materialize(batch)
+        days = partition_values(batch, "day")
+        earlier, is_new = self._seen.open_days(days, batch_id), F.col("is_new")
+        nearby = materialize(batch.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False))))
+        self._seen.add(batch, batch_id)
         # New entries meet all visits and old entries only the new ones, so each pair is looked at in one batch.
         meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
         entries = nearby.dropna(subset="entry_id").select(*self._entry_columns, is_new.alias(_MEETING))
@@ -95,20 +97,18 @@ class MatchKeeper(_TwoLogJob):
         entries = filter_matchable(prepare_entries(raw_entries, config)).select("entry_id", "entry_name", *ARRIVAL)
         visits = prepare_visits(raw_visits, config).select("visit_id", "card_no", *SWIPE)
         super().__init__(entries, visits, folder, config)
-        schema = self._schema_of("entry_id", "entry_datetime", "visit_id", "card_no").add("score", "double")
-        self._table = CurrentTable(self.spark, f"{folder}/matches", schema, ["entry_id"], "entry_datetime")
+        schema = self._schema_of("entry_id", "entry_datetime", "visit_id", "card_no", "day").add("score", "double")
+        self._table = DayTable(self.spark, f"{folder}/matches", schema, ["entry_id"])
 
     def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, days: list[date], batch_id: int) -> None:
-        def improvements() -> DataFrame:
-            found = best_match_join(entries, visits, self.rule, [_MEETING]).select(self._table.schema.names)
-            held = self._table.read(days).selectExpr("entry_id", "score AS held_score", "visit_id AS held_visit")
-            better = "held_score IS NULL OR score > held_score OR (score = held_score AND visit_id < held_visit)"
-            return materialize(found.join(held, "entry_id", "left").where(better))
-
-        self._table.upsert(improvements, batch_id)
+        found = best_match_join(entries, visits, self.rule, [_MEETING])
+        held = self._table.open_days(days, batch_id)
+        held = held.selectExpr("entry_id", "score AS held_score", "visit_id AS held_visit")
+        better = "held_score IS NULL OR score > held_score OR (score = held_score AND visit_id < held_visit)"
+        self._table.add(materialize(found.join(held, "entry_id", "left").where(better)), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("day")
 
 
 class OverdueWatch(_TwoLogJob):
@@ -131,25 +131,24 @@ class OverdueWatch(_TwoLogJob):
         entries = entries.select("entry_id", F.col("entry_site").alias("site_key"), deadline, *ARRIVAL)
         visits = prepare_visits(raw_visits, config, carry=["loaded_at"]).select("visit_id", "loaded_at", *SWIPE)
         super().__init__(entries, visits, folder, config)
-        self._served = BatchLog(self.spark, f"{folder}/served")
+        self._served = DayTable(self.spark, f"{folder}/served", self._schema_of("entry_id", "day"), ["entry_id"])
         self._alert_schema = self._schema_of("entry_id", "site_key", "deadline")
 
     def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, days: list[date], batch_id: int) -> None:
-        first_loaded = partial(first_swipes, by=[_MEETING], tie_break=["loaded_at"])
-        search = NameSearch(entries, visits, self.rule, [_MEETING], first_loaded)
-        acceptable = filter_score(search.pairs(), self.rule.threshold)
-        earliest = search.unfold(top_per_group(acceptable, search.key, ["loaded_at"]))
-        self._served.add(earliest.where("loaded_at <= deadline").select("entry_id"), batch_id)
+        names = filter_score(like_names(entries, visits, self.rule, [_MEETING]), self.rule.threshold)
+        first_loaded = leaders_in_band(names, visits, ["loaded_at"], self.rule.band, ["visit_key", _MEETING])
+        served = first_loaded.where("loaded_at <= deadline").select("entry_id", "day").distinct()
+        self._served.open_days(days, batch_id)
+        self._served.add(materialize(served), batch_id)
 
     def raise_alerts(self, loaded_through: datetime = datetime.max) -> None:
         """Store the alerts that are due, given that the stream has taken in every visit loaded up to this time.
 
         Call it between runs of the stream. An alert that is already stored is not raised again.
         """
-        entries = self._seen.read(self._alert_schema).drop("batch_id")
+        entries = self._seen.read().select(self._alert_schema.names)
         due = entries.where(F.col("deadline") <= times.timestamp(loaded_through.isoformat()))
-        served = self._served.read(self._schema_of("entry_id"))
-        settled = served.select("entry_id").union(self.read().select("entry_id"))
+        settled = self._served.read().select("entry_id").union(self.read().select("entry_id"))
         due.join(settled, "entry_id", "left_anti").distinct().write.parquet(f"{self.folder}/alerts", mode="append")
 
     def read(self) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from swipelink.functions.times import month_text
-from swipelink.sources.parquet import exists, merged_partitions, read_or_empty, replace_partitions
+from swipelink.operators.ranking import top_per_group
+from swipelink.sources.parquet import exists, read_or_empty, replace_partitions, spread_by, stored_partitions
+
+WRITES_PER_DAY = 16
+_DAY_AND_WRITE = re.compile(r"/day=([^/]+)/part-\d+-([^/.]+)[^/]*$")
 
 
 class BatchJob(ABC):
@@ -40,52 +45,64 @@ def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}_checkpoint")
 
 
-class BatchLog:
-    """A growing table with one folder per batch, which a repeated batch replaces."""
+class DayTable:
+    """A table with one current row per day and ``key``, in one folder per day.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    A batch only ever appends, marking its rows with its id, and a reader takes each key's latest. So a batch that is
+    repeated adds nothing new, and its cost follows its own days however long the history is. A day that has gathered
+    the files of :data:`WRITES_PER_DAY` writes is compacted when a batch next comes to it.
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+    Args:
+        schema: The rows' columns, among them the date ``day``.
+    """
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All rows, with their ``batch_id``."""
-        return read_or_empty(self.spark, self.path, StructType(list(schema)).add("batch_id", "long"))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self._stored_schema = StructType(list(schema)).add("batch_id", "long")
 
+    def read(self) -> DataFrame:
+        """The current rows of all days."""
+        return self._current(read_or_empty(self.spark, self.path, self._stored_schema)).select(self.schema.names)
 
-class CurrentTable:
-    """A table with one current row per key, in one folder per month so that a batch rewrites only its months.
+    def open_days(self, days: Collection[date], batch_id: int) -> DataFrame:
+        """The rows of ``days`` as they were before this batch. Call it before the batch's :meth:`add`."""
+        stored = self._read_days(days)
+        if self._compact(stored, batch_id):
+            stored = self._read_days(days)
+        return self._current(stored.where(F.col("batch_id") < batch_id)).select(self.schema.names)
 
-    Args:
-        time_column: The date or time that gives a row its month. It must never change for a key.
-    """
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert these rows, or replace those with the same day and key. They are read twice."""
+        marked = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
+        spread_by(marked, "day", F.struct(*self.key)).write.parquet(self.path, mode="append", partitionBy="day")
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], time_column: str
-    ) -> None:
-        self.spark, self.path, self.schema, self.key, self.time_column = spark, path, schema, key, time_column
-        self._stored_schema = StructType(list(schema)).add("month", "string")
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return top_per_group(stored, ["day", *self.key], [F.desc("batch_id")])
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The whole table, or only the months of ``days``."""
-        stored = read_or_empty(self.spark, self.path, self._stored_schema)
-        if days is not None:
-            stored = stored.where(F.col("month").isin({day.isoformat()[:7] for day in days}))
-        return stored.drop("month")
+    def _read_days(self, days: Collection[date | str]) -> DataFrame:
+        stored = stored_partitions(self.spark, self.path, "day") & set(map(str, days))
+        reader = self.spark.read.schema(self._stored_schema)
+        if not stored:
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/day={day}" for day in stored))
 
-    def upsert(self, make_changes: Callable[[], DataFrame], batch_id: int) -> None:
-        """Insert or replace the rows that ``make_changes`` gives, which may read this table.
+    def _compact(self, stored: DataFrame, batch_id: int) -> bool:
+        """Rewrite the crowded days among ``stored``, if there are any.
 
-        The new months are staged in full before any is swapped in. A repeated batch that finds them staged only swaps
-        again, so changes are never computed from a table that already has some of them, or has lost a month.
+        They are staged in full before any is swapped in. A repeated batch that finds them staged only swaps again, so
+        a day that was lost in the middle of the swap comes back.
         """
         staging = f"{self.path}_staged"
-        staged = f"{staging}/batch_id={batch_id}"
+        staged = f"{staging}/staged_by={batch_id}"
         if not (exists(self.spark, f"{staging}/_SUCCESS") and exists(self.spark, staged)):
-            changes = make_changes().select(*self.schema.names, month_text(F.col(self.time_column)).alias("month"))
-            months = merged_partitions(changes, self.path, self.key, "month").withColumn("batch_id", F.lit(batch_id))
-            writer = months.hint("rebalance", "month").write.option("partitionOverwriteMode", "static")
-            writer.parquet(staging, mode="overwrite", partitionBy="batch_id")
-        replace_partitions(read_or_empty(self.spark, staged, self._stored_schema), self.path, "month")
+            # A write names all its files alike but for the task's number.
+            writes = {_DAY_AND_WRITE.search(file).groups() for file in stored.inputFiles()}
+            crowded = [day for day, count in Counter(day for day, _ in writes).items() if count >= WRITES_PER_DAY]
+            if not crowded:
+                return False
+            rows = self._current(self._read_days(crowded).where(F.col("batch_id") < batch_id))
+            writer = rows.withColumn("staged_by", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
+            writer.parquet(staging, mode="overwrite", partitionBy="staged_by")
+        compacted = read_or_empty(self.spark, staged, self._stored_schema)
+        replace_partitions(spread_by(compacted, "day", F.struct(*self.key)), self.path, "day")
+        return True

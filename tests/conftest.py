@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from swipelink import build_session
-from swipelink.operators import joins, similar_pairs
+from swipelink.operators import joins, matching, similar_pairs
 from swipelink.queries.catalog import all_queries
 from swipelink.queries.sql import sql_steps
 from tests import odd_rows
@@ -39,17 +39,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
+def test_data() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, test_data, tmp_path_factory) -> str:
     """The standard tables, with the awkward rows of ``odd_rows`` added."""
     folder = tmp_path_factory.mktemp("tables")
-    odd_rows.write_tables(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"), folder)
+    odd_rows.write_tables(test_data / request.config.getoption("--scale"), folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def larger_data_dir() -> str:
+def larger_data_dir(test_data) -> str:
     """Tables with enough verdicts to measure what is learned from them."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -83,5 +90,6 @@ def crowded(monkeypatch):
     monkeypatch.setattr(joins, "CROWDED_PAIRS_PER_ROW", 0)
     monkeypatch.setattr(joins, "CROWDED_ALLOWANCE", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(matching, "COMMON_NAME_VISITS", 1)
     monkeypatch.setattr(similar_pairs, "_BATCH_ROWS", 50)
     monkeypatch.setattr(similar_pairs, "_CHUNK_PAIRS", 200)

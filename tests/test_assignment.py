@@ -1,7 +1,7 @@
 import random
-from collections import defaultdict, deque
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,28 +22,42 @@ def assert_one_to_one(chosen: list[tuple], acceptable) -> None:
     assert len({pair[0] for pair in chosen}) == len({pair[1] for pair in chosen}) == len(chosen)
 
 
+def solved(solve, runs: list[tuple], visit_ids: list[int]) -> list[tuple]:
+    """The pairs that a solver chooses from runs of (entry id, start, stop, score)."""
+    ids, starts, stops, scores = map(np.array, zip(*sorted(runs)))
+    holders = solve(pairing.Runs(np.unique(ids, return_inverse=True)[1], starts, stops, scores), np.array(visit_ids))
+    return [(ids[run], visit, scores[run]) for visit, run in zip(visit_ids, holders) if run != pairing.NOBODY]
+
+
 @given(
     st.dictionaries(
-        st.tuples(st.sampled_from("abcd"), st.sampled_from("wxyz")), st.sampled_from([62.0, 70.1, 93.3, 100.0])
+        st.tuples(st.integers(0, 6), st.sampled_from([0, 3, 6])),
+        st.tuples(st.integers(0, 2), st.integers(0, 2), st.sampled_from([62.0, 70.1, 93.3, 100.0])),
+        min_size=1,
     ),
-    st.lists(st.sampled_from("abcdwxyz"), max_size=6).flatmap(lambda copies: st.permutations([*"abcdwxyz", *copies])),
+    st.permutations(range(9)),
 )
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-def test_pairing_folded_rows_equals_pairing_them_one_by_one(edges, node_of_row):
-    options = defaultdict(dict)
-    for (a, b), score in edges.items():
-        options[a][b] = score
+def test_pairing_runs_of_visits_equals_pairing_them_one_by_one(wishes, visit_ids):
+    runs = [(entry, name + min(ends), name + max(ends) + 1, score) for (entry, name), (*ends, score) in wishes.items()]
+    pairs = [(entry, visit, score) for entry, start, stop, score in runs for visit in visit_ids[start:stop]]
+    assert set(solved(pairing.best_first, runs, visit_ids)) == brute_force.best_first(pairs)
+    chosen = solved(pairing.best_total, runs, visit_ids)
+    assert_one_to_one(chosen, pairs)
+    assert sum(pair[2] for pair in chosen) == pytest.approx(brute_force.best_total(pairs))
 
-    def members() -> dict:
-        return {node: deque(row for row, its in enumerate(node_of_row) if its == node) for node in node_of_row}
 
-    pairs = [
-        (entry, visit, score) for (a, b), score in edges.items() for entry in members()[a] for visit in members()[b]
+def test_no_exchange_improves_the_greatest_total_of_a_large_component():
+    chance, visit_ids = random.Random(6), list(range(1500))
+    runs = [
+        (entry, name + chance.randrange(3), name + chance.randrange(3, 6), chance.choice([62.0, 70.1, 93.3, 100.0]))
+        for entry in range(2000)
+        for name in chance.sample(range(0, 1500, 5), 2)
     ]
-    assert set(pairing.best_first(options, members())) == brute_force.best_first(pairs)
-    chosen = list(pairing.best_total(options, members()))
+    pairs = [(entry, visit, score) for entry, start, stop, score in runs for visit in visit_ids[start:stop]]
+    chosen = solved(pairing.best_total, runs, visit_ids)
     assert_one_to_one(chosen, pairs)
-    assert sum(pair[2] for pair in chosen) == pytest.approx(brute_force.best_total(pairs))
+    assert not brute_force.can_improve(pairs, set(chosen))
 
 
 def test_best_pairs_first_over_the_year(query, sql):
@@ -93,10 +107,8 @@ def test_taking_certain_pairs_first_leads_to_the_same_results(spark):
     assert set(rows(certain)) | then == brute_force.best_first(pairs)
 
     certain, rest = rivals.take_unavoidable(graph)
-    options = defaultdict(dict)
-    for entry, visit, score in rows(rivals.member_pairs(*rest), *PAIR):
-        options[str(entry)][str(visit)] = score
-    then = list(pairing.best_total(options, {str(row): deque([row]) for row in range(len(members))}))
+    runs = [(entry, visit, visit + 1, score) for entry, visit, score in rows(rivals.member_pairs(*rest), *PAIR)]
+    then = solved(pairing.best_total, runs, list(range(len(members))))
     chosen = [*rows(certain).elements(), *then]
     assert len(chosen) > len(then) > 0
     assert_one_to_one(chosen, pairs)

@@ -4,33 +4,35 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from swipelink.operators import word_matching
-from swipelink.queries import matches
+from swipelink import prepare_entries, prepare_visits
+from swipelink.operators.word_matching import approx_best_match
 from swipelink.queries.tables import prepared_logs
 from swipelink.reports.names import frequent_names
 from swipelink.reports.quality import estimate_match_rate
 from tests import brute_force
-from tests.helpers import mapping, rows
+from tests.helpers import entry_log, mapping, rows, visit_log
 
 
-def test_approximate_matches_are_exact_on_quiet_days(query, sql):
-    found = rows(query("approx_best_match"))
-    assert {row[:1] for row in found} == set(rows(sql("filter_matchable"), "entry_id"))
-    assert {row for row in found if row[1]} == set(rows(sql("matches"), "entry_id", "visit_id", "score", "card_no"))
-
-
-def test_approximate_matches_miss_little_on_busy_days(spark, larger_data_dir, query, monkeypatch):
-    monkeypatch.setattr(word_matching, "BUSY_HOUR_VISITS", 0)
-    found = matches.approx_best_match(spark, larger_data_dir).toArrow()
-    assert {row for row in rows(found) if row[1]} <= set(rows(query("filter_score", larger_data_dir)))
-    scores, exact = mapping(found, "entry_id", "score"), mapping(
-        query("best_match_join", larger_data_dir), "entry_id", "score"
-    )
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_matches_are_acceptable_and_miss_little(scale, test_data, query):
+    folder = str(test_data / scale)
+    found = query("approx_best_match", folder)
+    assert rows(found, "entry_id") == rows(query("filter_matchable", folder), "entry_id")
+    assert {row for row in rows(found) if row[1]} <= set(rows(query("filter_score", folder)))
+    scores, exact = (mapping(result, "entry_id", "score") for result in (found, query("best_match_join", folder)))
     for lowest, allowed in ((62, 0.10), (80, 0.02)):
         missed = [scores[entry] != score for entry, score in exact.items() if score >= lowest]
         assert sum(missed) <= allowed * len(missed)
 
 
+def test_unrelated_visits_change_no_approximate_match(spark):
+    names = ["Anna Smith", "Annasmith", "Hanna Smyth", "Ana Zmith", "Boris Okafor"]
+    entries = prepare_entries(entry_log(spark, *({"name": name} for name in names)))
+    quiet, busy = (prepare_visits(visit_log(spark, {}, *[{"name": "Ugo Wu"}] * count)) for count in (0, 1000))
+    found = rows(approx_best_match(entries, quiet))
+    assert len(found) > 1 and found == rows(approx_best_match(entries, busy))
+
+
 def test_similar_names_are_true_pairs_and_nearly_all_of_them(query, sql):
     keys = (set(sql(log)["person_key"].to_pylist()) for log in ("all_entries", "all_visits"))
     true_pairs = {pair for pair in brute_force.similar_pairs(*keys, 90) if pair[0] != pair[1]}

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import pytest
 
 from swipelink import Band, MatchRule, Weights, best_match_join, link_records, prepare_entries, prepare_visits
+from swipelink.operators.matching import best_candidate
 from tests import brute_force
 from tests.helpers import entry_log, mapping, rows, visit_log
 
@@ -101,3 +102,8 @@ def test_unicode_matches_equal_a_search_by_hand(query, sql):
     expected = Counter((entry, key, visit, -rank, card) for entry, rank, visit, key, card in winners if -rank >= 62)
     assert rows(query("match_unicode_names")) == expected
     assert any(key == "王伟" for _, key, *_ in expected)
+
+
+def test_a_score_of_zero_never_wins(spark):
+    pairs = spark.createDataFrame([(1, 7, 0.0), (2, 9, 1.0), (2, 8, 1.0)], "entry_id long, visit_id long, score double")
+    assert mapping(best_candidate(pairs), "entry_id", "visit_id") == {2: 8}

@@ -1,17 +1,20 @@
 """Stopping and restarting the streams. Their results over whole logs are compared with SQL elsewhere."""
 
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from swipelink.operators.filters import near_days
 from swipelink.streaming import tables
 from swipelink.streaming.activity import CardSessions, SiteTraffic
 from swipelink.streaming.feeds import arriving_files, drain
 from swipelink.streaming.ingest import ResendFilter, VisitIngest
 from swipelink.streaming.linking import EntryLinker, MatchKeeper, OverdueWatch
-from tests.helpers import entry_log, mapping, rows, visit_log
+from tests.helpers import entry_log, files_under, mapping, rows, visit_log
 
 
 class Feed:
@@ -89,17 +92,49 @@ def test_a_late_swipe_joins_two_stored_sessions_of_different_months(spark, tmp_p
     assert rows(job.read()) == {("P1", first, last, 3, 1): 1, ("P1", apart, apart, 1, 3): 1}
 
 
-def test_a_month_that_was_lost_during_the_swap_comes_back(spark, tmp_path):
-    def counts(*values):
-        return spark.createDataFrame([(key, at("10:00")) for key in values], "key long, time timestamp_ntz")
-
-    table = tables.CurrentTable(spark, f"{tmp_path}/table", counts().schema, ["key"], "time")
-    table.upsert(lambda: counts(1), batch_id=0)
-    table.upsert(lambda: counts(2), batch_id=1)
-    counts().write.parquet(f"{tmp_path}/table/month=2025-03", mode="overwrite")
-    table.upsert(lambda: counts(2), batch_id=1)
-    table.upsert(counts, batch_id=2)
-    assert rows(table.read(), "key") == {(1,): 1, (2,): 1}
+def test_a_day_is_compacted_and_comes_back_if_it_is_lost_during_the_swap(spark, tmp_path, monkeypatch):
+    def take(batch_id: int, *keys: int) -> dict:
+        before = mapping(table.open_days([day], batch_id), "key", "value")
+        table.add(spark.createDataFrame([(key, batch_id, day) for key in keys], table.schema).coalesce(1), batch_id)
+        return before
+
+    monkeypatch.setattr(tables, "WRITES_PER_DAY", 3)
+    day, schema = date(2025, 3, 10), StructType.fromDDL("key long, value long, day date")
+    table = tables.DayTable(spark, f"{tmp_path}/table", schema, ["key"])
+    for batch_id in range(4):
+        take(batch_id, batch_id, 9)
+    assert len(files_under(tmp_path / "table")) == 2
+    spark.createDataFrame([], "key long").write.parquet(f"{table.path}/day={day}", mode="overwrite")
+    assert take(3, 3, 9) == {0: 0, 1: 1, 2: 2, 9: 2}
+    assert mapping(table.read(), "key", "value") == {0: 0, 1: 1, 2: 2, 3: 3, 9: 3}
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        MatchKeeper,
+        lambda entries, visits, folder: SiteTraffic(entries, folder),
+        lambda entries, visits, folder: CardSessions(visits, folder),
+    ],
+)
+def test_a_batch_of_one_day_neither_reads_nor_writes_other_days(make_job, spark, tmp_path):
+    def take(batch_id: int, day: str) -> dict:
+        entries = entry_log(spark, {"entry_id": batch_id, "entry_date": day})
+        job = make_job(entries, visit_log(spark, {"visit_id": batch_id, "time": f"{day} 10:00"}), str(tmp_path))
+        job.take_batch(job.stream, batch_id)
+        return files_under(tmp_path)
+
+    # The first day's files are corrupted on purpose, so that reading them would fail.
+    for path in take(0, "2025-03-09"):
+        Path(path).write_bytes(b"PAR1 cut off")
+    before = take(1, "2025-03-10")
+    after = take(2, "2025-03-10")
+    assert before.items() < after.items() and all("day=2025-03-10" in path for path in after.keys() - before.keys())
+
+
+def test_only_the_visits_near_the_days_of_a_batch_are_parsed(spark):
+    visits = visit_log(spark, *({"time": f"2025-{month:02}-10 10:00"} for month in range(1, 13)))
+    assert rows(near_days(visits, "time", [date(2025, 2, 11), date(2025, 11, 9)]), "visit_id") == {(2,): 1, (11,): 1}
 
 
 def test_linked_entries_of_one_day_add_up_across_batches(spark, tmp_path):
