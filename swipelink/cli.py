@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 from swipelink.config import DEFAULT_CONFIG, DEFAULT_RULE, Band, LinkConfig, MatchRule, Weights
 from swipelink.operators.columns import MissingColumnError
+from swipelink.operators.prepare import parse_entries, parse_visits
 from swipelink.plans.incremental import relink_days
 from swipelink.plans.linkage import read_logs, run_linkage
 from swipelink.plans.resumable import ResumableRun
+from swipelink.plans.travellers import TravellerRegistry
 from swipelink.plans.validation import NoCommonYearError, validate_inputs
 from swipelink.queries.catalog import all_queries
 from swipelink.session import build_session
 from swipelink.sources.outputs import Outputs
+from swipelink.sources.parquet import scan_parquet
 
 log = logging.getLogger("swipelink")
 
@@ -68,6 +71,12 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("validate", parents=[logs], help="check the two logs").set_defaults(run=_validate)
 
+    travellers = commands.add_parser("travellers", help="give every row of the logs a lasting traveller id")
+    for kind in ("entries", "visits"):
+        travellers.add_argument(f"--{kind}", nargs="+", required=True, metavar="NAME=PATH", help="keep the names fixed")
+    travellers.add_argument("--output", required=True, help="the folder of the ids, which later runs take over")
+    travellers.set_defaults(run=_travellers, job_name="travellers")
+
     query = commands.add_parser("query", help="run a ready-made query on a folder of the standard tables")
     query.add_argument("job_name", metavar="NAME", choices=all_queries())
     query.add_argument("data_dir")
@@ -106,6 +115,14 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     validate_inputs({"entries": entries}, {"visits": visits}, _config(options)).show(truncate=False)
 
 
+def _travellers(spark: SparkSession, options: argparse.Namespace) -> None:
+    entries, visits = (dict(named.split("=", 1) for named in logs) for logs in (options.entries, options.visits))
+    TravellerRegistry(spark, options.output).update(
+        {name: parse_entries(scan_parquet(spark, path, row_id="entry_id")) for name, path in entries.items()},
+        {name: parse_visits(scan_parquet(spark, path, row_id="visit_id")) for name, path in visits.items()},
+    )
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.job_name](spark, options.data_dir)
     if options.output:

@@ -9,11 +9,13 @@ from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import parse_entries, parse_visits, prepare_entries
 from swipelink.plans import travellers
 from swipelink.queries.tables import (
+    AUTUMN_EXTRACT,
     DESK,
     FEEDS,
     KIOSK,
     PASS,
     lean_logs,
+    loaded_before,
     parsed_logs,
     prepared_logs,
     standard_matches,
@@ -21,6 +23,7 @@ from swipelink.queries.tables import (
     to_parse,
 )
 from swipelink.reports import cards, names, quality, review
+from swipelink.workspace import new_folder
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +106,16 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stable traveller id for every row of the five logs, and the evidence that it rests on."""
-    entry_logs = {name: parse_entries(to_parse(spark, data_dir, name)) for name in (DESK, KIOSK)}
-    visit_logs = {name: parse_visits(to_parse(spark, data_dir, name)) for name in FEEDS.values()}
-    return travellers.resolve_travellers(entry_logs, visit_logs)
+    """A traveller id for every row of the five logs, carried over from a stored run on the autumn extract."""
+    registry = travellers.TravellerRegistry(spark, new_folder(spark, "travellers"))
+    logs = {name: to_parse(spark, data_dir, name) for name in (DESK, KIOSK, *FEEDS.values())}
+
+    def update(seen: dict[str, DataFrame]) -> DataFrame:
+        entry_logs = {name: parse_entries(seen[name]) for name in (DESK, KIOSK)}
+        return registry.update(entry_logs, {name: parse_visits(seen[name]) for name in FEEDS.values()})
+
+    update(logs | {name: logs[name].where(loaded_before(AUTUMN_EXTRACT)) for name in (DESK, PASS)})
+    return update(logs)
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:

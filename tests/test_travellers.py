@@ -1,9 +1,11 @@
+from collections import Counter
 from statistics import mean
 
 import pytest
 
+from swipelink.cli import main
 from swipelink.operators.prepare import parse_entries, parse_visits
-from swipelink.plans.travellers import resolve_travellers
+from swipelink.plans.travellers import TravellerRegistry, resolve_travellers
 from swipelink.workspace import materialize
 from tests.helpers import entry_log, groups, mapping, rows, visit_log
 from tests.odd_rows import FIRST_ID
@@ -53,6 +55,28 @@ def test_ids_survive_the_discovery_of_an_older_card(spark, resolved):
     assert mapping(later, "row_id", "traveller_id") == before | {9: before[1]}
 
 
+def test_the_command_line_keeps_ids_over_many_cards_and_parts_namesakes_without_any(spark, tmp_path):
+    places = [("10:00", "North Lounge"), ("10:10", "Harbour Club"), ("18:00", "North Lounge")]
+    entries = entry_log(spark, *({"name": "Ugo Wu", "entry_time": time, "lounge": site} for time, site in places))
+    cards = ({"visit_id": 10 + n, "time": f"2025-0{n}-10 10:00", "priority_pass_number": f"A{n}"} for n in range(1, 6))
+    visits, registry = visit_log(spark, *cards), TravellerRegistry(spark, f"{tmp_path}/ids")
+    first = registry.update({"desk": parse_entries(entries)}, {"pass": parse_visits(visits.where("visit_id > 12"))})
+
+    entries.write.parquet(f"{tmp_path}/desk")
+    visits.write.parquet(f"{tmp_path}/pass")
+    logs = ["--entries", f"desk={tmp_path}/desk", "--visits", f"pass={tmp_path}/pass"]
+    assert main(["travellers", *logs, "--output", registry.folder], spark) == 0
+    assert groups(registry.read(), "row_id", "traveller_id") == set(map(frozenset, [{1, 3}, {2}, range(11, 16)]))
+    assert rows(first, "row_id", "traveller_id") < rows(registry.read(), "row_id", "traveller_id")
+
+
+def test_ids_change_between_extracts_only_where_travellers_merge_or_split(query):
+    moves = {(old, new) for old, new in rows(query("resolve_travellers"), "previous_id", "traveller_id") if old}
+    successors, predecessors = (Counter(ids) for ids in zip(*moves))
+    assert all(old == new or successors[old] > 1 or predecessors[new] > 1 for old, new in moves)
+    assert mean(old == new for old, new in moves) > 0.9
+
+
 def test_travellers_agree_with_the_clerks_verdicts(query, sql):
     ids = {row[:2]: row[2] for row in rows(query("resolve_travellers"))}
     every_row = len(sql("desk_rows")) + len(rows(sql("kiosk_rows"), "entry_id")) + len(sql("feed_rows"))
