@@ -66,7 +66,7 @@ def mix_sources(
     block_tokens: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
-    """One row for each time that a document is drawn, with ``exponent``, ``weight``, ``epoch``, ``block``, ``position``.
+    """One row for each draw of a document, with ``exponent``, ``weight``, ``epoch``, ``block`` and ``position``.
 
     A source's documents are hashed into blocks of about ``block_tokens``. Each epoch goes through the blocks in a
     fresh order, until the source's budget is met to within half a document. So two documents of a source are drawn
@@ -105,7 +105,7 @@ def _lowest_exponent(totals: DataFrame, high_enough: Column) -> float:
 
 
 def _block_schedule(sizes: DataFrame, seed: int) -> DataFrame:
-    """Each ``block``'s ``start`` in its source's stream of tokens, for every ``epoch`` in which the budget reaches it."""
+    """Each ``block``'s ``start`` in its source's stream of tokens, for every ``epoch`` that gets to it."""
     blocks = sizes.groupBy("origin", "block", "available", "budget").agg(F.sum("size").alias("size"))
     epochs = F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("available")) - 1)
     repeated = blocks.where("budget > 0").withColumn("epoch", F.explode(epochs))

@@ -16,7 +16,7 @@ SYLLABLES = {
     "ru": ["ст", "но", "ов", "ка", "ли", "жи", "пр", "ет", "ый", "да", "ме", "ру"],
 }
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string())])
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two\xa0words\u2028 É", "12 34 ...", "🙂 a\x00b\n\n\nA\x00B", "x" * 3000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Two\xa0words\u2028 É", "12 ...", "🙂 a\x00b\n\n\nA\x00B", "x" * 3000]
 # Names that the operators use for their own working columns.
 CLASHING = ["row", "key", "count", "size", "bits", "member", "number", "ticket", "own", "a.b", "_" * 12]
 

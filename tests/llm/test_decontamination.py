@@ -78,7 +78,7 @@ def test_the_share_is_that_of_plain_bm25(spark):
 
 def test_items_without_answers_or_ids_and_in_other_scripts(spark):
     chinese = "这是一个为了测试而编造的问题它的答案也是编造的"
-    items = spark.createDataFrame([("zh", chinese), (None, QUESTIONS[0]), ("short", "one")], "item_id string, text string")
+    items = spark.createDataFrame([("zh", chinese), (None, QUESTIONS[0]), ("short", "one")], ["item_id", "text"])
     docs = documents(spark, [f"前言{chinese}后记", QUESTIONS[0], "one", chinese[:10], chinese[10:]])
     leaks = find_leaks(docs, Benchmark(items))
     assert rows(leaks, "doc_id", "item_id", "answer_overlap") == {(0, "zh", 1): 1, (1, None, 1): 1}

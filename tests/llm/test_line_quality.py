@@ -39,7 +39,8 @@ def test_marginals_and_loss_equal_an_enumeration_of_all_labellings():
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(prose if number % 4 else junk)(number, 20 + 7 * (number % 30)) for number in range(200)]
-    labels = [(number, int(number % 4 > 0)) for number in range(200)] + [(1, 1), (2, None), (None, 0), (999, 0), (200, 0)]
+    labels = [(number, int(number % 4 > 0)) for number in range(200)]
+    labels += [(1, 1), (2, None), (None, 0), (999, 0), (200, 0)]
     return fit_line_model(documents(spark, [*texts, None]), spark.createDataFrame(labels, "doc_id long, quality int"))
 
 
@@ -62,7 +63,8 @@ def test_a_line_is_judged_by_its_neighbours(spark, model):
 def test_odd_rows(spark, model):
     twice = {"doc_id": None, "text": prose(7), "lang": None, "source": None}
     late_junk = f"{prose(8, 1000)}\n{junk(9, 200_000)}"
-    rows = as_dicts(score_quality(with_clashes(documents(spark, [*ODD_TEXTS, twice, twice, late_junk]), "SCORE"), model))
+    docs = with_clashes(documents(spark, [*ODD_TEXTS, twice, twice, late_junk]), "SCORE")
+    rows = as_dicts(score_quality(docs, model))
     assert [row["score"] for row in rows[:3]] == [0, 0, 0]
     assert all(0 <= row["score"] <= 1 and clashes_survive(row) and "SCORE" not in row for row in rows)
     assert rows[-3] == rows[-2] and rows[-1]["score"] < 0.1

@@ -18,9 +18,10 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, folder):
     unplaced = {"doc_id": None, "text": prose(70), "lang": None, "source": None}
-    special = {100: "漢字 " * 80, 101: junk(71), 102: prose(3).upper(), 103: f"{prose(72, 400)} {ITEM}"}
+    special = {101: junk(71), 102: prose(3).upper(), 103: f"{prose(72, 400)} {ITEM}"}
     given = [*ODD_TEXTS, *map(prose, range(60)), {"text": prose(73, 30_000, "de"), "lang": "de"}, unplaced, unplaced]
     given += [{"doc_id": number, "text": text} for number, text in special.items()]
+    given += [{"doc_id": 100, "text": "漢字 " * 80, "lang": None}]
     docs = with_clashes(documents(spark, given), "score", "kept", "n_words", "lang_pred", "component")
     start, lost = docs, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

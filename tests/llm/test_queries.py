@@ -63,6 +63,6 @@ def test_the_leaks_are_the_items_that_documents_contain(ask):
 
 def test_every_licence_line_is_recognised(ask):
     statement = """
-        SELECT bool_and((licences IS NOT NULL) = regexp_matches(text, 'Licens|rights reserved')), count(DISTINCT licences)
+        SELECT bool_and((licences IS NOT NULL) = regexp_matches(text, 'Licens|reserved')), count(DISTINCT licences)
         FROM found JOIN documents USING (doc_id)"""
     assert ask(queries.document_licences, statement) == (True, 5)
