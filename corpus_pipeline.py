@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or outliers for their language and source, either of which may be null.
+    """Drop texts that are null, short, repetitive, or outliers for their language and source, which may be null.
 
     The texts are measured twice, so that they are neither stored nor shuffled. Repeated rows stay or go together.
     """
