@@ -67,7 +67,7 @@ class _Seating:
         self.holders = np.full(visits, NOBODY)
         self._runs, self._first_runs = runs, np.append(0, np.cumsum(np.bincount(runs.entries)))
         self._seats, self._prices = np.full(len(runs.entries), NOBODY), np.zeros(visits)
-        # What a search goes by: the price, a hair above 0 at least if the visit is held, and infinite once it is passed.
+        # What a search goes by: the price, but above 0 if the visit is held, and infinite once it is passed.
         self._asking = np.zeros(visits)
 
     def add(self, entry: int) -> None:

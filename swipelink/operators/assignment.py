@@ -93,7 +93,7 @@ def _choices_by_day(entries: DataFrame, visits: DataFrame, rule: MatchRule) -> C
     return Choices(wishes, swipes.withColumn("part", F.col("visit_datetime").cast("date")))
 
 
-def _assign(choices: Choices, rule: MatchRule, solve: Callable, solve_large: Callable[[Rivals], DataFrame]) -> DataFrame:
+def _assign(choices: Choices, rule: MatchRule, solve: Callable, solve_large: Callable) -> DataFrame:
     quiet_days, busy = _solve_small_parts(choices, solve, DAY_ROWS)
     if busy is None:
         return quiet_days
@@ -155,7 +155,7 @@ def _solve_parcel(wishes: pa.Table, offers: pa.Table, solve: Callable) -> pa.Tab
 
     ends = place(wishes, "earliest"), place(wishes, "latest", "right")
     starts, stops = np.searchsorted(place(offers, "visit_datetime"), ends)
-    entry_ids, scores, visit_ids = (each.to_numpy() for each in (wishes["entry_id"], wishes["score"], offers["visit_id"]))
+    entry_ids, scores, visit_ids = map(np.asarray, (wishes["entry_id"], wishes["score"], offers["visit_id"]))
     holders = solve(pairing.Runs(np.unique(entry_ids, return_inverse=True)[1], starts, stops, scores), visit_ids)
     taken = holders != pairing.NOBODY
     return pa.table([entry_ids[holders[taken]], visit_ids[taken], scores[holders[taken]]], PAIR)

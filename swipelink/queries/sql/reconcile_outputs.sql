@@ -13,7 +13,8 @@ FROM (
     FROM @entries e
     UNION ALL
     SELECT entry_day, 'daily', card_no IS NOT NULL AND NOT EXISTS (
-        FROM @match_audit a WHERE a.entry_name = d.name AND a.entry_datetime = d.entry_datetime AND a.card_no = d.card_no
+        FROM @match_audit a
+        WHERE a.entry_name = d.name AND a.entry_datetime = d.entry_datetime AND a.card_no = d.card_no
     )
     FROM @winter_daily d
     UNION ALL

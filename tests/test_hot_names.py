@@ -78,13 +78,15 @@ def test_rare_words(spark, logs):
 
 def test_the_greatest_total_with_too_few_visits(logs):
     found = optimal_assignment(logs[0], logs[1].where("visit_id % 5 != 0"))
-    assert rows(found.agg(F.count("*"), F.count("visit_id"), F.count_distinct("visit_id"))) == {(ROWS, 40_000, 40_000): 1}
+    counts = found.agg(F.count("*"), F.count("visit_id"), F.count_distinct("visit_id"))
+    assert rows(counts) == {(ROWS, 40_000, 40_000): 1}
 
 
 def test_overdue_entries(logs, tmp_path):
     entries = logs[0].selectExpr("entry_id", "entry_datetime AS entry_date", "entry_key AS name")
     loaded = "visit_datetime + if(visit_id = 0, 1, 48) * INTERVAL '1' HOUR AS loaded_at"
-    job = OverdueWatch(entries, logs[1].selectExpr("visit_id", "visit_datetime", "visit_key name", loaded), str(tmp_path))
+    visits = logs[1].selectExpr("visit_id", "visit_datetime", "visit_key AS name", loaded)
+    job = OverdueWatch(entries, visits, str(tmp_path))
     job.take_batch(job.stream, 0)
     job.raise_alerts()
     assert count_where(job.read(), f"entry_id > {REACH}") == {True: ROWS - REACH - 1}
