@@ -34,7 +34,7 @@ class SiteTraffic(BatchJob):
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed_counts = materialize(batch)
-        self._table.open_days(partition_values(changed_counts, "day"), batch_id)
+        self._table.compact(partition_values(changed_counts, "day"), batch_id)
         self._table.add(changed_counts, batch_id)
 
     def read(self) -> DataFrame:

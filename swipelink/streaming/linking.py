@@ -47,7 +47,7 @@ class EntryLinker(BatchJob):
         nearby = near_days(self.raw_visits, require(self.raw_visits, VISIT_TIME), days)
         visits = materialize(prepare_visits(nearby, self.config).where(among_days("visit_day", days)))
         linked = link_entries(entries, visits, self.config).withColumnRenamed("entry_day", "day")
-        self._table.open_days(days, batch_id)
+        self._table.compact(days, batch_id)
         self._table.add(materialize(linked.select(self._table.schema.names)), batch_id)
 
     def read(self) -> DataFrame:
@@ -138,7 +138,7 @@ class OverdueWatch(_TwoLogJob):
         names = filter_score(like_names(entries, visits, self.rule, [_MEETING]), self.rule.threshold)
         first_loaded = leaders_in_band(names, visits, ["loaded_at"], self.rule.band, ["visit_key", _MEETING])
         served = first_loaded.where("loaded_at <= deadline").select("entry_id", "day").distinct()
-        self._served.open_days(days, batch_id)
+        self._served.compact(days, batch_id)
         self._served.add(materialize(served), batch_id)
 
     def raise_alerts(self, loaded_through: datetime = datetime.max) -> None:

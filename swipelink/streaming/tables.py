@@ -64,8 +64,12 @@ class DayTable:
         """The current rows of all days."""
         return self._current(read_or_empty(self.spark, self.path, self._stored_schema)).select(self.schema.names)
 
+    def compact(self, days: Collection[date], batch_id: int) -> None:
+        """Rewrite those of ``days`` that have gathered many files. Call it before the batch's :meth:`add`."""
+        self._compact(self._read_days(days), batch_id)
+
     def open_days(self, days: Collection[date], batch_id: int) -> DataFrame:
-        """The rows of ``days`` as they were before this batch. Call it before the batch's :meth:`add`."""
+        """:meth:`compact` these days, and give their rows as they were before this batch."""
         stored = self._read_days(days)
         if self._compact(stored, batch_id):
             stored = self._read_days(days)
