@@ -14,7 +14,7 @@ from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.operators.columns import require
 from swipelink.operators.derive import derive_entry_day, read_time
 from swipelink.operators.enrich import enrich_entries, match_audit
-from swipelink.operators.filters import among_days, filter_year, has_values, near_days, near_year
+from swipelink.operators.filters import among_days, computed_once, has_values, near_days, near_year
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import ENTRY_DATE, VISIT_TIME, prepare_entries, prepare_visits
 from swipelink.operators.sites import with_matched_lounge
@@ -113,9 +113,9 @@ def _daily_rows(
     if (is_eligible := has_values(rows, config.eligibility)) is not None:
         rows = rows.where(is_eligible)
     whole = rows.select("entry_id", date_column, F.struct("*").alias("row"))
-    dated = filter_year(derive_entry_day(whole, date_column, config.time_zone), "entry_day", config.year)
+    dated = computed_once(derive_entry_day(whole, date_column, config.time_zone), "entry_day")
     link = F.struct("entry_site", "matched_lounge", "entry_datetime").alias("link")
-    pieces = dated.select("entry_day", "entry_id", "row")
+    pieces = dated.where(among_days("entry_day", rows_per_day)).select("entry_day", "entry_id", "row")
     for more in (located.select("entry_day", "entry_id", link), matches.select("entry_day", "entry_id", "card_no")):
         pieces = pieces.unionByName(more, allowMissingColumns=True)
 
