@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from swipelink.llm.frames import with_fields
 from swipelink.llm.texts import HASH_BASE, clean_text, map_characters, per_text, struct_of, text_slices
+from swipelink.operators.joins import broadcast_if_small
 from swipelink.shipping import ship_with_tasks
 from swipelink.workspace import materialize
 
@@ -56,9 +57,7 @@ def fit_profiles(
 
     labelled = documents.select(F.col(lang).cast("string").alias("lang"), clean_text(text).alias("text")).dropna()
     partial_counts = labelled.mapInArrow(count, "lang string, gram long, count long")
-    totals = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    place = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("count")))
-    top = materialize(totals.select("lang", "gram", place.alias("place")).where(F.col("place") <= size))
+    top = materialize(_ranked(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), size))
     if top.count() > MAX_PROFILE_ROWS:
         raise ValueError(f"the profiles exceed {MAX_PROFILE_ROWS} n-grams; does {lang!r} hold languages?")
     by_language = top.toArrow().to_pandas().set_index("gram").groupby("lang")["place"]
@@ -96,6 +95,20 @@ def identify_language(
     return with_fields(documents, per_text(nearest, "lang_pred string, score double", text))
 
 
+def _ranked(totals: DataFrame, size: int) -> DataFrame:
+    """Each language's n-grams with a ``place`` up to ``size``.
+
+    A histogram of the counts first shows how frequent an n-gram has to be, so that few others meet to be ranked.
+    """
+    graded = materialize(totals.withColumn("grade", F.floor(4 * F.log2("count"))))
+    histogram, language = graded.groupBy("lang", "grade").count(), Window.partitionBy("lang")
+    above = F.sum("count").over(language.orderBy(F.desc("grade"))) - F.col("count")
+    needed = histogram.withColumn("above", above).where(F.col("above") < size)
+    hopeful = graded.join(broadcast_if_small(needed), ["lang", "grade"], "left_semi")
+    place = F.rank().over(language.orderBy(F.desc("count")))
+    return hopeful.select("lang", "gram", place.alias("place")).where(F.col("place") <= size)
+
+
 def _document_profiles(texts: pa.Array, longest: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The owner, hash and rank of every n-gram that has a rank below ``size`` in its text."""
     owners, grams, counts = _count_grams(texts, np.arange(len(texts)), longest)
