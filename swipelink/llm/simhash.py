@@ -84,13 +84,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group of :func:`group_near_duplicates`: that with the smallest id, nulls last.
 
-    Of repeated rows, one stays.
+    Of repeated rows, one stays. The texts are shuffled, once, only if the rows to drop are too many to broadcast.
     """
     member = F.struct(F.col(doc_id).isNull().alias("no_id"), document_key(doc_id, text).alias("key"))
     rows = restart_from(documents.select(member.alias("member"), method.fingerprint(text).alias("bits")))
-    staying = _first_members(rows, method).select(F.col("first").alias("member")).distinct()
-    once = top_per_group(packed(documents, member=member), ["member"], [F.col("member.no_id")])
-    return unpacked(once.join(staying.hint("merge"), "member", "left_semi"))
+    members = lookup_join(rows.groupBy("bits", "member").count(), _first_members(rows, method), ["bits"])
+    special = members.where("member != first OR count > 1").selectExpr("member", "member = first AS stays")
+    special, wide = broadcast_if_small(special), packed(documents, member=member)
+    kept, repeated = wide.join(special, "member", "left_anti"), special.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(top_per_group(wide.join(repeated, "member", "left_semi"), ["member"], ["member.no_id"]))
+    return unpacked(kept)
 
 
 def link_fingerprints(fingerprints: DataFrame, method: SimHash = SimHash()) -> DataFrame:
