@@ -37,8 +37,10 @@ def document_key(doc_id: str, text: str) -> Column:
 def bounded_sample(frame: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows: those with the lowest hashes, so the layout of the input does not matter.
 
-    Only the rows whose hash gives them a chance, with a margin of ten standard deviations, are ranked.
+    Only the rows whose hash gives them a chance are shuffled. Which those are follows from an estimate of the distinct
+    rows, with a margin of ten standard deviations each for the estimate and for the draw.
     """
-    rows = frame.distinct()
-    ticket = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    return rows.where(ticket * rows.count() <= size + 10 * math.sqrt(size) + 100).orderBy(ticket).limit(size)
+    ticket = F.xxhash64(*frame.columns) / 2.0**64 + 0.5
+    (estimate,) = frame.select(F.approx_count_distinct(ticket, rsd=0.05)).first()
+    hopeful = frame.where(ticket * estimate <= 1.5 * (size + 10 * math.sqrt(size) + 100))
+    return hopeful.distinct().orderBy(ticket).limit(size)

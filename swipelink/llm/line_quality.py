@@ -57,6 +57,7 @@ def fit_line_model(
     ticket = F.xxhash64("id", "label", "text").alias("ticket")
     described = with_fields(examples, per_text(_flat_features, "lines long, features array<float>", "text"))
     fitting = described.select(ticket, "label", "lines", "features").where(F.col("lines") <= max_lines)
+    # The one window over all rows is over the bounded sample.
     counted = fitting.withColumn("lines_so_far", F.sum("lines").over(Window.orderBy("ticket")))
     taken = counted.where(F.col("lines_so_far") <= max_lines).toArrow().sort_by("ticket")
 

@@ -50,7 +50,8 @@ def fit_url_model(
         max_examples: The bound on the sample that is fitted. It also bounds the suffix counts, which are broadcast.
     """
     pairs = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("boolean").alias("blocked")).dropna()
-    sample = materialize(_with_parts(bounded_sample(pairs, max_examples)))
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    sample = materialize(_with_parts(bounded_sample(pairs, max_examples).repartition(cores, "url")))
     keys = F.explode(F.array(*(_suffix_key(name, F.col("half")) for name in _SUFFIXES)))
     by_suffix = sample.select(keys.alias("key"), "blocked").groupBy("key")
     counts = materialize(by_suffix.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocks")))
