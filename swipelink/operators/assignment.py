@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_RULE, Band, MatchRule
-from swipelink.functions import pairing, times
+from swipelink.functions import times
+from swipelink.functions.pairing import NOBODY, Runs, best_first, best_total
 from swipelink.operators.auction import auction
 from swipelink.operators.components import label_components
 from swipelink.operators.filters import filter_matchable, filter_score
@@ -63,7 +64,7 @@ class Choices(NamedTuple):
 
 def match_one_to_one(entries: DataFrame, visits: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Keep the best pairs first: by score, then lowest entry id, then lowest visit id."""
-    chosen = _assign(_choices_by_day(entries, visits, rule), rule, pairing.best_first, _best_first_across_cluster)
+    chosen = _assign(_choices_by_day(entries, visits, rule), rule, best_first, _best_first_across_cluster)
     return chosen.join(visits.select("visit_id", "card_no"), "visit_id").select(*chosen.columns, "card_no")
 
 
@@ -74,7 +75,7 @@ def optimal_assignment(entries: DataFrame, visits: DataFrame, rule: MatchRule =
     several equally good choices is made is not defined.
     """
     choices = _choices_by_day(entries, visits, rule)
-    chosen = _assign(choices, rule, pairing.best_total, _best_total_across_cluster)
+    chosen = _assign(choices, rule, best_total, _best_total_across_cluster)
     hopefuls = choices.wishes.selectExpr("entry_id", "part AS entry_day").distinct()
     rows = materialize(hopefuls.join(chosen, "entry_id", "left"))
     # The calendar bounds the broadcast totals.
@@ -156,8 +157,8 @@ def _solve_parcel(wishes: pa.Table, offers: pa.Table, solve: Callable) -> pa.Tab
     ends = place(wishes, "earliest"), place(wishes, "latest", "right")
     starts, stops = np.searchsorted(place(offers, "visit_datetime"), ends)
     entry_ids, scores, visit_ids = map(np.asarray, (wishes["entry_id"], wishes["score"], offers["visit_id"]))
-    holders = solve(pairing.Runs(np.unique(entry_ids, return_inverse=True)[1], starts, stops, scores), visit_ids)
-    taken = holders != pairing.NOBODY
+    holders = solve(Runs(np.unique(entry_ids, return_inverse=True)[1], starts, stops, scores), visit_ids)
+    taken = holders != NOBODY
     return pa.table([entry_ids[holders[taken]], visit_ids[taken], scores[holders[taken]]], PAIR)
 
 
@@ -181,7 +182,7 @@ def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
         for _ in range(STEPS_BETWEEN_SPLITS):
             certain, rivals = take_mutual_firsts(rivals)
             chosen.append(certain)
-        solved, rivals = _solve_small_components(rivals, pairing.best_first)
+        solved, rivals = _solve_small_components(rivals, best_first)
         chosen = [materialize(reduce(DataFrame.union, [*chosen, solved]).hint("rebalance"))]
     return chosen[0]
 
@@ -189,6 +190,6 @@ def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
 def _best_total_across_cluster(rivals: Rivals) -> DataFrame:
     """Pair off heaps of copies first. What is too large for a task even then goes to auction."""
     certain, rest = take_unavoidable(rivals)
-    solved, large = _solve_small_components(rest, pairing.best_total)
+    solved, large = _solve_small_components(rest, best_total)
     chosen = certain.union(solved)
     return chosen if large is None else chosen.union(auction(member_pairs(*large).select(*PAIR)))

@@ -1,10 +1,13 @@
 import random
+import subprocess
+import sys
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from swipelink import prepare_entries, prepare_visits
 from swipelink.functions import pairing
@@ -60,6 +63,12 @@ def test_no_exchange_improves_the_greatest_total_of_a_large_component():
     assert not brute_force.can_improve(pairs, set(chosen))
 
 
+def test_the_solvers_load_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['swipelink'] = None; pickle.load(sys.stdin.buffer)"
+    task = cloudpickle.dumps([assignment._solve_parcel, pairing.best_first, pairing.best_total])
+    subprocess.run([sys.executable, "-c", load], input=task, check=True)
+
+
 def test_best_pairs_first_over_the_year(query, sql):
     assert rows(query("match_one_to_one")) == dict.fromkeys(brute_force.best_first(rows(sql("filter_score"))), 1)
 
