@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelink.llm.frames import document_key, packed, unpacked
-from swipelink.llm.texts import HASH_BASE, lists_of, map_characters, per_text, struct_of
+from swipelink.llm.texts import HASH_BASE, in_pieces, lists_of, map_characters, per_text, struct_of
 from swipelink.llm.wand import BlockMaxIndex
 from swipelink.operators.joins import broadcast_if_small, lookup_join
 from swipelink.shipping import ship_with_tasks
@@ -210,6 +210,11 @@ def _pair_terms(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each text's number of words."""
+    hashes, counts = zip(*map(_hash_words, in_pieces(texts)))
+    return np.concatenate(hashes), np.sum(counts, axis=0)
+
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     signs, owners = map_characters(texts, _word_sign, np.uint32)
     inside, alone = signs > 0, signs >= _IDEOGRAPH
     joined = inside[:-1] & inside[1:] & ~alone[:-1] & ~alone[1:]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelink.llm.frames import with_fields
-from swipelink.llm.texts import HASH_BASE, clean_text, map_characters, per_text, struct_of, text_slices
+from swipelink.llm.texts import HASH_BASE, clean_text, in_pieces, map_characters, per_text, struct_of, text_slices
 from swipelink.operators.joins import broadcast_if_small
 from swipelink.shipping import ship_with_tasks
 from swipelink.workspace import materialize
@@ -122,6 +123,18 @@ def _document_profiles(texts: pa.Array, longest: int, size: int) -> tuple[np.nda
 
 def _count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The group, hash and count of every distinct n-gram in each group of texts."""
+    keys, counts = reduce(_add_counts, (_count_keys(piece, groups, longest) for piece in in_pieces(texts)))
+    return keys >> _GRAM_BITS, keys & ((1 << _GRAM_BITS) - 1), counts
+
+
+def _add_counts(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*counted))
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(numbers, counts).astype(np.int64)
+
+
+def _count_keys(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, each a group followed by an n-gram's hash, and their counts."""
     letters, owners = map_characters(texts, lambda sign: ord(sign.lower()[0] if sign.isalpha() else " "), np.uint64)
     is_letter = letters != ord(" ")
     prefixes = (groups.astype(np.uint64) << _GRAM_BITS)[owners]
@@ -133,4 +146,4 @@ def _count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.
         # Two signs need a letter among them. Longer n-grams have only letters between their ends.
         valid = is_letter[:-1] | is_letter[1:] if length == 1 else valid[:-1] & is_letter[length - 1 : -1]
     keys, counts = (np.concatenate(parts).view(np.int64) for parts in zip(*counted))
-    return keys >> _GRAM_BITS, keys & ((1 << _GRAM_BITS) - 1), counts
+    return keys, counts

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swipelink.llm.chain_crf import ChainCrf, fit_chain_crf
 from swipelink.llm.frames import bounded_sample, with_fields
 from swipelink.llm.texts import (
+    in_pieces,
     in_repeated_window,
     lists_of,
     map_characters,
@@ -20,6 +21,7 @@ from swipelink.llm.texts import (
     split_lines,
     split_words,
     struct_of,
+    text_slices,
 )
 from swipelink.shipping import ship_with_tasks
 
@@ -96,9 +98,8 @@ def _flat_features(texts: pa.Array) -> pa.Array:
 def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each line's features, all roughly between 0 and 1, the characters in its words, and its owner."""
     lines, owners = split_lines(texts)
-    classes, line_of_character = map_characters(lines, _character_class, np.uint8)
-    by_class = np.bincount(line_of_character * len(_CLASSES) + classes, minlength=len(lines) * len(_CLASSES))
-    visible = by_class.reshape(len(lines), -1)[:, _LOWER:]
+    by_class = np.concatenate([sum(map(_count_classes, in_pieces(lines[part]))) for part in text_slices(lines)])
+    visible = by_class[:, _LOWER:]
     characters = visible.sum(axis=1)
 
     words, line_of_word = split_words(lines)
@@ -123,6 +124,12 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.column_stack(features).astype(np.float32), characters, owners
 
 
+def _count_classes(lines: pa.Array) -> np.ndarray:
+    """For each line, how many characters it has of each class."""
+    classes, owners = map_characters(lines, _character_class, np.uint8)
+    return np.bincount(owners * len(_CLASSES) + classes, minlength=len(lines) * len(_CLASSES)).reshape(len(lines), -1)
+
+
 def _character_class(character: str) -> int:
     if character.isalpha():
         return _UPPER if character.isupper() else _LOWER

@@ -7,6 +7,7 @@ each belongs to.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from swipelink.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 SLICE_BYTES = 1 << 20
 # What a text weighs besides its bytes, so that a slice has no more than 2**15 of them.
 _ROW_BYTES = 32
@@ -47,6 +49,21 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, size)
 
 
+def in_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """A slice as it is or, if it is one long text, that text in consecutive pieces, cut between words.
+
+    Work on single characters takes some fifty bytes for each, so it goes through a long text piece by piece.
+    """
+    if len(texts) != 1:
+        yield texts
+        return
+    text, start = texts[0].as_buffer(), 0
+    while gap := _GAP.search(text, start + SLICE_BYTES):
+        yield pa.array([text[start : gap.start()].to_pybytes()], texts.type)
+        start = gap.start()
+    yield pa.array([text[start:].to_pybytes()], texts.type)
+
+
 def slices(weights: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive runs that weigh no more than ``size`` or hold a single item."""
     ends, start = np.cumsum(weights), 0
