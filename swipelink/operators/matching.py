@@ -14,7 +14,16 @@ from swipelink.operators.filters import filter_matchable, filter_score
 from swipelink.operators.joins import Blocks, broadcast_if_small, lookup_join
 from swipelink.operators.ranking import top_per_group
 from swipelink.operators.similar_pairs import TILE_SCALE, Similar, similar_pairs
-from swipelink.operators.time_band import BAND_COLUMNS, IN_BAND, band_blocks, first_in_band, leaders_in_band
+from swipelink.operators.time_band import (
+    BAND_COLUMNS,
+    IN_BAND,
+    band_blocks,
+    first_in_band,
+    leaders_in_band,
+    nearest_in_band,
+    pairs_in_band,
+    time_band_join,
+)
 from swipelink.workspace import materialize, materialize_all
 
 # Entries that agree in these columns have the same candidates and scores; visits likewise.
@@ -137,6 +146,23 @@ def best_match_join(
     return filter_score(closest, rule.threshold).drop("place")
 
 
+def pairs_with_nearest_alike(entries: DataFrame, visits: DataFrame, band: Band, alike: Sequence[str]) -> DataFrame:
+    """Pairs in the band that include, of any visits equal in ``alike``, each entry's nearest with the lowest id.
+
+    In a crowded band, that is the only pair that an entry gets with visits of a common kind. Entries must be distinct.
+    """
+    blocks = band_blocks(entries, visits, band)
+    if not blocks.crowded:
+        return pairs_in_band(blocks)
+    rare, common = _rare_and_common(visits.withColumn("_kind", F.struct(*alike)), band, ["_kind"])
+    if common is None:
+        return pairs_in_band(blocks)
+    ends = materialize(span_ends(common, "visit", band, ["_kind"]))
+    asking = time_band_join(entries, ends, band).drop(*SWIPE).distinct()
+    nearest = nearest_in_band(asking, first_swipes(common, by=["_kind"]), band, ["_kind"])
+    return time_band_join(entries, rare, band).unionByName(nearest).drop("_kind")
+
+
 def _similar_names(
     blocks: Blocks, rule: MatchRule, best: int | None = None, tie_break: Sequence[str] = ()
 ) -> DataFrame:
@@ -149,15 +175,23 @@ def _contenders(
 ) -> DataFrame:
     """A few pairs per entry that include its best ``places``: from a search of rare names and a lookup of the rest."""
     name = ["visit_key", *by]
-    spanned, keys = swipes.withColumn("_span", _span("visit_datetime", rule.band)), [*name, "_span"]
-    full_spans = broadcast_if_small(spanned.groupBy(keys).count().where(F.col("count") > COMMON_NAME_VISITS))
-    rare, common = (spanned.join(full_spans, keys, how).drop("_span") for how in ("left_anti", "left_semi"))
+    rare, common = _rare_and_common(swipes, rule.band, name)
     searched = _similar_names(band_blocks(arrivals, rare, rule.band, by, TILE_SCALE), rule, places, tie_break)
-    if full_spans.isEmpty():
+    if common is None:
         return searched
     asking = like_names(arrivals, common, rule, by)
     return searched.unionByName(leaders_in_band(asking, common, tie_break, rule.band, name, places))
 
 
+def _rare_and_common(visits: DataFrame, band: Band, kind: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The visits with few of their ``kind`` in their span, and the others if there are any."""
+    spanned, keys = visits.withColumn("_span", _span("visit_datetime", band)), [*kind, "_span"]
+    full_spans = broadcast_if_small(spanned.groupBy(keys).count().where(F.col("count") > COMMON_NAME_VISITS))
+    if full_spans.isEmpty():
+        return visits, None
+    rare, common = (spanned.join(full_spans, keys, how).drop("_span") for how in ("left_anti", "left_semi"))
+    return rare, common
+
+
 def _span(time: str, band: Band) -> Column:
     return F.struct(F.col(time).cast("date").alias("day"), slot_of(F.col(time), band.seconds).alias("slot"))

@@ -3,15 +3,19 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from swipelink import Band, best_match_join
 from swipelink.config import DEFAULT_RULE
+from swipelink.learning.classifier import match_with_model, probability, training_examples
+from swipelink.learning.features import FEATURES
 from swipelink.operators.assignment import match_one_to_one, optimal_assignment
 from swipelink.operators.similar_pairs import TILE_SCALE, Similar, similar_pairs
-from swipelink.operators.time_band import IN_BAND, band_blocks, count_lower_in_band, leaders_in_band
+from swipelink.operators.time_band import IN_BAND, band_blocks, count_lower_in_band, leaders_in_band, time_band_join
 from swipelink.operators.word_matching import match_rare_tokens
 from swipelink.plans.strategies import match_nearest_in_time
 from swipelink.reports.names import duplicate_entries
@@ -37,6 +41,12 @@ def count_where(result, condition: str) -> dict:
     return {holds: count for holds, count in rows(result.groupBy(F.expr(condition)).count())}
 
 
+def pair_model(**weights: float) -> SimpleNamespace:
+    """A stand-in for a trained model, which goes by name, site and the given features."""
+    weights = {"token_sort": 3.0, "like_site": 0.5} | weights
+    return SimpleNamespace(intercept=-1.0, coefficients=Vectors.dense([weights.get(name, 0.0) for name in FEATURES]))
+
+
 @pytest.fixture(scope="module")
 def logs(spark):
     return queue(spark, "entry", "WALKIN"), queue(spark, "visit", "WALK IN")
@@ -82,6 +92,31 @@ def test_the_greatest_total_with_too_few_visits(logs):
     assert rows(counts) == {(ROWS, 40_000, 40_000): 1}
 
 
+def test_the_learned_matcher(logs):
+    sides = (log.withColumn(f"{side}_name", F.lit("Anna Smith")) for side, log in zip(("entry", "visit"), logs))
+    found = match_with_model(*sides, pair_model(moments_apart=1.0))
+    assert count_where(found, f"visit_id = entry_id AND candidates = {LAST} - {FIRST} + 1") == {True: ROWS}
+
+
+@pytest.mark.parametrize("hours_apart", [0.5, -9.0], ids=["nearer is likelier", "the band's ends are likelier"])
+def test_the_learned_matcher_in_a_crowd_equals_rating_every_pair(spark, crowded, hours_apart):
+    chance, model = random.Random(8), pair_model(moments_apart=1.0, hours_apart=hours_apart)
+
+    def log(side: str):
+        times = (datetime(2025, 3, 1) + timedelta(minutes=chance.randint(-60, 60)) for _ in range(120))
+        kinds = (["ANNA SMITH", "ANNA SMITH", "ANA SMITH", "BORIS KING", None], ["north", "south", None])
+        given = [(number, time, *map(chance.choice, kinds)) for number, time in enumerate(times)]
+        schema = f"{side}_id long, {side}_datetime timestamp_ntz, {side}_name string, {side}_site string"
+        return spark.createDataFrame(given, schema).coalesce(1)
+
+    entries, visits = log("entry").dropna(subset="entry_name"), log("visit").withColumn("card_no", F.lit("1"))
+    every_pair = training_examples(time_band_join(entries, visits).withColumn("same_person", F.lit(True)))
+    expected = {}
+    for entry, rank, visit in sorted(rows(every_pair.select("entry_id", -probability(model), "visit_id"))):
+        expected.setdefault(entry, (visit if -rank >= 0.5 else None, -rank))
+    assert mapping(match_with_model(entries, visits, model), "entry_id", "visit_id", "probability") == expected
+
+
 def test_overdue_entries(logs, tmp_path):
     entries = logs[0].selectExpr("entry_id", "entry_datetime AS entry_date", "entry_key AS name")
     loaded = "visit_datetime + if(visit_id = 0, 1, 48) * INTERVAL '1' HOUR AS loaded_at"
