@@ -8,7 +8,7 @@ one that is not is solved by repeated joins across the cluster, which is slow bu
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +75,8 @@ def optimal_assignment(entries: DataFrame, visits: DataFrame, rule: MatchRule =
     several equally good choices is made is not defined.
     """
     choices = _choices_by_day(entries, visits, rule)
-    chosen = _assign(choices, rule, best_total, _best_total_across_cluster)
+    entry_times = choices.wishes.select("entry_id", "entry_datetime").distinct()
+    chosen = _assign(choices, rule, best_total, partial(_best_total_across_cluster, entry_times=entry_times))
     hopefuls = choices.wishes.selectExpr("entry_id", "part AS entry_day").distinct()
     rows = materialize(hopefuls.join(chosen, "entry_id", "left"))
     # The calendar bounds the broadcast totals.
@@ -187,9 +188,12 @@ def _best_first_across_cluster(rivals: Rivals | None) -> DataFrame:
     return chosen[0]
 
 
-def _best_total_across_cluster(rivals: Rivals) -> DataFrame:
+def _best_total_across_cluster(rivals: Rivals, entry_times: DataFrame) -> DataFrame:
     """Pair off heaps of copies first. What is too large for a task even then goes to auction."""
     certain, rest = take_unavoidable(rivals)
     solved, large = _solve_small_components(rest, best_total)
     chosen = certain.union(solved)
-    return chosen if large is None else chosen.union(auction(member_pairs(*large).select(*PAIR)))
+    if large is None:
+        return chosen
+    timed = lookup_join(member_pairs(*large).select(*PAIR), entry_times, ["entry_id"])
+    return chosen.union(auction(timed).select(*PAIR))

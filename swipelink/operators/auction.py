@@ -1,52 +1,104 @@
-"""Maximum-weight matching by auction (Bertsekas, 1988), for a graph too large for any one task."""
+"""Maximum-weight matching by auction, for a graph too large for any one task.
+
+Rivals are close in time, so the bidders are cut by time into bounded blocks, and most contests are settled within a
+task. Between passes, the highest bid for each lot stands and the cuts move. That a block does not see the bids of
+the others does no harm, because prices only rise (Bertsekas and Castañon, "Parallel synchronous and asynchronous
+implementations of the auction algorithm", 1991).
+"""
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelink.functions.pairing import NOBODY
+from swipelink.functions.times import slot_of
 from swipelink.operators.joins import lookup_join
-from swipelink.operators.ranking import top_per_group
+from swipelink.operators.ranking import running_total
+from swipelink.shipping import ship_with_tasks
 from swipelink.workspace import materialize, restart_from
 
+ship_with_tasks(__name__)
+
 FIRST_INCREMENT = 10.0
 INCREMENT_DIVISOR = 10.0
 TOLERANCE = 1e-6
+# A block has at most this many offers, besides those of its first bidder.
+BLOCK_OFFERS = 1_000_000
+# The cuts move by this share of a block. With the golden ratio they never return to the same place.
+_CUT_STEP = (5**0.5 - 1) / 2
 
 
-def auction(pairs: DataFrame, tolerance: float | None = None) -> DataFrame:
-    """Rows of ``entry_id``, ``visit_id`` and ``score``, each id once, whose sum is within ``tolerance`` of the best.
+def auction(pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Those of ``pairs`` that use no ``entry_id`` or ``visit_id`` twice and have the best sum of ``score``.
 
     An auction needs a lot for every bidder, so the graph is mirrored: entries bid for visits, visits bid for
     entries, and each may settle for itself at no gain. It is held again with ever smaller bid increments, from the
-    prices of the time before, until the increments of all bidders together are within the tolerance.
+    prices of the time before, until the increments of all bidders together are within ``tolerance``, and so the sum is
+    too. A pair's ``entry_datetime`` only decides who shares a block.
     """
     pairs = materialize(pairs.selectExpr("*", "concat('e', entry_id) AS entry", "concat('v', visit_id) AS visit"))
     mirrored = "stack(4, entry, visit, score, visit, entry, score, entry, entry, 0d, visit, visit, 0d)"
-    offers = materialize(pairs.selectExpr(f"{mirrored} AS (bidder, lot, gain)").distinct())
-    bidders = materialize(offers.select("bidder").distinct())
+    offers = pairs.selectExpr(f"{mirrored} AS (bidder, lot, gain)", "entry_datetime")
+    offers = materialize(offers.groupBy("bidder", "lot", "gain").agg(F.min("entry_datetime").alias("time")))
+    bidders = restart_from(_in_time_order(offers))
+    offers = restart_from(lookup_join(offers.drop("time"), bidders, ["bidder"]))
     lots = bidders.selectExpr("bidder AS lot", "0d AS price")
 
-    increment, finest = FIRST_INCREMENT, (tolerance or TOLERANCE) / max(bidders.count(), 1)
+    increment, finest, shifts = FIRST_INCREMENT, tolerance / max(bidders.count(), 1), count(0.0, _CUT_STEP)
     while True:
-        lots, waiting = lots.withColumn("owner", F.lit(None).cast("string")), bidders
-        while not waiting.isEmpty():
-            lots = restart_from(_take_bids(offers.join(waiting, "bidder"), lots, increment))
-            waiting = bidders.join(lots.selectExpr("owner AS bidder"), "bidder", "left_anti")
+        lots = lots.withColumn("owner", F.lit(None).cast("string"))
+        while not lots.where("owner IS NULL").isEmpty():
+            lots = restart_from(_take_bids(bidders, offers, lots, increment, next(shifts)))
         if increment <= finest:
             won = lots.selectExpr("owner AS entry", "lot AS visit")
             return pairs.join(won, ["entry", "visit"]).drop("entry", "visit")
         increment /= INCREMENT_DIVISOR
 
 
-def _take_bids(offers: DataFrame, lots: DataFrame, increment: float) -> DataFrame:
-    """Each waiting bidder raises its best lot by that lot's lead over its second best; the highest raise wins."""
-    valued = lookup_join(offers, lots, ["lot"]).withColumn("value", F.col("gain") - F.col("price"))
-    best_two = top_per_group(valued, ["bidder"], [F.desc("value"), F.xxhash64("bidder", "lot")], 2, place="place")
-    bids = best_two.groupBy("bidder").agg(
-        F.min_by("lot", "place").alias("lot"), (F.max("value") - F.min("value") + increment).alias("rise")
-    )
-    winning = top_per_group(bids, ["lot"], [F.desc("rise"), "bidder"])
-    return lots.join(winning, "lot", "left").selectExpr(
-        "lot", "price + zeroifnull(rise) AS price", "coalesce(bidder, owner) AS owner"
-    )
+def _in_time_order(offers: DataFrame) -> DataFrame:
+    """Each ``bidder``, its ``day``, and as its ``place`` the number of that day's offers up to its own."""
+    bidders = offers.groupBy("bidder").agg(F.min("time").alias("time"), F.count("*").alias("offers"))
+    # A hash orders the bidders of one second, so that a crowd can be cut too.
+    turn = F.shiftleft(slot_of(F.col("time"), 1), 24) + F.pmod(F.xxhash64("bidder"), 1 << 24)
+    ordered = bidders.withColumns({"day": F.col("time").cast("date"), "turn": turn})
+    return running_total(ordered, ["day"], "turn", "offers", into="place").select("bidder", "day", "place")
+
+
+def _take_bids(bidders: DataFrame, offers: DataFrame, lots: DataFrame, increment: float, shift: float) -> DataFrame:
+    """The lots after one pass over the blocks in which a bidder has none."""
+    block = F.struct("day", F.floor(F.col("place") / BLOCK_OFFERS + shift).alias("number")).alias("block")
+    waiting = bidders.join(lots.selectExpr("owner AS bidder"), "bidder", "left_anti")
+    unsettled = offers.select("bidder", "lot", "gain", block).join(waiting.select(block).distinct(), "block")
+    tasks = lots.sparkSession.sparkContext.defaultParallelism
+    blocks = lookup_join(unsettled, lots, ["lot"]).repartition(tasks, "block").groupBy("block")
+    bids = blocks.applyInArrow(lambda own: _bid_within_block(own, increment), "lot string, price double, owner string")
+    highest = lots.union(bids).groupBy("lot").agg(F.max(F.struct("price", "owner")).alias("bid"))
+    return highest.select("lot", "bid.*")
+
+
+def _bid_within_block(offers: pa.Table, increment: float) -> pa.Table:
+    """The lot that each bidder ends up with. One that has none raises its best by the lead over its second best."""
+    offers = offers.sort_by([("bidder", "ascending"), ("lot", "ascending")])
+    bidders, lots = offers["bidder"].unique(), offers["lot"].unique()
+    starts = np.append(pc.index_in(bidders, offers["bidder"]), len(offers))
+    wanted, gains = pc.index_in(offers["lot"], lots).to_numpy(), offers["gain"].to_numpy()
+    opening = offers.take(pc.index_in(lots, offers["lot"]))
+    prices = opening["price"].to_numpy().copy()
+    owners = pc.index_in(opening["owner"], bidders).fill_null(NOBODY).to_numpy().copy()
+
+    for bidder in np.setdiff1d(np.arange(len(bidders)), owners):
+        while bidder != NOBODY:
+            own = slice(starts[bidder], starts[bidder + 1])
+            values = gains[own] - prices[wanted[own]]
+            second, best = values.argpartition(-2)[-2:]
+            lot = wanted[own][best]
+            prices[lot] += max(values[best] - values[second] + increment, np.spacing(prices[lot]))
+            owners[lot], bidder = bidder, owners[lot]
+    held = np.flatnonzero(owners != NOBODY)
+    return pa.table({"lot": lots.take(held), "price": prices[held], "owner": bidders.take(owners[held])})

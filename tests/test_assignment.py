@@ -141,7 +141,6 @@ def test_best_pairs_first_across_the_cluster(too_large_for_a_task):
 
 
 def test_greatest_total_across_the_cluster(too_large_for_a_task, monkeypatch):
-    monkeypatch.setattr(auction, "TOLERANCE", 6.0)  # the second-best total is more than 50 lower
     monkeypatch.setattr(assignment, "auction", Mock(wraps=auction.auction))
     entries, visits, pairs = too_large_for_a_task
     chosen = list(rows(assignment.optimal_assignment(entries, visits), *PAIR))
@@ -149,3 +148,16 @@ def test_greatest_total_across_the_cluster(too_large_for_a_task, monkeypatch):
     assert sum(pair[2] for pair in chosen) == pytest.approx(brute_force.best_total(pairs))
     assert len(chosen) > len(brute_force.best_first(pairs))
     assignment.auction.assert_called_once()
+
+
+def test_an_auction_in_several_blocks_tells_totals_apart_that_differ_in_the_fifth_decimal(spark, monkeypatch):
+    monkeypatch.setattr(auction, "BLOCK_OFFERS", 3000)
+    chance, scores = random.Random(6), [score - step * 1e-5 for score in (63, 70.1, 93.3, 100) for step in range(3)]
+    # Each entry shares a visit with the next, so all 2,400 rows are one component.
+    reached = {entry: {entry, entry + 1, *chance.sample(range(entry - 6, entry + 7), 2)} for entry in range(1200)}
+    pairs = [(entry, visit, chance.choice(scores)) for entry, visits in reached.items() for visit in sorted(visits)]
+    time = "TIMESTAMP_NTZ '2025-07-19 18:00:00' + entry_id div 3 * INTERVAL '1' SECOND AS entry_datetime"
+    given = spark.createDataFrame(pairs, "entry_id long, visit_id long, score double").selectExpr("*", time)
+    chosen = list(rows(auction.auction(given), *PAIR).elements())
+    assert_one_to_one(chosen, pairs)
+    assert not brute_force.can_improve(pairs, set(chosen))
