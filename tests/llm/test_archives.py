@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 
@@ -81,6 +82,43 @@ def test_damage_is_reported_and_the_rest_is_converted(spark, tmp_path):
     assert rows(converted, "payload", "problem") == {(b"good", None): 7}
 
 
+def test_the_fields_of_version_2_are_kept(spark):
+    moved = b"http://a.example/ 192.0.2.1 19961104142103 text/html 302 c0ffee http://b.example/ 209 made-up.arc 1\nx\n"
+    given = archives(spark, new=version_block(2) + moved, old=version_block(1) + record(1, "ftp://x/", b"x"))
+    found = read_arc(given).where("record_type != 'warcinfo'")
+    assert set(rows(found, "status", "checksum", "location", "stated_offset", "stated_file")) == {
+        (302, "c0ffee", "http://b.example/", 209, "made-up.arc"),
+        (None, None, None, None, None),
+    }
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_false_length_costs_only_its_own_record(spark, pack):
+    later = [record(1, f"ftp://later.example/{number}", b"sound") for number in range(3)]
+    lengths = {"ends_at_a_space": 3, "ends_in_a_later_record": 100, "ends_beyond": 10**6, "absurd": 10**15}
+    contents = {
+        name: b"".join(map(pack, [version_block(1), record(1, "ftp://x/", b"two words", length=length), *later]))
+        for name, length in lengths.items()
+    }
+    found = read_arc(archives(spark, **contents)).where("offset > 0")
+    outcomes = {("wrong length", None): 1, (None, b"sound"): 3}
+    expected = {(name, *outcome): count for name in lengths for outcome, count in outcomes.items()}
+    assert rows(found, "archive", "problem", "payload") == expected
+
+
+@pytest.mark.parametrize("size", [200, 200_000])
+def test_a_broken_gzip_member_costs_only_its_own_record(spark, size):
+    start, good = gzip.compress(version_block(2)), gzip.compress(record(2, "ftp://good.example/", b"good"))
+    member = gzip.compress(record(2, "ftp://x/", random.Random(size).randbytes(size)))
+    damages = {"changed": member[:150] + bytes(8) + member[158:], "cut": member[:-40], "foreign": b"not gzip"}
+    contents = {name: start + good + damaged + good + good + bytes(9) for name, damaged in damages.items()}
+    found = read_arc(archives(spark, **contents))
+    assert rows(found.where("problem IS NULL AND offset > 0"), "archive", "version", "payload") == {
+        (name, 2, b"good"): 3 for name in damages
+    }
+    assert rows(found.where("problem = 'broken compression'"), "archive") == {(name,): 1 for name in damages}
+
+
 def test_a_round_trip_with_revisits(spark, tmp_path):
     huge = b"0123456789abcdef" * (1 << 20) + b"\xff"
     pages = [("late", b"same", "2001"), ("tiny", b"x", "2001"), ("huge", huge, "2001")]
@@ -123,6 +161,13 @@ def test_the_reader_notices_changed_and_cut_records(spark):
     }
 
 
+def test_the_reader_goes_on_at_the_next_record(spark):
+    sound = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    content = b"stray\nlines\n" + sound + sound.replace(b"3", b"20") + sound + sound.replace(b"3", b"9" * 5000) + sound
+    found = read_warc(archives(spark, one=content))
+    assert rows(found, "problem", "payload") == {(None, b"abc"): 3, ("incomplete record", None): 3}
+
+
 def test_no_archives_and_a_folder_in_use(spark, tmp_path):
     assert convert_to_warc(archives(spark), str(tmp_path / "out")).isEmpty()
     assert read_warc(scan_archives(spark, str(tmp_path / "out"))).isEmpty()
