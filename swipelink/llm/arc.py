@@ -9,13 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
 from uuid import NAMESPACE_URL
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelink.llm.archive_files import parse_archives, read_declared, sha1_label
+from swipelink.llm.archive_files import parse_archives, sha1_label
+from swipelink.llm.archive_reader import ArchiveReader
 from swipelink.llm.warc import BLOCK_COLUMNS, split_block, write_warc
 from swipelink.operators.joins import broadcast_if_small
 from swipelink.shipping import ship_with_tasks
@@ -26,10 +26,12 @@ ship_with_tasks(__name__)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The header lines by version. Old crawlers left spaces in URLs and content types, and cut dates short.
 _START = r"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<arc_date>[0-9]{8,17}) (?P<mime>[^ ;]*(?:; ?[^ ;]*)*) "
-_HEADER_LINES = {
-    2: re.compile(_START + r"(?:[0-9]+|-) \S+ \S+ [0-9]+ \S+ (?P<length>[0-9]{1,18})"),
-    1: re.compile(_START + r"(?P<length>[0-9]{1,18})"),
-}
+_ADDED_IN_VERSION_2 = (
+    r"(?:-|(?P<status>[0-9]+)) (?:-|(?P<checksum>\S+)) (?:-|(?P<location>\S+)) "
+    r"(?P<stated_offset>[0-9]+) (?P<stated_file>\S+) "
+)
+_LENGTH = r"(?P<length>[0-9]{1,18})"
+_HEADER_LINES = {2: re.compile(_START + _ADDED_IN_VERSION_2 + _LENGTH), 1: re.compile(_START + _LENGTH)}
 _VERSION_BLOCK = "filedesc:"
 
 
@@ -39,11 +41,15 @@ def read_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     The version block becomes a ``warcinfo`` record, an HTTP or DNS answer a ``response``, and anything else a
     ``resource``. An id is a version 5 UUID of the path and the offset, so every run gives the same. Dates are UTC.
 
-    A damaged stretch gives one row with a ``problem``, and reading goes on at the next header line. Without
-    ``payloads``, that column is null.
+    ``status``, ``checksum``, ``location``, ``stated_offset`` and ``stated_file`` are null in version 1, and where
+    version 2 has a dash. The format leaves the kind of checksum open, so it is not tested.
+
+    A damaged stretch gives one row with a ``problem``, and reading goes on at the next header line, even if that lies
+    within a length that proved false. Without ``payloads``, that column is null.
     """
-    fields = "version int, info_offset long, url string, ip string, arc_date string, mime string, payload_digest string"
-    records = parse_archives(archives, partial(_records, payloads=payloads), f"{fields}, {BLOCK_COLUMNS}")
+    stated = ", ".join(f"{name} string" for name in _HEADER_LINES[2].groupindex if name != "length")
+    fields = f"version int, info_offset long, {stated}, payload_digest string, {BLOCK_COLUMNS}"
+    records = parse_archives(archives, partial(_records, payloads=payloads), fields)
     is_info, is_http = F.col("url").startswith(_VERSION_BLOCK), F.length("http_headers") > 0
     is_answer = is_http | F.col("url").startswith("dns:")
     moment = F.regexp_replace(F.rpad("arc_date", 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
@@ -51,6 +57,8 @@ def read_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     return records.withColumns(
         {
             "problem": F.coalesce("problem", F.when(moment.try_cast("timestamp_ntz").isNull(), "impossible date")),
+            "status": F.col("status").try_cast("int"),
+            "stated_offset": F.col("stated_offset").try_cast("long"),
             "record_type": F.when(is_info, "warcinfo").when(is_answer, "response").when(~is_answer, "resource"),
             "record_id": _record_id("offset"),
             "date": F.concat(moment, F.lit("Z")),
@@ -103,12 +111,12 @@ def _record_id(offset: str) -> Column:
     return F.regexp_replace(F.overlay(digest, variant, 17), groups, "<urn:uuid:$1-$2-5$3-$4-$5>")
 
 
-def _records(stream: BinaryIO, payloads: bool) -> Iterator[dict]:
+def _records(reader: ArchiveReader, payloads: bool) -> Iterator[dict]:
     version, info_offset, lost = None, None, False
-    while line := stream.readline():
+    while line := reader.line():
         if line.isspace():
             continue
-        offset = stream.tell() - len(line)
+        offset = reader.offset - len(line)
         text = line.decode(errors="replace").rstrip()
         is_info = text.startswith(_VERSION_BLOCK)
         # Until a version block has said which layout applies, a line may have either.
@@ -120,15 +128,17 @@ def _records(stream: BinaryIO, payloads: bool) -> Iterator[dict]:
             lost = True
             continue
 
-        block = read_declared(stream, int(header["length"]))
         # A line break follows each record. Writers differ on whether the version block's length includes it.
-        lost = len(block) < int(header["length"]) or not is_info and bool(stream.read(1).strip())
+        block = reader.block(int(header["length"]), closed=not is_info)
+        if lost := block is None:
+            yield {"offset": offset, "problem": "wrong length", **header.groupdict()}
+            continue
+
         if is_info:
             version, info_offset = {b"1 ": 1, b"2 ": 2}.get(block[:2]), offset
         http_headers, payload = split_block(block, block.startswith(b"HTTP/"))
         yield {
             "offset": offset,
-            "problem": "wrong length" if lost else None,
             "version": version,
             "info_offset": info_offset,
             **header.groupdict(),

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 import zlib
 from collections.abc import Callable, Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from swipelink.llm.archive_reader import ArchiveReader
 from swipelink.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 4 << 20
 
 
@@ -29,45 +26,34 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def parse_archives(archives: DataFrame, parse: Callable[[BinaryIO], Iterator[dict]], fields: str) -> DataFrame:
+def parse_archives(archives: DataFrame, parse: Callable[[ArchiveReader], Iterator[dict]], fields: str) -> DataFrame:
     """The records that ``parse`` finds in each archive, with its path as ``archive``, an ``offset`` and a ``problem``.
 
     Archives may be plain or gzipped, and are unpacked as they are read. Offsets count unpacked bytes. Broken
-    compression ends an archive with a row that has only a ``problem``. A null content is an empty archive.
+    compression gives a row with a ``problem``, and reading goes on at the next gzip member. A null content is an
+    empty archive.
     """
     schema = StructType.fromDDL(f"archive string, offset long, problem string, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
-    def record_batches(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
-        rows = []
-        try:
-            for record in parse(stream):
-                if rows and record["offset"] - rows[0]["offset"] > _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows = []
-                rows.append({"archive": path, **record})
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            rows.append({"archive": path, "problem": "broken compression"})
+    def record_batches(path: str, content: memoryview) -> Iterator[pa.RecordBatch]:
+        reader, rows = ArchiveReader(content), []
+        for record in parse(reader):
+            if rows and record["offset"] - rows[0]["offset"] > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows = []
+            rows.append({"archive": path, **record})
+        rows += ({"archive": path, "offset": at, "problem": "broken compression"} for at in sorted(reader.breaks))
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                yield from record_batches(path.as_py(), content.as_py() or b"")
+                yield from record_batches(path.as_py(), memoryview(content.as_buffer() or b""))
 
     return archives.select("path", "content").mapInArrow(parse_all, schema)
 
 
-def read_declared(stream: BinaryIO, length: int) -> bytes:
-    """The next ``length`` bytes or as many as are left, without reserving room for a length that may be false."""
-    pieces = []
-    while length and (piece := stream.read(min(length, _BATCH_BYTES))):
-        pieces.append(piece)
-        length -= len(piece)
-    return b"".join(pieces)
-
-
 def sha1_label(data: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelink.llm.archive_files import gzip_member, parse_archives, read_declared, sha1_label, write_members
+from swipelink.llm.archive_files import gzip_member, parse_archives, sha1_label, write_members
+from swipelink.llm.archive_reader import ArchiveReader
 from swipelink.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,6 +36,7 @@ FIELDS = {
     "content_type": "Content-Type",
 }
 BLOCK_COLUMNS = "http_headers binary, payload binary, payload_bytes long"
+_LENGTH = re.compile("[0-9]{1,18}")
 _END_OF_HTTP_HEADERS = re.compile(rb"\n\r?\n|\Z")
 
 
@@ -58,8 +59,8 @@ def write_warc(records: DataFrame, folder: str, level: int = 3) -> None:
 def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of each ``path`` and ``content``. Without ``payloads``, that column is null but is still checked.
 
-    A record that does not have its declared SHA-1 digests has a ``problem``. Where no whole record can be read, a row
-    with only a ``problem`` ends the archive.
+    A record that does not have its declared SHA-1 digests has a ``problem``. A stretch in which no whole record can be
+    read gives one row with only a ``problem``, and reading goes on at the next record.
     """
     fields = ", ".join(f"{name} string" for name in FIELDS)
     return parse_archives(archives, partial(_records, payloads=payloads), f"{fields}, {BLOCK_COLUMNS}")
@@ -71,17 +72,18 @@ def split_block(block: bytes, is_http: bool) -> tuple[bytes, bytes]:
     return block[:cut], block[cut:]
 
 
-def _records(stream: BinaryIO, payloads: bool) -> Iterator[dict]:
-    columns = {name: field.lower() for name, field in FIELDS.items()}
-    while line := stream.readline():
-        if line.isspace():
+def _records(reader: ArchiveReader, payloads: bool) -> Iterator[dict]:
+    columns, lost = {name: field.lower() for name, field in FIELDS.items()}, False
+    while line := reader.line():
+        if line.isspace() or lost and not line.startswith(b"WARC/"):
             continue
-        offset = stream.tell() - len(line)
-        header = _header(stream) if line.startswith(b"WARC/") else {}
+        offset = reader.offset - len(line)
+        header = _header(reader) if line.startswith(b"WARC/") else {}
         declared = header.get("content-length", "")
-        if not declared.isdecimal() or len(block := read_declared(stream, int(declared))) < int(declared):
+        block = reader.block(int(declared)) if _LENGTH.fullmatch(declared) else None
+        if lost := block is None:
             yield {"offset": offset, "problem": "incomplete record"}
-            return
+            continue
         http_headers, payload = split_block(block, header.get("content-type", "").startswith("application/http"))
         digested = {"warc-block-digest": block}
         if header.get("warc-type") != "revisit":
@@ -97,9 +99,9 @@ def _records(stream: BinaryIO, payloads: bool) -> Iterator[dict]:
         }
 
 
-def _header(stream: BinaryIO) -> dict[str, str]:
+def _header(reader: ArchiveReader) -> dict[str, str]:
     header = {}
-    while line := stream.readline().strip():
+    while line := reader.line().strip():
         field, _, value = line.decode(errors="replace").partition(":")
         header[field.lower()] = value.strip()
     return header

@@ -163,8 +163,8 @@ def test_the_reader_notices_changed_and_cut_records(spark):
 
 def test_the_reader_goes_on_at_the_next_record(spark):
     sound = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
-    content = b"stray\nlines\n" + sound + sound.replace(b"3", b"20") + sound + sound.replace(b"3", b"9" * 5000) + sound
-    found = read_warc(archives(spark, one=content))
+    damages = [b"stray\nlines\n", sound.replace(b"3", b"20"), sound.replace(b"3", b"9" * 5000)]
+    found = read_warc(archives(spark, one=b"".join(damaged + sound for damaged in damages)))
     assert rows(found, "problem", "payload") == {(None, b"abc"): 3, ("incomplete record", None): 3}
 
 
