@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from swipelink.llm.bit_slices import close_pairs
 from swipelink.llm.frames import document_key, packed, unpacked
-from swipelink.llm.texts import lists_of, per_text, slices, split_words
+from swipelink.llm.texts import in_pieces, lists_of, per_text, slices, split_words
 from swipelink.operators.components import label_components
 from swipelink.operators.joins import broadcast_if_small, lookup_join
 from swipelink.operators.ranking import top_per_group
@@ -122,11 +122,31 @@ def _first_members(rows: DataFrame, method: SimHash) -> DataFrame:
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
-    words, owners = split_words(pc.ascii_lower(texts))
+    margins = sum(_vote(words, owners, len(texts), width) for words, owners in _word_runs(texts, width))
+    return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _word_runs(texts: pa.Array, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The lower-case words and their owners. A long text's come in runs that overlap by one word short of a shingle."""
+    if len(texts) != 1:
+        yield split_words(pc.ascii_lower(texts))
+        return
+    words, has_shingle = texts[:0], False
+    for piece in in_pieces(texts):
+        words = pa.concat_arrays([words, split_words(pc.ascii_lower(piece))[0]])
+        if len(words) >= width:
+            yield words, np.zeros(len(words), np.int64)
+            words, has_shingle = words[len(words) - width + 1 :], True
+    if not has_shingle:
+        yield words, np.zeros(len(words), np.int64)
+
+
+def _vote(words: pa.Array, owners: np.ndarray, text_count: int, width: int) -> np.ndarray:
+    """By text and bit, how many more of the shingles' hashes have the bit than lack it."""
     spaced = pc.binary_join(lists_of(words.cast(pa.binary()), [len(words)]), b" ")[0].as_py()
     lengths = pc.binary_length(words).to_numpy()
     starts = np.cumsum(lengths + 1) - lengths - 1
-    word_counts = np.bincount(owners, minlength=len(texts))
+    word_counts = np.bincount(owners, minlength=text_count)
     text_ends = np.cumsum(word_counts)
     shingle_counts = np.where(word_counts > 0, np.maximum(word_counts - width + 1, 1), 0)
     first = np.flatnonzero(np.arange(len(words)) < (text_ends - word_counts + shingle_counts)[owners])
@@ -137,11 +157,10 @@ def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
     by_byte = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8).T)
     filled = np.flatnonzero(shingle_counts)
     offsets = (np.cumsum(shingle_counts) - shingle_counts)[filled]
-    fingerprints = np.zeros(len(texts), np.uint64)
+    votes = np.zeros((text_count, 64), np.int32)
     for bit in range(64):
-        votes = np.add.reduceat(by_byte[bit // 8] >> bit % 8 & 1, offsets, dtype=np.int32)
-        fingerprints[filled] |= (votes > shingle_counts[filled] // 2).astype(np.uint64) << bit
-    return pa.array(fingerprints.view(np.int64))
+        votes[filled, bit] = np.add.reduceat(by_byte[bit // 8] >> bit % 8 & 1, offsets, dtype=np.int32)
+    return 2 * votes - shingle_counts[:, None]
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

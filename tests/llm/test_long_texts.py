@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from swipelink.llm import decontamination, language, line_quality, texts
+from swipelink.llm import decontamination, language, line_quality, simhash, texts
 from tests.llm.made_up import prose
 
 
@@ -18,7 +18,11 @@ def language_profile(batch: pa.Array) -> list[np.ndarray]:
     return [np.sort(grams), ranks[np.argsort(grams)]]
 
 
-KERNELS = [language_profile, decontamination._words, line_quality._describe_lines]
+def fingerprints(batch: pa.Array) -> list[int]:
+    return simhash._fingerprints(batch, width=3).to_pylist()
+
+
+KERNELS = [language_profile, fingerprints, decontamination._words, line_quality._describe_lines]
 
 
 @given(st.text("abÉß漢🙂.1 \t\n\xa0", max_size=60), st.integers(1, 9), st.sampled_from([pa.string(), pa.large_string()]))
