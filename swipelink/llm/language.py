@@ -9,16 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelink.llm.frames import with_fields
-from swipelink.llm.texts import HASH_BASE, clean_text, in_pieces, map_characters, per_text, struct_of, text_slices
+from swipelink.llm.texts import (
+    HASH_BASE,
+    SHORT_SLICE_BYTES,
+    clean_text,
+    in_pieces,
+    map_characters,
+    per_text,
+    slices,
+    struct_of,
+)
 from swipelink.operators.joins import broadcast_if_small
 from swipelink.shipping import ship_with_tasks
 from swipelink.workspace import materialize
@@ -48,16 +58,8 @@ def fit_profiles(
     Counts are summed within the tasks and shuffled by n-gram, so a dominant language makes no hot key. A language
     whose texts have no letter gets no profile.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                languages = batch["lang"][part].dictionary_encode()
-                groups, grams, counts = _count_grams(batch["text"][part], languages.indices.to_numpy(), longest)
-                yield pa.record_batch({"lang": languages.dictionary.take(groups), "gram": grams, "count": counts})
-
     labelled = documents.select(F.col(lang).cast("string").alias("lang"), clean_text(text).alias("text")).dropna()
-    partial_counts = labelled.mapInArrow(count, "lang string, gram long, count long")
+    partial_counts = labelled.mapInArrow(partial(_count_batches, longest=longest), "lang string, gram long, count long")
     top = materialize(_ranked(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), size))
     if top.count() > MAX_PROFILE_ROWS:
         raise ValueError(f"the profiles exceed {MAX_PROFILE_ROWS} n-grams; does {lang!r} hold languages?")
@@ -93,7 +95,18 @@ def identify_language(
             winners[nearer], least[nearer] = language, distance[nearer]
         return struct_of(lang_pred=names[winners], score=np.maximum(1 - least / np.maximum(greatest, 1), 0))
 
-    return with_fields(documents, per_text(nearest, "lang_pred string, score double", text))
+    return with_fields(documents, per_text(nearest, "lang_pred string, score double", text, SHORT_SLICE_BYTES))
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """For each batch and each ``lang`` in it, the ``count`` of every ``gram``."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        for language, rows in batch.select(["lang"]).to_pandas().groupby("lang").indices.items():
+            parts = (batch["text"].take(rows[part]) for part in slices(sizes[rows], SHORT_SLICE_BYTES))
+            pieces = (piece for part in parts for piece in in_pieces(part))
+            grams, counts = reduce(_add_counts, (_count_keys(piece, np.zeros(len(piece)), longest) for piece in pieces))
+            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
 
 def _ranked(totals: DataFrame, size: int) -> DataFrame:
@@ -129,8 +142,10 @@ def _count_grams(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.
 
 def _add_counts(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*counted))
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(numbers, counts).astype(np.int64)
+    # The keys come in a few sorted runs, which a stable sort only has to merge.
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _count_keys(texts: pa.Array, groups: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from swipelink.llm.frames import packed, unpacked, with_fields
 from swipelink.llm.sketches import merge_sketches, quantiles, sketch
-from swipelink.llm.texts import in_repeated_window, numbered, per_text, seen_before, split_lines, split_words, struct_of
+from swipelink.llm.texts import (
+    SHORT_SLICE_BYTES,
+    in_repeated_window,
+    numbered,
+    per_text,
+    seen_before,
+    split_lines,
+    split_words,
+    struct_of,
+)
 from swipelink.operators.joins import broadcast_if_small
 from swipelink.shipping import ship_with_tasks
 
@@ -68,7 +77,8 @@ def measure_texts(
     word, ``n_dup_lines`` those of them that equal an earlier line, and ``n_repeat_words`` the words in runs of three
     that the text has more than once. ``base_failed`` marks texts too short or too repetitive for any source.
     """
-    measured = with_fields(documents, per_text(_measure, ", ".join(f"{name} long" for name in MEASURES), text))
+    fields = ", ".join(f"{name} long" for name in MEASURES)
+    measured = with_fields(documents, per_text(_measure, fields, text, SHORT_SLICE_BYTES))
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * words
     return measured.withColumn("base_failed", (words < min_words) | repetitive)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from swipelink.llm.bit_slices import close_pairs
 from swipelink.llm.frames import document_key, packed, unpacked
-from swipelink.llm.texts import in_pieces, lists_of, per_text, slices, split_words
+from swipelink.llm.texts import SHORT_SLICE_BYTES, in_pieces, lists_of, per_text, slices, split_words
 from swipelink.operators.components import label_components
 from swipelink.operators.joins import broadcast_if_small, lookup_join
 from swipelink.operators.ranking import top_per_group
@@ -56,7 +56,7 @@ class SimHash:
         A-Z are lower-cased and repeated shingles all count. A text with too few words is one shingle, and one
         without a word has the fingerprint 0.
         """
-        return per_text(partial(_fingerprints, width=self.shingle_words), "long", text)
+        return per_text(partial(_fingerprints, width=self.shingle_words), "long", text, SHORT_SLICE_BYTES)
 
     def key_masks(self) -> list[int]:
         blocks = np.array_split(np.uint64(1) << np.arange(64, dtype=np.uint64), self.radius + self.key_blocks)

@@ -1,6 +1,6 @@
 """Cutting the Arrow batches of a task into slices, and their texts into lines, words and characters.
 
-A slice holds about a megabyte of whole texts, or one longer text, so the memory that a task needs follows its
+A slice holds up to a megabyte of whole texts, or one longer text, so the memory that a task needs follows its
 longest text and not its partition. Parts of texts come as one flat array, with the ``owners`` that say which text
 each belongs to.
 """
@@ -23,7 +23,9 @@ ship_with_tasks(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
 _GAP = re.compile(rb"[\x20\x09-\x0D]")
+# Kernels that take many steps through a slice want it long. The others are as fast on a short one, in less memory.
 SLICE_BYTES = 1 << 20
+SHORT_SLICE_BYTES = 1 << 18
 # What a text weighs besides its bytes, so that a slice has no more than 2**15 of them.
 _ROW_BYTES = 32
 # The base of polynomial hashes: 2**64 divided by the golden ratio.
@@ -35,12 +37,14 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """The column that ``kernel`` computes, with one value for each text of a slice."""
+def per_text(
+    kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, size: int = SLICE_BYTES
+) -> Column:
+    """The column that ``kernel`` computes, with one value for each text of a slice of ``size`` bytes."""
 
     @F.arrow_udf(result_type)
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts)])
+        return pa.concat_arrays([kernel(texts[part]) for part in text_slices(texts, size)])
 
     return by_slices(clean_text(text))
 
