@@ -15,6 +15,7 @@ from swipelink.llm.language import UNDETERMINED, fit_profiles, identify_language
 from swipelink.llm.mixing import count_words, mix_sources
 from swipelink.llm.quality_rules import apply_thresholds, fit_thresholds, measure_texts, sketch_measures
 from swipelink.llm.simhash import SimHash, drop_near_duplicates
+from swipelink.llm.texts import limit_batches
 from swipelink.queries.tables import table
 from swipelink.workspace import restart_from
 
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row is judged by its text alone, so its own ``lang`` may be null. Repeated rows stay or go together.
     """
+    limit_batches(spark)
     identified = identify_language(packed(docs, text=F.col("text")), fit_profiles(docs))
     return unpacked(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
@@ -36,17 +38,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     The texts are measured twice, so that they are neither stored nor shuffled. Repeated rows stay or go together.
     """
+    limit_batches(spark)
     measured = measure_texts(packed(docs, text=F.col("text"), lang=F.col("lang"), source=F.col("source")))
     return unpacked(apply_thresholds(measured, fit_thresholds(sketch_measures(measured))).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id. Null and empty texts are one group."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, SimHash(shingle_words=3, radius=3))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the folder's benchmark. Null and empty texts stay."""
+    limit_batches(spark)
     return drop_contaminated(docs, Benchmark(table(spark, sf_dir, "benchmark")))
 
 

@@ -15,6 +15,7 @@ from swipelink.llm.lm_scoring import PieceModel, score_likelihood
 from swipelink.llm.mixing import count_words, mix_sources
 from swipelink.llm.quality_rules import apply_thresholds, fit_thresholds, measure_texts, sketch_measures
 from swipelink.llm.simhash import SimHash, group_near_duplicates
+from swipelink.llm.texts import limit_batches
 from swipelink.queries.tables import table
 from swipelink.sources.parquet import across_cores
 from swipelink.workspace import restart_from
@@ -89,6 +90,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return across_cores(table(spark, data_dir, "documents"), "doc_id")
 
 

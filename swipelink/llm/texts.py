@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from swipelink.shipping import ship_with_tasks
@@ -26,12 +26,22 @@ _GAP = re.compile(rb"[\x20\x09-\x0D]")
 # Kernels that take many steps through a slice want it long. The others are as fast on a short one, in less memory.
 SLICE_BYTES = 1 << 20
 SHORT_SLICE_BYTES = 1 << 18
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 # What a text weighs besides its bytes, so that a slice has no more than 2**15 of them.
 _ROW_BYTES = 32
 # The base of polynomial hashes: 2**64 divided by the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python :data:`BATCH_BYTES` at a time, unless it sets a size of its own.
+
+    By default a batch is ten thousand texts, and an executor holds several copies of it outside its heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def clean_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty if it is null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -35,6 +35,19 @@ def test_the_size_of_the_pieces_changes_no_result(text, size, text_type):
         np.testing.assert_equal([kernel(batch) for kernel in KERNELS], whole)
 
 
+def test_batches_are_limited_unless_the_session_sets_their_size(spark):
+    def largest_batch(session) -> int:
+        texts.limit_batches(session)
+        rows = session.range(1000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+        sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n long")
+        return sizes.groupBy().max().first()[0]
+
+    assert largest_batch(spark.newSession()) < 1.1 * texts.BATCH_BYTES
+    chosen = spark.newSession()
+    chosen.conf.set(texts.BATCH_SETTING, "8m")
+    assert largest_batch(chosen) > 3 * texts.BATCH_BYTES
+
+
 @pytest.mark.parametrize("kernel", KERNELS)
 def test_a_long_line_takes_a_small_multiple_of_its_size(kernel):
     batch = pa.array([prose(1, 15_000).replace("\n", " ") * 100])
