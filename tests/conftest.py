@@ -84,6 +84,21 @@ def sql(data_dir) -> Callable[[str], pa.Table]:
     return run
 
 
+@pytest.fixture
+def stored_rows(spark, monkeypatch) -> list[int]:
+    """The number of rows in each intermediate result that is stored during the test."""
+    frame_type, counts = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def counted(frame):
+        stored = checkpoint(frame)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", counted)
+    return counts
+
+
 @pytest.fixture
 def crowded(monkeypatch):
     """Shrinks the limits, so that small inputs are folded, tiled and recut the way that huge ones are."""

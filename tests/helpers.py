@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -31,6 +32,16 @@ def visit_log(spark: SparkSession, *changes: dict) -> DataFrame:
     return _log(spark, "visit_id", VISIT, changes)
 
 
+def busy_logs(spark: SparkSession, people: int) -> tuple[DataFrame, DataFrame]:
+    """Both logs of ten minutes in which so many different people arrive. Every other swipe lacks a letter."""
+    chance = random.Random(people)
+    names = [" ".join("".join(chance.choices("ABDEILNORS", k=6)) for _ in "12") for _ in range(people)]
+    clock = [f"10:{chance.randrange(10):02}:{chance.randrange(60):02}" for _ in range(2 * people)]
+    entries = [{"name": name, "entry_time": clock.pop()} for name in names]
+    visits = [{"name": name[at % 2 :], "time": f"2025-03-10 {clock.pop()}"} for at, name in enumerate(names)]
+    return entry_log(spark, *entries), visit_log(spark, *visits)
+
+
 def _log(spark: SparkSession, row_id: str, usual: dict, changes: tuple[dict, ...]) -> DataFrame:
     schema = pa.schema([(row_id, pa.int64()), *((name, pa.string()) for name in usual)])
     values = [{row_id: number, **usual, **change} for number, change in enumerate(changes, 1)]
