@@ -110,3 +110,10 @@ def crowded(monkeypatch):
     monkeypatch.setattr(matching, "COMMON_NAME_VISITS", 1)
     monkeypatch.setattr(similar_pairs, "_BATCH_ROWS", 50)
     monkeypatch.setattr(similar_pairs, "_CHUNK_PAIRS", 200)
+
+
+@pytest.fixture
+def busy(monkeypatch):
+    """Lets a hundred people in one band count as a crowd, though not as a crush."""
+    monkeypatch.setattr(joins, "CROWDED_PAIRS_PER_ROW", 5)
+    monkeypatch.setattr(joins, "CROWDED_ALLOWANCE", 0)
