@@ -5,21 +5,22 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_CONFIG, Band, LinkConfig
-from swipelink.functions.times import seconds
+from swipelink.functions import times
 from swipelink.operators.filters import filter_matchable
-from swipelink.operators.joins import Blocks
 from swipelink.operators.sites import with_matched_lounge
-from swipelink.operators.time_band import band_blocks, count_in_band, pairs_in_band, time_apart
+from swipelink.operators.time_band import band_blocks
 from swipelink.workspace import materialize, materialize_all
 
 FLAGS = ["same_first", "same_last", "close_time", "same_site"]
 _BITS = {flag: 1 << place for place, flag in enumerate(FLAGS)}
 _FIELDS = ("first", "last", "site")
 CLOSE_MINUTES = 5
+# Counting costs a tile's rows and not its pairs, so slots and tiles are this many times wider than in a plain join.
+_TILE_SCALE = 16
 # The starting guesses: the share of matches, and the chance of each flag among matches and among non-matches.
 START = (0.1, 0.9, 0.1)
 CLAMP = (0.000001, 0.999999)
@@ -41,36 +42,40 @@ def agreement_patterns(entries: DataFrame, visits: DataFrame, config: LinkConfig
     close = replace(band, minutes=min(band.minutes, CLOSE_MINUTES))
     located = with_matched_lounge(filter_matchable(entries), visits, config.site_threshold)
     entries, visits = materialize_all(fields(located, "entry", "matched_lounge"), fields(visits, "visit", "visit_site"))
-    blocks = band_blocks(entries, visits, band)
-    counts = _count_without_pairs(entries, visits, band, close) if blocks.crowded else _count_pairs(blocks, close)
+    counts = _count_without_pairs(entries, visits, band, close)
     flags = (F.expr(f"pattern & {bit} > 0").alias(flag) for flag, bit in _BITS.items())
     return counts.where("pairs > 0").select(*flags, "pairs")
 
 
-def _count_pairs(blocks: Blocks, close: Band) -> DataFrame:
-    holds = {f"same_{field}": F.col(f"entry_{field}") == F.col(f"visit_{field}") for field in _FIELDS}
-    holds["close_time"] = time_apart() <= seconds(close.seconds)
-    pattern = sum(F.when(holds[flag], bit).otherwise(0) for flag, bit in _BITS.items())
-    return pairs_in_band(blocks).groupBy(pattern.alias("pattern")).agg(F.count("*").alias("pairs"))
-
-
 def _count_without_pairs(entries: DataFrame, visits: DataFrame, band: Band, close: Band) -> DataFrame:
     """Count the pairs that have *at least* each set of flags, and get the exact patterns by inclusion and exclusion.
 
-    This handles some fifty rows for each one of the input, however many pairs there are.
+    The rows are shuffled once, to their tiles of time. Only there does each come once for every set of fields that it
+    could agree in, and running counts give an entry's visits: those up to the end of its band less those before it.
     """
-
-    def with_demands(rows: DataFrame, side: str) -> DataFrame:
-        # For each field a row comes once with its value, if it has one, and once with '' for "no matter".
-        choices = (F.expr(f"explode(array_compact(array({side}_{field}, ''))) AS {field}") for field in _FIELDS)
-        return rows.select(f"{side}_datetime", *choices)
-
-    def at_least(its_band: Band, time_bit: int) -> DataFrame:
-        counts = count_in_band(with_demands(entries, "entry"), with_demands(visits, "visit"), its_band, by=_FIELDS)
-        demanded = sum(F.when(F.col(field) != "", _BITS[f"same_{field}"]).otherwise(0) for field in _FIELDS) + time_bit
-        return counts.groupBy(demanded.alias("demanded")).agg(F.expr("sum(entries * candidates)").alias("pairs"))
-
-    totals = at_least(band, 0).union(at_least(close, _BITS["close_time"]))
+    blocks = band_blocks(entries, visits, band, scale=_TILE_SCALE)
+    asking, offered = (
+        rows.select(*blocks.tile, f"{side}_datetime", *(f"{side}_{field}" for field in _FIELDS), F.lit(side == "visit"))
+        for side, rows in zip(("entry", "visit"), blocks.sides())
+    )
+    rows = asking.union(offered).toDF(*blocks.tile, "time", *_FIELDS, "is_visit").dropna(subset="time")
+    rows = rows.repartition(blocks.tasks * 2 ** len(_FIELDS), *blocks.tile)
+    rows = rows.withColumn("at", times.micros_between(times.timestamp("1970-01-01"), F.col("time")))
+    for field in _FIELDS:  # A row comes once with its value, if it has one, and once with '' for "no matter".
+        rows = rows.withColumn(field, F.explode(F.array(field, F.lit("")))).dropna(subset=field)
+    day = [F.col("time").cast("date")] if band.same_day else []
+    # The leading hash settles most comparisons of the sort without a look at the texts.
+    alike = Window.partitionBy(F.xxhash64(*blocks.tile, *_FIELDS), *blocks.tile, *_FIELDS, *day).orderBy("at")
+
+    def visits_within(its_band: Band) -> Column:
+        reach = its_band.seconds * 1_000_000
+        to_end, before = (alike.rangeBetween(Window.unboundedPreceding, edge) for edge in (reach, -reach - 1))
+        return F.count_if("is_visit").over(to_end) - F.count_if("is_visit").over(before)
+
+    counts = rows.withColumns({"in_band": visits_within(band), "close": visits_within(close)}).where("NOT is_visit")
+    fields = sum(F.when(F.col(field) != "", _BITS[f"same_{field}"]).otherwise(0) for field in _FIELDS)
+    sums = counts.groupBy(fields.alias("fields")).agg(*(F.sum(name).alias(name) for name in ("in_band", "close")))
+    totals = sums.selectExpr(f"stack(2, fields, in_band, fields + {_BITS['close_time']}, close) AS (demanded, pairs)")
     lower_patterns = F.expr("explode(sequence(0, demanded))")
     within = totals.withColumn("pattern", lower_patterns).where("pattern & demanded = pattern")
     signed = F.expr("if(bit_count(demanded - pattern) % 2 = 0, pairs, -pairs)")

@@ -1,12 +1,21 @@
 """Many different people in one band. Their pairs grow with the square of their number; what is stored must not."""
 
+import random
+from collections import Counter
+from datetime import datetime, timedelta
+from itertools import product
+
+import pytest
+
 from swipelink import best_match_join
+from swipelink.config import Band, LinkConfig, MatchRule
+from swipelink.learning.unlabelled import agreement_patterns
 from swipelink.operators import joins
 from swipelink.operators.prepare import prepare_entries, prepare_visits
 from swipelink.plans.travellers import TravellerRegistry
 from swipelink.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.brute_force import name_score
-from tests.helpers import busy_logs, mapping, rows
+from tests.helpers import busy_logs, entry_log, mapping, rows, visit_log
 
 PEOPLE = 60
 
@@ -56,3 +65,22 @@ def test_travellers_store_nothing_longer_than_their_logs(spark, busy, stored_row
     assert evidence.total() == 2 * PEOPLE and evidence["card",] == PEOPLE and evidence["name",] > PEOPLE / 2
     assert max(stored_rows) <= 2 * PEOPLE
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
+@pytest.mark.parametrize("band", [Band(), Band(7, same_day=False)])
+def test_agreements_are_counted_without_storing_copies_of_the_rows(spark, crowded, stored_rows, band):
+    chance, names = random.Random(3), ["ANNA SMITH", "ANNA KING", "BORIS SMITH", "SMITH", "-"]
+    moments = (datetime(2025, 3, 10) + timedelta(minutes=chance.randint(-25, 25)) for _ in range(2 * PEOPLE))
+    log = [(time, chance.choice(names), chance.choice(["north", "harbour"])) for time in moments]
+    desk = ({"entry_date": f"{at:%F}", "entry_time": f"{at:%T}", "name": x, "lounge": site} for at, x, site in log[::2])
+    swipes = ({"time": str(at), "name": x, "airport_code": site} for at, x, site in log[1::2])
+    logs = prepare_entries(entry_log(spark, *desk)), prepare_visits(visit_log(spark, *swipes))
+
+    expected = Counter(
+        (*(a != "-" and a.split()[end] == b.split()[end] for end in (0, -1)), abs(at - time).seconds <= 300, x == y)
+        for (at, a, x), (time, b, y) in product(log[::2], log[1::2])
+        if abs(at - time).seconds <= band.seconds and (at.date() == time.date() or not band.same_day)
+    )
+    found = rows(agreement_patterns(*logs, LinkConfig(rule=MatchRule(band))))
+    assert {row[:4]: row[4] for row in found} == expected
+    assert max(stored_rows) <= PEOPLE
