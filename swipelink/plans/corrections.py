@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from swipelink.functions.times import month_text
 from swipelink.operators.columns import optional
+from swipelink.operators.joins import broadcast_if_small
 from swipelink.operators.ranking import top_per_group
 from swipelink.sources.parquet import merged_partitions, replace_partitions, spread_by
 from swipelink.workspace import materialize
@@ -56,7 +57,8 @@ class EntryLog:
     def merge(self, corrections: DataFrame) -> None:
         """Apply the corrections that are newer than what is stored, rewriting only the months that they touch."""
         stored = self._stored()
-        old = stored.select("entry_id", F.struct("*").alias("old"))
+        named = stored.join(broadcast_if_small(corrections.select("entry_id").distinct()), "entry_id", "left_semi")
+        old = named.select("entry_id", F.struct("*").alias("old"))
         paired = latest_corrections(corrections).join(old, "entry_id", "left")
         is_newer = F.isnull("old.correction_id") | (F.struct(*VERSION) > F.struct(*(f"old.{name}" for name in VERSION)))
 

@@ -13,6 +13,7 @@ from swipelink.learning.unlabelled import agreement_patterns
 from swipelink.operators import joins
 from swipelink.operators.prepare import prepare_entries, prepare_visits
 from swipelink.plans.travellers import TravellerRegistry
+from swipelink.sources.parquet import merged_partitions
 from swipelink.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.brute_force import name_score
 from tests.helpers import busy_logs, entry_log, mapping, rows, visit_log
@@ -84,3 +85,17 @@ def test_agreements_are_counted_without_storing_copies_of_the_rows(spark, crowde
     found = rows(agreement_patterns(*logs, LinkConfig(rule=MatchRule(band))))
     assert {row[:4]: row[4] for row in found} == expected
     assert max(stored_rows) <= PEOPLE
+
+
+def test_changes_are_merged_without_shuffling_the_stored_rows(spark, tmp_path, capsys):
+    stored = spark.range(100).selectExpr("id", "'old' AS value", "'2025-03' AS month")
+    stored.write.partitionBy("month").parquet(f"{tmp_path}/log")
+    changes = spark.range(98, 101).selectExpr("id", "'new' AS value", "'2025-03' AS month")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        merged = merged_partitions(changes, f"{tmp_path}/log", ["id"], "month")
+        merged.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows(merged, "value") == {("old",): 98, ("new",): 3}
