@@ -12,10 +12,10 @@ from swipelink.config import DEFAULT_CONFIG, DEFAULT_RULE, Band, LinkConfig, Mat
 from swipelink.functions import times
 from swipelink.operators.enrich import enrich_entries
 from swipelink.operators.filters import filter_matchable, filter_score
-from swipelink.operators.matching import ARRIVAL, SWIPE, best_candidate, best_match_join, like_names
+from swipelink.operators.matching import ARRIVAL, SWIPE, best_match_join, closest_names
 from swipelink.operators.ranking import sample_per_group
 from swipelink.operators.sites import at_matched_lounge
-from swipelink.operators.time_band import count_in_band, leaders_in_band
+from swipelink.operators.time_band import count_in_band
 from swipelink.plans.linkage import link_entries
 from swipelink.reports.review import best_scores
 from swipelink.workspace import materialize, materialize_all
@@ -48,23 +48,32 @@ def threshold_band_sweep(
     thresholds: Sequence[int] = (55, 62, 70, 80, 90, 100),
     rule: MatchRule = DEFAULT_RULE,
 ) -> DataFrame:
-    """The matches that each combination of band and threshold would give, from one search with the loosest."""
-    loosest = rule.with_band(replace(rule.band, minutes=max(band_minutes))).with_threshold(min(thresholds))
+    """The matches that each combination of band and threshold would give.
+
+    A threshold does not change which visit is an entry's best, so one search per band serves them all. The other
+    acceptable pairs, whose number grows with the square of the traffic, never become rows.
+    """
+    visits = visits.select("visit_id", *SWIPE, F.isnotnull("card_no").alias("has_card"))
     entries, visits = materialize_all(filter_matchable(entries).select("entry_id", *ARRIVAL), visits)
-    names = materialize(filter_score(like_names(entries, visits, loosest), loosest.threshold))
 
     # A row without a visit keeps the settings under which nothing matches.
     winners = entries.sparkSession.range(1).select(F.explode(F.lit(list(band_minutes))).alias("band_minutes"))
     for minutes in band_minutes:
-        pairs = leaders_in_band(names, visits, ["visit_id"], replace(rule.band, minutes=minutes), by=["visit_key"])
-        best = best_candidate(pairs).withColumn("band_minutes", F.lit(minutes))
-        winners = winners.unionByName(best, allowMissingColumns=True)
-    settings = winners.withColumn("threshold", F.explode(F.lit(list(thresholds))))
-    accepted = settings.where("score >= threshold OR score IS NULL")
-    return accepted.groupBy("band_minutes", "threshold").agg(
-        F.count("visit_id").alias("matches"),
-        F.count_distinct("visit_id").alias("visits_used"),
-        F.count("card_no").alias("matches_with_card"),
+        loosest = rule.with_band(replace(rule.band, minutes=minutes)).with_threshold(min(thresholds))
+        best = filter_score(closest_names(entries, visits, loosest), loosest.threshold)
+        winners = winners.unionByName(best.withColumn("band_minutes", F.lit(minutes)), allowMissingColumns=True)
+
+    def tally(threshold: int) -> Column:
+        accepted = F.col("score") >= threshold
+        matches, with_card = F.count(F.when(accepted, F.col("visit_id"))), F.count_if(accepted & F.col("has_card"))
+        return F.struct(F.lit(threshold).alias("threshold"), matches.alias("matches"), with_card.alias("with_card"))
+
+    per_visit = winners.groupBy("band_minutes", "visit_id").agg(F.array(*map(tally, thresholds)).alias("tallies"))
+    settings = per_visit.select("band_minutes", F.inline("tallies"))
+    return settings.groupBy("band_minutes", "threshold").agg(
+        F.sum("matches").alias("matches"),
+        F.count_if(F.col("matches") > 0).alias("visits_used"),
+        F.sum("with_card").alias("matches_with_card"),
     )
 
 

@@ -13,6 +13,7 @@ from swipelink.learning.unlabelled import agreement_patterns
 from swipelink.operators import joins
 from swipelink.operators.prepare import prepare_entries, prepare_visits
 from swipelink.plans.travellers import TravellerRegistry
+from swipelink.reports.quality import threshold_band_sweep
 from swipelink.sources.parquet import merged_partitions
 from swipelink.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.brute_force import name_score
@@ -99,3 +100,15 @@ def test_changes_are_merged_without_shuffling_the_stored_rows(spark, tmp_path, c
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning" not in capsys.readouterr().out
     assert rows(merged, "value") == {("old",): 98, ("new",): 3}
+
+
+def test_the_sweep_stores_no_pairs(spark, busy, stored_rows):
+    entries, visits = prepared(spark)
+    expected = Counter()
+    for minutes in (2, 15):
+        best = best_of_all_pairs(entries, visits, minutes).values()
+        for threshold in (40, 62, 100):
+            winners = [visit for visit, score in best if score >= threshold]
+            expected[minutes, threshold, len(winners), len(set(winners)), len(winners)] = 1
+    assert rows(threshold_band_sweep(entries, visits, (2, 15), (40, 62, 100))) == expected
+    assert max(stored_rows) <= PEOPLE
