@@ -7,11 +7,12 @@ from itertools import product
 
 import pytest
 
-from swipelink import best_match_join
+from swipelink import best_match_join, link_records
 from swipelink.config import Band, LinkConfig, MatchRule
 from swipelink.learning.unlabelled import agreement_patterns
 from swipelink.operators import joins
 from swipelink.operators.prepare import prepare_entries, prepare_visits
+from swipelink.plans.reconciliation import reconcile_outputs
 from swipelink.plans.travellers import TravellerRegistry
 from swipelink.reports.quality import threshold_band_sweep
 from swipelink.sources.parquet import merged_partitions
@@ -112,3 +113,12 @@ def test_the_sweep_stores_no_pairs(spark, busy, stored_rows):
             expected[minutes, threshold, len(winners), len(set(winners)), len(winners)] = 1
     assert rows(threshold_band_sweep(entries, visits, (2, 15), (40, 62, 100))) == expected
     assert max(stored_rows) <= PEOPLE
+
+
+def test_the_outputs_of_a_busy_day_reconcile_and_its_rows_are_stored_once(spark, busy, stored_rows):
+    entries, visits = busy_logs(spark, PEOPLE)
+    linked = link_records(entries, visits)
+    days = reconcile_outputs(prepare_entries(entries), linked.daily, linked.audit)
+    assert rows(days, "daily_rows", "audit_rows", "in_step") == {(PEOPLE, PEOPLE, True): 1}
+    # The entries, the visits and the matches.
+    assert [count for count in stored_rows if count >= PEOPLE] == [PEOPLE] * 3
