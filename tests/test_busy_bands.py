@@ -16,6 +16,7 @@ from swipelink.plans.reconciliation import reconcile_outputs
 from swipelink.plans.travellers import TravellerRegistry
 from swipelink.reports.quality import threshold_band_sweep
 from swipelink.sources.parquet import merged_partitions
+from swipelink.streaming.linking import MatchKeeper
 from swipelink.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.brute_force import name_score
 from tests.helpers import busy_logs, entry_log, mapping, rows, visit_log
@@ -122,3 +123,11 @@ def test_the_outputs_of_a_busy_day_reconcile_and_its_rows_are_stored_once(spark,
     assert rows(days, "daily_rows", "audit_rows", "in_step") == {(PEOPLE, PEOPLE, True): 1}
     # The entries, the visits and the matches.
     assert [count for count in stored_rows if count >= PEOPLE] == [PEOPLE] * 3
+
+
+def test_a_busy_batch_is_matched_without_further_copies(spark, busy, stored_rows, tmp_path):
+    job = MatchKeeper(*busy_logs(spark, PEOPLE), str(tmp_path))
+    job.take_batch(job.stream, 0)
+    assert mapping(job.read(), "entry_id", "visit_id", "score") == best_of_all_pairs(*prepared(spark), 15)
+    # The batch, the rows of its days, and the matches.
+    assert [count for count in stored_rows if count >= PEOPLE] == [2 * PEOPLE, 2 * PEOPLE, PEOPLE]
