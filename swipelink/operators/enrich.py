@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from swipelink.operators.joins import lookup_join
 
+# The columns of a match that :func:`match_audit` reads.
+AUDITED = ("entry_name", "visit_name", "score", "entry_datetime", "visit_datetime", "card_no", "entry_day")
+
 
 def enrich_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
     """Every entry, copies included, with the columns that its match adds; nulls where it has none."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.operators.columns import require
 from swipelink.operators.derive import derive_entry_day, read_time
-from swipelink.operators.enrich import enrich_entries, match_audit
+from swipelink.operators.enrich import AUDITED, enrich_entries, match_audit
 from swipelink.operators.filters import among_days, computed_once, has_values, near_days, near_year
 from swipelink.operators.matching import best_match_join
 from swipelink.operators.prepare import ENTRY_DATE, VISIT_TIME, prepare_entries, prepare_visits
@@ -69,7 +69,7 @@ def link_records(
         entries, visits = entries.where(among_days("entry_day", days)), visits.where(among_days("visit_day", days))
     entries, visits = materialize_all(entries, visits)
 
-    located, matches = _sites_and_matches(entries, visits, config)
+    located, matches = _sites_and_matches(entries, visits, config, ["entry_id", *AUDITED])
     both = entries.selectExpr("entry_day", "false AS matched").union(matches.selectExpr("entry_day", "true"))
     counts = both.groupBy("entry_day").agg(F.count_if(~F.col("matched")), F.count_if("matched")).collect()
     rows_per_day = {day: rows for day, rows, _ in counts}
@@ -86,11 +86,13 @@ def link_entries(entries: DataFrame, visits: DataFrame, config: LinkConfig = DEF
     return enrich_entries(*_sites_and_matches(entries, visits, config))
 
 
-def _sites_and_matches(entries: DataFrame, visits: DataFrame, config: LinkConfig) -> list[DataFrame]:
+def _sites_and_matches(
+    entries: DataFrame, visits: DataFrame, config: LinkConfig, match_columns: Sequence[str] | None = None
+) -> list[DataFrame]:
     return side_by_side(
         entries.sparkSession,
         lambda: with_matched_lounge(entries, visits, config.site_threshold),
-        lambda: materialize(best_match_join(entries.drop("entry_site"), visits, config.rule)),
+        lambda: materialize(best_match_join(entries.drop("entry_site"), visits, config.rule, columns=match_columns)),
     )
 
 

@@ -91,7 +91,7 @@ def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one audit for each year that both logs have, without the daily table, and return them all."""
     outputs = Outputs(spark, new_folder(spark, "write_audit"))
-    matches = best_match_join(*prepared_logs(spark, data_dir, DEFAULT_CONFIG.for_year(None)))
+    matches = best_match_join(*prepared_logs(spark, data_dir, DEFAULT_CONFIG.for_year(None)), columns=enrich.AUDITED)
     outputs.write_audit(materialize(enrich.match_audit(matches)), shared_years(*raw_logs(spark, data_dir)))
     return outputs.read_audit()
 
@@ -99,7 +99,7 @@ def write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the year's audit alone, and return it."""
     outputs = Outputs(spark, new_folder(spark, "write_match_audit"))
-    outputs.write_audit(materialize(enrich.match_audit(standard_matches(spark, data_dir))), [YEAR])
+    outputs.write_audit(materialize(enrich.match_audit(standard_matches(spark, data_dir, enrich.AUDITED))), [YEAR])
     return outputs.read_audit(YEAR)
 
 
@@ -141,7 +141,7 @@ def reconcile_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs, outputs = raw_logs(spark, data_dir), Outputs(spark, new_folder(spark, "reconcile_outputs"))
     earlier = linkage.link_records(*(rows.where(loaded_before(WINTER_EXTRACT)) for rows in logs))
     outputs.write_daily(earlier.daily, arranged=True)
-    outputs.write_audit(materialize(enrich.match_audit(standard_matches(spark, data_dir))), [YEAR])
+    outputs.write_audit(materialize(enrich.match_audit(standard_matches(spark, data_dir, enrich.AUDITED))), [YEAR])
     return reconciliation.reconcile_outputs(prepare_entries(logs[0]), outputs.read_daily(), outputs.read_audit(YEAR))
 
 

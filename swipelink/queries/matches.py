@@ -96,7 +96,7 @@ def enrich_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches in the shape of the audit."""
-    return enrich.match_audit(standard_matches(spark, data_dir))
+    return enrich.match_audit(standard_matches(spark, data_dir, enrich.AUDITED))
 
 
 def union_matches(spark: SparkSession, data_dir: str) -> DataFrame:
