@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from swipelink.operators.columns import first_present
 
+# The borders between the stretches of a replay are placed by a sample of this many rows.
+_BORDER_SAMPLE = 1000
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream."""
@@ -20,11 +25,26 @@ def replay(log: DataFrame, landing_folder: str, batches: int = 3) -> DataFrame:
     """A stored log as a stream of about ``batches`` batches, to start a job from history.
 
     The rows are copied, unchanged, to files that each hold one stretch of load time, or else of the first column.
+    The stretches are written one after the other, which takes no shuffle and lets them arrive in their order.
     """
-    files_per_batch = math.ceil(max(log.rdd.getNumPartitions(), 1) / batches)
     order = first_present(log, ["loaded_at", log.columns[0]])
-    log.repartitionByRange(batches * files_per_batch, order, log.columns[0]).write.parquet(landing_folder)
-    return arriving_files(log.sparkSession, landing_folder, log.schema, files_per_batch)
+    for number, stretch in enumerate(_stretches(log, order, batches)):
+        stretch.write.parquet(landing_folder, mode="append" if number else "error")
+    files = log.sparkSession.read.schema(log.schema).parquet(landing_folder).inputFiles()
+    return arriving_files(log.sparkSession, landing_folder, log.schema, math.ceil(len(files) / batches))
+
+
+def _stretches(log: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
+    """All rows, in ``count`` ascending ranges of ``order`` that are about equally full. Nulls are in the first."""
+    sample = log.orderBy(F.xxhash64(order, log.columns[0])).select(order).limit(_BORDER_SAMPLE)
+    # As text, a time is not touched by Python's time zone or its range of years.
+    values = [value for (value,) in sample.orderBy(order).select(F.col(order).cast("string")).collect()] or [None]
+    for number in range(1, count):
+        border = F.lit(values[len(values) * number // count]).cast(log.schema[order].dataType)
+        is_later = F.coalesce(F.col(order) >= border, F.col(order).isNotNull())
+        yield log.where(~is_later)
+        log = log.where(is_later)
+    yield log
 
 
 def drain(*writers: DataStreamWriter) -> None:

@@ -13,6 +13,7 @@ from swipelink.config import DEFAULT_CONFIG, LinkConfig
 from swipelink.functions import times
 from swipelink.operators.columns import require
 from swipelink.operators.filters import among_days, filter_matchable, filter_score, near_days
+from swipelink.operators.joins import broadcast_if_small
 from swipelink.operators.matching import ARRIVAL, SWIPE, best_match_join, like_names
 from swipelink.operators.prepare import VISIT_TIME, prepare_entries, prepare_visits
 from swipelink.operators.time_band import leaders_in_band
@@ -58,7 +59,8 @@ class _TwoLogJob(BatchJob):
     """The memory of a job over two streams, in which a partner may come any time before or after a row.
 
     A stream-to-stream join without a watermark would hold both logs in the state store and form every pair. Here
-    the rows seen so far are a Parquet table laid out by day, and each batch searches only the days that it touches.
+    the rows seen so far are a Parquet table laid out by day. Each batch opens only the days that it touches, and of
+    their rows searches only those that are close in time to a new row of the other log.
     """
 
     def __init__(self, entries: DataFrame, visits: DataFrame, folder: str, config: LinkConfig) -> None:
@@ -71,18 +73,30 @@ class _TwoLogJob(BatchJob):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         days = partition_values(batch, "day")
-        earlier, is_new = self._seen.open_days(days, batch_id), F.col("is_new")
+        earlier = self._within_reach(self._seen.open_history(days, batch_id), batch)
         nearby = materialize(batch.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False))))
         self._seen.add(batch, batch_id)
         # New entries meet all visits and old entries only the new ones, so each pair is looked at in one batch.
-        meets = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
-        entries = nearby.dropna(subset="entry_id").select(*self._entry_columns, is_new.alias(_MEETING))
-        visits = nearby.dropna(subset="visit_id").select(*self._visit_columns, meets.alias(_MEETING))
-        self._take_new_pairs(entries, visits, days, batch_id)
+        entries, visits, is_new = nearby.dropna(subset="entry_id"), nearby.dropna(subset="visit_id"), F.col("is_new")
+        late = self._within_reach(visits.where(is_new), entries.where(~is_new))
+        visits = visits.withColumn(_MEETING, F.lit(True)).union(late.withColumn(_MEETING, F.lit(False)))
+        entries = entries.select(*self._entry_columns, is_new.alias(_MEETING))
+        self._take_new_pairs(entries, visits.select(*self._visit_columns, _MEETING), days, batch_id)
+
+    def _within_reach(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
+        """The rows with a partner from the other log in their own or an adjoining slot, as long as the band's reach."""
+        slot = times.slot_of(F.coalesce("entry_datetime", "visit_datetime"), self.rule.band.seconds)
+        is_entry = F.col("entry_datetime").isNotNull()
+        slots = partners.select(F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot"), is_entry.alias("_of_entry"))
+        reached = (slot == F.col("_slot")) & (is_entry == ~F.col("_of_entry"))
+        return rows.join(broadcast_if_small(slots.distinct()), reached, "left_semi")
 
     @abstractmethod
     def _take_new_pairs(self, entries: DataFrame, visits: DataFrame, days: list[date], batch_id: int) -> None:
-        """Take in the pairs of these rows that agree in ``_MEETING``; no earlier batch has seen them."""
+        """Take in the pairs of these rows that agree in ``_MEETING``; no earlier batch has seen them.
+
+        A row may come more than once.
+        """
 
     def _schema_of(self, *columns: str) -> StructType:
         return StructType([self.stream.schema[name] for name in columns])
@@ -94,7 +108,7 @@ class MatchKeeper(_TwoLogJob):
     def __init__(
         self, raw_entries: DataFrame, raw_visits: DataFrame, folder: str, config: LinkConfig = DEFAULT_CONFIG
     ) -> None:
-        entries = filter_matchable(prepare_entries(raw_entries, config)).select("entry_id", "entry_name", *ARRIVAL)
+        entries = filter_matchable(prepare_entries(raw_entries, config)).select("entry_id", *ARRIVAL)
         visits = prepare_visits(raw_visits, config).select("visit_id", "card_no", *SWIPE)
         super().__init__(entries, visits, folder, config)
         schema = self._schema_of("entry_id", "entry_datetime", "visit_id", "card_no", "day").add("score", "double")

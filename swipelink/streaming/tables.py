@@ -70,10 +70,11 @@ class DayTable:
 
     def open_days(self, days: Collection[date], batch_id: int) -> DataFrame:
         """:meth:`compact` these days, and give their rows as they were before this batch."""
-        stored = self._read_days(days)
-        if self._compact(stored, batch_id):
-            stored = self._read_days(days)
-        return self._current(stored.where(F.col("batch_id") < batch_id)).select(self.schema.names)
+        return self._current(self._added_before(days, batch_id)).select(self.schema.names)
+
+    def open_history(self, days: Collection[date], batch_id: int) -> DataFrame:
+        """:meth:`open_days` without its shuffle: a key that was added more than once may come more than once."""
+        return self._added_before(days, batch_id).select(self.schema.names)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Insert these rows, or replace those with the same day and key. They are read twice."""
@@ -83,6 +84,12 @@ class DayTable:
     def _current(self, stored: DataFrame) -> DataFrame:
         return top_per_group(stored, ["day", *self.key], [F.desc("batch_id")])
 
+    def _added_before(self, days: Collection[date], batch_id: int) -> DataFrame:
+        stored = self._read_days(days)
+        if self._compact(stored, batch_id):
+            stored = self._read_days(days)
+        return stored.where(F.col("batch_id") < batch_id)
+
     def _read_days(self, days: Collection[date | str]) -> DataFrame:
         stored = stored_partitions(self.spark, self.path, "day") & set(map(str, days))
         reader = self.spark.read.schema(self._stored_schema)
