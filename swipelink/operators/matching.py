Search all bands of threshold_band_sweep in one pass

Symptom: threshold_band_sweep shuffled both logs, split every name and scored the close pairs once for each of its bands.
Evidence: On 0.05 GB, the profiler shows three MapInArrow stages that each read about 665,000 rows and 21 MB, and take 35 task seconds together.
Fix: closest_names searches the widest band once, with each entry in one slot, and returns the best visit of every narrower band too. Winners are copied to their bands after the shuffle. Bands crowded by repeats keep their own lookups.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1504 -> 868 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 29089 -> 9868 s, shuffle 7.39 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1843 -> 744 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelink.config import DEFAULT_RULE, Band, MatchRule
 from swipelink.functions.name_batch import blend
-from swipelink.functions.times import slot_of
+from swipelink.functions.times import seconds, slot_of
 from swipelink.operators.filters import filter_matchable, filter_score
 from swipelink.operators.joins import Blocks, broadcast_if_small, lookup_join
 from swipelink.operators.ranking import top_per_group
@@ -19,9 +20,11 @@ from swipelink.operators.time_band import (
     IN_BAND,
     band_blocks,
     first_in_band,
+    in_narrower_band,
     leaders_in_band,
     nearest_in_band,
     pairs_in_band,
+    time_apart,
     time_band_join,
 )
 from swipelink.workspace import materialize, materialize_all
@@ -94,24 +97,36 @@ def closest_names(
     by: Sequence[str] = (),
     tie_break: Sequence[str] = ("visit_id",),
     places: int = 1,
+    narrower_minutes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each entry with the most similarly named visits in its band that reach the rule's threshold, by ``place``.
 
     With a threshold of 0, every entry that has a candidate gets a row. Where repeats crowd the band, equal rows are
     folded and common names are looked up. That takes several more shuffles, so a band that is quiet, or merely busy
     with different people, goes without.
+
+    Args:
+        narrower_minutes: If given, the widths of further bands, within the rule's, that the same search serves.
+            Entries then get their places in every band, the rule's included, which ``band_minutes`` tells apart.
     """
 
     def ranked(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
         return top_per_group(pairs, key, [F.desc("score"), *tie_break], places, place="place")
 
-    blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE)
+    narrower = [replace(rule.band, minutes=minutes) for minutes in narrower_minutes or ()]
+    if any(band.minutes >= rule.band.minutes for band in narrower):
+        raise ValueError(f"not all of {narrower_minutes} are narrower than {rule.band}")
+    # Each slot returns an entry's best pairs, so an entry that gets several stays in one slot.
+    blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE, narrower, copy_visits=bool(narrower))
     if not blocks.worth_folding(ARRIVAL, ["visit_key"]):
-        return ranked(_similar_names(blocks, rule, places, tie_break), ["entry_id", *by])
+        pairs, entry = _similar_names(blocks, rule, places, tie_break, narrower), ["entry_id", *by]
+        if narrower_minutes is None:
+            return ranked(pairs, entry)
+        return ranked(_once_per_band(pairs, entry, rule.band, narrower), [*entry, "band_minutes"])
 
     alike = [*ARRIVAL, *by]
-    entries, swipes = materialize_all(entries.distinct(), first_swipes(visits, places, by, tie_break))
-    arrivals, top_score = entries.select(alike).distinct(), blend(rule.weights, 100.0, 100.0, 100.0)
+    distinct_entries, swipes = materialize_all(entries.distinct(), first_swipes(visits, places, by, tie_break))
+    arrivals, top_score = distinct_entries.select(alike).distinct(), blend(rule.weights, 100.0, 100.0, 100.0)
     # With both of these weights in play, nothing but an equal key reaches the top score. An entry that finds its very
     # name in its band then need not search.
     if places == 1 and rule.weights.token_sort and rule.weights.partial and top_score >= rule.threshold:
@@ -122,7 +137,13 @@ def closest_names(
         pairs = settled.unionByName(_contenders(waiting, swipes, rule, by, tie_break, places))
     else:
         pairs = _contenders(materialize(arrivals), swipes, rule, by, tie_break, places)
-    return lookup_join(entries, ranked(pairs, alike), alike)
+    closest = lookup_join(distinct_entries, ranked(pairs, alike), alike)
+    if narrower_minutes is not None:  # Lookups are tied to the width of their band.
+        closest = closest.withColumn("band_minutes", F.lit(rule.band.minutes))
+        for band in narrower:
+            within = closest_names(entries, visits, rule.with_band(band), by, tie_break, places)
+            closest = closest.unionByName(within.withColumn("band_minutes", F.lit(band.minutes)))
+    return closest
 
 
 def best_match_join(
@@ -173,12 +194,29 @@ def pairs_with_nearest_alike(entries: DataFrame, visits: DataFrame, band: Band,
 
 
 def _similar_names(
-    blocks: Blocks, rule: MatchRule, best: int | None = None, tie_break: Sequence[str] = ()
+    blocks: Blocks,
+    rule: MatchRule,
+    best: int | None = None,
+    tie_break: Sequence[str] = (),
+    narrower: Sequence[Band] = (),
 ) -> DataFrame:
-    condition = Similar("entry_key", "visit_key", tuple(rule.weights), rule.threshold, best, tuple(tie_break), IN_BAND)
+    weights, ranges = tuple(rule.weights), tuple(map(in_narrower_band, narrower))
+    condition = Similar("entry_key", "visit_key", weights, rule.threshold, best, tuple(tie_break), IN_BAND, ranges)
     return similar_pairs(blocks, condition).drop(*BAND_COLUMNS)
 
 
+def _once_per_band(pairs: DataFrame, entry: Sequence[str], widest: Band, narrower: Sequence[Band]) -> DataFrame:
+    """Each pair with the ``band_minutes`` of every band that holds it, partitioned by the ``entry`` columns.
+
+    Most pairs lie in several bands, so they are shuffled first and copied afterwards.
+    """
+    widths = sorted({band.minutes for band in narrower})
+    holding = (F.when(time_apart() <= seconds(minutes * 60), minutes) for minutes in widths)
+    pairs = pairs.withColumn("_narrowest", F.coalesce(*holding, F.lit(widest.minutes))).repartition(*entry)
+    copies = pairs.withColumn("band_minutes", F.explode(F.lit([*widths, widest.minutes])))
+    return copies.where("band_minutes >= _narrowest").drop("_narrowest")
+
+
 def _contenders(
     arrivals: DataFrame, swipes: DataFrame, rule: MatchRule, by: Sequence[str], tie_break: Sequence[str], places: int
 ) -> DataFrame:

@@ -40,6 +40,8 @@ class Similar:
         best: If given, a tile returns no more than this many pairs for a left row: those that score highest.
         tie_break: With ``best``, the right columns, never null, whose lowest values win among equal scores.
         between: If given, a right column and the two left columns that it must lie between.
+        narrower: With ``best``, ranges within ``between``, in the same form. A left row also gets its best pairs
+            in each of these. A pair that is among the best in several ranges is returned once.
     """
 
     a: str
@@ -49,6 +51,7 @@ class Similar:
     best: int | None = None
     tie_break: tuple[str, ...] = ()
     between: tuple[str, str, str] | None = None
+    narrower: tuple[tuple[str, str, str], ...] = ()
 
 
 def similar_pairs(blocks: Blocks, condition: Similar) -> DataFrame:
@@ -62,7 +65,8 @@ def similar_pairs(blocks: Blocks, condition: Similar) -> DataFrame:
 
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, tile_numbers in _whole_tiles(batches, tile):
-            for left, right, scores in _search(batch, tile_numbers, condition):
+            found = _search(batch, tile_numbers, condition)
+            for left, right, scores in _each_pair_once(found) if condition.narrower else found:
                 values = [batch[name].take(left if name in left_columns else right) for name in columns]
                 yield pa.record_batch([*values, scores], names=[*columns, "score"])
 
@@ -97,6 +101,10 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
     is_left = batch["_is_left"].to_numpy(zero_copy_only=False)
     lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
     first, counts = _partners(batch, tile_numbers, lefts, rights, condition.between)
+    if condition.narrower:  # A row's ranges stand side by side, so the pairs that they share are scored once.
+        runs = [(first, counts), *(_partners(batch, tile_numbers, lefts, rights, each) for each in condition.narrower)]
+        first, counts = (np.column_stack(values).ravel() for values in zip(*runs))
+        lefts = np.repeat(lefts, len(runs))
     lefts, first, counts = lefts[counts > 0], first[counts > 0], counts[counts > 0]
     if not len(lefts):
         return
@@ -129,6 +137,14 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
         yield lefts[left[kept]], rights[right[kept]], scores
 
 
+def _each_pair_once(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The best pairs of one batch without repeats."""
+    if chunks := list(found):
+        left, right, scores = map(np.concatenate, zip(*chunks))
+        _, once = np.unique(left * (right.max(initial=0) + 1) + right, return_index=True)
+        yield left[once], right[once], scores[once]
+
+
 def _score_pairs(
     screen: Screen, rows: np.ndarray, a: np.ndarray, b: np.ndarray, condition: Similar
 ) -> tuple[np.ndarray, np.ndarray]:

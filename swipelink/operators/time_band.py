@@ -52,22 +52,48 @@ def pairs_in_band(blocks: Blocks) -> DataFrame:
     return blocks.join(time.between(earliest, latest)).drop(*BAND_COLUMNS)
 
 
-def band_blocks(entries: DataFrame, visits: DataFrame, band: Band, by: Sequence[str] = (), scale: int = 1) -> Blocks:
+def band_blocks(
+    entries: DataFrame,
+    visits: DataFrame,
+    band: Band,
+    by: Sequence[str] = (),
+    scale: int = 1,
+    narrower: Sequence[Band] = (),
+    copy_visits: bool = False,
+) -> Blocks:
     """Turn the range condition into equal keys, by cutting time into slots ``scale`` times as long as the band.
 
     An entry goes to the three or fewer slots that its band touches and a visit only to its own, so no pair
     meets twice. Rush-hour slots are cut into tiles.
+
+    Args:
+        narrower: Bands within ``band`` whose ends are derived too, under the names of :func:`in_narrower_band`.
+        copy_visits: Send the visits to several slots instead, so that an entry finds its whole band in its own.
     """
-    (earliest, latest), width = band_ends(band), band.seconds * scale
-    slots = F.sequence(times.slot_of(earliest, width), times.slot_of(latest, width))
-    left = entries.withColumn("_slot", F.explode(slots))
-    right = visits.withColumn("_slot", times.slot_of(F.col("visit_datetime"), width))
-    return Blocks(left, right, ["_slot", *by], scale, {"_earliest": earliest, "_latest": latest})
+    width = band.seconds * scale
+
+    def in_slots(rows: DataFrame, time: str, copied: bool) -> DataFrame:
+        if not copied:
+            return rows.withColumn("_slot", times.slot_of(F.col(time), width))
+        first, last = (times.slot_of(end, width) for end in band_ends(band, time))
+        return rows.withColumn("_slot", F.explode(F.sequence(first, last)))
+
+    left = in_slots(entries, "entry_datetime", copied=not copy_visits)
+    right = in_slots(visits, "visit_datetime", copied=copy_visits)
+    ends = dict(zip(IN_BAND[1:], band_ends(band)))
+    for inner in narrower:
+        ends.update(zip(in_narrower_band(inner)[1:], band_ends(inner)))
+    return Blocks(left, right, ["_slot", *by], scale, ends)
+
+
+def in_narrower_band(band: Band) -> tuple[str, str, str]:
+    """As :data:`IN_BAND`, for one of the narrower bands of :func:`band_blocks`."""
+    return "visit_datetime", f"_earliest_{band.minutes}", f"_latest_{band.minutes}"
 
 
-def band_ends(band: Band) -> tuple[Column, Column]:
-    """The earliest and the latest time in an entry's band."""
-    time, reach = F.col("entry_datetime"), times.seconds(band.seconds)
+def band_ends(band: Band, around: str = "entry_datetime") -> tuple[Column, Column]:
+    """The earliest and the latest time in the band around a time column."""
+    time, reach = F.col(around), times.seconds(band.seconds)
     if not band.same_day:
         return time - reach, time + reach
     midnight = times.midnight(time)

@@ -50,18 +50,18 @@ def threshold_band_sweep(
 ) -> DataFrame:
     """The matches that each combination of band and threshold would give.
 
-    A threshold does not change which visit is an entry's best, so one search per band serves them all. The other
-    acceptable pairs, whose number grows with the square of the traffic, never become rows.
+    A threshold does not change which visit is an entry's best, and the widest band holds the others, so one search
+    serves them all. The other acceptable pairs, whose number grows with the square of the traffic, never become rows.
     """
     visits = visits.select("visit_id", *SWIPE, F.isnotnull("card_no").alias("has_card"))
     entries, visits = materialize_all(filter_matchable(entries).select("entry_id", *ARRIVAL), visits)
 
+    *narrower, widest = sorted(set(band_minutes))
+    loosest = rule.with_band(replace(rule.band, minutes=widest)).with_threshold(min(thresholds))
+    best = filter_score(closest_names(entries, visits, loosest, narrower_minutes=narrower), loosest.threshold)
     # A row without a visit keeps the settings under which nothing matches.
-    winners = entries.sparkSession.range(1).select(F.explode(F.lit(list(band_minutes))).alias("band_minutes"))
-    for minutes in band_minutes:
-        loosest = rule.with_band(replace(rule.band, minutes=minutes)).with_threshold(min(thresholds))
-        best = filter_score(closest_names(entries, visits, loosest), loosest.threshold)
-        winners = winners.unionByName(best.withColumn("band_minutes", F.lit(minutes)), allowMissingColumns=True)
+    bands = entries.sparkSession.range(1).select(F.explode(F.lit(list(band_minutes))).alias("band_minutes"))
+    winners = bands.unionByName(best, allowMissingColumns=True)
 
     def tally(threshold: int) -> Column:
         accepted = F.col("score") >= threshold
