Shuffle only what top_candidates ranks and returns

Symptom: top_candidates shuffled more for each entry as traffic grew: 5.5 MB on the small tables and 63.1 MB on ten times the rows.
Evidence: An entry whose band touched two time slots got three candidates from each, so 1,007,463 rows were shuffled to keep 751,091. Raw names and days went through the search too, where Spark cannot prune them.
Fix: Each entry stays in one slot and the visits are copied instead, and only the columns that are needed go in.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1066 -> 844 s, shuffle 0.73 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 126 -> 84 MB; at 6 GB of input CPU 18464 -> 6455 s, shuffle 4.57 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 113 -> 29 s, peak JVM execution memory of a task 268 -> 336 MB; with hot keys, at 1 GB of input CPU 994 -> 721 s, shuffle 0.73 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 126 -> 84 MB.

@@ -117,7 +117,7 @@ def closest_names(
     if any(band.minutes >= rule.band.minutes for band in narrower):
         raise ValueError(f"not all of {narrower_minutes} are narrower than {rule.band}")
     # Each slot returns an entry's best pairs, so an entry that gets several stays in one slot.
-    blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE, narrower, copy_visits=bool(narrower))
+    blocks = band_blocks(entries, visits, rule.band, by, TILE_SCALE, narrower, copy_visits=places > 1 or bool(narrower))
     if not blocks.worth_folding(ARRIVAL, ["visit_key"]):
         pairs, entry = _similar_names(blocks, rule, places, tie_break, narrower), ["entry_id", *by]
         if narrower_minutes is None:

@@ -28,8 +28,8 @@ from swipelink.workspace import new_folder
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's three best candidate visits, also those under the threshold."""
-    top = review.top_candidates(*lean_logs(spark, data_dir))
-    return top.select("entry_id", "place", "visit_id", "score", "card_no", "accepted")
+    columns = ("entry_id", "place", "visit_id", "score", "card_no", "accepted")
+    return review.top_candidates(*lean_logs(spark, data_dir), columns=columns)
 
 
 def unmatched_entry_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from functools import cache
 import pytest
 
 from swipelink.config import Band, MatchRule
-from swipelink.operators import joins
+from swipelink.operators import joins, matching
 from swipelink.operators.matching import closest_names
 from swipelink.reports.quality import threshold_band_sweep
+from swipelink.reports.review import top_candidates
 from tests import brute_force
 from tests.helpers import rows
 
@@ -19,6 +20,7 @@ ENTRIES = "entry_id long, entry_datetime timestamp_ntz, entry_key string, entry_
 VISITS = "visit_id long, visit_datetime timestamp_ntz, visit_key string, card_no string"
 NAMES = ["ANNA SMITH", "ANA SMITH", "SMITH ANNA", "ANNA ANNA", "BORIS SMITH", "BORIS KING", "KING", "XU", "", None]
 BANDS, THRESHOLDS = (15, 2, 30), (40, 62, 100)
+CANDIDATE = ("entry_id", "place", "visit_id", "score", "card_no", "accepted")
 
 name_score = cache(brute_force.name_score)
 
@@ -89,3 +91,30 @@ def test_the_sweep_without_visits_keeps_every_setting(spark):
 def test_a_further_band_must_lie_within_the_searched_one(spark):
     with pytest.raises(ValueError, match="narrower"):
         closest_names(*frames(spark, [], []), MatchRule(Band(15)), narrower_minutes=[30])
+
+
+@pytest.mark.parametrize(("band", "tile_rows"), [(Band(), joins.TILE_ROWS), (Band(7, same_day=False), 1)])
+def test_the_top_candidates_of_odd_rows(spark, monkeypatch, band, tile_rows):
+    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+    expected = Counter(
+        (entry, place, visit, score, card, place == 1 and score >= 62)
+        for entry, pairs in ranked_candidates(*odd_logs(), band).items()
+        for place, (score, visit, _, card) in enumerate(pairs[:3], 1)
+        if score > 0
+    )
+    assert rows(top_candidates(*frames(spark, *odd_logs()), MatchRule(band)), *CANDIDATE) == expected
+
+
+def test_only_three_lean_candidates_leave_the_search_for_a_band_across_two_slots(spark, monkeypatch):
+    search, searched = matching.similar_pairs, []
+
+    def recorded(*arguments):
+        searched.append(search(*arguments))
+        return searched[-1]
+
+    monkeypatch.setattr(matching, "similar_pairs", recorded)
+    hour = datetime(2025, 3, 10, 10)
+    visits = [(step, hour + timedelta(minutes=step), NAMES[0], "P1") for step in range(-5, 5)]
+    found = top_candidates(*frames(spark, [(1, hour, NAMES[0], "typed")], visits), columns=CANDIDATE)
+    assert rows(found, "place", "visit_id") == {(1, -5): 1, (2, -4): 1, (3, -3): 1}
+    assert searched[0].count() == 3 and "entry_name" not in searched[0].columns
