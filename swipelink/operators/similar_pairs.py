Stop top_candidates from listing every pair of a busy band

Symptom: The name search of top_candidates, which threshold_band_sweep shares, cost more for each entry as traffic grew.
Evidence: It is the slowest stage in the profiler. A profile shows that it lists every pair of a band, and that loose ceilings send many pairs with long names or one shared word on to exact scoring.
Fix: Where entries have many candidates, neighbours share one table of tighter ceilings, and only pairs that could earn a place are listed and scored. Scores and ties stay exact. Searches for a single match keep their method.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1066 -> 844 s, shuffle 0.73 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 126 -> 84 MB; at 6 GB of input CPU 18464 -> 6455 s, shuffle 4.57 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 113 -> 29 s, peak JVM execution memory of a task 268 -> 336 MB; with hot keys, at 1 GB of input CPU 994 -> 721 s, shuffle 0.73 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 126 -> 84 MB.

@@ -7,7 +7,7 @@ of them costs some twenty times as much. Only the similar pairs come back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from swipelink.functions.ceiling_table import CeilingTable
 from swipelink.functions.name_batch import Names, Screen, numbered
 from swipelink.operators.joins import Blocks
 from swipelink.shipping import ship_with_tasks
@@ -27,6 +28,12 @@ TILE_SCALE = 4
 # Small tiles are gathered up to this many rows, and pairs are formed this many at a time.
 _BATCH_ROWS = 10_000
 _CHUNK_PAIRS = 1 << 18
+# A table of ceilings has up to this many rows. It pays from so many partners a row; with fewer, it is mostly empty.
+_TABLE_ROWS = 128
+_MANY_PARTNERS = 48
+# Tables of about this many cells in all are held at a time, and about this many of their pairs are scored at once.
+_HELD_CELLS = 1 << 21
+_SCORED_PAIRS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -101,6 +108,12 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
     is_left = batch["_is_left"].to_numpy(zero_copy_only=False)
     lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
     first, counts = _partners(batch, tile_numbers, lefts, rights, condition.between)
+    several = (condition.best or 0) > 1 or bool(condition.narrower)
+    # A row that wants several pairs is seldom settled by an equal text, so in busy tiles it is searched by tables.
+    # Neighbours in this order have most of their partners in common, and share a table.
+    if several:
+        in_turn = np.argsort(first, kind="stable")
+        lefts, first, counts = lefts[in_turn], first[in_turn], counts[in_turn]
     if condition.narrower:  # A row's ranges stand side by side, so the pairs that they share are scored once.
         runs = [(first, counts), *(_partners(batch, tile_numbers, lefts, rights, each) for each in condition.narrower)]
         first, counts = (np.column_stack(values).ravel() for values in zip(*runs))
@@ -114,6 +127,7 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
     rights, first = rights[needed], np.cumsum(needed)[first] - 1
     texts, left_names, right_names = numbered(batch[condition.a].take(lefts), batch[condition.b].take(rights))
     screen = Screen(Names(texts))
+    tabled = np.full(len(lefts), several and counts.mean() >= _MANY_PARTNERS)
     # With both of these weights in play, only an equal text reaches the top score, but for outer white space. A row
     # that has its very text among its partners is then given those alone, from a copy of the right rows in text order.
     if condition.best == 1 and all(condition.weights[1:]) and all(text == text.strip() for text in texts):
@@ -121,10 +135,19 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
         settled = (equals > 0) & (screen.names.word_counts[left_names] > 0)
         first, counts = np.where(settled, len(rights) + first_equal, first), np.where(settled, equals, counts)
         rights, right_names = np.append(rights, rights[by_text]), np.append(right_names, right_names[by_text])
+        tabled &= ~settled
     if condition.best:
         order = [(name, "ascending") for name in condition.tie_break]
         standing = np.argsort(pc.sort_indices(batch.select(condition.tie_break).take(rights), order))
 
+    if tabled.any():
+        runs = left_names[tabled], first[tabled], counts[tabled]
+        for left, right, scores in _best_by_tables(screen, *runs, right_names, standing, condition):
+            yield lefts[tabled][left], rights[right], scores
+        if tabled.all():
+            return
+        lefts, left_names, first, counts = (values[~tabled] for values in (lefts, left_names, first, counts))
+
     before = np.cumsum(counts) - counts
     for chunk in np.split(np.arange(len(lefts)), np.flatnonzero(np.diff(before // _CHUNK_PAIRS)) + 1):
         left = np.repeat(chunk, counts[chunk])
@@ -137,6 +160,91 @@ def _search(batch: pa.RecordBatch, tile_numbers: np.ndarray, condition: Similar)
         yield lefts[left[kept]], rights[right[kept]], scores
 
 
+def _best_by_tables(
+    screen: Screen,
+    left_names: np.ndarray,
+    first: np.ndarray,
+    counts: np.ndarray,
+    right_names: np.ndarray,
+    standing: np.ndarray,
+    condition: Similar,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The best pairs of rows with long runs of partners. Only pairs whose ceiling could earn a place are listed."""
+    floors = np.full(len(first), max(condition.floor, 0), float)
+
+    def improved(best: list[np.ndarray], pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        left, right = map(np.concatenate, zip(*pairs))
+        scores = screen.names.scores(left_names[left], right_names[right], condition.weights)
+        hopeful = scores >= floors[left]
+        left, right, scores = (np.append(held, new[hopeful]) for held, new in zip(best, (left, right, scores)))
+        ranked = np.lexsort((standing[right], -scores, left))
+        places = 1 + np.arange(len(ranked)) - np.searchsorted(left[ranked], left[ranked])
+        last = ranked[places == condition.best]
+        floors[left[last]] = scores[last]
+        return [values[ranked[places <= condition.best]] for values in (left, right, scores)]
+
+    strips = _strips(CeilingTable(screen, condition.weights), left_names, first, first + counts, right_names)
+    for held in _gathered(strips, lambda strip: strip.ceilings.size, _HELD_CELLS):
+        best = [np.empty(0, int)] * 3
+        # A row's most promising pairs go first, and raise the floor for its other pairs. With several places, one poor
+        # pick would keep that floor low, so there is a second turn.
+        for _ in range(min(condition.best, 2)):
+            best = improved(best, [strip.take_highest(floors) for strip in held for _ in range(condition.best)])
+        others = (pairs for strip in held for pairs in strip.in_reach(floors))
+        for pairs in _gathered(others, lambda pairs: len(pairs[0]), _SCORED_PAIRS):
+            best = improved(best, pairs)
+        held.clear()
+        yield best
+
+
+@dataclass
+class _Strip:
+    """The ceilings of some left ``rows`` with the right rows from ``start`` on. Minus infinity stands for no pair."""
+
+    rows: np.ndarray
+    start: int
+    ceilings: np.ndarray
+
+    def take_highest(self, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Remove each row's pair with the highest ceiling, and return those that may reach their row's floor."""
+        cells = np.arange(len(self.rows)), self.ceilings.argmax(axis=1)
+        hopeful = self.ceilings[cells] >= floors[self.rows]
+        self.ceilings[cells] = -np.inf
+        return self.rows[hopeful], self.start + cells[1][hopeful]
+
+    def in_reach(self, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that may reach their row's floor, a chunk at a time."""
+        cells = np.flatnonzero(self.ceilings >= floors[self.rows, None])
+        for at in range(0, len(cells), _SCORED_PAIRS):
+            row, column = np.divmod(cells[at : at + _SCORED_PAIRS], self.ceilings.shape[1])
+            yield self.rows[row], self.start + column
+
+
+def _strips(
+    table: CeilingTable, left_names: np.ndarray, first: np.ndarray, end: np.ndarray, right_names: np.ndarray
+) -> Iterator[_Strip]:
+    """Consecutive left rows, each few with a table that just covers their runs of partners."""
+    height = np.clip(_HELD_CELLS // (2 * np.max(end - first)), 1, _TABLE_ROWS)
+    for rows in np.split(np.arange(len(first)), range(height, len(first), height)):
+        columns = np.arange(first[rows].min(), end[rows].max())
+        ceilings = table.of(left_names[rows], right_names[columns])
+        ceilings[(columns < first[rows, None]) | (columns >= end[rows, None])] = -np.inf
+        yield _Strip(rows, columns[0], ceilings)
+
+
+def _gathered(items: Iterator, size_of: Callable, limit: int) -> Iterator[list]:
+    """The items in lists, each of which ends once their sizes add up to the limit."""
+    held, size = [], 0
+    for item in items:
+        held.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _each_pair_once(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """The best pairs of one batch without repeats."""
     if chunks := list(found):

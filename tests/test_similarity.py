@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swipelink.functions import similarity
 from swipelink.functions.alignment import edits_between, similarities
+from swipelink.functions.ceiling_table import CeilingTable
 from swipelink.functions.name_batch import Names, Screen
 from swipelink.functions.subsequence import Texts
 from swipelink.operators.scoring import score_composite
@@ -47,6 +48,14 @@ def test_the_screen_loses_no_pair_that_reaches_the_floor(texts, weights, floor):
     assert np.all(ceilings >= scores[kept])
 
 
+@given(TEXTS, WEIGHTS)
+@settings(PATIENT, max_examples=300)
+def test_no_pair_scores_above_its_cell_in_a_table_of_ceilings(texts, weights):
+    names, every = Names(texts), np.arange(len(texts))
+    ceilings = CeilingTable(Screen(names), weights).of(every, every)
+    assert np.all(ceilings.ravel() >= names.scores(*all_pairs(texts), weights))
+
+
 def test_the_screen_rules_out_strangers():
     names = Names(["ANNA SMITH", "BORIS OKAFOR", "THOMAS NAIN", "ANNA SMYTH"])
     kept, _, _ = Screen(names).in_reach(np.zeros(3, int), np.arange(1, 4), (0.5, 0.3, 0.2), 62)
