@@ -31,9 +31,9 @@ from swipelink.workspace import materialize_all
 MATCH = ("entry_id", "visit_id", "score", "card_no")
 
 
-def _candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _candidate_pairs(spark: SparkSession, data_dir: str, **join_options: bool) -> DataFrame:
     entries, visits = lean_logs(spark, data_dir)
-    return time_band.time_band_join(filter_matchable(entries), visits)
+    return time_band.time_band_join(filter_matchable(entries), visits, **join_options)
 
 
 def _reviewed_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def _reviewed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pairs: each matchable entry with every visit of its day within 15 minutes."""
-    gap = time_band.gap_micros().alias("gap_micros")
-    return _candidate_pairs(spark, data_dir).select("entry_id", "visit_id", "entry_day", gap)
+    pairs = _candidate_pairs(spark, data_dir, with_gap=True)
+    return pairs.select("entry_id", "visit_id", "entry_day", "gap_micros")
 
 
 def score_token_sort(spark: SparkSession, data_dir: str) -> DataFrame:
