@@ -43,7 +43,7 @@ def _reviewed_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pairs: each matchable entry with every visit of its day within 15 minutes."""
-    pairs = _candidate_pairs(spark, data_dir, with_gap=True)
+    pairs = _candidate_pairs(spark, data_dir, with_gap=True, few_copies=True)
     return pairs.select("entry_id", "visit_id", "entry_day", "gap_micros")
 
 

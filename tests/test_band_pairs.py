@@ -8,7 +8,7 @@ import pytest
 
 from swipelink.config import Band
 from swipelink.operators import joins
-from swipelink.operators.time_band import gap_micros, time_band_join
+from swipelink.operators.time_band import band_blocks, gap_micros, time_band_join
 from swipelink.queries.catalog import all_queries
 from tests.helpers import rows
 
@@ -23,7 +23,8 @@ def odd_log(seed: int) -> list:
 
 
 @pytest.mark.parametrize(("band", "tile_rows"), [(Band(), joins.TILE_ROWS), (Band(7, same_day=False), 1)])
-def test_the_pairs_and_gaps_of_odd_rows(spark, monkeypatch, band, tile_rows):
+@pytest.mark.parametrize("few_copies", [False, True])
+def test_the_pairs_and_gaps_of_odd_rows(spark, monkeypatch, band, tile_rows, few_copies):
     monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
     entries = spark.createDataFrame(odd_log(1), "entry_id long, entry_datetime timestamp_ntz")
     visits = spark.createDataFrame(odd_log(2), "visit_id long, visit_datetime timestamp_ntz")
@@ -34,7 +35,7 @@ def test_the_pairs_and_gaps_of_odd_rows(spark, monkeypatch, band, tile_rows):
         if at and time and abs(time - at) <= timedelta(minutes=band.minutes)
         if time.date() == at.date() or not band.same_day
     )
-    pairs = time_band_join(entries, visits, band, with_gap=True)
+    pairs = time_band_join(entries, visits, band, with_gap=True, few_copies=few_copies)
     assert pairs.columns == [*entries.columns, *visits.columns, "gap_micros"]
     assert rows(pairs.select("entry_id", "visit_id", "gap_micros", gap_micros())) == expected
 
@@ -44,3 +45,16 @@ def test_a_pair_takes_no_decimal_or_timestamp_arithmetic(spark, data_dir, capsys
     above_the_join = capsys.readouterr().out.partition("SortMergeJoin")[0]
     assert "gap_micros" in above_the_join
     assert "decimal" not in above_the_join and "_datetime" not in above_the_join
+
+
+def test_the_shuffled_copies_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 256)
+    monkeypatch.setattr(joins, "TILES_PER_TASK", 16 / spark.sparkContext.defaultParallelism)
+
+    def copies(count: int) -> int:
+        time = "TIMESTAMP_NTZ '2025-07-19 18:05:00'"
+        logs = (spark.range(count).selectExpr(f"id {log}_id", f"{time} {log}_datetime") for log in ("entry", "visit"))
+        return sum(side.count() for side in band_blocks(*logs, Band(), few_copies=True).sides())
+
+    assert copies(100) == 300
+    assert copies(4096) <= 4 * copies(1024)
