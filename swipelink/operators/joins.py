Size the ranking tasks of threshold_band_sweep by their rows

Symptom: The tasks that rank the sweep's winners hold the copies for all bands, and had the query's highest memory.
Evidence: Spark sizes them by shuffled bytes, before the copies are made. On 0.05 GB, the profiler shows 213,611 rows in, 534,208 out and 38.8 MB in a task.
Fix: Their number follows the rows of the logs times the number of bands.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1504 -> 868 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 29089 -> 9868 s, shuffle 7.39 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 82 -> 41 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1843 -> 744 s, shuffle 1.09 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -75,6 +75,10 @@ class Blocks:
             sizes = _with_parts(sizes, min(widest, side * TILE_GROWTH), side * TILE_STRETCH)
         self._grids = sizes.where(is_hot).drop("lefts", "rights") if hot_blocks else None
 
+    def row_tasks(self) -> int:
+        """A task count that follows the rows, for a later step that keeps about one pair for each."""
+        return max(math.ceil(self._rows / ROWS_PER_TASK), self._left.sparkSession.sparkContext.defaultParallelism)
+
     def worth_folding(self, left_kind: Sequence[str], right_kind: Sequence[str]) -> bool:
         """Whether it pays to shuffle both tables several more times, to fold the rows that agree in these columns.
 

@@ -122,7 +122,7 @@ def closest_names(
         pairs, entry = _similar_names(blocks, rule, places, tie_break, narrower), ["entry_id", *by]
         if narrower_minutes is None:
             return ranked(pairs, entry)
-        return ranked(_once_per_band(pairs, entry, rule.band, narrower), [*entry, "band_minutes"])
+        return ranked(_once_per_band(pairs, entry, rule.band, narrower, blocks.row_tasks()), [*entry, "band_minutes"])
 
     alike = [*ARRIVAL, *by]
     distinct_entries, swipes = materialize_all(entries.distinct(), first_swipes(visits, places, by, tie_break))
@@ -205,14 +205,18 @@ def _similar_names(
     return similar_pairs(blocks, condition).drop(*BAND_COLUMNS)
 
 
-def _once_per_band(pairs: DataFrame, entry: Sequence[str], widest: Band, narrower: Sequence[Band]) -> DataFrame:
+def _once_per_band(
+    pairs: DataFrame, entry: Sequence[str], widest: Band, narrower: Sequence[Band], tasks_per_band: int
+) -> DataFrame:
     """Each pair with the ``band_minutes`` of every band that holds it, partitioned by the ``entry`` columns.
 
-    Most pairs lie in several bands, so they are shuffled first and copied afterwards.
+    Most pairs lie in several bands, so they are shuffled first and copied afterwards. Spark would size the tasks by the
+    shuffled bytes and miss those copies, so their number is given.
     """
     widths = sorted({band.minutes for band in narrower})
     holding = (F.when(time_apart() <= seconds(minutes * 60), minutes) for minutes in widths)
-    pairs = pairs.withColumn("_narrowest", F.coalesce(*holding, F.lit(widest.minutes))).repartition(*entry)
+    pairs = pairs.withColumn("_narrowest", F.coalesce(*holding, F.lit(widest.minutes)))
+    pairs = pairs.repartition(tasks_per_band * (len(widths) + 1), *entry)
     copies = pairs.withColumn("band_minutes", F.explode(F.lit([*widths, widest.minutes])))
     return copies.where("band_minutes >= _narrowest").drop("_narrowest")
 

@@ -73,6 +73,14 @@ def test_the_sweep_shuffles_and_searches_the_logs_once(spark, capsys):
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["band_minutes", "band_minutes", "entry_id", "_slot"]
 
 
+def test_the_tasks_that_rank_the_winners_follow_the_rows_and_the_bands(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    entries, visits = odd_logs()
+    threshold_band_sweep(*frames(spark, entries, visits), BANDS).explain()
+    (tasks,) = re.findall(r"hashpartitioning\(entry_id\S+ (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert int(tasks) >= len(BANDS) * len(visits)
+
+
 @pytest.mark.parametrize("same_day", [True, False])
 def test_the_sweep_of_odd_rows(spark, same_day):
     found = threshold_band_sweep(*frames(spark, *odd_logs()), BANDS, THRESHOLDS, MatchRule(Band(same_day=same_day)))
